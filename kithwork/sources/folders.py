@@ -1,0 +1,111 @@
+"""Folders on any file system that the session can reach, and restartable writing into them."""
+
+from __future__ import annotations
+
+import itertools
+import re
+import uuid
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+_COMPLETE_MARK = "_SUCCESS"
+
+
+class Folder:
+    """A folder on HDFS, an object store or the local disk. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._to_path(self.path)
+        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> Folder:
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def holds(self, name: str) -> bool:
+        return self._files.exists(self._to_path(self._location, name))
+
+    def names(self) -> list[str]:
+        """The names of the files and folders directly inside."""
+        if not self._files.exists(self._location):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
+
+    def is_file(self) -> bool:
+        return self._files.isFile(self._location)
+
+    def require_new(self) -> Folder:
+        """Raise ``FileExistsError`` if the folder exists, so that a job fails before it does any work."""
+        if self._files.exists(self._location):
+            raise FileExistsError(f"output folder {self.path} already exists")
+        return self
+
+    def create(self) -> Folder:
+        self._files.mkdirs(self._location)
+        return self
+
+    def write_file(self, name: str, text: str) -> None:
+        """Write a small file, such as a list of centroids, without starting a Spark job."""
+        stream = self._files.create(self._to_path(self._location, name), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_file(self, name: str) -> str:
+        """Read a small file that ``write_file`` made."""
+        stream = self._files.open(self._to_path(self._location, name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def move_to(self, target: Folder) -> None:
+        if not self._files.rename(self._location, target._location):
+            raise OSError(f"could not move {self.path} to {target.path}")
+
+    def is_complete(self) -> bool:
+        return self.holds(_COMPLETE_MARK)
+
+    def mark_complete(self) -> None:
+        if not self.is_complete():
+            self.write_file(_COMPLETE_MARK, "")
+
+
+class OwnFolder(Folder):
+    """A new folder with a random name: the only kind that the library ever deletes."""
+
+    def __init__(self, parent: Folder, purpose: str):
+        super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
+
+    def delete(self) -> None:
+        self._files.delete(self._location, True)
+
+
+def write_once(parent: Folder, name: str, write: Callable[[Folder], None]) -> Folder:
+    """Fill ``parent/name`` by calling ``write``, unless an earlier run has done so; return the folder.
+
+    The content is written under a hidden name and renamed when whole, so a stopped run leaves nothing
+    that looks like a result. If a half-written folder does hold the name, it is left untouched and the
+    content goes to ``name.retry1`` instead.
+    """
+    attempts = itertools.chain([name], (f"{name}.retry{number}" for number in itertools.count(1)))
+    target = next(parent / each for each in attempts if not parent.holds(each) or (parent / each).is_complete())
+    if not target.is_complete():
+        staging = OwnFolder(parent, "_staging")
+        write(staging)
+        staging.mark_complete()
+        staging.move_to(target)
+    return target
+
+
+def numbered_folders(parent: Folder, prefix: str, after: int = -1) -> dict[int, Folder]:
+    """The complete folders named ``<prefix><number>`` with a number above ``after``, lowest first."""
+    pattern = re.compile(rf"{re.escape(prefix)}(\d+)(?:\.retry\d+)?")
+    matches = filter(None, map(pattern.fullmatch, parent.names()))
+    numbered = sorted((int(match[1]), match[0]) for match in matches)
+    folders = ((number, parent / name) for number, name in numbered if number > after)
+    return {number: folder for number, folder in folders if folder.is_complete()}

@@ -1,0 +1,86 @@
+"""Intermediate tables in the cluster's shared folder.
+
+Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. Such a table survives the loss of any
+executor, and it tells the optimizer its true size, so Spark broadcasts it only when it really is small.
+"""
+
+from __future__ import annotations
+
+import tempfile
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
+from typing import Any
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from kithwork.sources.folders import Folder, OwnFolder
+
+
+def shared_folder(spark: SparkSession) -> Folder:
+    """The folder that all executors can reach. Only a local session may do without the setting."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if path is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="kithwork-"))
+        path = context.getCheckpointDir()
+    return Folder(spark, path)
+
+
+def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:
+    """The folder that the caller chose, or else a new one in the shared folder, named after the job."""
+    return Folder(spark, output) if output else OwnFolder(shared_folder(spark), job)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder for tables that are of no use once the ``with`` block ends."""
+    folder = OwnFolder(shared_folder(spark), "scratch")
+    try:
+        yield folder
+    finally:
+        folder.delete()
+
+
+@dataclass(frozen=True)
+class Stored:
+    """A written table, with the figures that were gathered while writing it."""
+
+    rows: DataFrame
+    count: int
+    figures: dict[str, Any]
+    folder: OwnFolder
+
+
+def store(rows: DataFrame, within: Folder | None = None, **figures: Column) -> Stored:
+    """Compute ``rows`` once and keep them. ``figures`` are aggregates that cost no second pass."""
+    spark = rows.sparkSession
+    folder = OwnFolder(within or shared_folder(spark), "table")
+    observation = Observation()
+    named = (figure.alias(name) for name, figure in figures.items())
+    rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(folder.path)
+    seen = observation.get
+    return Stored(spark.read.schema(rows.schema).parquet(folder.path), seen["count"], seen, folder)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors during the ``with`` block; lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few rows as a DataFrame. Going through Arrow avoids the Python tasks that a list would need."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
