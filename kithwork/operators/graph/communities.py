@@ -1,96 +1,77 @@
 """Circles of people who are linked more densely among themselves than with others."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.operators.graph.components import chain_renamings, name_groups, relabel
+from kithwork.operators.graph.components import name_groups
 from kithwork.operators.graph.links import LinkIndex, both_ways, indexed, undirected_links
-from kithwork.operators.reshape import stack, total
+from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.folders import Folder
-from kithwork.sources.workspace import Stored, scratch_folder, store
+from kithwork.sources.workspace import scratch_folder, store
 
 
-def friend_communities(friends: DataFrame, min_gain: float = 0.02, max_sweeps: int = 10) -> DataFrame:
+def friend_communities(friends: DataFrame, settled_share: float = 0.1, max_sweeps: int = 10) -> DataFrame:
     """Every linked person's ``community_id``, the lowest id in their circle, and the ``community_size``.
 
-    This is the Louvain method (Blondel et al., 2008) with many moves at once. Members move to the
-    neighbouring community that adds most modularity until a sweep gains less than ``min_gain``; then each
-    community becomes one member of a smaller graph, and so on. Moves follow links and choices follow ids
-    and hashes, so a community never spans two networks and the same input gives the same result.
+    This is label propagation guided by modularity (Barber and Clark, 2009). In each sweep people join the
+    circle in which they have most friends beyond what its size would give by chance, so a hub's circle
+    cannot swallow the graph. It ends when no more than ``settled_share`` of the people move.
+
+    Labels travel only along links, so a circle never spans two networks. Every choice follows from counts
+    and hashes of ids, so the same input gives the same result under any partitioning.
     """
     with scratch_folder(friends.sparkSession) as scratch:
-        links = store(both_ways(undirected_links(friends)).withColumn("weight", F.lit(1).cast("long")), scratch)
-        link_ends = max(links.count, 1)
-        renamings, modularity = [], float("-inf")
-        while True:
-            renaming, reached = _move_members(links, link_ends, min_gain, max_sweeps, scratch)
-            renamings.append(renaming)
-            if reached - modularity < min_gain:
-                break
-            modularity = reached
-            merged = relabel(links.rows, renaming).groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-            links = store(merged, scratch)
-        return name_groups(store(chain_renamings(renamings).toDF("person_id", "label")).rows, "community")
-
+        links = store(both_ways(undirected_links(friends)), scratch)
+        with indexed(links.rows, links.count) as index:
+            degrees = store(links.rows.groupBy("source").agg(F.count("*").alias("degree")), scratch).rows
+            people = store(_first_labels(index, degrees))
+            for sweep in range(max_sweeps):
+                moved = _sweep(index, people.rows.drop("moved"), links.count, sweep)
+                outdated, people = people, store(moved, movers=F.count_if("moved"))
+                outdated.folder.delete()
+                if people.figures["movers"] <= settled_share * people.count:
+                    break
+    return name_groups(people.rows.select("person_id", "label"), "community")
 
-def _move_members(
-    links: Stored, link_ends: int, min_gain: float, max_sweeps: int, scratch: Folder
-) -> tuple[DataFrame, float]:
-    """The best labelling that the sweeps reach from one community per member, and its modularity."""
-    members = links.rows.groupBy(F.col("source").alias("member")).agg(F.sum("weight").alias("degree"))
-    members = members.withColumn("label", F.col("member"))
-    best, best_modularity = None, float("-inf")
-    with indexed(links.rows, links.count) as index:
-        for sweep in range(max_sweeps + 1):
-            swept = store(_sweep(index, members, link_ends, sweep), scratch, modularity=total("standing"))
-            # A sweep measures the labels that it started from.
-            modularity = float(swept.figures["modularity"]) / link_ends
-            gain = modularity - best_modularity
-            print(sweep, swept.count, modularity)
-            if gain > 0:
-                best, best_modularity = swept.rows.selectExpr("member", "old_label as label"), modularity
-            if gain < min_gain:
-                break
-            members = swept.rows.select("member", "degree", "label")
-    return best, best_modularity
 
+def _first_labels(index: LinkIndex, degrees: DataFrame) -> DataFrame:
+    """Everyone takes the id with the lowest ticket among themselves and their friends.
 
-def _sweep(index: LinkIndex, members: DataFrame, link_ends: int, sweep: int) -> DataFrame:
-    """Each member's next ``label``, its ``old_label``, and its ``standing``: its part of the old modularity."""
-    volumes = members.groupBy("label").agg(F.sum("degree").alias("volume"))
-    members = skew_join(members, volumes, "label")
-    is_loop = F.col("source") == F.col("target")
-    offers = index.send(members.selectExpr("member as source", "label", "volume")).select(
-        F.col("target").alias("member"),
-        "label",
-        "volume",
-        F.when(~is_loop, F.col("weight")).alias("pull"),
-        F.when(is_loop, F.col("weight")).alias("inner"),
+    People with many common friends tend to pick the same one, which saves the slow first sweeps. Tickets are
+    random and grow with the degree, so that a hub is hardly ever picked.
+    """
+    ticket = F.shiftrightunsigned(F.xxhash64("source"), 11).cast("double") * F.col("degree")
+    tickets = degrees.withColumn("ticket", ticket)
+    offers = index.send(tickets.drop("degree")).withColumnRenamed("target", "person_id")
+    return (
+        stack(offers, tickets.withColumn("person_id", F.col("source")))
+        .groupBy("person_id")
+        .agg(F.max("degree").alias("degree"), F.min(F.struct("ticket", "source"))["source"].alias("label"))
     )
+
+
+def _sweep(index: LinkIndex, people: DataFrame, link_ends: int, sweep: int) -> DataFrame:
+    """Everyone's next ``label``, and whether they ``moved``. A circle's volume is the sum of its degrees."""
+    people = skew_join(people, people.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
+    votes = index.send(people.selectExpr("person_id as source", "label", "volume"))
     options = (
-        stack(offers, members.drop("degree"))
-        .groupBy("member", "label")
-        .agg(F.max("volume").alias("volume"), total("pull").alias("pull"), total("inner").alias("inner"))
+        stack(votes.withColumnRenamed("target", "person_id"), people.drop("degree"))
+        .groupBy("person_id", "label", "volume")
+        .agg(F.count("source").alias("friends"))
     )
-    options = skew_join(options, members.selectExpr("member", "degree", "label as old_label"), "member")
+    own = people.withColumnsRenamed({"label": "own_label", "volume": "own_volume"})
 
-    stays = F.col("label") == F.col("old_label")
-    share = F.col("degree") / link_ends
-    gain = F.col("pull") - share * F.when(stays, F.col("volume") - F.col("degree")).otherwise(F.col("volume"))
-    standing = F.col("pull") + F.col("inner") - share * F.col("volume")
-    preference = F.struct(gain.alias("gain"), stays.alias("stays"), F.xxhash64("label").alias("rank"), "label")
+    stays = F.col("label") == F.col("own_label")
+    others_volume = F.when(stays, F.col("volume") - F.col("degree")).otherwise(F.col("volume"))
+    gain = F.col("friends") - F.col("degree") * (others_volume / max(link_ends, 1))
+    # All move at once, so two people could swap circles for ever. Only every other may go to a smaller one.
+    larger = F.expr("(volume, label) >= (own_volume as volume, own_label as label)")
+    lucky = F.xxhash64(F.lit(sweep), "person_id") % 2 == 0
+    preference = F.struct(gain, stays, F.xxhash64("label"), "label")
     return (
-        options.where(stays | _may_move(sweep))
-        .groupBy("member", "degree", "old_label")
-        .agg(
-            F.max(preference)["label"].alias("label"),
-            # Decimals add up to the same total in any order, so every run stops at the same sweep.
-            F.max(F.when(stays, standing)).cast("decimal(24, 6)").alias("standing"),
-        )
+        skew_join(options, own, "person_id")
+        .where(larger | lucky)
+        .groupBy("person_id", "degree", "own_label")
+        .agg(F.max(preference)["label"].alias("label"))
+        .select("person_id", "degree", "label", (~stays).alias("moved"))
     )
-
-
-def _may_move(sweep: int) -> Column:
-    """Keeps two members from swapping places for ever."""
-    return (F.xxhash64("label") > F.xxhash64("old_label")) | (F.xxhash64(F.lit(sweep), "member") % 2 == 0)

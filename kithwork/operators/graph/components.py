@@ -37,9 +37,9 @@ def friend_components(profiles: DataFrame, friends: DataFrame, chunk_links: int
             lowest = both_ways(stars.rows).groupBy("source").agg(F.min_by("target", rank("target")).alias("target"))
             label = F.when(rank("target") < rank("source"), F.col("target")).otherwise(F.col("source"))
             renamings.append(store(lowest.select(F.col("source").alias("member"), label.alias("label")), scratch).rows)
-            links = relabel(stars.rows, renamings[-1]).where("source <> target").distinct()
+            links = _relabel(stars.rows, renamings[-1]).where("source <> target").distinct()
         labels = (
-            stack(chain_renamings(renamings).toDF("person_id", "label"), registrations(profiles))
+            stack(_chain_renamings(renamings).toDF("person_id", "label"), registrations(profiles))
             .groupBy("person_id")
             .agg(F.coalesce(F.max("label"), F.col("person_id")).alias("label"))
         )
@@ -50,7 +50,7 @@ def _rank(attempt: int, person: str) -> Column:
     return F.xxhash64(F.lit(attempt), person)
 
 
-def relabel(links: DataFrame, renaming: DataFrame) -> DataFrame:
+def _relabel(links: DataFrame, renaming: DataFrame) -> DataFrame:
     """Replace both ends of every link by their label. ``renaming`` has the columns ``member`` and ``label``."""
     for end in ("source", "target"):
         labelled = skew_join(links, renaming.select(F.col("member").alias(end), "label"), end)
@@ -58,7 +58,7 @@ def relabel(links: DataFrame, renaming: DataFrame) -> DataFrame:
     return links
 
 
-def chain_renamings(renamings: Sequence[DataFrame]) -> DataFrame:
+def _chain_renamings(renamings: Sequence[DataFrame]) -> DataFrame:
     """The last ``label`` of each ``member`` of the first renaming. The small late ones are joined first."""
     final = renamings[-1]
     for renaming in reversed(renamings[:-1]):

@@ -52,8 +52,9 @@ def frequent_pages(access_logs: DataFrame, share: float = 0.002) -> DataFrame:
         .agg(F.expr(f"approx_top_k_accumulate(what_page, {tracked}) as sketch"), F.count("*").alias("accesses"))
     )
     return (
-        lanes.selectExpr(f"approx_top_k_combine(sketch, {tracked}) as sketch", "sum(accesses) as accesses")
-        .where("accesses > 0")
+        # Spark cannot combine no sketches at all; with a constant key, an empty log gives no group.
+        lanes.groupBy(F.lit("all"))
+        .agg(F.expr(f"approx_top_k_combine(sketch, {tracked}) as sketch"), F.sum("accesses").alias("accesses"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) as (what_page, access_count)", "accesses")
         .where(F.col("access_count") >= 0.75 * share * F.col("accesses"))
         .drop("accesses")

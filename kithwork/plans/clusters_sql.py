@@ -58,13 +58,16 @@ SELECT earlier.centroid_id AS from_centroid, labels.centroid_id AS to_centroid,
 FROM labels JOIN earlier USING (x, y) GROUP BY ALL
 """
 
+_TRIALS = "SELECT * FROM start_centroids WHERE starts_with(set_name, 'trial_')"
+
 KMEANS_CHOOSE_K = f"""
-{run("SELECT * FROM start_centroids WHERE starts_with(set_name, 'trial_')", 20, threshold=30)}
-SELECT *, row_number() OVER (PARTITION BY k ORDER BY sse, set_name) = 1 AS best
-FROM (SELECT set_name, count(*)::INTEGER AS k FROM start_centroids GROUP BY ALL)
-JOIN (
-    SELECT set_name, iteration + 1 AS steps_run, converged, count(*)::INTEGER AS centroids_left
-    FROM last_step GROUP BY ALL
+{run(_TRIALS, 20, threshold=30)}
+SELECT set_name, k, coalesce(iteration, 0) + 1 AS steps_run, coalesce(converged, true) AS converged,
+       coalesce(survivors, 0) AS centroids_left, coalesce(error, 0) AS sse,
+       row_number() OVER (PARTITION BY k ORDER BY error, set_name) = 1 AS best
+FROM (SELECT set_name, count(*)::INTEGER AS k FROM ({_TRIALS}) GROUP BY ALL)
+LEFT JOIN (
+    SELECT set_name, iteration, converged, count(*)::INTEGER AS survivors FROM last_step GROUP BY ALL
 ) USING (set_name)
-JOIN (SELECT set_name, sum(squared) AS sse FROM labels GROUP BY ALL) USING (set_name)
+LEFT JOIN (SELECT set_name, sum(squared) AS error FROM labels GROUP BY ALL) USING (set_name)
 """

@@ -3,8 +3,9 @@
 from kithwork.plans.clusters_sql import MAIN_LABELS
 from kithwork.plans.kmeans_sql import STORED_POINTS, labelled, run, start_set
 
-PROFILE_LINES = """
-SELECT concat(person_id, ',', name, ',', nationality, ',', country_code, ',', hobby) AS line FROM profiles
+PROFILE_LINES = r"""
+SELECT unnest(string_split_regex(written, '\r\n|\r|\n')) AS line
+FROM (SELECT concat(person_id, ',', name, ',', nationality, ',', country_code, ',', hobby) FROM profiles) p(written)
 """
 
 LABEL_LINES = f"""
