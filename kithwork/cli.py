@@ -8,8 +8,19 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from kithwork.plans import audits, clusters, engagement, estimates, exports, extracts, graph, ingest, kmeans
-from kithwork.plans import models, social
+from kithwork.plans import (
+    audits,
+    clusters,
+    engagement,
+    estimates,
+    exports,
+    extracts,
+    graph,
+    ingest,
+    kmeans,
+    models,
+    social,
+)
 from kithwork.session import start_session
 from kithwork.sources.delimited import write_delimited
 from kithwork.sources.schemas import TABLES

@@ -4,7 +4,9 @@ Spark's own casts accept more than the feeds allow (``1.0`` as an integer, ``202
 as a number), so every parser checks the spelling first. Anything that does not parse becomes null.
 """
 
+import json
 import sys
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -58,6 +60,11 @@ def coordinate_text(value: Column) -> Column:
     return F.when(whole == value, whole.cast("string")).otherwise(value.cast("string"))
 
 
+def constant_array(values: Iterable, element_type: str) -> Column:
+    """A list as an array constant. It reaches the JVM in one call, where ``lit`` needs one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def folded(text: Column) -> Column:
     """Text in the form used to compare labels: lower case, without surrounding spaces."""
     return F.lower(F.trim(text))

@@ -2,12 +2,12 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.functions.fields import folded
 from kithwork.functions.times import DEFAULT_CUTOFF, month_of
-from kithwork.operators.ranking import number_pinned, pin
+from kithwork.operators.ranking import rank_within
 from kithwork.operators.reshape import fan_out
 from kithwork.operators.skew import HOT_KEY_ROWS, skew_join, split_hot
 from kithwork.operators.social import accesses_since
@@ -112,17 +112,22 @@ def _summarise_sessions(accesses: DataFrame) -> DataFrame:
     )
 
 
-def recent_access_bags(access_logs: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def recent_access_bags(
+    access_logs: DataFrame, cutoff: datetime = DEFAULT_CUTOFF, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Each visitor's accesses since ``cutoff`` as one time-ordered list.
 
-    A list is one value, so it must fit in one task. Use ``access_bag_parts`` where it may not.
+    A visitor with more than ``hot_rows`` accesses is sorted hour by hour in many tasks, and the hours are
+    only joined up at the end. Still, a list is one value and must fit in memory; where it may not, use
+    ``access_bag_parts``.
     """
-    accesses = F.sort_array(F.collect_list(F.struct(*_ACCESS_ORDER)))
-    return (
-        accesses_since(access_logs, cutoff)
-        .groupBy("by_who")
-        .agg(F.count("*").alias("access_count"), accesses.alias("accesses"))
-    )
+    ordinary, hot = split_hot(accesses_since(access_logs, cutoff), "by_who", hot_rows)
+    bags = _sorted_bags(ordinary, "by_who")
+    if hot is None:
+        return bags
+    hours = _sorted_bags(hot, "by_who", F.window("access_time", "1 hour"))
+    in_order = F.sort_array(F.collect_list(F.struct("window", "accesses")))
+    return bags.union(hours.groupBy("by_who").agg(F.sum("access_count"), F.flatten(in_order["accesses"])))
 
 
 def access_bag_parts(
@@ -131,14 +136,10 @@ def access_bag_parts(
     """The lists of ``recent_access_bags``, cut into parts of ``part_rows`` accesses numbered from 0."""
     recent = accesses_since(access_logs, cutoff).withColumn("origin", F.spark_partition_id())
     # Sorting by the task of origin last lets a long run of identical rows spread over several ranges.
-    numbered = number_pinned(pin(recent.orderBy("by_who", *_ACCESS_ORDER, "origin")))
-    # Inside a struct, the null of anonymous accesses matches itself.
-    numbered = numbered.withColumn("visitor", F.struct("by_who"))
-    firsts = numbered.groupBy("visitor").agg(F.min("position").alias("first"))
-    part = F.floor((F.col("position") - F.col("first")) / part_rows)
-    accesses = F.sort_array(F.collect_list(F.struct(*_ACCESS_ORDER)))
-    return (
-        skew_join(numbered, firsts, "visitor")
-        .groupBy("by_who", part.alias("part"))
-        .agg(F.count("*").alias("access_count"), accesses.alias("accesses"))
-    )
+    numbered = rank_within(recent, "by_who", [*_ACCESS_ORDER, "origin"])
+    return _sorted_bags(numbered, "by_who", F.floor((F.col("position") - 1) / part_rows).alias("part"))
+
+
+def _sorted_bags(accesses: DataFrame, *keys: Column | str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*_ACCESS_ORDER)))
+    return accesses.groupBy(*keys).agg(F.count("*").alias("access_count"), in_order.alias("accesses"))

@@ -58,16 +58,18 @@ def _nationalities(profiles: DataFrame, person: str, nationality: str) -> DataFr
     return known.select("person_id", "nationality").distinct().toDF(person, nationality)
 
 
-def _identified_visits(access_logs: DataFrame) -> DataFrame:
-    return access_logs.where("by_who is not null and what_page is not null").select("by_who", "what_page")
+def _visit_counts(access_logs: DataFrame) -> DataFrame:
+    """Accesses per visitor and page. Joins multiply a row by the nationalities at its ends, so count first."""
+    identified = access_logs.where("by_who is not null and what_page is not null")
+    return identified.groupBy("by_who", "what_page").agg(F.count("*").alias("accesses"))
 
 
 def top_pages_per_nationality(access_logs: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages that visitors of each nationality access most."""
     counts = (
-        skew_join(_identified_visits(access_logs), _nationalities(profiles, "by_who", "nationality"), "by_who")
+        skew_join(_visit_counts(access_logs), _nationalities(profiles, "by_who", "nationality"), "by_who")
         .groupBy("nationality", "what_page")
-        .agg(F.count("*").alias("access_count"))
+        .agg(F.sum("accesses").alias("access_count"))
     )
     top = top_per_group(counts, "nationality", busiest_first(), k)
     return top.select("nationality", "position", "what_page", "access_count")
@@ -82,15 +84,15 @@ def nationality_traffic(access_logs: DataFrame, profiles: DataFrame) -> DataFram
     owners = _nationalities(profiles, "what_page", "owner_nationality")
     visitors = _nationalities(profiles, "by_who", "visitor_nationality")
     per_visitor = (
-        skew_join(_identified_visits(access_logs), owners, "what_page")
+        skew_join(_visit_counts(access_logs), owners, "what_page")
         .groupBy("by_who", "owner_nationality")
-        .count()
+        .agg(F.sum("accesses").alias("accesses"))
     )
     outgoing = F.sum("accesses").over(Window.partitionBy("visitor_nationality"))
     return (
         skew_join(per_visitor, visitors, "by_who")
         .groupBy("visitor_nationality", "owner_nationality")
-        .agg(F.sum("count").alias("accesses"), F.count("*").alias("visitors"))
+        .agg(F.sum("accesses").alias("accesses"), F.count("*").alias("visitors"))
         .withColumn("share", F.col("accesses") / outgoing)
     )
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.fields import folded
+from kithwork.operators.people import registered_ids
 from kithwork.operators.reshape import fan_out, stack
 from kithwork.operators.skew import skew_join
 
@@ -22,7 +23,7 @@ def unknown_people(profiles: DataFrame, friends: DataFrame, access_logs: DataFra
         .groupBy("source", "missing_id")
         .agg(F.count("*").alias("row_count"))
     )
-    known = profiles.select(F.col("person_id").alias("missing_id")).distinct()
+    known = registered_ids(profiles).toDF("missing_id")
     return counts.join(known, "missing_id", "left_anti").select("source", "missing_id", "row_count")
 
 

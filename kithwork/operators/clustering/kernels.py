@@ -1,5 +1,6 @@
 """The NumPy arithmetic that each task applies to its own Arrow batches of points."""
 
+import io
 import math
 import sys
 from collections.abc import Iterable, Iterator, Sequence
@@ -15,8 +16,10 @@ BLOCK_COLUMNS = "block binary"
 SUM_COLUMNS = "run int, place int, n long, sum_x double, sum_y double, sse double"
 
 # With more centres than this, a grid narrows down the candidates before any distance is taken.
-_GRID_FROM = 48
-_MATRIX_CELLS = 1 << 18
+_GRID_FROM = 16
+# Limits on cells times centres when a grid is built, and on points times centres in one distance matrix.
+_GRID_BUDGET = 100_000_000
+_MATRIX_CELLS = 16_384
 
 
 class Centres:
@@ -28,24 +31,16 @@ class Centres:
 
     def nearest(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """For each point, the place of its nearest centre in the list."""
-        if self._grid is None:
-            return self._scan(x, y)
-        candidates, covered = self._grid.lookup(x, y)
-        best = self.squared_distance(x[:, None], y[:, None], candidates).argmin(axis=1)
-        places = candidates[np.arange(len(x)), best]
-        rest = np.flatnonzero(~covered)
-        for chunk in np.array_split(rest, 1 + len(rest) * len(self.x) // _MATRIX_CELLS):
-            places[chunk] = self.squared_distance(x[chunk, None], y[chunk, None], slice(None)).argmin(axis=1)
-        return places
+        return self._try_all(x, y) if self._grid is None else self._try_candidates(x, y)
 
-    def squared_distance(self, x: np.ndarray, y: np.ndarray, places) -> np.ndarray:
+    def squared_distance(self, x: np.ndarray, y: np.ndarray, places: np.ndarray | slice | int) -> np.ndarray:
         dx, dy = x - self.x[places], y - self.y[places]
         dx *= dx
         dy *= dy
         dx += dy
         return dx
 
-    def _scan(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    def _try_all(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         places = np.zeros(len(x), dtype=np.uint8)
         best = self.squared_distance(x, y, 0)
         for place in range(1, len(self.x)):
@@ -55,6 +50,21 @@ class Centres:
             np.minimum(best, squared, out=best)
         return places.astype(np.intp)
 
+    def _try_candidates(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        first, count, inside = self._grid.lookup(x, y)
+        places = self._grid.candidates[first]
+        undecided, tried = np.flatnonzero(inside & (count > 1)), 1
+        while len(undecided):
+            point, rivals = (x[undecided], y[undecided]), self._grid.candidates[first[undecided] + tried]
+            nearer = self.squared_distance(*point, rivals) < self.squared_distance(*point, places[undecided])
+            places[undecided[nearer]] = rivals[nearer]
+            tried += 1
+            undecided = undecided[count[undecided] > tried]
+        outside = np.flatnonzero(~inside)
+        for chunk in np.array_split(outside, 1 + len(outside) * len(self.x) // _MATRIX_CELLS):
+            places[chunk] = self.squared_distance(x[chunk, None], y[chunk, None], slice(None)).argmin(axis=1)
+        return places
+
 
 class _CandidateGrid:
     """For each cell of a grid over the centres, the few centres that can be nearest to a point in it.
@@ -63,65 +73,69 @@ class _CandidateGrid:
     """
 
     def __init__(self, x: np.ndarray, y: np.ndarray):
-        self._edges = [self._cell_edges(axis) for axis in (x, y)]
-        (near_x, far_x), (near_y, far_y) = map(self._squared_reach, self._edges, (x, y))
-        cells = []
+        self._side = max(64, min(3 * math.isqrt(len(x)), math.isqrt(_GRID_BUDGET // len(x))))
+        self._bounds = [self._extent(axis) for axis in (x, y)]
+        (near_x, far_x), (near_y, far_y) = map(self._squared_reach, self._bounds, (x, y))
+        counts, candidates = [], []
         for near, far in zip(near_x, far_x):
-            bound = (far + far_y).min(axis=1, keepdims=True)
-            cells.extend(map(np.flatnonzero, near + near_y <= bound * (1 + 1e-9)))
-        sizes = np.array([len(cell) for cell in cells])
-        width = int(np.quantile(sizes, 0.9))
-        slots = np.minimum(np.arange(width), sizes[:, None] - 1)
-        self._candidates = np.concatenate(cells)[(np.cumsum(sizes) - sizes)[:, None] + slots]
-        self._complete = sizes <= width
+            possible = near + near_y <= (far + far_y).min(axis=1, keepdims=True)
+            counts.append(possible.sum(axis=1))
+            candidates.append(np.flatnonzero(possible) % len(x))
+        self.candidates, self._counts = np.concatenate(candidates), np.concatenate(counts)
+        self._firsts = np.cumsum(self._counts) - self._counts
 
     @staticmethod
-    def _cell_edges(axis: np.ndarray) -> np.ndarray:
-        """Cells are narrow where centres are dense, and two margins reach a little beyond the outermost."""
-        inner = np.quantile(axis, np.linspace(0, 1, min(2 * math.isqrt(len(axis)), 256)))
-        margins = (np.ptp(axis) + 1) / len(inner) * np.array([1, 3])
-        return np.unique(np.concatenate([inner[0] - margins, inner, inner[-1] + margins]))
+    def _extent(axis: np.ndarray) -> tuple[float, float]:
+        """The range of the centres with a margin around it. A few remote centres do not stretch it."""
+        low, high = np.quantile(axis, [0.05, 0.95])
+        margin = (high - low) * (0.06 + 1 / math.sqrt(len(axis))) + 1e-6 * (1 + abs(low))
+        return low - margin, high + margin
 
-    @staticmethod
-    def _squared_reach(edges: np.ndarray, axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _squared_reach(self, bounds: tuple[float, float], axis: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Along one axis, the least and the greatest squared offset between each cell and each centre."""
-        below, above = edges[:-1, None] - axis, axis - edges[1:, None]
+        edges, width = np.linspace(*bounds, self._side + 1, retstep=True)
+        # The cells overlap a little, so it does not matter on which side of an edge a point is placed.
+        below, above = edges[:-1, None] - width / 1000 - axis, axis - edges[1:, None] - width / 1000
         return np.maximum(np.maximum(below, above), 0) ** 2, np.minimum(below, above) ** 2
 
-    def lookup(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each point's candidates in rising order, and whether the nearest centre is sure to be among them."""
+    def lookup(self, x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Where each point's candidates begin, how many there are, and whether the grid covers the point."""
         cell, inside = 0, True
-        for edges, axis in zip(self._edges, (x, y)):
-            cell = cell * (len(edges) - 1) + np.searchsorted(edges[1:-1], axis)
-            inside = inside & (axis >= edges[0]) & (axis <= edges[-1])
-        return self._candidates[cell], inside & self._complete[cell]
+        for (low, high), axis in zip(self._bounds, (x, y)):
+            scaled = (axis - low) * (self._side / (high - low))
+            cell = cell * self._side + scaled.clip(0, self._side - 1).astype(np.intp)
+            inside = inside & (axis >= low) & (axis <= high)
+        return self._firsts[cell], self._counts[cell], inside
 
 
-def as_floats(column: pa.Array) -> np.ndarray:
-    return column.fill_null(0).to_numpy().astype(float, copy=False)
+def _as_floats(column: pa.Array) -> np.ndarray:
+    return (column.fill_null(0) if column.null_count else column).to_numpy().astype(float, copy=False)
 
 
 def label(centres: Centres, x: pa.Array, y: pa.Array) -> pa.Array:
     """The place of each point's nearest centre."""
-    return pa.array(centres.nearest(as_floats(x), as_floats(y)).astype(np.int32))
+    return pa.array(centres.nearest(_as_floats(x), _as_floats(y)).astype(np.int32))
 
 
 def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each batch of points into one row: its number of columns, then the columns, as raw doubles."""
+    """Turn each batch of points into one binary row, in the narrowest type that holds its values exactly."""
     for batch in batches:
-        values = np.concatenate([[batch.num_columns], *map(as_floats, batch.columns)])
-        yield pa.record_batch({"block": [values.tobytes()]})
+        values = np.stack([_as_floats(column) for column in batch.columns])
+        with np.errstate(all="ignore"):
+            narrowed = (values.astype(kind) for kind in (np.int16, np.float32))
+            smallest = next((each for each in narrowed if np.array_equal(each, values)), values)
+        block = io.BytesIO()
+        np.save(block, smallest)
+        yield pa.record_batch({"block": [block.getvalue()]})
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[Sequence[np.ndarray]]:
-    """The columns of each batch of points, or of each packed block."""
+    """The columns of each packed block, or of each batch of plain points."""
     for batch in batches:
-        if batch.schema.names != ["block"]:
-            yield [as_floats(column) for column in batch.columns]
-            continue
-        for block in batch["block"]:
-            values = np.frombuffer(block.as_buffer())
-            yield values[1:].reshape(int(values[0]), -1)
+        if batch.schema.names == ["block"]:
+            yield from (np.load(io.BytesIO(block.as_py())).astype(float) for block in batch["block"])
+        else:
+            yield [_as_floats(column) for column in batch.columns]
 
 
 def sum_clusters(runs: Sequence[Centres], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

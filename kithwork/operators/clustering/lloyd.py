@@ -63,6 +63,8 @@ class PointSet:
             yield self
             return
         blocks = self.rows.mapInArrow(kernels.pack, kernels.BLOCK_COLUMNS)
+        if self.rows.rdd.getNumPartitions() < self.rows.sparkSession.sparkContext.defaultParallelism / 2:
+            blocks = blocks.hint("rebalance")
         with cached(blocks):
             self._input = blocks
             try:
@@ -74,6 +76,10 @@ class PointSet:
         """The clusters of the centroids that are nearest to any point, in id order."""
         return self.clusters_of_each([centroids])[0]
 
+    def counted(self, centroids: Sequence[Centroid]) -> list[Centroid]:
+        """The centroids that are nearest to any point, unmoved, each with its number of points."""
+        return [cluster.centroid._replace(n=cluster.n) for cluster in self.clusters(centroids)]
+
     def clusters_of_each(self, centroid_lists: Sequence[Sequence[Centroid]]) -> list[list[Cluster]]:
         """``clusters`` for several independent lists, in a single pass."""
         lists = [in_id_order(centroids) for centroids in centroid_lists]

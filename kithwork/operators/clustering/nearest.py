@@ -1,12 +1,13 @@
 """Label points with their nearest centroid. The centroids travel to the points, so nothing is shuffled."""
 
-import json
 from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.functions.barriers import computed_once
+from kithwork.functions.fields import constant_array
 from kithwork.functions.geometry import distance
 from kithwork.operators.clustering import kernels
 from kithwork.operators.clustering.centroids import Centroid, coordinate_type, in_id_order
@@ -46,27 +47,30 @@ def assign_nearest(points: DataFrame, centroids: Sequence[Centroid]) -> DataFram
     An exact tie goes to the lowest id. A row without usable coordinates stays, with nulls added.
     """
     centroids = in_id_order(centroids)
+    ids, xs, ys = zip(*(centroid[:3] for centroid in centroids))
+    position_type = coordinate_type(xs + ys)
+    convert, place = int if position_type == "long" else float, F.col("_place")
+    nearest = {
+        "centroid_id": constant_array(ids, "long")[place],
+        "centroid_x": constant_array(map(convert, xs), position_type)[place],
+        "centroid_y": constant_array(map(convert, ys), position_type)[place],
+    }
+    return (
+        with_nearest_place(points, centroids, "_place")
+        .withColumns(nearest)
+        .withColumn("distance", distance("x", "y", "centroid_x", "centroid_y"))
+        .drop("_place")
+    )
+
+
+def with_nearest_place(points: DataFrame, centroids: Sequence[Centroid], name: str) -> DataFrame:
+    """Add ``name``: the place in ``centroids`` of the first that is nearest, or null for an unusable point."""
     if len(centroids) <= MAX_INLINE_CENTROIDS:
-        located = points.withColumn("_squared", squared_distances(centroids))
+        measured = points.withColumn("_squared", squared_distances(centroids))
         place = F.array_position("_squared", F.array_min("_squared")).cast("int") - 1
     else:
-        located = points
-        place = _nearest_place(centroids)
-    located = located.withColumn("_place", F.when(_is_usable(points), place))
-
-    def of_nearest(values: Sequence[float], data_type: str) -> Column:
-        convert = int if data_type == "long" else float
-        constants = F.from_json(F.lit(json.dumps([convert(value) for value in values])), f"array<{data_type}>")
-        return constants[F.col("_place")]
-
-    ids, xs, ys = zip(*(centroid[:3] for centroid in centroids))
-    position_type = coordinate_type(xs + ys)
-    return located.select(
-        *points.columns,
-        of_nearest(ids, "long").alias("centroid_id"),
-        of_nearest(xs, position_type).alias("centroid_x"),
-        of_nearest(ys, position_type).alias("centroid_y"),
-    ).withColumn("distance", distance("x", "y", "centroid_x", "centroid_y"))
+        measured, place = points, _nearest_place(centroids)
+    return measured.select(*points.columns, computed_once(**{name: F.when(_is_usable(points), place)}))
 
 
 def _nearest_place(centroids: Sequence[Centroid]) -> Column:

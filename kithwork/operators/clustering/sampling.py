@@ -33,4 +33,5 @@ def importance_sample(points: DataFrame, start: Sequence[Centroid], size: int, s
         .withColumn("weight", F.ceil(1 / chance))
         .where(F.col("draw") * F.col("weight") < 1)
         .select("x", "y", "weight")
+        .hint("rebalance")
     )

@@ -4,26 +4,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.operators.graph.links import directed_links, listed_pairs
-from kithwork.operators.people import registrations
-from kithwork.operators.reshape import fan_out, stack
+from kithwork.operators.people import registered_ids
+from kithwork.operators.reshape import fan_out
 
 
-def link_degrees(profiles: DataFrame, links: DataFrame) -> DataFrame:
-    """For everyone who is linked or has a profile: ``out`` and ``in`` degree, and ``registered``, true or null."""
-    ends = links.select(
-        fan_out(
-            {"person_id": F.col("source"), "outgoing": F.lit(True)},
-            {"person_id": F.col("target"), "outgoing": F.lit(False)},
-        )
+def link_degrees(links: DataFrame) -> DataFrame:
+    """The ``out`` and ``in`` degree of every linked ``person_id``."""
+    ends = fan_out(
+        {"person_id": F.col("source"), "outgoing": F.lit(True)},
+        {"person_id": F.col("target"), "outgoing": F.lit(False)},
     )
     return (
-        stack(ends, registrations(profiles))
+        links.select(ends)
         .groupBy("person_id")
-        .agg(
-            F.count_if("outgoing").alias("out"),
-            F.count_if(~F.col("outgoing")).alias("in"),
-            F.max("registered").alias("registered"),
-        )
+        .agg(F.count_if("outgoing").alias("out"), F.count_if(~F.col("outgoing")).alias("in"))
     )
 
 
@@ -34,8 +28,9 @@ def degree_distribution(profiles: DataFrame, friends: DataFrame) -> DataFrame:
     """
     from_the_top = Window.partitionBy("direction").orderBy(F.desc("degree"))
     return (
-        link_degrees(profiles, directed_links(friends))
-        .where("registered")
+        registered_ids(profiles)
+        .join(link_degrees(directed_links(friends)), "person_id", "left")
+        .fillna(0)
         .unpivot([], ["out", "in"], "direction", "degree")
         .groupBy("direction", "degree")
         .agg(F.count("*").alias("people"))

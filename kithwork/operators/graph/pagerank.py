@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.operators.graph.links import directed_links, indexed
 from kithwork.operators.graph.degrees import link_degrees
+from kithwork.operators.graph.links import directed_links, indexed
+from kithwork.operators.people import registered_ids
 from kithwork.operators.reshape import stack, total
 from kithwork.sources.workspace import scratch_folder, store
 
@@ -22,8 +23,8 @@ def friend_influence(
     idle = total(F.when(F.col("out") == 0, F.col("score")))
     with scratch_folder(friends.sparkSession) as scratch:
         links = store(directed_links(friends), scratch)
-        start = link_degrees(profiles, links.rows).select("person_id", "out", F.lit(1.0).alias("score"))
-        scores = store(start, scratch, idle=idle)
+        people = link_degrees(links.rows).join(registered_ids(profiles), "person_id", "full")
+        scores = store(people.selectExpr("person_id", "coalesce(out, 0) as out", "1D as score"), scratch, idle=idle)
         with indexed(links.rows, links.count) as index:
             for remaining in reversed(range(iterations)):
                 shares = scores.rows.where("out > 0").selectExpr("person_id as source", "score / out as share")

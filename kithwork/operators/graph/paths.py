@@ -38,8 +38,8 @@ def degrees_of_separation(
         )
         if source is not None:
             people = stack(people, _search(links, source, shortcuts_after, scratch))
-        hops = people.groupBy("person_id").agg(F.lit(source).cast("long").alias("source_id"), F.min("hops").alias("hops"))
-        return store(hops).rows
+        hops = store(people.groupBy("person_id").agg(F.min("hops").alias("hops"))).rows
+    return hops.select("person_id", F.lit(source).cast("long").alias("source_id"), "hops")
 
 
 def _search(links: Stored, source: int, shortcuts_after: int, scratch: Folder) -> DataFrame:
@@ -62,7 +62,8 @@ def _search(links: Stored, source: int, shortcuts_after: int, scratch: Folder) -
                 stack(reached.drop("improved"), offers)
                 .groupBy("person_id")
                 .agg(F.min("hops").alias("known"), F.min("offer").alias("offer"))
-                .selectExpr("person_id", "least(known, offer) as hops", "coalesce(offer < known, known is null) as improved")
+                .withColumn("hops", F.least("known", "offer"))
+                .selectExpr("person_id", "hops", "hops is distinct from known as improved")
             )
             outdated, stored = stored, store(merged, scratch, improved=F.count_if("improved"))
             reached = stored.rows

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.operators.graph.degrees import link_degrees
 from kithwork.operators.graph.links import directed_links
-from kithwork.operators.ranking import first_free_positions, number_pinned, pin, top_per_group
-from kithwork.operators.reshape import fan_out, stack
+from kithwork.operators.ranking import first_free_positions, rank_within, top_per_group
+from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
 from kithwork.sources.workspace import store
 
@@ -32,16 +33,9 @@ def friend_suggestions(friends: DataFrame, k: int = 10, min_hub_links: int = MIN
 
 def _hubs(links: DataFrame, link_count: int, min_links: int) -> DataFrame:
     """Each ``friend`` with more paths through them than the graph has links. At most sqrt(links) can be."""
-    ends = fan_out(
-        {"friend": F.col("source"), "outgoing": F.lit(True)}, {"friend": F.col("target"), "outgoing": F.lit(False)}
-    )
-    return (
-        links.select(ends)
-        .groupBy("friend")
-        .agg(F.count_if("outgoing").alias("lists"), F.count_if(~F.col("outgoing")).alias("listed"))
-        .where((F.least("lists", "listed") >= min_links) & (F.col("lists").cast("double") * F.col("listed") > link_count))
-        .select("friend")
-    )
+    paths = F.col("out").cast("double") * F.col("in")
+    is_hub = (F.least("out", "in") >= min_links) & (paths > link_count)
+    return link_degrees(links).where(is_hub).selectExpr("person_id as friend")
 
 
 def _count_paths(paths: DataFrame, first_hop: DataFrame) -> DataFrame:
@@ -74,11 +68,7 @@ def _with_hubs(first_hop: DataFrame, second_hop: DataFrame, hubs: DataFrame, k:
         .groupBy("hubs", "suggested_id")
         .agg(F.count("*").alias("via_hubs"))
     )
-    ranked = number_pinned(pin(reach.orderBy("hubs", F.desc("via_hubs"), "suggested_id")))
-    offsets = ranked.groupBy("hubs").agg((F.min("position") - 1).alias("offset"))
-    boards = store(
-        skew_join(ranked, offsets, "hubs").withColumn("position", F.col("position") - F.col("offset")).drop("offset")
-    ).rows
+    boards = store(rank_within(reach, "hubs", [F.desc("via_hubs"), "suggested_id"])).rows
 
     excluded = first_hop.toDF("person_id", "suggested_id").union(groups.select("person_id", "person_id"))
     taken = skew_join(skew_join(excluded, groups, "person_id"), boards, ["hubs", "suggested_id"])

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.operators.people import registered_ids
 from kithwork.operators.ranking import top_per_group
 from kithwork.operators.skew import skew_join
 
@@ -16,7 +17,7 @@ def one_per_id(delivered: DataFrame, columns: Sequence[str], preferred: Column)
 
 def upsert_profiles(profiles: DataFrame, latest: DataFrame) -> DataFrame:
     """Replace or add the people in ``latest``, which has one row per id, and say each row's ``action``."""
-    stored_ids = profiles.select("person_id").distinct().withColumn("action", F.lit("updated"))
+    stored_ids = registered_ids(profiles).withColumn("action", F.lit("updated"))
     changed = latest.join(stored_ids, "person_id", "left").fillna({"action": "inserted"})
     kept = skew_join(profiles, latest.select("person_id"), "person_id", "left_anti")
     return changed.unionByName(kept.withColumn("action", F.lit("kept")))

@@ -32,9 +32,10 @@ def unusual_visitors(access_logs: DataFrame, friends: DataFrame, threshold: floa
 
     excesses = {name: excess(name, quantiles) for name, quantiles in zip(TRAITS, usual)}
     largest = F.greatest(*excesses.values())
+    reasons = (F.when((each == largest) & (each > 0), name) for name, each in excesses.items())
     return (
         visitors.withColumn("score", F.sqrt(sum(each * each for each in excesses.values()) / len(TRAITS)))
-        .withColumn("reason", F.coalesce(*(F.when((each == largest) & (each > 0), name) for name, each in excesses.items())))
+        .withColumn("reason", F.coalesce(*reasons))
         .withColumn("flagged", F.col("score") >= threshold)
     )
 

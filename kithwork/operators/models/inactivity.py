@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.models.logistic import fit_logistic
+from kithwork.operators.people import registered_ids
 from kithwork.sources.workspace import store
 
 HORIZON_DAYS = 44
@@ -30,7 +31,7 @@ def predict_inactivity(
         .agg(_behaviour(cutoff - horizon, horizon).alias("past"), _behaviour(cutoff, horizon).alias("present"))
         .where("present.known")
     )
-    people = store(visitors.join(profiles.select("person_id").distinct(), "person_id", "left_semi")).rows
+    people = store(visitors.join(registered_ids(profiles), "person_id", "left_semi")).rows
     probability = fit_logistic(people.select("past.*").where("known"), _FEATURES, "inactive")
     return people.select("person_id", "present.*").select("person_id", "inactive", probability.alias("probability"))
 

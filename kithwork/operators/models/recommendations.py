@@ -13,6 +13,9 @@ from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
 from kithwork.sources.workspace import store
 
+# Everyone is offered this many of the most visited pages. One long has a bit for each.
+POPULAR_PAGES = 20
+
 _PAIR = ["by_who", "what_page"]
 
 
@@ -29,29 +32,21 @@ def recommend_pages(
     each kind of offer is to be taken up is learned from the first visits of the last ``horizon_days``
     before the cutoff. Whoever has too few offers left gets the most popular pages they have not seen.
     """
-    popular_count = 3 * k
     contacts = store(_contacts(access_logs, friends, cutoff)).rows
     visits = contacts.where(F.isnotnull("visited"))
-    visitors = visits.groupBy("by_who").agg(F.min("visited").alias("joined"), F.count("*").alias("pages_seen"))
     board = number_pinned(pin(visits.groupBy("what_page").count().orderBy(F.desc("count"), "what_page")))
-    board = board.selectExpr("what_page", "position as rank")
-    popular = [row.what_page for row in board.where(F.col("rank") <= popular_count).collect()]
+    board = store(board.selectExpr("what_page", "position as rank")).rows
+    popular = F.lit([row.what_page for row in board.orderBy("rank").take(POPULAR_PAGES)]).cast("array<long>")
+    visitors = store(_visitors(contacts, popular)).rows
 
-    popular_offers = visitors.select("by_who", F.explode(F.lit(popular).cast("array<long>")).alias("what_page"))
-    relevant = F.isnotnull("listed") | F.isnotnull("listed_back") | F.col("what_page").isin(popular)
-    pairs = (
-        stack(contacts.where(relevant), popular_offers.where("by_who <> what_page"))
-        .groupBy(_PAIR)
-        .agg(*(F.min(name).alias(name) for name in ("visited", "listed", "listed_back")))
-    )
     rehearsal = local_time(cutoff - timedelta(days=horizon_days))
-    open_then = pairs.where(F.isnull("visited") | (F.col("visited") >= rehearsal))
-    offers = store(skew_join(skew_join(open_then, visitors, "by_who"), board, "what_page")).rows
+    unseen_then = contacts.where(F.isnull("visited") | (F.col("visited") >= rehearsal))
+    offers = _offers(unseen_then, visitors, board, popular)
+    features = _features(rehearsal)
+    examples = offers.where(F.col("joined") < rehearsal).withColumns({**features, "taken": F.isnotnull("visited")})
+    chance = fit_logistic(examples, list(features), "taken")
 
-    features_then = _features(rehearsal, popular_count)
-    examples = offers.where(F.col("joined") < rehearsal).withColumns({**features_then, "taken": F.isnotnull("visited")})
-    chance = fit_logistic(examples, list(features_then), "taken")
-    scored = offers.where(F.isnull("visited")).withColumns(_features(local_time(cutoff), popular_count))
+    scored = offers.where(F.isnull("visited")).withColumns(_features(local_time(cutoff)))
     order = [F.desc_nulls_last("chance"), "rank"]
     best = store(top_per_group(scored.select(*_PAIR, "rank", chance.alias("chance")), "by_who", order, k)).rows
 
@@ -80,12 +75,35 @@ def _contacts(access_logs: DataFrame, friends: DataFrame, cutoff: datetime) -> D
     )
 
 
-def _features(now: Column, popular_count: int) -> dict[str, Column]:
+def _visitors(contacts: DataFrame, popular: Column) -> DataFrame:
+    """When each visitor ``joined``, and in ``touched`` a bit for each popular page among their contacts."""
+    rank = F.array_position(popular, F.col("what_page")).cast("int")
+    return (
+        contacts.withColumn("rank", rank)
+        .groupBy("by_who")
+        .agg(F.min("visited").alias("joined"), F.expr("bit_or(shiftleft(1L, rank)) as touched"))
+        .where(F.isnotnull("joined"))
+    )
+
+
+def _offers(contacts: DataFrame, visitors: DataFrame, board: DataFrame, popular: Column) -> DataFrame:
+    """The pages on offer to each visitor, once each, with the page's ``rank`` and what ``_contacts`` knows."""
+    worth_offering = F.isnotnull("listed") | F.isnotnull("listed_back") | F.array_contains(popular, F.col("what_page"))
+    known = skew_join(skew_join(contacts.where(worth_offering), visitors, "by_who"), board, "what_page")
+    untouched = (
+        visitors.select("*", F.posexplode(popular).alias("place", "what_page"))
+        .withColumn("rank", F.col("place") + 1)
+        .where("getbit(touched, rank) = 0 and by_who <> what_page")
+    )
+    return stack(known, untouched)
+
+
+def _features(now: Column) -> dict[str, Column]:
     def happened(moment: str) -> Column:
         return F.coalesce(F.col(moment) < now, F.lit(False))
 
     lists = happened("listed")
-    fame = F.greatest(F.round(F.log2(popular_count / F.col("rank")), 1), F.lit(0.0))
+    fame = F.greatest(F.round(F.log2(POPULAR_PAGES / F.col("rank")), 1), F.lit(0.0))
     return {
         "lists": lists,
         "is_listed": happened("listed_back"),

@@ -8,7 +8,7 @@ from kithwork.operators.clustering.lloyd import PointSet
 from kithwork.operators.clustering.nearest import assign_nearest
 from kithwork.operators.clustering.seeding import DEFAULT_SEED, learn_clusters
 from kithwork.operators.people import rows_per_person
-from kithwork.sources.workspace import cached, store
+from kithwork.sources.workspace import store
 
 _TOLERANCE = 0.01
 
@@ -25,8 +25,8 @@ def person_segments(
         profiles, friends_listed=friends.select("person_id"), accesses_made=access_logs.select("by_who")
     )
     people = store(counts).rows.withColumns({"x": F.log1p("friends_listed"), "y": F.log1p("accesses_made")})
-    with cached(people.groupBy("x", "y").count()) as positions:
-        clusters = learn_clusters(PointSet(positions, weight="count"), k, _TOLERANCE, seed)
+    positions = store(people.groupBy("x", "y").count()).rows
+    clusters = learn_clusters(PointSet(positions, weight="count"), k, _TOLERANCE, seed)
     centres = [cluster.centroid for cluster in clusters] or [Centroid(0, 0, 0)]
     return assign_nearest(people, centres).selectExpr(
         *counts.columns,

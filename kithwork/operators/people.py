@@ -12,6 +12,11 @@ from kithwork.operators.reshape import fan_out, stack, total
 from kithwork.operators.skew import skew_join
 
 
+def registered_ids(profiles: DataFrame) -> DataFrame:
+    """Every ``person_id`` that has a profile, once."""
+    return profiles.where(F.isnotnull("person_id")).select("person_id").distinct()
+
+
 def registrations(profiles: DataFrame) -> DataFrame:
     """``person_id`` and a true ``registered``, to stack with other facts and keep only known people."""
     return profiles.where(F.isnotnull("person_id")).select("person_id", F.lit(True).alias("registered"))

@@ -44,6 +44,15 @@ def number_pinned(pinned: DataFrame) -> DataFrame:
     return placed.join(offsets, "_range").select(position.alias("position"), *pinned.columns)
 
 
+def rank_within(rows: DataFrame, group: str, order: Order) -> DataFrame:
+    """Add each row's ``position``, from 1, in its group. One global sort spreads even the largest group."""
+    # Inside a struct, a null group matches itself.
+    numbered = number_pinned(pin(rows.orderBy(group, *order))).withColumn("_group", F.struct(group))
+    firsts = numbered.groupBy("_group").agg(F.min("position").alias("_first"))
+    position = F.col("position") - F.col("_first") + 1
+    return skew_join(numbered, firsts, "_group").select(*rows.columns, position.alias("position"))
+
+
 def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Add, for each whole-numbered amount, its total over this and all earlier rows in ``order``.
 

@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.sources.workspace import store
-
 # A key with more rows than this is not sorted or collected by one task.
 HOT_KEY_ROWS = 250_000
+MOST_HOT_KEYS = 20_000
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,9 +24,15 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 
 
 def split_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys with more than ``hot_rows`` rows, if there are any."""
-    hot = store(rows.groupBy(F.col(key).alias("_hot")).count().where(F.col("count") > hot_rows))
-    if not hot.count:
+    """The rows of ordinary keys, and those of keys with more than ``hot_rows`` rows, if there are any.
+
+    Only the ``MOST_HOT_KEYS`` largest can count as hot. That bounds the list, and any key beyond them holds
+    less than that fraction of the rows.
+    """
+    large = rows.groupBy(key).count().where(F.col("count") > hot_rows)
+    hot = [row[key] for row in large.orderBy(F.desc("count"), key).limit(MOST_HOT_KEYS).collect()]
+    if not hot:
         return rows, None
-    is_hot = F.col(key).eqNullSafe(F.col("_hot"))
-    return rows.join(hot.rows, is_hot, "left_anti"), rows.join(hot.rows, is_hot, "left_semi")
+    listed = F.col(key).isin([value for value in hot if value is not None])
+    is_hot = F.when(F.isnull(key), None in hot).otherwise(listed)
+    return rows.where(~is_hot), rows.where(is_hot)

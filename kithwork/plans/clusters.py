@@ -12,10 +12,11 @@ from kithwork.operators.clustering.sampling import importance_sample
 from kithwork.operators.clustering.seeding import DEFAULT_SEED, random_centroids
 from kithwork.operators.ranking import number_pinned, pin
 from kithwork.plans.kmeans import read_start
-from kithwork.sources.centroid_files import label_lines, parse_centroid_lines, start_sets
+from kithwork.sources.centroid_files import parse_centroid_lines, start_sets
 from kithwork.sources.delimited import parse_points
 from kithwork.sources.inputs import Data, read_table, read_tables
-from kithwork.sources.workspace import output_folder, small_table
+from kithwork.sources.label_files import sorted_label_lines
+from kithwork.sources.workspace import output_folder, small_table, store
 
 
 def assign_nearest(spark: SparkSession, data: Data, start: str = "k1000", start_file: str | None = None) -> DataFrame:
@@ -28,8 +29,7 @@ def order_by_cluster(
 ) -> DataFrame:
     """Export labelled points as text files that, in name order, hold each cluster's points together."""
     folder = output_folder(spark, output, "order_by_cluster").require_new()
-    points = nearest.usable_points(read_table(spark, data, "points"))
-    lines = pin(label_lines(nearest.assign_nearest(points, read_start(spark, data, start, start_file))))
+    lines = pin(sorted_label_lines(read_table(spark, data, "points"), read_start(spark, data, start, start_file)))
     lines.write.text(folder.path)
     return number_pinned(lines)
 
@@ -109,7 +109,7 @@ def kmeans_sampled(
 ) -> DataFrame:
     """Fit k-means on a weighted random sample, then measure the centroids on all points."""
     points, centroids = read_table(spark, data, "points"), read_start(spark, data, start, start_file)
-    sample = importance_sample(points, centroids, sample_size, seed)
+    sample = store(importance_sample(points, centroids, sample_size, seed)).rows
     return _measured(points, fit(PointSet(sample, weight="weight"), centroids, steps).centroids)
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithwork.operators.clustering.lloyd import PointSet, fit
-from kithwork.operators.clustering.nearest import assign_nearest, usable_points
 from kithwork.plans.kmeans import kmeans_history, read_start
-from kithwork.sources.centroid_files import REPORT_LINE, STEP_FOLDER_PREFIX, label_lines, write_centroids
+from kithwork.sources.centroid_files import REPORT_LINE, STEP_FOLDER_PREFIX, write_centroids
 from kithwork.sources.delimited import write_delimited
 from kithwork.sources.inputs import Data, read_table
+from kithwork.sources.label_files import write_labels
 from kithwork.sources.tables import Versions
 from kithwork.sources.workspace import output_folder
 
@@ -29,8 +29,8 @@ def export_labels(
 ) -> DataFrame:
     """Write every point after its nearest centroid, cluster by cluster, without moving the centroids."""
     folder = output_folder(spark, output, "export_labels").require_new()
-    points = usable_points(read_table(spark, data, "points"))
-    label_lines(assign_nearest(points, read_start(spark, data, start, start_file))).write.text(folder.path)
+    points = read_table(spark, data, "points")
+    write_labels(points, PointSet(points).counted(read_start(spark, data, start, start_file)), folder.path)
     return spark.read.text(folder.path).toDF("line")
 
 

@@ -22,6 +22,7 @@ from kithwork.sources.centroid_files import REPORT_LINE, START_LINE, STEP_LINE,
 from kithwork.sources.delimited import parse_points, write_delimited
 from kithwork.sources.folders import Folder
 from kithwork.sources.inputs import Data, read_table
+from kithwork.sources.label_files import LABELS_FOLDER, write_labels
 from kithwork.sources.tables import Versions
 from kithwork.sources.workspace import output_folder, scratch_folder, small_table, store
 
@@ -231,7 +232,9 @@ def _fit_and_store(
 
 
 def _store_labels(points: DataFrame, run: Run, folder: Folder) -> DataFrame:
-    # Without any points every centroid vanishes. The start then labels nothing just as well.
-    labelled = assign_nearest(usable_points(points), run.centroids or run.start).drop("distance")
-    centroid_files.label_lines(labelled).write.text((folder / centroid_files.LABELS_FOLDER).path)
-    return labelled
+    """Write the labelled points and return them."""
+    # A run that started from converged centroids has made no step, so its clusters have yet to be counted.
+    counted = run.centroids if run.steps else PointSet(points).counted(run.start)
+    write_labels(points, counted, (folder / LABELS_FOLDER).path)
+    # Without any points every centroid vanishes; the start then labels nothing just as well.
+    return assign_nearest(usable_points(points), run.centroids or run.start).drop("distance")

@@ -47,7 +47,7 @@ def access_counts(spark: SparkSession, data: Data, output: str | None = None) ->
 
 
 def access_counts_from_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Report access counts straight from raw deliveries. Only the leading fields are read, so later ones may be faulty."""
+    """Report access counts straight from the leading fields of raw deliveries; later fields may be faulty."""
     access_lines, profile_lines = read_tables(spark, data, "access_lines", "profile_lines")
     rows = social.access_counts(
         parse_records(access_lines, schemas.leading(schemas.ACCESS_LOGS, 3)),

@@ -1,4 +1,4 @@
-"""The text files of clustering runs: start lists, steps, reports and labelled points."""
+"""The centroid files of clustering runs: start lists, steps and reports."""
 
 import json
 from collections import defaultdict
@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.functions.fields import coordinate_text, parse_coordinate
+from kithwork.functions.barriers import computed_once
+from kithwork.functions.fields import parse_coordinate
 from kithwork.operators.clustering.centroids import Centroid, collect_bounded
 from kithwork.operators.ranking import number_within
 from kithwork.sources.delimited import parse_points
@@ -20,7 +21,6 @@ REPORT_LINE = "{x}, {y}\t, Old centroid: {old_x}, {old_y}"
 
 # What a run leaves in its output folder.
 STEP_FOLDER_PREFIX = "iteration"
-LABELS_FOLDER = "final_output"
 CENTROID_FILE = "part-00000"
 # The lines of a step have no ids or counts, so these lie beside them, under a name that Spark's readers skip.
 _STEP_DETAILS_FILE = "_centroids.json"
@@ -29,17 +29,18 @@ _REPORT_SEPARATOR = "\t, Old centroid:"
 _COORDINATES = ("x", "y", "old_x", "old_y")
 
 
-def write_centroids(folder: Folder, centroids: Sequence[Centroid], line: str) -> None:
-    """Write one line per centroid, in id order, since a reader numbers them by their place in the file."""
+def centroid_line(centroid: Centroid, form: str) -> str:
+    """The centroid in one of the three forms. Whole numbers are written without a fraction."""
 
     def text(value: float | None) -> str:
         return str(int(value)) if value is not None and value == int(value) else repr(value)
 
-    lines = (
-        line.format(**{name: text(getattr(centroid, name)) for name in _COORDINATES})
-        for centroid in sorted(centroids)
-    )
-    folder.write_file(CENTROID_FILE, "".join(f"{each}\n" for each in lines))
+    return form.format(**{name: text(getattr(centroid, name)) for name in _COORDINATES})
+
+
+def write_centroids(folder: Folder, centroids: Sequence[Centroid], form: str) -> None:
+    """Write one line per centroid, in id order, since a reader numbers them by their place in the file."""
+    folder.write_file(CENTROID_FILE, "".join(f"{centroid_line(each, form)}\n" for each in sorted(centroids)))
 
 
 class StepFolders:
@@ -69,11 +70,11 @@ def parse_centroid_lines(lines: DataFrame) -> DataFrame:
     """The lines that have one of the three forms, with ``form``, ``x``, ``y``, ``old_x`` and ``old_y`` added."""
     line, pair = F.col("line"), r"[^,\t]*,[^,\t]*"
     form = F.when(line.contains(_REPORT_SEPARATOR), "report").when(line.contains("\t"), "step").otherwise("start")
-    values = [parse_coordinate(F.get("fields", place)).alias(name) for place, name in enumerate(_COORDINATES)]
+    values = {name: parse_coordinate(F.get("fields", place)) for place, name in enumerate(_COORDINATES)}
     return (
         lines.where(line.rlike(rf"\A{pair}(?:(?:{_REPORT_SEPARATOR}|\t){pair})?\z"))
         .withColumn("fields", F.split(line, rf"{_REPORT_SEPARATOR}|[,\t]"))
-        .select(*lines.columns, form.alias("form"), F.inline(F.array(F.struct(*values))))
+        .select(*lines.columns, computed_once(form=form, **values))
         .where("x is not null and y is not null and (form = 'start' or (old_x is not null and old_y is not null))")
     )
 
@@ -125,20 +126,3 @@ def start_sets(start_centroids: DataFrame, chosen: Column) -> dict[str, list[Cen
     for name, *centroid in collect_bounded(start_centroids.where(chosen).select("set_name", "centroid_id", "x", "y")):
         sets[name].append(Centroid(*centroid))
     return {name: sorted(sets[name]) for name in sorted(sets)}
-
-
-def _position_text(x: str, y: str) -> Column:
-    return F.concat(coordinate_text(F.col(x)), F.lit(","), coordinate_text(F.col(y)))
-
-
-def label_lines(labelled: DataFrame) -> DataFrame:
-    """A ``cx,cy<TAB>x,y`` line per labelled point, sorted by the centroid's text and then by the point.
-
-    The sort key ends in the task that read the point. Spark can therefore cut a range anywhere, even inside
-    a huge cluster or a long run of equal points.
-    """
-    keyed = labelled.select(
-        _position_text("centroid_x", "centroid_y").alias("centroid"), "x", "y", F.spark_partition_id().alias("origin")
-    )
-    line = F.concat("centroid", F.lit("\t"), _position_text("x", "y"))
-    return keyed.orderBy(keyed.columns).select(line.alias("line"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kithwork.functions.barriers import computed_once
 from kithwork.functions.fields import DELIMITER, delimited_line, parse_coordinate, parse_field, split_fields
 
 Reader = DataFrameReader | DataStreamReader
@@ -26,7 +27,7 @@ def parse_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return (
         lines.where(F.col("line_no") != 1)
         .withColumn("fields", split_fields(F.col("line"), width))
-        .withColumns({**values, "wrong_width": F.size("fields") != width})
+        .select("*", computed_once(**values, wrong_width=F.size("fields") != width))
         .withColumn("malformed", reduce(or_, unreadable, F.col("wrong_width")))
         .drop("fields")
     )
@@ -38,8 +39,7 @@ def parse_points(lines: DataFrame) -> DataFrame:
     usable = F.isnotnull("x") & F.isnotnull("y")
     return (
         lines.withColumn("fields", split_fields(F.col("line"), 2))
-        # A generator keeps later filters on x and y from being pushed down, which would repeat the parsing.
-        .select(*lines.columns, F.inline(F.array(F.struct(x.alias("x"), y.alias("y")))))
+        .select(*lines.columns, computed_once(x=x, y=y))
         .withColumns({"x": F.when(usable, F.col("x")), "y": F.when(usable, F.col("y")), "malformed": ~usable})
     )
 

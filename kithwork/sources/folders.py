@@ -76,7 +76,10 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new folder with a random name: the only kind that the library ever deletes."""
+    """A new folder with a random name: the only kind that the library ever deletes.
+
+    Used in a ``with`` block, it is deleted when the block ends.
+    """
 
     def __init__(self, parent: Folder, purpose: str):
         super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
@@ -84,6 +87,15 @@ class OwnFolder(Folder):
     def delete(self) -> None:
         self._files.delete(self._location, True)
 
+    def delete_when_application_ends(self) -> None:
+        self._files.deleteOnExit(self._location)
+
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.delete()
+
 
 def write_once(parent: Folder, name: str, write: Callable[[Folder], None]) -> Folder:
     """Fill ``parent/name`` by calling ``write``, unless an earlier run has done so; return the folder.
@@ -92,10 +104,14 @@ def write_once(parent: Folder, name: str, write: Callable[[Folder], None]) -> Fo
     that looks like a result. If a half-written folder does hold the name, it is left untouched and the
     content goes to ``name.retry1`` instead.
     """
-    attempts = itertools.chain([name], (f"{name}.retry{number}" for number in itertools.count(1)))
-    target = next(parent / each for each in attempts if not parent.holds(each) or (parent / each).is_complete())
-    if not target.is_complete():
-        staging = OwnFolder(parent, "_staging")
+    for attempt in itertools.count():
+        attempt_name = f"{name}.retry{attempt}" if attempt else name
+        target = parent / attempt_name
+        if not parent.holds(attempt_name):
+            break
+        if target.is_complete():
+            return target
+    with OwnFolder(parent, "_staging") as staging:
         write(staging)
         staging.mark_complete()
         staging.move_to(target)

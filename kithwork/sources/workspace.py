@@ -38,14 +38,9 @@ def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:
     return Folder(spark, output) if output else OwnFolder(shared_folder(spark), job)
 
 
-@contextmanager
-def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
-    """A new folder for tables that are of no use once the ``with`` block ends."""
-    folder = OwnFolder(shared_folder(spark), "scratch")
-    try:
-        yield folder
-    finally:
-        folder.delete()
+def scratch_folder(spark: SparkSession) -> OwnFolder:
+    """A new folder, to use in a ``with`` block, for tables that are of no use once the block ends."""
+    return OwnFolder(shared_folder(spark), "scratch")
 
 
 @dataclass(frozen=True)
@@ -59,12 +54,17 @@ class Stored:
 
 
 def store(rows: DataFrame, within: Folder | None = None, **figures: Column) -> Stored:
-    """Compute ``rows`` once and keep them. ``figures`` are aggregates that cost no second pass."""
+    """Compute ``rows`` once and keep them, ``within`` a scratch folder or else until the application ends.
+
+    ``figures`` are aggregates that are observed on the way, so they cost no second pass.
+    """
     spark = rows.sparkSession
     folder = OwnFolder(within or shared_folder(spark), "table")
     observation = Observation()
     named = (figure.alias(name) for name, figure in figures.items())
     rows.observe(observation, F.count("*").alias("count"), *named).write.parquet(folder.path)
+    if within is None:
+        folder.delete_when_application_ends()
     seen = observation.get
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), seen["count"], seen, folder)
 

@@ -93,14 +93,11 @@ def _release_deliveries(lines: DataFrame, output: Folder, inbox: Folder) -> Iter
     known = inbox.names()
     deliveries = sorted(keyed.select(_delivery(), "delivery").distinct().collect())
     fresh = {name: key for name, key in deliveries if f"delivery={key}" not in known}
-    staging = OwnFolder(output, "_staging")
-    try:
+    with OwnFolder(output, "_staging") as staging:
         keyed.where(F.col("delivery").isin(list(fresh.values()))).write.partitionBy("delivery").parquet(staging.path)
         for name, key in fresh.items():
             (staging / f"delivery={key}").move_to(inbox / f"delivery={key}")
             yield name
-    finally:
-        staging.delete()
 
 
 class _StoredModel:

@@ -17,6 +17,7 @@ BatchHandler = Callable[[DataFrame, int], None]
 # A backlog is worked off in about this many micro-batches, or in more if they would exceed the file limit.
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
+_MAX_ROWS_PER_PIECE = 250_000
 
 # State has no expiry, so it is kept in RocksDB rather than on the heap. A session's own choice is respected.
 _STATE_SETTINGS = {
@@ -47,7 +48,8 @@ def stream_table(spark: SparkSession, data: Data, table: str, output: Folder) ->
 
 
 def _cut(rows: DataFrame, inbox: Folder) -> None:
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BACKLOG_BATCHES)).parquet(inbox.path)
+    rows_per_piece = min(math.ceil(rows.count() / BACKLOG_BATCHES), _MAX_ROWS_PER_PIECE)
+    rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(inbox.path)
 
 
 def batch_writer(stream: DataFrame, output: Folder, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
-from kithwork.operators.people import last_accesses, registrations
+from kithwork.operators.people import last_accesses, registered_ids
 from kithwork.operators.ranking import top_per_group
 from kithwork.operators.reshape import stack
 from kithwork.operators.social import FRIEND_PAIR, busiest_first
@@ -72,8 +72,7 @@ def stream_inactive_profiles(
 
 
 def _for_everyone(spark: SparkSession, data: Data, figures: DataFrame) -> DataFrame:
-    people = registrations(read_table(spark, data, "profiles")).select("person_id").distinct()
-    return people.join(figures, "person_id", "left")
+    return registered_ids(read_table(spark, data, "profiles")).join(figures, "person_id", "left")
 
 
 def stream_unvisited_friends(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

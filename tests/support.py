@@ -96,10 +96,14 @@ def text_in(folder: Path) -> list[str]:
     return [line for path in sorted(folder.glob("part-*")) for line in path.read_text().split("\n")[:-1]]
 
 
+def plan_of(result) -> str:
+    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+
+
 def final_plan(result) -> str:
     """Run ``result`` and return the plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("\n+- == Initial Plan ==")[0]
+    return plan_of(result)
 
 
 @contextmanager

@@ -26,7 +26,8 @@ def test_points_can_be_generated_and_clustered_from_text_alone(spark, tmp_path):
 
 
 def test_a_result_can_be_shown_and_saved(spark, tmp_path, capsys):
-    (tmp_path / "access_logs.csv").write_text("header\n1,2,3,view,2022-02-16 00:00:00\n4,5,6,view,2022-01-01 00:00:00\n")
+    lines = ["header", "1,2,3,view,2022-02-16 00:00:00", "4,5,6,view,2022-01-01 00:00:00"]
+    (tmp_path / "access_logs.csv").write_text("\n".join(lines))
     saves = ["--save-table", str(tmp_path / "table"), "--save-text", str(tmp_path / "text")]
     cli.main(["recent_accesses", "--data", str(tmp_path), "--cutoff", "2022-02-16", *saves])
     assert text_in(tmp_path / "text") == ["1,2,3,view,2022-02-16 00:00:00"]

@@ -16,6 +16,7 @@ from kithwork.operators.clustering.kernels import Centres
 from kithwork.operators.clustering.lloyd import PointSet, fit, half_up
 from kithwork.operators.clustering.nearest import MAX_INLINE_CENTROIDS, assign_nearest
 from kithwork.plans import clusters, kmeans, kmeans_sql
+from kithwork.sources import label_files
 from kithwork.sources.centroid_files import read_start_file
 from kithwork.sources.inputs import read_table
 from kithwork.sources.workspace import small_table
@@ -72,7 +73,7 @@ positions = st.tuples(coordinates, coordinates)
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    st.one_of(st.lists(positions, min_size=1, max_size=8), st.lists(positions, min_size=49, max_size=90)),
+    st.one_of(st.lists(positions, min_size=1, max_size=8), st.lists(positions, min_size=17, max_size=90)),
     st.lists(positions, max_size=60),
 )
 def test_the_search_finds_the_first_nearest_centre(centres, points):
@@ -103,7 +104,9 @@ def test_steps_do_not_depend_on_partitioning(spark, small_data):
     assert fit(PointSet(points), start, 3).steps == fit(PointSet(points.repartition(7)), start, 3).steps
 
 
-@pytest.mark.parametrize(("threshold", "max_steps", "outcome"), [(5, 9, (1, True)), (4.9, 9, (2, True)), (4.9, 1, (1, False))])
+@pytest.mark.parametrize(
+    ("threshold", "max_steps", "outcome"), [(5, 9, (1, True)), (4.9, 9, (2, True)), (4.9, 1, (1, False))]
+)
 def test_the_threshold_is_inclusive_and_the_limit_holds(spark, threshold, max_steps, outcome):
     run = fit(point_set(spark, [(3, 4)]), numbered([(0, 0)]), max_steps, threshold)
     assert (len(run.steps), run.converged) == outcome
@@ -115,6 +118,17 @@ def test_single_step_writes_the_step_and_the_labels(spark, diagonal, output):
     assert text_in(output / "final_output") == ["10,10\t9,9", "10,10\t10,10", "2,2\t0,0", "2,2\t1,1", "2,2\t5,5"]
 
 
+def test_labels_stay_grouped_while_a_huge_cluster_is_spread_over_files(spark, output, monkeypatch):
+    monkeypatch.setattr(label_files, "_LINES_PER_FILE", 3000)
+    points = spark.range(30_000, numPartitions=40).selectExpr("if(id % 3 = 0, 7, id % 1000) as x", "0 as y")
+    start = numbered([(990, 0), (9, 0), (1000, 0), (10, 0)])
+    label_files.write_labels(points, PointSet(points).counted(start), str(output))
+    lines, in_order = text_in(output), [line for (line,) in rows_of(label_files.sorted_label_lines(points, start))]
+    assert sorted(lines) == sorted(in_order)
+    assert [line.split("\t")[0] for line in lines] == [line.split("\t")[0] for line in in_order]
+    assert max(path.read_text().count("\n") for path in output.glob("part-*")) < 6000
+
+
 def test_fixed_run_stores_every_step_with_no_early_exit(spark, diagonal, output):
     kmeans.kmeans_fixed(spark, diagonal, str(output), steps=4)
     assert sorted(path.name for path in output.iterdir()) == ["final_output", *(f"iteration{n}" for n in range(4))]

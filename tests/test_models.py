@@ -69,7 +69,8 @@ def test_later_accesses_do_not_change_predictions(spark, small_data):
 
 def test_a_prediction_is_made_even_with_nothing_to_learn_from(spark, make_data):
     moments = [DEFAULT_CUTOFF - timedelta(seconds=1), DEFAULT_CUTOFF + timedelta(days=44), None]
-    data = make_data(profiles=[(1,), (1,), (None,)], access_logs=[(0, who, 2, "view", t) for t in moments for who in (1, None)])
+    accesses = [(0, who, 2, "view", moment) for moment in moments for who in (1, None)]
+    data = make_data(profiles=[(1,), (1,), (None,)], access_logs=accesses)
     assert_rows(models.predict_inactivity(spark, data), [(1, True, 0.5)])
 
 

@@ -11,7 +11,9 @@ from kithwork.operators import activity, ranking, social
 from kithwork.operators.skew import skew_join
 from kithwork.plans import clusters, engagement, engagement_sql, extracts, extracts_sql
 from kithwork.plans import social as social_jobs
+from kithwork.sources.delimited import parse_records
 from kithwork.sources.inputs import read_table, read_tables
+from kithwork.sources.schemas import ACCESS_LOGS
 from kithwork.sources.workspace import small_table
 from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, final_plan, rows_of, sql_rows
 
@@ -43,6 +45,12 @@ def test_sessions_of_hot_visitors_equal_those_found_by_sorting(spark, request, t
     assert_matches_sql(result, data, engagement_sql.ACCESS_SESSIONS)
 
 
+@pytest.mark.parametrize("hot_rows", [0, 10])
+def test_bags_of_hot_visitors_are_joined_up_in_order(spark, awkward_data, hot_rows):
+    result = activity.recent_access_bags(read_table(spark, awkward_data, "access_logs"), hot_rows=hot_rows)
+    assert_matches_sql(result, awkward_data, engagement_sql.RECENT_ACCESS_BAGS)
+
+
 def test_bag_parts_are_bounded_and_add_up_to_the_whole_lists(spark, awkward_data, configure):
     configure(AS_IF_LARGE)
     lists = {}
@@ -100,6 +108,14 @@ def test_labelling_needs_no_shuffle(spark, small_data, start):
     assert "Exchange" not in final_plan(clusters.assign_nearest(spark, small_data, start))
 
 
+def test_a_filter_repeats_neither_the_search_nor_the_parsing(spark, small_data):
+    labelled = clusters.assign_nearest(spark, small_data, "main").where("distance > 5 and x > 7")
+    assert final_plan(labelled).count("array_min") == 1
+    assert "GreaterThan(x,7)" in final_plan(labelled)
+    parsed = parse_records(read_table(spark, small_data, "access_lines"), ACCESS_LOGS)
+    assert final_plan(parsed.where("malformed")).count("split(") == 1
+
+
 def test_pages_come_out_in_order(spark, small_data, configure):
     configure(AS_IF_LARGE)
     in_order = sql_rows(small_data, extracts_sql.PAGES_BY_ACCESSES)

@@ -1,4 +1,6 @@
-"""Every job with an exact result returns what its SQL says."""
+"""Every job with an exact result returns what its SQL says, with no cross join and no row-at-a-time Python."""
+
+import re
 
 import pytest
 
@@ -28,7 +30,7 @@ from kithwork.streaming import ingest as live_ingest
 from kithwork.streaming import ingest_sql as live_ingest_sql
 from kithwork.streaming import social as live_social
 from kithwork.streaming import social_sql as live_social_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 SQL_OF_JOB = {
     social.profiles_by_nationality: social_sql.PROFILES_BY_NATIONALITY,
@@ -136,4 +138,6 @@ SQL_OF_JOB = {
 @pytest.mark.parametrize("job", SQL_OF_JOB)
 def test_job_agrees_with_its_sql(spark, request, job, tables):
     data = request.getfixturevalue(tables)
-    assert_matches_sql(job(spark, data), data, SQL_OF_JOB[job])
+    result = job(spark, data)
+    assert_matches_sql(result, data, SQL_OF_JOB[job])
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
