@@ -25,7 +25,7 @@ class Centroid(NamedTuple):
     @property
     def shift(self) -> float:
         """How far the step moved it; infinite for a start position, which has shown no sign of settling."""
-        if self.old_x is None:
+        if self.old_x is None or self.old_y is None:
             return math.inf
         return math.hypot(self.x - self.old_x, self.y - self.old_y)
 

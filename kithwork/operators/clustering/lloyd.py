@@ -11,6 +11,7 @@ from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -25,6 +26,9 @@ from kithwork.sources.workspace import cached
 DEFAULT_THRESHOLD = 30.0
 DEFAULT_MAX_STEPS = 20
 
+# If the tasks are known to give no more rows of sums than this, collecting them is cheaper than a shuffle.
+_MOST_UNMERGED_SUMS = 10_000
+
 Rounding = Callable[[Fraction], float]
 
 
@@ -54,23 +58,26 @@ class PointSet:
     def __init__(self, points: DataFrame, weight: str | None = None):
         columns = ["x", "y", weight] if weight else ["x", "y"]
         self.rows = usable_points(points).select(*(F.col(name).cast("double") for name in columns))
-        self._input = self.rows
+        self._blocks = None
+        self._tasks = math.inf
 
     @contextmanager
     def kept(self) -> Iterator["PointSet"]:
         """Cache the points for repeated passes, packed into blocks that reach NumPy without conversion."""
-        if self._input is not self.rows:
+        if self._blocks is not None:
             yield self
             return
         blocks = self.rows.mapInArrow(kernels.pack, kernels.BLOCK_COLUMNS)
-        if self.rows.rdd.getNumPartitions() < self.rows.sparkSession.sparkContext.defaultParallelism / 2:
-            blocks = blocks.hint("rebalance")
+        tasks, cores = self.rows.rdd.getNumPartitions(), self.rows.sparkSession.sparkContext.defaultParallelism
+        # A few splits would leave most cores idle in every pass. A single one is too little to be worth spreading.
+        if 1 < tasks < cores / 2:
+            blocks, tasks = blocks.repartition(cores), cores
         with cached(blocks):
-            self._input = blocks
+            self._blocks, self._tasks = blocks, tasks
             try:
                 yield self
             finally:
-                self._input = self.rows
+                self._blocks, self._tasks = None, math.inf
 
     def clusters(self, centroids: Sequence[Centroid]) -> list[Cluster]:
         """The clusters of the centroids that are nearest to any point, in id order."""
@@ -84,13 +91,13 @@ class PointSet:
         """``clusters`` for several independent lists, in a single pass."""
         lists = [in_id_order(centroids) for centroids in centroid_lists]
         runs = [kernels.Centres([(each.x, each.y) for each in centroids]) for centroids in lists]
-        sums = (
-            self._input.mapInArrow(partial(kernels.sum_clusters, runs), kernels.SUM_COLUMNS)
-            .groupBy("run", "place")
-            .sum("n", "sum_x", "sum_y", "sse")
-        )
+        source = self.rows if self._blocks is None else self._blocks
+        sums = source.mapInArrow(partial(kernels.sum_clusters, runs), kernels.SUM_COLUMNS)
+        if self._tasks * sum(map(len, lists)) > _MOST_UNMERGED_SUMS:
+            sums = sums.groupBy("run", "place").sum("n", "sum_x", "sum_y", "sse")
         clusters = [[] for _ in lists]
-        for run, place, *totals in sorted(sums.collect()):
+        for (run, place), rows in groupby(sorted(sums.collect()), key=lambda row: row[:2]):
+            totals = map(sum, zip(*(row[2:] for row in rows)))
             clusters[run].append(Cluster(lists[run][place], *totals))
         return clusters
 

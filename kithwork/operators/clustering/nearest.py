@@ -31,6 +31,9 @@ def _is_usable(points: DataFrame) -> Column:
 
 def squared_distances(centroids: Sequence[Centroid]) -> Column:
     """An array with the squared distance from the columns ``x`` and ``y`` to each centroid."""
+    if len(centroids) > MAX_INLINE_CENTROIDS:
+        xs, ys = (constant_array((getattr(each, axis) for each in centroids), "double") for axis in "xy")
+        return F.zip_with(xs, ys, lambda x, y: (F.col("x") - x) ** 2 + (F.col("y") - y) ** 2)
 
     def squared_offset(axis: str, value: float) -> str:
         # Without nulls to check for, the generated code is short enough for the JVM to compile.

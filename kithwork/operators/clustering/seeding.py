@@ -21,7 +21,7 @@ _MAX_POLISHING_STEPS = 300
 _SEEDING_TRIES = 12
 
 
-def random_points(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, rows_per_task: int = 10_000_000):
+def random_points(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, rows_per_task: int = 10_000_000) -> DataFrame:
     """``n`` points with independent uniform integer coordinates, the same however the work is split."""
     if n < 0:
         raise ValueError("the number of points cannot be negative")
@@ -31,10 +31,10 @@ def random_points(spark: SparkSession, n: int, seed: int = DEFAULT_SEED, rows_pe
     )
 
 
-def random_centroids(k: int, seed: int = DEFAULT_SEED) -> list[Centroid]:
-    """``k`` uniform integer positions, drawn without looking at any data."""
+def random_centroids(k: int, seed: int = DEFAULT_SEED, low: int = 0, span: int = SQUARE_SIDE) -> list[Centroid]:
+    """``k`` positions with coordinates drawn from the ``span`` integers from ``low`` up, without looking at data."""
     draws = random.Random(seed)
-    return [Centroid(number, draws.randrange(SQUARE_SIDE), draws.randrange(SQUARE_SIDE)) for number in range(k)]
+    return [Centroid(number, low + draws.randrange(span), low + draws.randrange(span)) for number in range(k)]
 
 
 def learn_clusters(points: PointSet, k: int, tolerance: float, seed: int = DEFAULT_SEED) -> list[Cluster]:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithwork.operators.graph.links import both_ways, undirected_links
 from kithwork.operators.reshape import fan_out, stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import store
+from kithwork.sources.workspace import scratch_folder, store
 
 
 def mutual_friends(friends: DataFrame) -> DataFrame:
@@ -16,7 +16,8 @@ def mutual_friends(friends: DataFrame) -> DataFrame:
     points at more than sqrt(2M) people, and a hub at hardly any, so the lists stay short. Intersecting the
     lists at the two ends of each link finds every triangle once, and no pair of a hub's friends is formed.
     """
-    upward = store(_point_upward(undirected_links(friends))).rows
+    with scratch_folder(friends.sparkSession) as scratch:
+        upward = store(_point_upward(store(undirected_links(friends), scratch).rows)).rows
     lists = upward.groupBy("lesser").agg(F.collect_list("greater"))
     with_lists = skew_join(
         lists.toDF("lesser", "of_lesser").where("size(of_lesser) > 1").withColumn("greater", F.explode("of_lesser")),

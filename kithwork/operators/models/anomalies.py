@@ -6,41 +6,53 @@ from pyspark.sql import functions as F
 from kithwork.operators.reshape import stack, total
 from kithwork.sources.workspace import store
 
-TRAITS = ("accesses", "pages", "stranger_pages", "friends_listed", "unreturned_listings")
-
 # The 90th percentile of a normal distribution lies this many standard deviations above its median.
 _UPPER_DECILE_SPREAD = 1.2816
 # A floor for the spread on the log scale, so that a trait on which nearly all agree cannot explode a score.
 _LEAST_SPREAD = 0.5
 
 
-def unusual_visitors(access_logs: DataFrame, friends: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Each visitor's traits, a ``score``, the trait that stands out most as ``reason``, and ``flagged``.
+def unusual_visitors(access_logs: DataFrame, friends: DataFrame, threshold: float = 3.5) -> DataFrame:
+    """Each visitor's counts, a ``score``, the trait that stands out most as ``reason``, and ``flagged``.
 
-    Automated accounts open many pages, mostly of strangers, and list many people who do not list them back.
-    What is usual for each trait is learned on a log scale from its median and upper decile, which the
-    accounts themselves cannot shift. The score is the root mean square of the excess over the usual, in
-    standard deviations, so that a person who is merely very active scores lower than a crawler.
+    What is usual for each trait is learned from its median and upper decile, which a few automated accounts
+    cannot shift. The score is the root mean square of the excess over the usual, in standard deviations, so
+    a person who is merely very active scores lower than a crawler, which is unusual in every way.
     """
-    visitors = store(_traits(access_logs, friends)).rows
-    usual = visitors.agg(*(F.percentile_approx(F.log1p(name), [0.5, 0.9]) for name in TRAITS)).first()
+    visitors, traits = store(_counts(access_logs, friends)).rows, _traits()
+    usual = visitors.agg(*(F.percentile_approx(trait, [0.5, 0.9]) for trait in traits.values())).first()
 
-    def excess(name: str, quantiles: list[float] | None) -> Column:
+    def excess(trait: Column, quantiles: list[float] | None) -> Column:
         median, upper = quantiles or (0.0, 0.0)
         spread = max((upper - median) / _UPPER_DECILE_SPREAD, _LEAST_SPREAD)
-        return F.greatest((F.log1p(name) - median) / spread, F.lit(0.0))
+        return F.greatest((trait - median) / spread, F.lit(0.0))
 
-    excesses = {name: excess(name, quantiles) for name, quantiles in zip(TRAITS, usual)}
-    largest = F.greatest(*excesses.values())
-    reasons = (F.when((each == largest) & (each > 0), name) for name, each in excesses.items())
+    largest = F.greatest(*traits)
+    reason = F.coalesce(*(F.when(F.col(name) == largest, name) for name in traits))
+    score = F.sqrt(sum(F.col(name) * F.col(name) for name in traits) / len(traits))
     return (
-        visitors.withColumn("score", F.sqrt(sum(each * each for each in excesses.values()) / len(TRAITS)))
-        .withColumn("reason", F.coalesce(*reasons))
+        visitors.withColumns(dict(zip(traits, map(excess, traits.values(), usual))))
+        .select(*visitors.columns, score.alias("score"), F.when(largest > 0, reason).alias("reason"))
         .withColumn("flagged", F.col("score") >= threshold)
     )
 
 
-def _traits(access_logs: DataFrame, friends: DataFrame) -> DataFrame:
+def _traits() -> dict[str, Column]:
+    """What sets automated accounts apart, on scales on which people are roughly normal."""
+
+    def log_odds(part: str, whole: str) -> Column:
+        return F.log1p(part) - F.log1p(F.col(whole) - F.col(part))
+
+    return {
+        "many_accesses": F.log1p("accesses"),
+        "many_listings": F.log1p("friends_listed"),
+        "seldom_returns_to_a_page": log_odds("pages", "accesses"),
+        "mostly_visits_strangers": log_odds("stranger_pages", "pages"),
+        "seldom_listed_back": log_odds("unreturned_listings", "friends_listed"),
+    }
+
+
+def _counts(access_logs: DataFrame, friends: DataFrame) -> DataFrame:
     pairs = (
         stack(
             access_logs.selectExpr("by_who", "what_page as other", "true as visit"),

@@ -1,7 +1,8 @@
 """Ways to keep one very frequent key from landing in a single task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,3 +37,16 @@ def split_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[
     listed = F.col(key).isin([value for value in hot if value is not None])
     is_hot = F.when(F.isnull(key), None in hot).otherwise(listed)
     return rows.where(~is_hot), rows.where(is_hot)
+
+
+def thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Keep one of the equal rows in each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` has no step before its shuffle, so all copies of a row would meet in one task.
+    """
+
+    def thin_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin_out, rows.schema)

@@ -101,15 +101,18 @@ def merge_profiles(spark: SparkSession, data: Data, output: str | None = None) -
     """
     folder = output_folder(spark, output, "merge_profiles")
     table = Versions(folder / TABLE)
-    current = table.latest() or table.publish(
-        lambda target: read_table(spark, data, "profiles").write.parquet(target.path)
-    )
     parsed = parse_records(read_table(spark, data, "profile_lines"), schemas.PROFILES)
     rejected = F.col("wrong_width") | F.isnull("person_id")
-    latest = merges.one_per_id(parsed.where(~rejected), schemas.PROFILES.names, F.desc("line_id"))
-    merged = merges.upsert_profiles(spark.read.schema(schemas.PROFILES).parquet(current.path), latest)
-    Versions(folder / QUARANTINE).publish_table(parsed.where(rejected).select(schemas.LINES.names))
-    return table.publish_table(merged)
+    last_lines = merges.one_per_id(parsed.where(~rejected), schemas.PROFILES.names, F.desc("line_id"))
+    with scratch_folder(spark) as scratch:
+        delivered, *_ = run_together(
+            spark,
+            lambda: store(last_lines, scratch).rows,
+            lambda: table.latest() or table.publish_table(read_table(spark, data, "profiles")),
+            lambda: _quarantine_rejected(parsed.where(rejected), folder),
+        )
+        current = spark.read.schema(schemas.PROFILES).parquet(table.latest().path)
+        return table.publish_table(merges.upsert_profiles(current, delivered))
 
 
 def merge_new_accesses(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -128,7 +131,12 @@ def merge_new_accesses(spark: SparkSession, data: Data, output: str | None = Non
             spark,
             lambda: store(first_lines, scratch).rows,
             lambda: log.batches() or log.append(0, read_table(spark, data, "access_logs")),
-            lambda: Versions(folder / QUARANTINE).publish_table(parsed.where(rejected).select(schemas.LINES.names)),
+            lambda: _quarantine_rejected(parsed.where(rejected), folder),
         )
         appended = log.append(max(log.batches()) + 1, merges.unseen_accesses(log.read(), delivered))
     return log.read_batches(appended)
+
+
+def _quarantine_rejected(lines: DataFrame, folder: Folder) -> None:
+    """Merges share their output folder, so each one's rejected lines are a version of their own."""
+    Versions(folder / QUARANTINE).publish_table(lines.select(schemas.LINES.names))

@@ -8,10 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kithwork.functions.barriers import computed_once
-from kithwork.functions.fields import parse_coordinate
+from kithwork.functions.fields import parse_coordinate, split_fields
 from kithwork.operators.clustering.centroids import Centroid, collect_bounded
 from kithwork.operators.ranking import number_within
-from kithwork.sources.delimited import parse_points
 from kithwork.sources.folders import Folder, numbered_folders, write_once
 
 # The three forms of a centroid line.
@@ -92,18 +91,12 @@ def start_from_lines(lines: DataFrame) -> list[Centroid]:
     an already converged step has nothing left to do.
     """
     halves = F.split("line", rf"{_REPORT_SEPARATOR}|\t", 2)
-    parsed = parse_points(lines.select("file_name", "line_no", F.posexplode(halves).alias("half", "line")))
-    positions = {
-        (file_name, line_no, half): (x, y)
-        for file_name, line_no, half, x, y in collect_bounded(
-            parsed.where("not malformed").select("file_name", "line_no", "half", "x", "y")
-        )
-    }
-    in_order = sorted((file_name, line_no) for file_name, line_no, half in positions if half == 0)
-    return [
-        Centroid(number, *positions[*line, 0], *positions.get((*line, 1), ()))
-        for number, line in enumerate(in_order)
+    coordinates = [
+        parse_coordinate(F.get(split_fields(F.get(halves, half), 2), axis)) for half in (0, 1) for axis in (0, 1)
     ]
+    parsed = lines.select("file_name", "line_no", computed_once(**dict(zip(_COORDINATES, coordinates))))
+    rows = sorted(collect_bounded(parsed.dropna(subset=["x", "y"])), key=lambda row: (row.file_name, row.line_no))
+    return [Centroid(number, row.x, row.y, row.old_x, row.old_y) for number, row in enumerate(rows)]
 
 
 def read_centroid_lines(spark: SparkSession, path: str) -> DataFrame:

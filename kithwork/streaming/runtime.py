@@ -1,6 +1,7 @@
 """Reading tables as streams, and running a stream into stored tables exactly once."""
 
 import math
+import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -27,6 +28,7 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = threading.Lock()
 
 
 def stream_table(spark: SparkSession, data: Data, table: str, output: Folder) -> DataFrame:
@@ -60,7 +62,7 @@ def batch_writer(stream: DataFrame, output: Folder, handle: BatchHandler, mode:
 
 def catch_up(stream: DataFrame, output: Folder, handle: BatchHandler, mode: str = "append") -> None:
     """Process all that has arrived since the last run, then stop."""
-    with _state_settings(stream.sparkSession):
+    with _STARTING, _state_settings(stream.sparkSession):
         query = batch_writer(stream, output, handle, mode).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -71,9 +73,13 @@ def catch_up(stream: DataFrame, output: Folder, handle: BatchHandler, mode: str
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply the state settings while a query starts. It takes a copy, so the session can have its own back."""
-    added = [name for name in _STATE_SETTINGS if spark.conf.get(name, None) is None]
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # Every partition has a state store of its own, and adaptive execution does not merge them.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
-        spark.conf.set(name, _STATE_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:

@@ -10,6 +10,7 @@ from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.people import last_accesses, registered_ids
 from kithwork.operators.ranking import top_per_group
 from kithwork.operators.reshape import stack
+from kithwork.operators.skew import thin_out_copies
 from kithwork.operators.social import FRIEND_PAIR, busiest_first
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.tables import AppendTable
@@ -27,7 +28,7 @@ def stream_access_counts(spark: SparkSession, data: Data, output: str | None = N
     )
     counts = (
         accesses.withColumn("is_first", F.lit(False))
-        .union(accesses.dropDuplicates().withColumn("is_first", F.lit(True)))
+        .union(thin_out_copies(accesses).dropDuplicates().withColumn("is_first", F.lit(True)))
         .groupBy("by_who")
         .agg(F.count_if(~F.col("is_first")).alias("total_accesses"), F.count_if("is_first").alias("distinct_accesses"))
     )

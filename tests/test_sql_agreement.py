@@ -1,6 +1,7 @@
 """Every job with an exact result returns what its SQL says, with no cross join and no row-at-a-time Python."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -134,10 +135,25 @@ SQL_OF_JOB = {
 }
 
 
-@pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
-@pytest.mark.parametrize("job", SQL_OF_JOB)
-def test_job_agrees_with_its_sql(spark, request, job, tables):
-    data = request.getfixturevalue(tables)
+def check(spark, job, data):
     result = job(spark, data)
     assert_matches_sql(result, data, SQL_OF_JOB[job])
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+
+
+@pytest.fixture(scope="module")
+def checks(spark, request):
+    """Start all selected cases. On tables this small a job mostly waits, so several run at a time."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["job"], case["tables"]): pool.submit(check, spark, case["job"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("job", SQL_OF_JOB)
+def test_job_agrees_with_its_sql(checks, job, tables):
+    checks[job, tables].result()
