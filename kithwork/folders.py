@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import itertools
+import json
 import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -118,10 +119,19 @@ def write_once(parent: Folder, name: str, write: Callable[[Folder], None]) -> Fo
     return target
 
 
-def numbered_folders(parent: Folder, prefix: str, after: int = -1) -> dict[int, Folder]:
-    """The complete folders named ``<prefix><number>`` with a number above ``after``, lowest first."""
+def newest_first(parent: Folder, prefix: str) -> Iterator[tuple[int, Folder]]:
+    """The complete folders named ``<prefix><number>`` with their numbers, from the highest down."""
     pattern = re.compile(rf"{re.escape(prefix)}(\d+)(?:\.retry\d+)?")
     matches = filter(None, map(pattern.fullmatch, parent.names()))
-    numbered = sorted((int(match[1]), match[0]) for match in matches)
-    folders = ((number, parent / name) for number, name in numbered if number > after)
-    return {number: folder for number, folder in folders if folder.is_complete()}
+    for number, name in sorted(((int(match[1]), match[0]) for match in matches), reverse=True):
+        if (folder := parent / name).is_complete():
+            yield number, folder
+
+
+def claim(output: Folder, **settings: object) -> Folder:
+    """Record the settings of a restartable job in its output; refuse to carry on there with different ones."""
+    wanted = json.dumps(settings, default=str, sort_keys=True)
+    record = write_once(output, "_settings", lambda target: target.write_file("settings.json", wanted))
+    if record.read_file("settings.json") != wanted:
+        raise ValueError(f"{output.path} holds the work of a job with other settings; see {record.path}")
+    return output

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kithwork.sources.workspace import small_table
+from kithwork.workspace import small_table
 
 # The most centroids that are ever collected or shipped at once.
 MAX_CENTROIDS = 100_000
@@ -66,7 +66,7 @@ def history_table(spark: SparkSession, steps: Sequence[Sequence[Centroid]]) -> D
 
 
 def coordinate_type(values: Sequence[float]) -> str:
-    """``long`` if all values are whole, as they are after a step that rounds; otherwise ``double``."""
+    """``long`` if all values are whole, as they usually are after a step; otherwise ``double``."""
     return "long" if all(value == int(value) and abs(value) < 2**63 for value in values) else "double"
 
 

@@ -10,7 +10,7 @@ from kithwork.operators.clustering.centroids import Centroid
 from kithwork.operators.clustering.lloyd import DEFAULT_THRESHOLD, PointSet, fit_each
 from kithwork.operators.clustering.nearest import assign_nearest, squared_distances, usable_points
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import small_table
+from kithwork.workspace import small_table
 
 
 def cluster_quality(points: DataFrame, centroids: Sequence[Centroid]) -> DataFrame:

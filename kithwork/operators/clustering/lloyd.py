@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from kithwork.operators.clustering import kernels
 from kithwork.operators.clustering.centroids import Centroid, has_converged, in_id_order
 from kithwork.operators.clustering.nearest import usable_points
-from kithwork.sources.workspace import cached
+from kithwork.workspace import cached
 
 # A run has converged when no centroid moves further than this; it gives up after this many steps.
 DEFAULT_THRESHOLD = 30.0
@@ -47,7 +47,7 @@ class Cluster(NamedTuple):
     sse: float
 
     def recentred(self, rounding: Rounding = half_up) -> Centroid:
-        """The centroid moved to the mean. The division is exact, so halves are never misjudged."""
+        """The centroid moved to the mean. The division is exact, so a half is always recognised."""
         x, y = (rounding(Fraction(total) / self.n) for total in (self.sum_x, self.sum_y))
         return Centroid(self.centroid.centroid_id, x, y, self.centroid.x, self.centroid.y, self.n)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithwork.operators.clustering.centroids import Centroid
 from kithwork.operators.clustering.lloyd import PointSet
 from kithwork.operators.clustering.nearest import assign_nearest
-from kithwork.sources.workspace import small_table
+from kithwork.workspace import small_table
 
 
 def importance_sample(points: DataFrame, start: Sequence[Centroid], size: int, seed: int) -> DataFrame:

@@ -88,7 +88,7 @@ def _draw_positions(points: DataFrame, wanted: int, seed: int) -> list[Centroid]
 def _choose_start(candidates: Sequence[Cluster], k: int, seed: int) -> list[Centroid]:
     """Cluster the weighed candidates from several spread-out draws and keep the tightest outcome.
 
-    Draws and outcomes are judged by distance, not squared distance, so that a few very remote points do
+    Draws and outcomes go by distance, not squared distance, so that a few very remote points do
     not each claim a centroid.
     """
     spots = np.array([complex(each.centroid.x, each.centroid.y) for each in candidates])

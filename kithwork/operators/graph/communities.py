@@ -7,7 +7,7 @@ from kithwork.operators.graph.components import name_groups
 from kithwork.operators.graph.links import LinkIndex, both_ways, indexed, undirected_links
 from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import scratch_folder, store
+from kithwork.workspace import scratch_folder, store
 
 
 def friend_communities(friends: DataFrame, settled_share: float = 0.1, max_sweeps: int = 10) -> DataFrame:

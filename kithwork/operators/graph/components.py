@@ -12,7 +12,7 @@ from kithwork.operators.graph.stars import to_stars
 from kithwork.operators.people import registrations
 from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import scratch_folder, store
+from kithwork.workspace import scratch_folder, store
 
 # The most links that a task thins out at once, which bounds its memory.
 CHUNK_LINKS = 2_000_000

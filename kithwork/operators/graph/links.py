@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.operators.reshape import fan_out
-from kithwork.sources.workspace import cached, small_table
+from kithwork.workspace import cached, small_table
 
 _LINKS_PER_PARTITION = 4_000_000
 _FEWEST_LINKS_PER_PARTITION = 100_000

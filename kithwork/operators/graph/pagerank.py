@@ -7,7 +7,7 @@ from kithwork.operators.graph.degrees import link_degrees
 from kithwork.operators.graph.links import directed_links, indexed
 from kithwork.operators.people import registered_ids
 from kithwork.operators.reshape import stack, total
-from kithwork.sources.workspace import scratch_folder, store
+from kithwork.workspace import scratch_folder, store
 
 
 def friend_influence(

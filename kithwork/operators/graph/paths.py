@@ -5,12 +5,12 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder
 from kithwork.operators.graph.links import both_ways, directed_links, indexed, undirected_links
 from kithwork.operators.people import registrations
 from kithwork.operators.reshape import fan_out, stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.folders import Folder
-from kithwork.sources.workspace import Stored, scratch_folder, store
+from kithwork.workspace import Stored, scratch_folder, store
 
 # A search that is still going after this many steps is crawling along thin chains, and builds shortcuts.
 SHORTCUTS_AFTER = 12

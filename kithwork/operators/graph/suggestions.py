@@ -8,7 +8,7 @@ from kithwork.operators.graph.links import directed_links
 from kithwork.operators.ranking import first_free_positions, rank_within, top_per_group
 from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import store
+from kithwork.workspace import store
 
 # Someone with fewer links than this on either side passes on few paths per link, so is never a hub.
 MIN_HUB_LINKS = 64

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithwork.operators.graph.links import both_ways, undirected_links
 from kithwork.operators.reshape import fan_out, stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import scratch_folder, store
+from kithwork.workspace import scratch_folder, store
 
 
 def mutual_friends(friends: DataFrame) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from kithwork.operators.people import registered_ids
 from kithwork.operators.ranking import top_per_group
 from kithwork.operators.skew import skew_join
+from kithwork.workspace import store
+
+# A stretch is a run of 2 ** 14 access ids.
+_STRETCH_BITS = 14
 
 
 def one_per_id(delivered: DataFrame, columns: Sequence[str], preferred: Column) -> DataFrame:
@@ -26,8 +30,12 @@ def upsert_profiles(profiles: DataFrame, latest: DataFrame) -> DataFrame:
 def unseen_accesses(access_logs: DataFrame, delivered: DataFrame) -> DataFrame:
     """The delivered accesses whose id the log does not hold.
 
-    Ids rise with arrival, so a filter on the delivered range lets the scan skip most of a long log.
+    Ids rise with arrival, so a delivery touches few stretches of a long log. The scan skips what lies outside
+    the delivered range, and of the rest only the ids in a stretch with a delivered one are shuffled.
     """
-    lowest, highest = delivered.agg(F.min("access_id"), F.max("access_id")).first()
-    held = access_logs.where(F.col("access_id").between(F.lit(lowest), F.lit(highest)))
+    stretch = F.shiftright("access_id", _STRETCH_BITS).alias("stretch")
+    spans = delivered.groupBy(stretch).agg(F.min("access_id").alias("low"), F.max("access_id").alias("high"))
+    touched = store(spans, low=F.min("low"), high=F.max("high"))
+    in_range = access_logs.where(F.col("access_id").between(touched.figures["low"], touched.figures["high"]))
+    held = skew_join(in_range.select("access_id", stretch), touched.rows, "stretch", "left_semi")
     return delivered.join(held.select("access_id").distinct(), "access_id", "left_anti")

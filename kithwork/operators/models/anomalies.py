@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.operators.reshape import stack, total
-from kithwork.sources.workspace import store
+from kithwork.workspace import store
 
 # The 90th percentile of a normal distribution lies this many standard deviations above its median.
 _UPPER_DECILE_SPREAD = 1.2816

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.models.logistic import fit_logistic
 from kithwork.operators.people import registered_ids
-from kithwork.sources.workspace import store
+from kithwork.workspace import store
 
 HORIZON_DAYS = 44
 

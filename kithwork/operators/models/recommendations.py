@@ -11,7 +11,7 @@ from kithwork.operators.models.logistic import fit_logistic
 from kithwork.operators.ranking import first_free_positions, number_pinned, pin, top_per_group
 from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import store
+from kithwork.workspace import store
 
 # Everyone is offered this many of the most visited pages. One long has a bit for each.
 POPULAR_PAGES = 20

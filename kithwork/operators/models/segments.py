@@ -8,7 +8,7 @@ from kithwork.operators.clustering.lloyd import PointSet
 from kithwork.operators.clustering.nearest import assign_nearest
 from kithwork.operators.clustering.seeding import DEFAULT_SEED, learn_clusters
 from kithwork.operators.people import rows_per_person
-from kithwork.sources.workspace import store
+from kithwork.workspace import store
 
 _TOLERANCE = 0.01
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.operators.skew import skew_join
-from kithwork.sources.workspace import shared_folder, small_table, store
+from kithwork.workspace import shared_folder, small_table, store
 
 Order = Sequence[Column | str]
 

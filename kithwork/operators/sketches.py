@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kithwork.operators.people import rows_per_person
 from kithwork.operators.social import busiest_pages
-from kithwork.sources.workspace import small_table, store
+from kithwork.workspace import small_table, store
 
 PERCENTS = (25, 50, 75, 90, 99)
 

@@ -1,4 +1,4 @@
-"""Jobs that apply centroids to points and judge the outcome."""
+"""Jobs that apply centroids to points and measure the outcome."""
 
 from collections.abc import Sequence
 
@@ -16,7 +16,7 @@ from kithwork.sources.centroid_files import parse_centroid_lines, start_sets
 from kithwork.sources.delimited import parse_points
 from kithwork.sources.inputs import Data, read_table, read_tables
 from kithwork.sources.label_files import sorted_label_lines
-from kithwork.sources.workspace import output_folder, small_table, store
+from kithwork.workspace import output_folder, small_table, store
 
 
 def assign_nearest(spark: SparkSession, data: Data, start: str = "k1000", start_file: str | None = None) -> DataFrame:

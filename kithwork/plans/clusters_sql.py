@@ -1,4 +1,4 @@
-"""The jobs that apply and judge centroids, in DuckDB SQL."""
+"""The jobs that apply and measure centroids, in DuckDB SQL."""
 
 from kithwork.plans.ingest_sql import PARSED_CENTROIDS, PARSED_POINTS
 from kithwork.plans.kmeans_sql import STORED_POINTS, labelled, run, start_set

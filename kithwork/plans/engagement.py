@@ -8,7 +8,7 @@ from kithwork.functions.times import DEFAULT_CUTOFF
 from kithwork.operators import activity, audience, people
 from kithwork.sources.inputs import Data, read_table, read_tables
 from kithwork.sources.tables import Versions
-from kithwork.sources.workspace import output_folder
+from kithwork.workspace import output_folder
 
 
 def person_summary(

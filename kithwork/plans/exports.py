@@ -12,7 +12,7 @@ from kithwork.sources.delimited import write_delimited
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.label_files import write_labels
 from kithwork.sources.tables import Versions
-from kithwork.sources.workspace import output_folder
+from kithwork.workspace import output_folder
 
 
 def export_table(

@@ -10,15 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kithwork.folders import Folder
 from kithwork.operators import merges
 from kithwork.session import run_together
 from kithwork.sources import schemas
 from kithwork.sources.centroid_files import centroid_table
 from kithwork.sources.delimited import parse_points, parse_records
-from kithwork.sources.folders import Folder
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.tables import AppendTable, Versions
-from kithwork.sources.workspace import output_folder, scratch_folder, store
+from kithwork.workspace import output_folder, scratch_folder, store
 
 TABLE = "table"
 QUARANTINE = "quarantine"
@@ -130,10 +130,10 @@ def merge_new_accesses(spark: SparkSession, data: Data, output: str | None = Non
         delivered, *_ = run_together(
             spark,
             lambda: store(first_lines, scratch).rows,
-            lambda: log.batches() or log.append(0, read_table(spark, data, "access_logs")),
+            lambda: log.last_batch() >= 0 or log.append(0, read_table(spark, data, "access_logs")),
             lambda: _quarantine_rejected(parsed.where(rejected), folder),
         )
-        appended = log.append(max(log.batches()) + 1, merges.unseen_accesses(log.read(), delivered))
+        appended = log.append(log.last_batch() + 1, merges.unseen_accesses(log.read(), delivered))
     return log.read_batches(appended)
 
 

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder, claim
 from kithwork.operators.clustering.centroids import Centroid, history_table, in_id_order, step_table
 from kithwork.operators.clustering.lloyd import DEFAULT_MAX_STEPS, DEFAULT_THRESHOLD, PointSet, Run, check_steps, fit
 from kithwork.operators.clustering.nearest import assign_nearest, usable_points
@@ -20,11 +21,10 @@ from kithwork.session import run_together
 from kithwork.sources import centroid_files
 from kithwork.sources.centroid_files import REPORT_LINE, START_LINE, STEP_LINE, StepFolders, write_centroids
 from kithwork.sources.delimited import parse_points, write_delimited
-from kithwork.sources.folders import Folder
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.label_files import LABELS_FOLDER, write_labels
 from kithwork.sources.tables import Versions
-from kithwork.sources.workspace import output_folder, scratch_folder, small_table, store
+from kithwork.workspace import output_folder, scratch_folder, small_table, store
 
 
 def read_start(spark: SparkSession, data: Data, start: str, start_file: str | None = None) -> list[Centroid]:
@@ -150,9 +150,10 @@ def kmeans_continue(
     Finished steps are read, not redone, and a half-written step folder is ignored.
     """
     check_steps(steps)
-    folder = Folder(spark, output)
+    first = read_start(spark, data, start, start_file)
+    folder = claim(Folder(spark, output), centroids=first)
     history = StepFolders(folder).finished()[:steps]
-    centroids = history[-1] if history else read_start(spark, data, start, start_file)
+    centroids = history[-1] if history else first
     if centroids and len(history) < steps:
         points = read_table(spark, data, "points")
         history += _fit_and_store(points, centroids, folder, steps - len(history), first_step=len(history)).steps

@@ -12,13 +12,16 @@ def start_set(name: str) -> str:
 def labelled(points: str, centroids: str) -> str:
     """Each point with its nearest centroid of each set, and the ``squared`` distance to it."""
     return f"""
-    SELECT p.*, set_name, centroid_id, centroid_x, centroid_y, squared
-    FROM ({points}) p JOIN (
+    WITH pairs AS NOT MATERIALIZED (
         SELECT set_name, s.x, s.y, centroid_id, c.x AS centroid_x, c.y AS centroid_y,
                (s.x::DOUBLE - c.x) * (s.x::DOUBLE - c.x) + (s.y::DOUBLE - c.y) * (s.y::DOUBLE - c.y) AS squared
         FROM (SELECT DISTINCT x, y FROM ({points})) s, ({centroids}) c
-        QUALIFY row_number() OVER (PARTITION BY set_name, s.x, s.y ORDER BY squared, centroid_id) = 1
-    ) USING (x, y)
+    ), nearest AS (
+        SELECT * FROM pairs
+        JOIN (SELECT set_name, x, y, min(squared) AS squared FROM pairs GROUP BY ALL) USING (set_name, x, y, squared)
+        QUALIFY centroid_id = min(centroid_id) OVER (PARTITION BY set_name, x, y)
+    )
+    SELECT p.*, set_name, centroid_id, centroid_x, centroid_y, squared FROM ({points}) p JOIN nearest USING (x, y)
     """
 
 

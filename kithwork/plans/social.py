@@ -6,15 +6,15 @@ from functools import partial
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder, claim, write_once
 from kithwork.functions.times import DEFAULT_CUTOFF
 from kithwork.operators import social
 from kithwork.operators.social import DEFAULT_NATIONALITY
 from kithwork.session import run_together
 from kithwork.sources import schemas
 from kithwork.sources.delimited import parse_records, write_delimited
-from kithwork.sources.folders import Folder, write_once
 from kithwork.sources.inputs import Data, read_table, read_tables
-from kithwork.sources.workspace import output_folder, small_table, store
+from kithwork.workspace import output_folder, small_table, store
 
 _ROW_COUNT_FILE = "_row_count"
 
@@ -107,7 +107,7 @@ def social_report_batch(
         "inactive_profiles": social.inactive_profiles(profiles, access_logs, cutoff),
         "above_average_friends": social.above_average_friends(friends, profiles),
     }
-    folder = output_folder(spark, output, "social_report_batch")
+    folder = claim(output_folder(spark, output, "social_report_batch"), nationality=nationality, cutoff=cutoff)
     counts = run_together(spark, *(partial(_write_report_once, folder, *report) for report in reports.items()))
     return small_table(spark, zip(reports, counts), "report string, row_count long")
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder, newest_first, write_once
 from kithwork.functions.barriers import computed_once
 from kithwork.functions.fields import parse_coordinate, split_fields
 from kithwork.operators.clustering.centroids import Centroid, collect_bounded
 from kithwork.operators.ranking import number_within
-from kithwork.sources.folders import Folder, numbered_folders, write_once
 
 # The three forms of a centroid line.
 START_LINE = "{x},{y}"
@@ -57,7 +57,7 @@ class StepFolders:
 
     def finished(self) -> list[list[Centroid]]:
         """The stored steps, up to the first that is missing or half-written."""
-        folders = numbered_folders(self.folder, STEP_FOLDER_PREFIX)
+        folders = dict(newest_first(self.folder, STEP_FOLDER_PREFIX))
         steps = []
         while len(steps) in folders:
             details = json.loads(folders[len(steps)].read_file(_STEP_DETAILS_FILE))

@@ -1,13 +1,13 @@
 """Find a job's inputs and read them, whether they are Parquet tables or text files."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from kithwork.folders import Folder
 from kithwork.sources import schemas
 from kithwork.sources.delimited import Reader, read_delimited, read_points
-from kithwork.sources.folders import Folder
 from kithwork.sources.lines import number_lines, scan_lines
 
 # A folder that holds <table>.parquet, <table>.csv or <table>.txt, or a mapping from table name to path.
@@ -33,7 +33,13 @@ def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell Parquet from text by the suffix of ``path``, or else by that of the files in it."""
     if path.endswith(_SUFFIXES):
         return path.endswith(".parquet")
-    return any(name.endswith(".parquet") for name in spark.read.text(path).inputFiles())
+    files = data_files(spark, path)
+    return len(files) > 0 and files[0].endswith(".parquet")
+
+
+def data_files(spark: SparkSession, path: str) -> Sequence[str]:
+    """The files under a path or glob. The list stays in the JVM, since there may be millions."""
+    return spark.read.text(path, recursiveFileLookup=True)._jdf.inputFiles()
 
 
 def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:

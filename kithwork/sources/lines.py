@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kithwork.operators.ranking import running_totals
 from kithwork.operators.skew import skew_join
 from kithwork.sources.delimited import Reader
-from kithwork.sources.workspace import store
+from kithwork.workspace import store
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

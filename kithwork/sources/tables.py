@@ -5,14 +5,15 @@ deleted. A stopped job therefore leaves the table as it was, and writing a numbe
 A table has one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
+from itertools import islice, takewhile
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithwork.sources.folders import Folder, numbered_folders, write_once
+from kithwork.folders import Folder, newest_first, write_once
 
 
 class Versions:
@@ -22,10 +23,13 @@ class Versions:
         self.folder = folder
 
     def latest(self) -> Folder | None:
-        return next(reversed(numbered_folders(self.folder, "version-").values()), None)
+        return self._newest()[1]
+
+    def _newest(self) -> tuple[int, Folder | None]:
+        return next(newest_first(self.folder, "version-"), (-1, None))
 
     def publish(self, write: Callable[[Folder], None]) -> Folder:
-        number = max(numbered_folders(self.folder, "version-"), default=-1) + 1
+        number = self._newest()[0] + 1
         return write_once(self.folder, f"version-{number:08d}", write)
 
     def publish_table(self, rows: DataFrame) -> DataFrame:
@@ -41,11 +45,14 @@ class AppendTable:
         self.folder = folder
         self.schema = schema
 
-    def batches(self, after: int = -1) -> dict[int, Folder]:
-        return numbered_folders(self.folder, "batch-", after)
+    def batches(self, after: int = -1) -> Iterator[Folder]:
+        """The folders of the batches with a number above ``after``, newest first."""
+        later = takewhile(lambda batch: batch[0] > after, newest_first(self.folder, "batch-"))
+        return (folder for _, folder in later)
 
-    def holds(self, batch: int) -> bool:
-        return batch in self.batches(after=batch - 1)
+    def last_batch(self) -> int:
+        """The number of the newest batch, or -1 if there is none."""
+        return next(newest_first(self.folder, "batch-"), (-1, None))[0]
 
     def append(self, batch: int, rows: DataFrame) -> Folder:
         columns = rows.select(self.schema.names)
@@ -58,10 +65,10 @@ class AppendTable:
         return spark.read.schema(self.schema).parquet(*(folder.path for folder in folders))
 
     def read(self) -> DataFrame:
-        return self.read_batches(*self.batches().values())
+        return self.read_batches(*self.batches())
 
     def read_last(self) -> DataFrame:
-        return self.read_batches(*list(self.batches().values())[-1:])
+        return self.read_batches(*islice(self.batches(), 1))
 
 
 class KeyedTable:
@@ -86,8 +93,8 @@ class KeyedTable:
         self._removed_by = removed_by
         self._snapshot_every = snapshot_every
 
-    def holds(self, batch: int) -> bool:
-        return self._changes.holds(batch)
+    def last_batch(self) -> int:
+        return self._changes.last_batch()
 
     def upsert(self, batch: int, rows: DataFrame) -> None:
         self._changes.append(batch, rows)
@@ -99,10 +106,9 @@ class KeyedTable:
         return rows.drop(self._removed_by) if self._removed_by else rows
 
     def _layers(self) -> list[Folder]:
-        """The newest snapshot and the changes since, oldest first."""
-        snapshots = self._snapshots.batches()
-        changes = self._changes.batches(after=max(snapshots, default=-1))
-        return [*snapshots.values()][-1:] + [*changes.values()]
+        """The changes since the newest snapshot and then that snapshot, newest first."""
+        changes = self._changes.batches(after=self._snapshots.last_batch())
+        return [*changes, *islice(self._snapshots.batches(), 1)]
 
     def _current_rows(self) -> DataFrame:
         layers = [
@@ -111,6 +117,6 @@ class KeyedTable:
         ]
         if not layers:
             return self._changes.read_batches()
-        age = F.row_number().over(Window.partitionBy(self._key).orderBy(F.desc("layer")))
+        age = F.row_number().over(Window.partitionBy(self._key).orderBy("layer"))
         rows = reduce(DataFrame.union, layers).withColumn("age", age).where("age = 1").drop("layer", "age")
         return rows.where(~F.col(self._removed_by)) if self._removed_by else rows

@@ -1,12 +1,14 @@
 """Apply and learn centroids as points arrive."""
 
 import json
+import math
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kithwork.folders import Folder, OwnFolder, claim, newest_first, write_once
 from kithwork.functions.geometry import distance
 from kithwork.operators.clustering.centroids import Centroid, coordinate_type
 from kithwork.operators.clustering.diagnostics import merge_sums, sum_labelled
@@ -16,11 +18,10 @@ from kithwork.plans.kmeans import read_start
 from kithwork.sources import schemas
 from kithwork.sources.centroid_files import START_LINE, write_centroids
 from kithwork.sources.delimited import parse_points
-from kithwork.sources.folders import Folder, OwnFolder, numbered_folders, write_once
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.tables import AppendTable
-from kithwork.sources.workspace import output_folder, small_table
 from kithwork.streaming.runtime import batch_writer, catch_up, stream_table
+from kithwork.workspace import output_folder, small_table
 
 _TOTALS_FILE = "_totals.json"
 
@@ -32,8 +33,8 @@ def stream_assign_points(
 
     The labelled points go to ``table``. Each batch also leaves its sums, so the report never rereads them.
     """
-    folder = output_folder(spark, output, "stream_assign_points")
     centroids = read_start(spark, data, start, start_file)
+    folder = claim(output_folder(spark, output, "stream_assign_points"), centroids=centroids)
     labelled = assign_nearest(usable_points(stream_table(spark, data, "points", folder)), centroids).drop("distance")
     table = AppendTable(folder / "table", labelled.schema)
     sums = AppendTable(folder / "sums", StructType.fromDDL("centroid_id long, sum_x double, sum_y double, n long"))
@@ -59,11 +60,12 @@ def stream_kmeans_online(
     deliveries enter the stream whole and in the order of their names. The centroids and their running sums
     are stored under ``centroids`` after each batch.
     """
-    folder = output_folder(spark, output, "stream_kmeans_online")
-    model = _StoredModel(folder / "centroids", read_start(spark, data, start, start_file))
+    centroids = read_start(spark, data, start, start_file)
+    folder = claim(output_folder(spark, output, "stream_kmeans_online"), centroids=centroids)
+    model = _StoredModel(folder / "centroids", centroids)
 
     def learn(lines: DataFrame, number: int) -> None:
-        totals = model.before(number)
+        totals = model.totals(before=number)
         for (delivery,) in sorted(lines.select(_delivery()).distinct().collect()):
             totals = absorb(totals, PointSet(parse_points(lines.where(_delivery() == delivery))))
         model.write(number, totals)
@@ -78,7 +80,7 @@ def stream_kmeans_online(
     finally:
         query.stop()
 
-    rows = [(*total.centroid[:3], total.n) for total in model.before(None)]
+    rows = [(*total.centroid[:3], total.n) for total in model.totals()]
     position = coordinate_type([value for row in rows for value in row[1:3]])
     return small_table(spark, rows, f"centroid_id long, x {position}, y {position}, n long")
 
@@ -107,14 +109,13 @@ class _StoredModel:
         self._folder = folder
         self._untrained = [Cluster(centroid, 0, 0.0, 0.0, 0.0) for centroid in start]
 
-    def before(self, batch: int | None) -> list[Cluster]:
-        """The totals as they were before ``batch``, or the newest if that is ``None``."""
-        stored = numbered_folders(self._folder, "batch-")
-        earlier = [folder for number, folder in stored.items() if batch is None or number < batch]
-        if not earlier:
-            return self._untrained
-        rows = json.loads(earlier[-1].read_file(_TOTALS_FILE))
-        return [Cluster(Centroid(*centroid), *sums) for centroid, *sums in rows]
+    def totals(self, before: float = math.inf) -> list[Cluster]:
+        """The totals after the last batch with a number below ``before``."""
+        for number, folder in newest_first(self._folder, "batch-"):
+            if number < before:
+                rows = json.loads(folder.read_file(_TOTALS_FILE))
+                return [Cluster(Centroid(*centroid), *sums) for centroid, *sums in rows]
+        return self._untrained
 
     def write(self, batch: int, totals: Sequence[Cluster]) -> None:
         def fill(target: Folder) -> None:

@@ -11,8 +11,8 @@ from kithwork.sources.delimited import parse_records
 from kithwork.sources.inputs import Data
 from kithwork.sources.lines import number_lines
 from kithwork.sources.tables import AppendTable
-from kithwork.sources.workspace import cached, output_folder
 from kithwork.streaming.runtime import catch_up, stream_table
+from kithwork.workspace import cached, output_folder
 
 _MANIFEST = "file_name string, loaded long, malformed long, first_time timestamp_ntz, last_time timestamp_ntz"
 

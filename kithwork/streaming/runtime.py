@@ -8,9 +8,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from kithwork.folders import Folder, write_once
 from kithwork.sources import schemas
-from kithwork.sources.folders import Folder, write_once
-from kithwork.sources.inputs import Data, is_parquet, locate, read_table, read_text
+from kithwork.sources.inputs import Data, data_files, is_parquet, locate, read_table, read_text
 from kithwork.sources.tables import KeyedTable
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -40,8 +40,8 @@ def stream_table(spark: SparkSession, data: Data, table: str, output: Folder) ->
     path = locate(spark, data, table)
     if Folder(spark, path).is_file():
         path = write_once(output, f"inbox-{table}", lambda inbox: _cut(read_table(spark, data, table), inbox)).path
-    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
-    per_batch = min(max(1, math.ceil(len(files) / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
+    files = len(data_files(spark, path))
+    per_batch = min(max(1, math.ceil(files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
     reader = spark.readStream.option("maxFilesPerTrigger", per_batch)
     if not is_parquet(spark, path):
         return read_text(reader, path, schemas.TABLES[table])
@@ -97,7 +97,7 @@ def keep_current(changes: DataFrame, output: Folder, key: Sequence[str], removed
     table = KeyedTable(output / "table", changes.schema, key, removed_by)
 
     def upsert(batch: DataFrame, number: int) -> None:
-        if table.holds(number):
+        if number <= table.last_batch():
             commit_state_only(batch)
         else:
             table.upsert(number, batch)

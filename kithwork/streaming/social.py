@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from kithwork.folders import claim
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.people import last_accesses, registered_ids
 from kithwork.operators.ranking import top_per_group
@@ -14,8 +15,8 @@ from kithwork.operators.skew import thin_out_copies
 from kithwork.operators.social import FRIEND_PAIR, busiest_first
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.tables import AppendTable
-from kithwork.sources.workspace import output_folder
 from kithwork.streaming.runtime import catch_up, commit_state_only, keep_current, stream_table
+from kithwork.workspace import output_folder
 
 
 def stream_access_counts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -104,7 +105,7 @@ def stream_top_pages(spark: SparkSession, data: Data, output: str | None = None,
 
     Counts only rise, so the new board is found among the old board and the counts that changed.
     """
-    folder = output_folder(spark, output, "stream_top_pages")
+    folder = claim(output_folder(spark, output, "stream_top_pages"), k=k)
     counts = (
         stream_table(spark, data, "access_logs", folder)
         .where("access_id is not null and what_page is not null and access_time is not null")
@@ -115,7 +116,7 @@ def stream_top_pages(spark: SparkSession, data: Data, output: str | None = None,
     boards = AppendTable(folder / "boards", columns)
 
     def update_board(changed: DataFrame, number: int) -> None:
-        if boards.holds(number):
+        if number <= boards.last_batch():
             commit_state_only(changed)
             return
         contenders = (

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from kithwork.sources.folders import Folder, OwnFolder
+from kithwork.folders import Folder, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> Folder:

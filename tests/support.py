@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kithwork.sources.folders import Folder
+from kithwork.folders import Folder
 from kithwork.sources.schemas import TABLES
 
 WHOLE_POINTS = pa.schema([("x", pa.int64()), ("y", pa.int64())])

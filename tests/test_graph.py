@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from kithwork.operators.graph import communities, components, links, pagerank, paths, suggestions, triangles
 from kithwork.plans import graph, graph_sql
 from kithwork.sources.inputs import read_table, read_tables
-from kithwork.sources.workspace import cached, small_table
+from kithwork.workspace import cached, small_table
 from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, final_plan, listings, rows_of, sql_rows
 
 

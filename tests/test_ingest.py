@@ -4,9 +4,9 @@ from datetime import datetime
 
 import pytest
 
+from kithwork.folders import Folder
 from kithwork.plans import engagement, ingest
 from kithwork.sources import schemas
-from kithwork.sources.folders import Folder
 from kithwork.sources.tables import AppendTable, Versions
 from tests.support import assert_rows, lines_of, stop_at_publishing
 

@@ -19,7 +19,7 @@ from kithwork.plans import clusters, kmeans, kmeans_sql
 from kithwork.sources import label_files
 from kithwork.sources.centroid_files import read_start_file
 from kithwork.sources.inputs import read_table
-from kithwork.sources.workspace import small_table
+from kithwork.workspace import small_table
 from tests.support import assert_matches_sql, assert_rows, lines_of, rows_of, sql_rows, stop_at_publishing, text_in
 
 DIAGONAL = [(0, 0), (1, 1), (5, 5), (9, 9), (10, 10)]
@@ -197,6 +197,8 @@ def test_a_stopped_run_is_finished_without_redoing_steps(spark, small_data, outp
         history = kmeans.kmeans_continue(spark, small_data, str(output))
         assert_matches_sql(history, small_data, kmeans_sql.KMEANS_RESUME)
     assert len(passes) == 6 - stop
+    with pytest.raises(ValueError, match="other settings"):
+        kmeans.kmeans_continue(spark, small_data, str(output), start="k40")
 
 
 def test_exported_files_follow_the_positions(spark, small_data, output, configure):

@@ -1,4 +1,4 @@
-"""Models are judged on behaviour that they were not shown."""
+"""Models are measured on behaviour that they were not shown."""
 
 from datetime import date, datetime, timedelta
 

@@ -14,7 +14,7 @@ from kithwork.plans import social as social_jobs
 from kithwork.sources.delimited import parse_records
 from kithwork.sources.inputs import read_table, read_tables
 from kithwork.sources.schemas import ACCESS_LOGS
-from kithwork.sources.workspace import small_table
+from kithwork.workspace import small_table
 from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, final_plan, rows_of, sql_rows
 
 TINY_SKEW_LIMITS = {

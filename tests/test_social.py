@@ -111,6 +111,8 @@ def test_batch_fails_with_a_report_and_then_redoes_only_that_one(spark, tables,
     broken = False
     assert_batch_is_whole(social.social_report_batch(spark, tables, str(output)), output)
     assert written[7:] == [["name", "friend_count"]]
+    with pytest.raises(ValueError, match="other settings"):
+        social.social_report_batch(spark, tables, str(output), nationality="Peru")
 
 
 def test_batch_checks_schemas_before_writing(spark, tables, output):

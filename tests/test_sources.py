@@ -7,15 +7,15 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kithwork.folders import Folder, newest_first, write_once
 from kithwork.functions.fields import parse_field
 from kithwork.functions.geometry import nearest_integer
 from kithwork.sources import schemas
 from kithwork.sources.delimited import read_delimited, read_points, write_delimited
-from kithwork.sources.folders import Folder, numbered_folders, write_once
 from kithwork.sources.inputs import read_table
 from kithwork.sources.lines import read_lines
 from kithwork.sources.tables import KeyedTable, Versions
-from kithwork.sources.workspace import scratch_folder, shared_folder, small_table, store
+from kithwork.workspace import scratch_folder, shared_folder, small_table, store
 from tests.support import assert_rows, lines_of, rows_of, text_in
 
 SPELLINGS = {
@@ -102,11 +102,11 @@ def test_a_folder_is_written_once_and_a_half_written_one_is_left_alone(spark, tm
     parent = Folder(spark, str(tmp_path))
     (tmp_path / "step3").mkdir()
     (tmp_path / "step3" / "note").write_text("half")
-    assert numbered_folders(parent, "step") == {}
+    assert dict(newest_first(parent, "step")) == {}
     for text in ("first", "second"):
         written = write_once(parent, "step3", lambda target: target.write_file("note", text))
         assert written.read_file("note") == "first"
-    assert numbered_folders(parent, "step")[3].path == written.path
+    assert dict(newest_first(parent, "step"))[3].path == written.path
     assert (tmp_path / "step3" / "note").read_text() == "half"
 
 
