@@ -4,14 +4,13 @@ import math
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.operators.reshape import fan_out
 from kithwork.workspace import cached, small_table
 
 _LINKS_PER_PARTITION = 4_000_000
-_FEWEST_LINKS_PER_PARTITION = 100_000
 _MOST_PARTITIONS = 100_000
 
 
@@ -47,11 +46,11 @@ class LinkIndex:
 
     def __init__(self, links: DataFrame, link_count: int, links_per_partition: int = _LINKS_PER_PARTITION):
         spark = links.sparkSession
-        busy = min(spark.sparkContext.defaultParallelism, link_count // _FEWEST_LINKS_PER_PARTITION)
-        partitions = min(max(1, busy, link_count // links_per_partition), _MOST_PARTITIONS)
+        cores = spark.sparkContext.defaultParallelism
+        partitions = min(max(cores, link_count // links_per_partition), _MOST_PARTITIONS)
         share = max(1, math.ceil(link_count / partitions))
         # Fewer people than there are partitions can each hold more than a partition's share.
-        hubs = links.groupBy("source").count().where(F.col("count") > share).collect() if partitions > 1 else []
+        hubs = links.groupBy("source").count().where(F.col("count") > share).collect()
         self._key = ["source"]
         self._hubs = None
         if hubs:
@@ -61,7 +60,7 @@ class LinkIndex:
             links = self._with_slice(links, F.pmod(F.hash("target"), F.col("slices")))
         self.links = links.repartition(partitions, *self._key).sortWithinPartitions(*self._key)
 
-    def _with_slice(self, rows: DataFrame, choice) -> DataFrame:
+    def _with_slice(self, rows: DataFrame, choice: Column) -> DataFrame:
         sliced = rows.join(self._hubs, "source", "left").fillna({"slices": 1})
         return sliced.withColumn("slice", choice).drop("slices")
 

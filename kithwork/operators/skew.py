@@ -6,9 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is not sorted or collected by one task.
-HOT_KEY_ROWS = 250_000
-MOST_HOT_KEYS = 20_000
+# A key with no more rows than this is quick work for one task, whatever its share of the table.
+HOT_KEY_ROWS = 10_000
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -25,13 +24,15 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
 
 
 def split_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of ordinary keys, and those of keys with more than ``hot_rows`` rows, if there are any.
+    """The rows of ordinary keys, and those of hot keys if there are any.
 
-    Only the ``MOST_HOT_KEYS`` largest can count as hot. That bounds the list, and any key beyond them holds
-    less than that fraction of the rows.
+    A key is hot if it has more than ``hot_rows`` rows and would fill more than half of an average shuffle
+    partition by itself. So the list of hot keys has at most two entries per partition.
     """
-    large = rows.groupBy(key).count().where(F.col("count") > hot_rows)
-    hot = [row[key] for row in large.orderBy(F.desc("count"), key).limit(MOST_HOT_KEYS).collect()]
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(key).count()
+    half_share = sizes.select(F.sum("count")).scalar() / (2 * partitions)
+    hot = [row[key] for row in sizes.where(F.col("count") > F.greatest(half_share, F.lit(hot_rows))).collect()]
     if not hot:
         return rows, None
     listed = F.col(key).isin([value for value in hot if value is not None])

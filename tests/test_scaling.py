@@ -8,15 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from kithwork.operators import activity, ranking, social
-from kithwork.operators.skew import skew_join
+from kithwork.operators.skew import skew_join, split_hot
 from kithwork.plans import clusters, engagement, engagement_sql, extracts, extracts_sql
 from kithwork.plans import social as social_jobs
 from kithwork.sources.delimited import parse_records
 from kithwork.sources.inputs import read_table, read_tables
 from kithwork.sources.schemas import ACCESS_LOGS
 from kithwork.workspace import small_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, final_plan, rows_of, sql_rows
+from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, final_plan, plan_of, rows_of, sql_rows
 
+# With this many partitions, a few rows are already more than a key's fair share of one.
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "4000"}
 TINY_SKEW_LIMITS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
@@ -37,18 +39,29 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert_rows(split, plain)
 
 
+def test_only_keys_with_a_large_share_are_hot(spark):
+    rows = spark.range(300_000).selectExpr("case id % 3 when 0 then null when 1 then -1 else id % 7 end as key")
+    ordinary, hot = split_hot(rows, "key")
+    assert_rows(hot.groupBy("key").count(), [(None, 100_000), (-1, 100_000)])
+    assert ordinary.count() == 100_000
+
+
 @pytest.mark.parametrize("hot_rows", [0, 20])
 @pytest.mark.parametrize("tables", ["small_data", "awkward_data"])
-def test_sessions_of_hot_visitors_equal_those_found_by_sorting(spark, request, tables, hot_rows):
+def test_sessions_of_hot_visitors_equal_those_found_by_sorting(spark, request, configure, tables, hot_rows):
+    configure(MANY_PARTITIONS)
     data = request.getfixturevalue(tables)
     result = activity.access_sessions(read_table(spark, data, "access_logs"), hot_rows=hot_rows)
     assert_matches_sql(result, data, engagement_sql.ACCESS_SESSIONS)
+    assert "slot" in plan_of(result)
 
 
 @pytest.mark.parametrize("hot_rows", [0, 10])
-def test_bags_of_hot_visitors_are_joined_up_in_order(spark, awkward_data, hot_rows):
+def test_bags_of_hot_visitors_are_joined_up_in_order(spark, awkward_data, configure, hot_rows):
+    configure(MANY_PARTITIONS)
     result = activity.recent_access_bags(read_table(spark, awkward_data, "access_logs"), hot_rows=hot_rows)
     assert_matches_sql(result, awkward_data, engagement_sql.RECENT_ACCESS_BAGS)
+    assert "flatten" in plan_of(result)
 
 
 def test_bag_parts_are_bounded_and_add_up_to_the_whole_lists(spark, awkward_data, configure):
