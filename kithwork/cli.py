@@ -73,7 +73,7 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     )
     command.add_argument("--save-table", metavar="FOLDER", help="write the result to a new folder as Parquet")
     command.add_argument("--save-text", metavar="FOLDER", help="write the result to a new folder as text")
-    command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print (default: 20)")
+    command.add_argument("--show", metavar="ROWS", type=int, help="rows to print (default: 20 if nothing is stored)")
 
 
 def _named_path(text: str) -> tuple[str, str]:
@@ -104,7 +104,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = jobs()[name](start_session(f"kithwork {name}"), folder or dict(paths), **options)
     if table_path:
         result.write.parquet(table_path)
+        result = result.sparkSession.read.parquet(table_path)
     if text_path:
         write_delimited(result, text_path)
+    if rows_to_show is None:
+        # Printing may compute the result a second time, so a job that has stored it prints only on request.
+        rows_to_show = 0 if table_path or text_path or options.get("output") else 20
     if rows_to_show:
         result.show(rows_to_show, truncate=False)

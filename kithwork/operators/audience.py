@@ -1,12 +1,12 @@
 """Who visits which pages: rankings, audiences, and visits between friends."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kithwork.operators.ranking import running_totals, top_per_group
 from kithwork.operators.reshape import fan_out, stack, total
 from kithwork.operators.skew import skew_join
-from kithwork.operators.social import FRIEND_PAIR, accesses_per_page, busiest_first, visited_pairs
+from kithwork.operators.social import FRIEND_PAIR, accesses_per_page, busiest_first, visits_as_pairs
 
 # Day number that stands for "no date", so that it can be a join key. It precedes every real day.
 _UNDATED = -(2**31)
@@ -104,7 +104,7 @@ def friend_visit_counts(friends: DataFrame, access_logs: DataFrame) -> DataFrame
     pair and day, whose length the calendar bounds, and each listing looks up its own day.
     """
 
-    def day_number(moment: str):
+    def day_number(moment: str) -> Column:
         return F.coalesce(F.unix_date(F.to_date(moment)), F.lit(_UNDATED)).alias("day")
 
     moment = [*FRIEND_PAIR, "day"]
@@ -143,7 +143,7 @@ def friend_visit_counts(friends: DataFrame, access_logs: DataFrame) -> DataFrame
 
 def mark_visited(friends: DataFrame, access_logs: DataFrame) -> DataFrame:
     """Add ``visited`` to every listing: whether the person has ever opened the friend's page."""
-    visited = visited_pairs(access_logs).withColumn("visited", F.lit(True))
+    visited = visits_as_pairs(access_logs).distinct().withColumn("visited", F.lit(True))
     return skew_join(friends, visited, FRIEND_PAIR, "left").fillna({"visited": False})
 
 

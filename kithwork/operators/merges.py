@@ -10,7 +10,7 @@ from kithwork.operators.ranking import top_per_group
 from kithwork.operators.skew import skew_join
 from kithwork.workspace import store
 
-# A stretch is a run of 2 ** 14 access ids.
+# A stretch is a run of 2 ** 14 ids.
 _STRETCH_BITS = 14
 
 
@@ -27,15 +27,15 @@ def upsert_profiles(profiles: DataFrame, latest: DataFrame) -> DataFrame:
     return changed.unionByName(kept.withColumn("action", F.lit("kept")))
 
 
-def unseen_accesses(access_logs: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The delivered accesses whose id the log does not hold.
+def not_yet_stored(delivered: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """The delivered rows whose id no stored row has.
 
-    Ids rise with arrival, so a delivery touches few stretches of a long log. The scan skips what lies outside
+    Ids rise with arrival, so a delivery touches few stretches of a long table. The scan skips what lies outside
     the delivered range, and of the rest only the ids in a stretch with a delivered one are shuffled.
     """
-    stretch = F.shiftright("access_id", _STRETCH_BITS).alias("stretch")
-    spans = delivered.groupBy(stretch).agg(F.min("access_id").alias("low"), F.max("access_id").alias("high"))
+    stretch = F.shiftright(id_column, _STRETCH_BITS).alias("stretch")
+    spans = delivered.groupBy(stretch).agg(F.min(id_column).alias("low"), F.max(id_column).alias("high"))
     touched = store(spans, low=F.min("low"), high=F.max("high"))
-    in_range = access_logs.where(F.col("access_id").between(touched.figures["low"], touched.figures["high"]))
-    held = skew_join(in_range.select("access_id", stretch), touched.rows, "stretch", "left_semi")
-    return delivered.join(held.select("access_id").distinct(), "access_id", "left_anti")
+    in_range = stored.where(F.col(id_column).between(touched.figures["low"], touched.figures["high"]))
+    held = skew_join(in_range.select(id_column, stretch), touched.rows, "stretch", "left_semi")
+    return delivered.join(held.select(id_column).distinct(), id_column, "left_anti")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
+from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
 
 DEFAULT_NATIONALITY = "United States"
@@ -88,16 +89,24 @@ def access_counts(access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def visited_pairs(access_logs: DataFrame) -> DataFrame:
-    """Who has opened whose page, once per pair, under the column names of a friend listing."""
-    return access_logs.where("by_who is not null and what_page is not null").select(
-        F.col("by_who").alias("person_id"), F.col("what_page").alias("my_friend")
-    ).distinct()
+def visits_as_pairs(access_logs: DataFrame) -> DataFrame:
+    """Who opened whose page, once per access, under the column names of a friend listing."""
+    identified = access_logs.where("by_who is not null and what_page is not null")
+    return identified.selectExpr("by_who as person_id", "what_page as my_friend")
 
 
 def unvisited_pairs(friends: DataFrame, access_logs: DataFrame) -> DataFrame:
-    """The distinct ``person_id``, ``my_friend`` pairs in which the person never opened the friend's page."""
-    return friends.select(FRIEND_PAIR).distinct().join(visited_pairs(access_logs), FRIEND_PAIR, "left_anti")
+    """The distinct ``person_id``, ``my_friend`` pairs in which the person never opened the friend's page.
+
+    One aggregate over both tables does the work of two distincts and an anti-join, and sorts nothing.
+    """
+    return (
+        stack(friends.select(FRIEND_PAIR), visits_as_pairs(access_logs).withColumn("visit", F.lit(True)))
+        .groupBy(FRIEND_PAIR)
+        .agg(F.count("visit").alias("visits"))
+        .where("visits = 0")
+        .select(FRIEND_PAIR)
+    )
 
 
 def unvisited_friends(friends: DataFrame, access_logs: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -81,11 +81,11 @@ def access_sessions(spark: SparkSession, data: Data, gap_seconds: int = activity
 
 def recent_access_bags(spark: SparkSession, data: Data, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Gather each visitor's accesses since the cutoff into one list in time order."""
-    return activity.recent_access_bags(read_table(spark, data, "access_logs"), cutoff)
+    return activity.recent_access_bags(read_table(spark, data, "access_logs", needed_from=cutoff), cutoff)
 
 
 def access_bag_parts(
     spark: SparkSession, data: Data, cutoff: datetime = DEFAULT_CUTOFF, part_rows: int = 1000
 ) -> DataFrame:
     """Gather each visitor's accesses since the cutoff into numbered lists of a bounded length."""
-    return activity.access_bag_parts(read_table(spark, data, "access_logs"), cutoff, part_rows)
+    return activity.access_bag_parts(read_table(spark, data, "access_logs", needed_from=cutoff), cutoff, part_rows)

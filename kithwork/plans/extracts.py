@@ -28,7 +28,7 @@ def accesses_of_type(spark: SparkSession, data: Data, access_type: str = "commen
 
 def recent_accesses(spark: SparkSession, data: Data, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """List the accesses at or after the cutoff."""
-    return social.accesses_since(read_table(spark, data, "access_logs"), cutoff)
+    return social.accesses_since(read_table(spark, data, "access_logs", needed_from=cutoff), cutoff)
 
 
 def anonymous_accesses(spark: SparkSession, data: Data) -> DataFrame:
@@ -135,9 +135,10 @@ def listings_with_visit_flag(spark: SparkSession, data: Data) -> DataFrame:
     return audience.mark_visited(*read_tables(spark, data, "friends", "access_logs"))
 
 
-def unvisited_pairs(spark: SparkSession, data: Data) -> DataFrame:
-    """List each person with each listed friend whose page they have never opened."""
-    return social.unvisited_pairs(*read_tables(spark, data, "friends", "access_logs"))
+def unvisited_listings(spark: SparkSession, data: Data) -> DataFrame:
+    """List the friend listings in which the person has never opened the friend's page."""
+    friends, access_logs = read_tables(spark, data, "friends", "access_logs")
+    return skew_join(friends, social.visits_as_pairs(access_logs).distinct(), social.FRIEND_PAIR, "left_anti")
 
 
 def access_text_lines(spark: SparkSession, data: Data) -> DataFrame:

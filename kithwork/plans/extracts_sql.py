@@ -71,8 +71,8 @@ SELECT *,
 FROM ({_FRIEND_COUNTS})
 """
 
-UNVISITED_PAIRS = """
-SELECT DISTINCT person_id, my_friend
+UNVISITED_LISTINGS = """
+SELECT person_id, my_friend, friend_rel, friendship_date, relation
 FROM friends ANTI JOIN access_logs ON by_who = person_id AND what_page = my_friend
 """
 

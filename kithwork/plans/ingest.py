@@ -60,8 +60,8 @@ def _write_plain(rows: DataFrame, path: str) -> None:
 
 def _write_by_day(rows: DataFrame, path: str) -> None:
     """Rebalancing gathers a quiet day into one file and splits a busy one. Undated rows get a folder too."""
-    dated = rows.withColumn("access_day", F.to_date("access_time"))
-    dated.hint("rebalance", "access_day").write.partitionBy("access_day").parquet(path)
+    dated = rows.withColumn(schemas.DAY_PARTITION, F.to_date("access_time"))
+    dated.hint("rebalance", schemas.DAY_PARTITION).write.partitionBy(schemas.DAY_PARTITION).parquet(path)
 
 
 def quarantine_malformed(parsed: DataFrame, folder: Folder) -> None:
@@ -116,25 +116,35 @@ def merge_profiles(spark: SparkSession, data: Data, output: str | None = None) -
 
 
 def merge_new_accesses(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Append to the stored log the delivered accesses whose ids it lacks, and return them.
+    """Append to the stored log the delivered accesses whose ids it lacks, and return them."""
+    return _append_new(data, "access_logs", "access_lines", output_folder(spark, output, "merge_new_accesses"))
 
-    The first merge starts the log with a copy of the ``access_logs`` input. An append appears whole or not
-    at all and is compared with all that is stored, so running again, after a stop too, adds nothing twice.
+
+def merge_new_listings(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Append to the stored friend listings the delivered ones whose ids they lack, and return them."""
+    return _append_new(data, "friends", "friend_lines", output_folder(spark, output, "merge_new_listings"))
+
+
+def _append_new(data: Data, table: str, lines: str, folder: Folder) -> DataFrame:
+    """Append the first delivered line of every id that is not stored yet. Lines without an id are rejected.
+
+    The first merge starts from a copy of the input ``table``. An append appears whole or not at all and is
+    compared with all that is stored, so running again, after a stop too, adds nothing twice.
     """
-    folder = output_folder(spark, output, "merge_new_accesses")
-    log = AppendTable(folder / TABLE, schemas.ACCESS_LOGS)
-    parsed = parse_records(read_table(spark, data, "access_lines"), schemas.ACCESS_LOGS)
-    rejected = F.isnull("access_id")
-    first_lines = merges.one_per_id(parsed.where(~rejected), schemas.ACCESS_LOGS.names, F.asc("line_id"))
+    spark, schema = folder.spark, schemas.TABLES[table]
+    id_column = schema.names[0]
+    stored = AppendTable(folder / TABLE, schema)
+    parsed = parse_records(read_table(spark, data, lines), schema)
+    first_lines = merges.one_per_id(parsed.where(F.isnotnull(id_column)), schema.names, F.asc("line_id"))
     with scratch_folder(spark) as scratch:
         delivered, *_ = run_together(
             spark,
             lambda: store(first_lines, scratch).rows,
-            lambda: log.last_batch() >= 0 or log.append(0, read_table(spark, data, "access_logs")),
-            lambda: _quarantine_rejected(parsed.where(rejected), folder),
+            lambda: stored.last_batch() >= 0 or stored.append(0, read_table(spark, data, table)),
+            lambda: _quarantine_rejected(parsed.where(F.isnull(id_column)), folder),
         )
-        appended = log.append(log.last_batch() + 1, merges.unseen_accesses(log.read(), delivered))
-    return log.read_batches(appended)
+        appended = stored.append(stored.last_batch() + 1, merges.not_yet_stored(delivered, stored.read(), id_column))
+    return stored.read_batches(appended)
 
 
 def _quarantine_rejected(lines: DataFrame, folder: Folder) -> None:

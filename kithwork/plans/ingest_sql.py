@@ -111,6 +111,13 @@ FROM winners
 UNION ALL SELECT *, 'kept' FROM profiles ANTI JOIN winners USING (person_id)
 """
 
+MERGE_NEW_LISTINGS = f"""
+SELECT friend_rel, person_id, my_friend, friendship_date, relation
+FROM ({PARSED_FRIENDS}) ANTI JOIN friends USING (friend_rel)
+WHERE friend_rel IS NOT NULL
+QUALIFY line_id = min(line_id) OVER (PARTITION BY friend_rel)
+"""
+
 MERGE_NEW_ACCESSES = f"""
 SELECT access_id, by_who, what_page, access_type, access_time
 FROM ({PARSED_ACCESSES}) ANTI JOIN access_logs USING (access_id)

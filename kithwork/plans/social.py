@@ -66,7 +66,8 @@ def inactive_profiles(
     spark: SparkSession, data: Data, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
 ) -> DataFrame:
     """Report the people who have made no access since the cutoff."""
-    rows = social.inactive_profiles(*read_tables(spark, data, "profiles", "access_logs"), cutoff)
+    recent = read_table(spark, data, "access_logs", needed_from=cutoff)
+    rows = social.inactive_profiles(read_table(spark, data, "profiles"), recent, cutoff)
     return _publish(rows, output, "inactive_profiles")
 
 

@@ -1,6 +1,7 @@
 """Find a job's inputs and read them, whether they are Parquet tables or text files."""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -42,13 +43,18 @@ def data_files(spark: SparkSession, path: str) -> Sequence[str]:
     return spark.read.text(path, recursiveFileLookup=True)._jdf.inputFiles()
 
 
-def read_table(spark: SparkSession, data: Data, table: str) -> DataFrame:
-    """Read one input with its declared columns. A stored table's schema is checked straight away."""
+def read_table(spark: SparkSession, data: Data, table: str, needed_from: datetime | None = None) -> DataFrame:
+    """Read one input with its declared columns. A stored table's schema is checked straight away.
+
+    If the table is stored with a folder per day, the days before ``needed_from`` are not opened.
+    """
     schema = schemas.TABLES[table]
     path = locate(spark, data, table)
     if is_parquet(spark, path):
         rows = spark.read.parquet(path)
         schemas.check_schema(table, rows.schema)
+        if needed_from and schemas.DAY_PARTITION in rows.columns:
+            rows = rows.where(rows[schemas.DAY_PARTITION] >= needed_from.date())
         return rows.select(schema.names)
     rows = read_text(spark.read, path, schema)
     return number_lines(rows) if schema is schemas.LINES else rows

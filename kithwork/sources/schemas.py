@@ -22,6 +22,9 @@ NATIONALITIES = _schema(country=_TEXT, code=_INT)
 HOBBIES = _schema(hobby=_TEXT)
 LINES = _schema(line_id=_LONG, file_name=_TEXT, line_no=_LONG, line=_TEXT)
 
+# The column by which a loaded access log is cut into folders: the date of access_time.
+DAY_PARTITION = "access_day"
+
 TABLES = {
     "profiles": PROFILES,
     "friends": FRIENDS,

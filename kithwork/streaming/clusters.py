@@ -14,6 +14,7 @@ from kithwork.operators.clustering.centroids import Centroid, coordinate_type
 from kithwork.operators.clustering.diagnostics import merge_sums, sum_labelled
 from kithwork.operators.clustering.lloyd import Cluster, PointSet, absorb
 from kithwork.operators.clustering.nearest import assign_nearest, usable_points
+from kithwork.operators.skew import skew_join
 from kithwork.plans.kmeans import read_start
 from kithwork.sources import schemas
 from kithwork.sources.centroid_files import START_LINE, write_centroids
@@ -21,7 +22,7 @@ from kithwork.sources.delimited import parse_points
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.tables import AppendTable
 from kithwork.streaming.runtime import batch_writer, catch_up, stream_table
-from kithwork.workspace import output_folder, small_table
+from kithwork.workspace import output_folder, small_table, store
 
 _TOTALS_FILE = "_totals.json"
 
@@ -57,8 +58,8 @@ def stream_kmeans_online(
     """Let centroids learn from one delivery of point files after another, without revisiting any point.
 
     All sites' files with the same name form a delivery. The outcome depends on the order of learning, so
-    deliveries enter the stream whole and in the order of their names. The centroids and their running sums
-    are stored under ``centroids`` after each batch.
+    deliveries enter the stream whole and in the order of their names; a file that comes late is learned in
+    the next run. The centroids and their running sums are stored under ``centroids`` after each batch.
     """
     centroids = read_start(spark, data, start, start_file)
     folder = claim(output_folder(spark, output, "stream_kmeans_online"), centroids=centroids)
@@ -90,15 +91,18 @@ def _delivery() -> Column:
 
 
 def _release_deliveries(lines: DataFrame, output: Folder, inbox: Folder) -> Iterator[str]:
-    """Move each delivery that the inbox lacks into it, as one folder, and yield its name."""
-    keyed = lines.withColumn("delivery", F.md5(_delivery()))
-    known = inbox.names()
-    deliveries = sorted(keyed.select(_delivery(), "delivery").distinct().collect())
-    fresh = {name: key for name, key in deliveries if f"delivery={key}" not in known}
+    """Move the files that the inbox lacks into it, one whole delivery at a time, and yield its name."""
+    released = len(inbox.names())
+    if released:
+        seen = lines.sparkSession.read.schema(schemas.LINES).parquet(inbox.path, recursiveFileLookup=True)
+        lines = skew_join(lines, store(seen.select("file_name").distinct()).rows, "file_name", "left_anti")
+    # A hash of the name is safe in a folder name, whatever characters the name has.
+    keyed = lines.withColumn("key", F.md5(_delivery()))
+    deliveries = sorted(lines.select(_delivery().alias("name")).distinct().select("name", F.md5("name")).collect())
     with OwnFolder(output, "_staging") as staging:
-        keyed.where(F.col("delivery").isin(list(fresh.values()))).write.partitionBy("delivery").parquet(staging.path)
-        for name, key in fresh.items():
-            (staging / f"delivery={key}").move_to(inbox / f"delivery={key}")
+        keyed.write.partitionBy("key").parquet(staging.path)
+        for number, (name, key) in enumerate(deliveries, released):
+            (staging / f"key={key}").move_to(inbox / f"delivery-{number:08d}")
             yield name
 
 

@@ -121,3 +121,9 @@ def stop_at_publishing(name: str, after: bool = False):
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(Folder, "move_to", move_or_stop)
         yield
+
+
+def drop_cached_blocks(spark) -> None:
+    """Throw away all that executors have cached, as the loss of every executor would."""
+    for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached_rdd.unpersist(True)

@@ -18,7 +18,7 @@ def test_every_job_is_a_command_with_help(capsys):
 def test_points_can_be_generated_and_clustered_from_text_alone(spark, tmp_path):
     points, seeds, run = (str(tmp_path / name) for name in ("points", "seeds.txt", "run"))
     (tmp_path / "seeds.txt").write_text("1000,1000\n2500,4000\n4000,1000\n")
-    cli.main(["generate_points", "--output", points, "--n", "500", "--show", "0"])
+    cli.main(["generate_points", "--output", points, "--n", "500"])
     cli.main(["kmeans_fixed", "--input", f"points={points}", "--start-file", seeds, "--output", run, "--steps", "2"])
     assert len(text_in(tmp_path / "run/iteration1")) == 3
     labelled = [line.split("\t")[1] for line in text_in(tmp_path / "run/final_output")]
@@ -29,7 +29,7 @@ def test_a_result_can_be_shown_and_saved(spark, tmp_path, capsys):
     lines = ["header", "1,2,3,view,2022-02-16 00:00:00", "4,5,6,view,2022-01-01 00:00:00"]
     (tmp_path / "access_logs.csv").write_text("\n".join(lines))
     saves = ["--save-table", str(tmp_path / "table"), "--save-text", str(tmp_path / "text")]
-    cli.main(["recent_accesses", "--data", str(tmp_path), "--cutoff", "2022-02-16", *saves])
+    cli.main(["recent_accesses", "--data", str(tmp_path), "--cutoff", "2022-02-16", "--show", "5", *saves])
     assert text_in(tmp_path / "text") == ["1,2,3,view,2022-02-16 00:00:00"]
     assert_rows(spark.read.parquet(str(tmp_path / "table")).select("access_id"), [(1,)])
     assert "2022-02-16 00:00:00" in capsys.readouterr().out

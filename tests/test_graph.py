@@ -10,7 +10,16 @@ from kithwork.operators.graph import communities, components, links, pagerank, p
 from kithwork.plans import graph, graph_sql
 from kithwork.sources.inputs import read_table, read_tables
 from kithwork.workspace import cached, small_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, final_plan, listings, rows_of, sql_rows
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_rows,
+    drop_cached_blocks,
+    final_plan,
+    listings,
+    rows_of,
+    sql_rows,
+)
 
 
 def graph_with_hubs(seed, people=150):
@@ -107,6 +116,12 @@ def test_pagerank_is_the_same_over_sliced_links(spark, make_data, configure, mon
     assert_rows(pagerank.friend_influence(*tables, iterations=3), plain)
 
 
+def test_pagerank_outlives_the_loss_of_its_cached_links(spark, small_data, monkeypatch):
+    undisturbed, store = rows_of(graph.friend_influence(spark, small_data, 3)), pagerank.store
+    monkeypatch.setattr(pagerank, "store", lambda *args, **more: drop_cached_blocks(spark) or store(*args, **more))
+    assert_rows(graph.friend_influence(spark, small_data, 3), undisturbed)
+
+
 MODULARITY = """
 WITH ties AS (
     SELECT DISTINCT unnest([(person_id, my_friend), (my_friend, person_id)]) AS tie

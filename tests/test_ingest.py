@@ -5,10 +5,10 @@ from datetime import datetime
 import pytest
 
 from kithwork.folders import Folder
-from kithwork.plans import engagement, ingest
+from kithwork.plans import engagement, extracts, ingest
 from kithwork.sources import schemas
 from kithwork.sources.tables import AppendTable, Versions
-from tests.support import assert_rows, lines_of, stop_at_publishing
+from tests.support import assert_rows, lines_of, plan_of, stop_at_publishing
 
 # All lines are made up for the tests, and some are broken on purpose.
 ACCESS_LINES = lines_of(
@@ -40,6 +40,13 @@ def test_accesses_are_stored_by_day_and_undated_ones_are_kept(spark, make_data,
     assert_rows(quarantined(spark, output / "quarantine"), [("two.csv", 3, "oops")])
 
 
+def test_a_cutoff_skips_the_folders_of_earlier_days(spark, make_data, output):
+    ingest.load_access_logs(spark, make_data(access_lines=ACCESS_LINES), str(output))
+    recent = extracts.recent_accesses(spark, {"access_logs": str(output / "table")}, datetime(2024, 4, 2, 10, 30))
+    assert_rows(recent, [(2, 8, 8, "tag", datetime(2024, 4, 2, 11))])
+    assert "PartitionFilters: [isnotnull(access_day" in plan_of(recent)
+
+
 def test_raw_files_can_be_loaded_and_the_table_fed_to_a_report(spark, tmp_path, output):
     (tmp_path / "raw").mkdir()
     (tmp_path / "raw" / "day.csv").write_text("header\n" + "1,5,6,view,2024-04-01 10:00:00\n" * 2)

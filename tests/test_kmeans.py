@@ -20,7 +20,16 @@ from kithwork.sources import label_files
 from kithwork.sources.centroid_files import read_start_file
 from kithwork.sources.inputs import read_table
 from kithwork.workspace import small_table
-from tests.support import assert_matches_sql, assert_rows, lines_of, rows_of, sql_rows, stop_at_publishing, text_in
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    drop_cached_blocks,
+    lines_of,
+    rows_of,
+    sql_rows,
+    stop_at_publishing,
+    text_in,
+)
 
 DIAGONAL = [(0, 0), (1, 1), (5, 5), (9, 9), (10, 10)]
 DIAGONAL_START = [(0, 0), (10, 10), (900, 900)]
@@ -104,6 +113,11 @@ def test_steps_do_not_depend_on_partitioning(spark, small_data):
     assert fit(PointSet(points), start, 3).steps == fit(PointSet(points.repartition(7)), start, 3).steps
 
 
+def test_a_run_outlives_the_loss_of_its_cached_points(spark, small_data):
+    points, start = PointSet(read_table(spark, small_data, "points")), kmeans.read_start(spark, small_data, "main")
+    assert fit(points, start, 3, after_step=lambda _: drop_cached_blocks(spark)).steps == fit(points, start, 3).steps
+
+
 @pytest.mark.parametrize(
     ("threshold", "max_steps", "outcome"), [(5, 9, (1, True)), (4.9, 9, (2, True)), (4.9, 1, (1, False))]
 )

@@ -143,3 +143,14 @@ def test_scratch_tables_live_in_the_shared_folder_and_go_with_their_block(spark)
         assert (stored.count, stored.figures["top"]) == (5, 4)
         assert stored.folder.path.startswith(spark.conf.get("spark.checkpoint.dir"))
     assert shared_folder(spark).names() == before
+
+
+def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
+    chosen = []
+    monkeypatch.setattr(type(spark.conf), "get", lambda *_: None)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: next(iter(chosen), None))
+    monkeypatch.setattr(spark.sparkContext, "setCheckpointDir", chosen.append)
+    assert shared_folder(spark).path == chosen.pop()
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(spark)

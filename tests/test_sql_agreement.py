@@ -69,6 +69,7 @@ SQL_OF_JOB = {
     ingest.load_centroid_files: ingest_sql.LOAD_CENTROID_FILES,
     ingest.merge_profiles: ingest_sql.MERGE_PROFILES,
     ingest.merge_new_accesses: ingest_sql.MERGE_NEW_ACCESSES,
+    ingest.merge_new_listings: ingest_sql.MERGE_NEW_LISTINGS,
     kmeans.kmeans_step: kmeans_sql.KMEANS_STEP,
     kmeans.kmeans_single: kmeans_sql.KMEANS_SINGLE,
     kmeans.kmeans_combined_step: kmeans_sql.KMEANS_COMBINED_STEP,
@@ -115,7 +116,7 @@ SQL_OF_JOB = {
     extracts.active_listers: extracts_sql.ACTIVE_LISTERS,
     extracts.profiles_with_last_access: extracts_sql.PROFILES_WITH_LAST_ACCESS,
     extracts.listings_with_visit_flag: engagement_sql.LISTINGS_WITH_VISIT_FLAG,
-    extracts.unvisited_pairs: extracts_sql.UNVISITED_PAIRS,
+    extracts.unvisited_listings: extracts_sql.UNVISITED_LISTINGS,
     extracts.listed_profiles: extracts_sql.LISTED_PROFILES,
     extracts.friend_counts_with_average: extracts_sql.FRIEND_COUNTS_WITH_AVERAGE,
     extracts.page_access_counts: extracts_sql.PAGE_ACCESS_COUNTS,

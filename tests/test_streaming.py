@@ -5,7 +5,15 @@ import pytest
 from kithwork.plans.clusters_sql import MAIN_LABELS
 from kithwork.streaming import clusters, ingest, social
 from tests import awkward
-from tests.support import assert_matches_sql, assert_rows, sql_rows, stop_at_publishing, write_table, write_tables
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    lines_of,
+    sql_rows,
+    stop_at_publishing,
+    write_table,
+    write_tables,
+)
 from tests.test_sql_agreement import SQL_OF_JOB
 
 # Each job, with the table that it streams and the output folder that its batches write to first.
@@ -43,6 +51,13 @@ def test_files_that_arrive_later_reach_the_next_run(spark, tmp_path, output, job
         assert_matches_sql(job(spark, data, str(output)), data, SQL_OF_JOB[job])
 
 
+def test_a_late_file_of_an_earlier_delivery_is_still_learned(spark, make_data, output):
+    files = {"north/day1.txt": ["0,0", "2,2"], "south/day1.txt": ["7,7"]}
+    for count, expected in [(2, (0, 1, 1, 2)), (3, (0, 3, 3, 3))]:
+        data = make_data(point_lines=lines_of(files)[:count], start_centroids=[("main", 0, 5, 5)])
+        assert_rows(clusters.stream_kmeans_online(spark, data, str(output)), [expected])
+
+
 def test_every_labelled_point_is_appended_once(spark, awkward_data, output):
     with stop_at_publishing("sums/batch-00000001"):
         clusters.stream_assign_points(spark, awkward_data, str(output))
