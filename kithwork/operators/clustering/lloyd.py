@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from kithwork.operators.clustering import kernels
 from kithwork.operators.clustering.centroids import Centroid, has_converged, in_id_order
-from kithwork.operators.clustering.nearest import usable_points
+from kithwork.operators.clustering.nearest import MAX_INLINE_CENTROIDS, squared_distances, usable_points
 from kithwork.workspace import cached
 
 # A run has converged when no centroid moves further than this; it gives up after this many steps.
@@ -58,6 +58,7 @@ class PointSet:
     def __init__(self, points: DataFrame, weight: str | None = None):
         columns = ["x", "y", weight] if weight else ["x", "y"]
         self.rows = usable_points(points).select(*(F.col(name).cast("double") for name in columns))
+        self._weight = weight
         self._blocks = None
         self._tasks = math.inf
 
@@ -90,9 +91,7 @@ class PointSet:
     def clusters_of_each(self, centroid_lists: Sequence[Sequence[Centroid]]) -> list[list[Cluster]]:
         """``clusters`` for several independent lists, in a single pass."""
         lists = [in_id_order(centroids) for centroids in centroid_lists]
-        runs = [kernels.Centres([(each.x, each.y) for each in centroids]) for centroids in lists]
-        source = self.rows if self._blocks is None else self._blocks
-        sums = source.mapInArrow(partial(kernels.sum_clusters, runs), kernels.SUM_COLUMNS)
+        sums = self._partial_sums(lists)
         if self._tasks * sum(map(len, lists)) > _MOST_UNMERGED_SUMS:
             sums = sums.groupBy("run", "place").sum("n", "sum_x", "sum_y", "sse")
         clusters = [[] for _ in lists]
@@ -101,6 +100,26 @@ class PointSet:
             clusters[run].append(Cluster(lists[run][place], *totals))
         return clusters
 
+    def _partial_sums(self, lists: Sequence[Sequence[Centroid]]) -> DataFrame:
+        """Rows of ``kernels.SUM_COLUMNS`` that add up to the clusters.
+
+        Bringing points to NumPy costs more than comparing them with a few centroids in generated code. It pays
+        once they are packed, or when there are many centroids.
+        """
+        if self._blocks is None and len(lists) == 1 and len(lists[0]) <= MAX_INLINE_CENTROIDS:
+            weight = self._weight or "1"
+            return self.rows.withColumn("squared", squared_distances(lists[0])).selectExpr(
+                "0 as run",
+                "array_position(squared, array_min(squared)) - 1 as place",
+                f"bigint({weight}) as n",
+                f"{weight} * x as sum_x",
+                f"{weight} * y as sum_y",
+                f"{weight} * array_min(squared) as sse",
+            )
+        runs = [kernels.Centres([(each.x, each.y) for each in centroids]) for centroids in lists]
+        source = self.rows if self._blocks is None else self._blocks
+        return source.mapInArrow(partial(kernels.sum_clusters, runs), kernels.SUM_COLUMNS)
+
 
 @dataclass
 class Run:

@@ -1,16 +1,14 @@
 """Shortest chains of friendships."""
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.folders import Folder
-from kithwork.operators.graph.links import both_ways, directed_links, indexed, undirected_links
+from kithwork.operators.graph.links import LinkIndex, both_ways, directed_links, indexed, undirected_links
 from kithwork.operators.people import registrations
 from kithwork.operators.reshape import fan_out, stack
 from kithwork.operators.skew import skew_join
-from kithwork.workspace import Stored, scratch_folder, store
+from kithwork.workspace import Stored, scratch_folder, small_table, store
 
 # A search that is still going after this many steps is crawling along thin chains, and builds shortcuts.
 SHORTCUTS_AFTER = 12
@@ -43,34 +41,45 @@ def degrees_of_separation(
 
 
 def _search(links: Stored, source: int, shortcuts_after: int, scratch: Folder) -> DataFrame:
-    """``person_id`` and ``hops`` of everyone reached. People whose distance just fell offer it to their friends."""
-    reached = links.rows.where(F.col("source") == source).selectExpr(
-        "target as person_id", "1 as hops", "true as improved"
-    )
-    reached = reached.union(links.rows.sparkSession.range(1).select(F.lit(source), F.lit(0), F.lit(False)))
-    shortcuts = stored = None
+    """``person_id`` and ``hops`` of everyone reached, found level by level.
+
+    A friend of someone on one level is on the level before, the same or the next. So a step has to look back
+    only two levels, and what it shuffles follows the frontier and not the graph.
+    """
+    origin = small_table(links.rows.sparkSession, [(source, 0)], "person_id long, hops int")
+    friends = links.rows.where(F.col("source") == source).selectExpr("target as person_id", "1 as hops")
+    levels = [origin, store(friends, scratch).rows]
     with indexed(links.rows, links.count) as index:
-        for step in itertools.count(1):
-            if step == shortcuts_after:
-                shortcuts = _chain_shortcuts(links.rows, source, scratch)
-                reached = reached.withColumn("improved", F.lit(True))
-            frontier = reached.where("improved").selectExpr("person_id as source", "hops")
-            offers = index.send(frontier).selectExpr("target as person_id", "hops + 1 as offer")
-            if shortcuts is not None:
-                offers = offers.union(skew_join(shortcuts, frontier, "source").selectExpr("target", "hops + length"))
-            merged = (
-                stack(reached.drop("improved"), offers)
-                .groupBy("person_id")
-                .agg(F.min("hops").alias("known"), F.min("offer").alias("offer"))
-                .withColumn("hops", F.least("known", "offer"))
-                .selectExpr("person_id", "hops", "hops is distinct from known as improved")
-            )
-            outdated, stored = stored, store(merged, scratch, improved=F.count_if("improved"))
-            reached = stored.rows
-            if outdated:
-                outdated.folder.delete()
-            if not stored.figures["improved"]:
-                return reached.drop("improved")
+        while len(levels) <= shortcuts_after:
+            nearest = stack(*levels[-2:], _one_step(index, levels[-1])).groupBy("person_id").min("hops")
+            level = store(nearest.toDF("person_id", "hops").where(F.col("hops") == len(levels)), scratch)
+            if not level.count:
+                return stack(*levels)
+            levels.append(level.rows)
+        return _finish_with_shortcuts(index, _chain_shortcuts(links.rows, source, scratch), stack(*levels), scratch)
+
+
+def _one_step(index: LinkIndex, people: DataFrame) -> DataFrame:
+    """The friends of ``people``, each with the ``hops`` that this route takes."""
+    return index.send(people.toDF("source", "hops")).selectExpr("target as person_id", "hops + 1 as hops")
+
+
+def _finish_with_shortcuts(index: LinkIndex, shortcuts: DataFrame, reached: DataFrame, scratch: Folder) -> DataFrame:
+    """Go on along links and shortcuts until no distance falls any more (Bellman-Ford)."""
+    improved, stored = reached, None
+    while True:
+        jumps = skew_join(shortcuts, improved.toDF("source", "hops"), "source").selectExpr("target", "hops + length")
+        merged = (
+            stack(reached.withColumn("known", F.col("hops")), _one_step(index, improved).union(jumps))
+            .groupBy("person_id")
+            .agg(F.min("hops").alias("hops"), F.expr("min(hops) is distinct from min(known) as improved"))
+        )
+        outdated, stored = stored, store(merged, scratch, improved=F.count_if("improved"))
+        if outdated:
+            outdated.folder.delete()
+        reached, improved = stored.rows.drop("improved"), stored.rows.where("improved").drop("improved")
+        if not stored.figures["improved"]:
+            return reached
 
 
 def _chain_shortcuts(links: DataFrame, origin: int, scratch: Folder) -> DataFrame:

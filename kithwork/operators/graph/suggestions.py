@@ -72,7 +72,7 @@ def _with_hubs(first_hop: DataFrame, second_hop: DataFrame, hubs: DataFrame, k:
 
     excluded = first_hop.toDF("person_id", "suggested_id").union(groups.select("person_id", "person_id"))
     taken = skew_join(skew_join(excluded, groups, "person_id"), boards, ["hubs", "suggested_id"])
-    free = first_free_positions(groups, store(taken.select("person_id", "position")).rows, "person_id", k)
+    free = first_free_positions(groups, taken, "person_id", k)
     shortlist = skew_join(skew_join(free, groups, "person_id"), boards, ["hubs", "position"])
 
     ordinary_paths = skew_join(first_hop.join(hubs, "friend", "left_anti"), second_hop, "friend")

@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.functions.fields import constant_array
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.models.inactivity import HORIZON_DAYS
 from kithwork.operators.models.logistic import fit_logistic
@@ -36,7 +37,7 @@ def recommend_pages(
     visits = contacts.where(F.isnotnull("visited"))
     board = number_pinned(pin(visits.groupBy("what_page").count().orderBy(F.desc("count"), "what_page")))
     board = store(board.selectExpr("what_page", "position as rank")).rows
-    popular = F.lit([row.what_page for row in board.orderBy("rank").take(POPULAR_PAGES)]).cast("array<long>")
+    popular = [row.what_page for row in board.orderBy("rank").take(POPULAR_PAGES)]
     visitors = store(_visitors(contacts, popular)).rows
 
     rehearsal = local_time(cutoff - timedelta(days=horizon_days))
@@ -52,8 +53,9 @@ def recommend_pages(
 
     short = store(visitors.select("by_who").join(best.where(F.col("position") == k), "by_who", "left_anti"))
     if short.count:
-        extra = _unseen_pages(short.rows, stack(visits, best).select(_PAIR), board, k)
-        best = top_per_group(stack(best, extra), "by_who", order, k)
+        complete, partial = (best.join(short.rows, "by_who", how) for how in ("left_anti", "left_semi"))
+        extra = _unseen_pages(short.rows, stack(visits, partial).select(_PAIR), board, k)
+        best = stack(complete, top_per_group(stack(partial, extra), "by_who", order, k))
     return best.select("by_who", "position", "what_page")
 
 
@@ -75,23 +77,24 @@ def _contacts(access_logs: DataFrame, friends: DataFrame, cutoff: datetime) -> D
     )
 
 
-def _visitors(contacts: DataFrame, popular: Column) -> DataFrame:
+def _visitors(contacts: DataFrame, popular: list[int]) -> DataFrame:
     """When each visitor ``joined``, and in ``touched`` a bit for each popular page among their contacts."""
-    rank = F.array_position(popular, F.col("what_page")).cast("int")
+    page = F.col("what_page")
+    rank = F.when(page.isin(popular), F.array_position(constant_array(popular, "long"), page))
     return (
-        contacts.withColumn("rank", rank)
+        contacts.withColumn("rank", rank.otherwise(0).cast("int"))
         .groupBy("by_who")
         .agg(F.min("visited").alias("joined"), F.expr("bit_or(shiftleft(1L, rank)) as touched"))
         .where(F.isnotnull("joined"))
     )
 
 
-def _offers(contacts: DataFrame, visitors: DataFrame, board: DataFrame, popular: Column) -> DataFrame:
+def _offers(contacts: DataFrame, visitors: DataFrame, board: DataFrame, popular: list[int]) -> DataFrame:
     """The pages on offer to each visitor, once each, with the page's ``rank`` and what ``_contacts`` knows."""
-    worth_offering = F.isnotnull("listed") | F.isnotnull("listed_back") | F.array_contains(popular, F.col("what_page"))
+    worth_offering = F.isnotnull("listed") | F.isnotnull("listed_back") | F.col("what_page").isin(popular)
     known = skew_join(skew_join(contacts.where(worth_offering), visitors, "by_who"), board, "what_page")
     untouched = (
-        visitors.select("*", F.posexplode(popular).alias("place", "what_page"))
+        visitors.select("*", F.posexplode(constant_array(popular, "long")).alias("place", "what_page"))
         .withColumn("rank", F.col("place") + 1)
         .where("getbit(touched, rank) = 0 and by_who <> what_page")
     )

@@ -103,10 +103,9 @@ def first_free_positions(owners: DataFrame, taken: DataFrame, owner: str, k: int
     Such a position lies at most ``k`` after the start or after a taken one, and no further out than ``k``
     plus the number taken. So the work follows the number of taken positions, row by row.
     """
-    anchors = taken.select(owner, "position").union(owners.select(owner, F.lit(0).cast("long")))
-    early = skew_join(anchors, anchors.groupBy(owner).count(), owner).where(
-        F.col("position") < F.col("count") + k
-    )
+    taken = store(taken.select(owner, "position")).rows
+    anchors = taken.union(owners.select(owner, F.lit(0).cast("long")))
+    early = skew_join(anchors, anchors.groupBy(owner).count(), owner).where(F.col("position") < F.col("count") + k)
     following = F.explode(F.sequence(F.col("position") + 1, F.col("position") + k))
-    free = early.select(owner, following.alias("free")).subtract(taken.select(owner, "position"))
+    free = early.select(owner, following.alias("free")).subtract(taken)
     return top_per_group(free, owner, ["free"], k).select(owner, F.col("free").alias("position"))

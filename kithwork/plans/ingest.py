@@ -47,11 +47,14 @@ def load_access_logs(spark: SparkSession, data: Data, output: str | None = None)
 
 
 def _load(lines: DataFrame, schema: StructType, folder: Folder, write: Callable[[DataFrame, str], None]) -> DataFrame:
-    spark, table = folder.spark, (folder.require_new() / TABLE).path
-    parsed = parse_records(lines, schema)
-    rows = parsed.select("line_id", *schema.names, "malformed")
-    run_together(spark, lambda: write(rows, table), lambda: quarantine_malformed(parsed, folder))
-    return spark.read.schema(rows.schema).parquet(table).select(rows.columns)
+    """Parse the lines once. A malformed row keeps its line in ``raw``, and the quarantine is copied from there."""
+    table = (folder.require_new() / TABLE).path
+    raw = F.when(F.col("malformed"), F.struct(*schemas.LINES.names))
+    rows = parse_records(lines, schema).select("line_id", *schema.names, "malformed", raw.alias("raw"))
+    write(rows, table)
+    loaded = folder.spark.read.schema(rows.schema).parquet(table).select(rows.columns)
+    quarantine_malformed(loaded.select("malformed", "raw.*"), folder)
+    return loaded.drop("raw")
 
 
 def _write_plain(rows: DataFrame, path: str) -> None:
@@ -125,7 +128,7 @@ def merge_new_listings(spark: SparkSession, data: Data, output: str | None = Non
     return _append_new(data, "friends", "friend_lines", output_folder(spark, output, "merge_new_listings"))
 
 
-def _append_new(data: Data, table: str, lines: str, folder: Folder) -> DataFrame:
+def _append_new(data: Data, table: str, feed: str, folder: Folder) -> DataFrame:
     """Append the first delivered line of every id that is not stored yet. Lines without an id are rejected.
 
     The first merge starts from a copy of the input ``table``. An append appears whole or not at all and is
@@ -134,14 +137,16 @@ def _append_new(data: Data, table: str, lines: str, folder: Folder) -> DataFrame
     spark, schema = folder.spark, schemas.TABLES[table]
     id_column = schema.names[0]
     stored = AppendTable(folder / TABLE, schema)
-    parsed = parse_records(read_table(spark, data, lines), schema)
-    first_lines = merges.one_per_id(parsed.where(F.isnotnull(id_column)), schema.names, F.asc("line_id"))
+    lines = read_table(spark, data, feed)
+    accepted = parse_records(lines, schema).where(F.isnotnull(id_column))
+    rejected = parse_records(lines, schemas.leading(schema, 1)).where(F.isnull(id_column))
+    first_lines = merges.one_per_id(accepted, schema.names, F.asc("line_id"))
     with scratch_folder(spark) as scratch:
         delivered, *_ = run_together(
             spark,
             lambda: store(first_lines, scratch).rows,
             lambda: stored.last_batch() >= 0 or stored.append(0, read_table(spark, data, table)),
-            lambda: _quarantine_rejected(parsed.where(F.isnull(id_column)), folder),
+            lambda: _quarantine_rejected(rejected, folder),
         )
         appended = stored.append(stored.last_batch() + 1, merges.not_yet_stored(delivered, stored.read(), id_column))
     return stored.read_batches(appended)

@@ -108,6 +108,15 @@ def test_labels_and_quality_agree_with_brute_force_for_any_number_of_centroids(s
     assert_rows(cluster_quality(table, numbered(start)), [quality(label) for label in set(labels)])
 
 
+def test_generated_code_and_packed_blocks_give_the_same_weighted_clusters(spark, awkward_data):
+    points, start = read_table(spark, awkward_data, "points"), kmeans.read_start(spark, awkward_data, "main")
+    weighted = PointSet(points.groupBy("x", "y").count(), weight="count")
+    expected = PointSet(points).clusters(start)
+    assert weighted.clusters(start) == expected
+    with weighted.kept():
+        assert weighted.clusters(start) == expected
+
+
 def test_steps_do_not_depend_on_partitioning(spark, small_data):
     points, start = read_table(spark, small_data, "points"), kmeans.read_start(spark, small_data, "k40")
     assert fit(PointSet(points), start, 3).steps == fit(PointSet(points.repartition(7)), start, 3).steps
