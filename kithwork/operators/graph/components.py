@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder
 from kithwork.operators.graph.links import both_ways, listed_pairs
 from kithwork.operators.graph.stars import to_stars
 from kithwork.operators.people import registrations
@@ -19,33 +20,38 @@ CHUNK_LINKS = 2_000_000
 
 
 def friend_components(profiles: DataFrame, friends: DataFrame, chunk_links: int = CHUNK_LINKS) -> DataFrame:
-    """Everyone's ``component_id``, the lowest id they are connected with, and the ``component_size``.
-
-    The graph is contracted until no link is left (randomised contraction; Boegeholz et al., 2020). In each
-    pass people are ranked by a fresh hash and take the name of their lowest-ranked friend, which merges a
-    constant share of them whatever the shape. So the passes grow with the logarithm of the size, even for
-    long chains, and each works on a smaller graph than the one before.
-    """
+    """Everyone's ``component_id``, the lowest id they are connected with, and the ``component_size``."""
     with scratch_folder(friends.sparkSession) as scratch:
-        links, renamings = listed_pairs(friends), []
-        for attempt in itertools.count():
-            rank = partial(_rank, attempt)
-            ranked = links.withColumns({"source_rank": rank("source"), "target_rank": rank("target")})
-            stars = store(ranked.mapInArrow(partial(to_stars, chunk_links), "source long, target long"), scratch)
-            if renamings and not stars.count:
-                break
-            lowest = both_ways(stars.rows).groupBy("source").agg(F.min_by("target", rank("target")).alias("target"))
-            label = F.when(rank("target") < rank("source"), F.col("target")).otherwise(F.col("source"))
-            renamings.append(store(lowest.select(F.col("source").alias("member"), label.alias("label")), scratch).rows)
-            links = _relabel(stars.rows, renamings[-1]).where("source <> target").distinct()
+        linked = connected_labels(listed_pairs(friends), scratch, chunk_links)
         labels = (
-            stack(_chain_renamings(renamings).toDF("person_id", "label"), registrations(profiles))
+            stack(linked.toDF("person_id", "label"), registrations(profiles))
             .groupBy("person_id")
             .agg(F.coalesce(F.max("label"), F.col("person_id")).alias("label"))
         )
         return name_groups(store(labels).rows, "component")
 
 
+def connected_labels(links: DataFrame, scratch: Folder, chunk_links: int = CHUNK_LINKS) -> DataFrame:
+    """Give each ``member`` at the ``source`` or ``target`` of a link a ``label``: one member of its component.
+
+    The graph is contracted until no link is left (randomised contraction; Boegeholz et al., 2020). In each
+    pass members are ranked by a fresh hash and take the name of their lowest-ranked neighbour, which merges a
+    constant share of them whatever the shape. So the passes grow with the logarithm of the size, even for
+    long chains, and each works on a smaller graph than the one before. The result reads from ``scratch``.
+    """
+    renamings = []
+    for attempt in itertools.count():
+        rank = partial(_rank, attempt)
+        ranked = links.withColumns({"source_rank": rank("source"), "target_rank": rank("target")})
+        stars = store(ranked.mapInArrow(partial(to_stars, chunk_links), "source long, target long"), scratch)
+        if renamings and not stars.count:
+            return _chain_renamings(renamings)
+        lowest = both_ways(stars.rows).groupBy("source").agg(F.min_by("target", rank("target")).alias("target"))
+        label = F.when(rank("target") < rank("source"), F.col("target")).otherwise(F.col("source"))
+        renamings.append(store(lowest.select(F.col("source").alias("member"), label.alias("label")), scratch).rows)
+        links = _relabel(stars.rows, renamings[-1]).where("source <> target").distinct()
+
+
 def _rank(attempt: int, person: str) -> Column:
     return F.xxhash64(F.lit(attempt), person)
 

@@ -34,14 +34,18 @@ def _stars(links: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks[first_seen], kind="stable")
     people = people[by_rank]
     left, right = np.argsort(by_rank)[places].reshape(2, -1)
+    root = lowest_connected(len(people), left, right)
+    members = np.flatnonzero(root != np.arange(len(people)))
+    return pa.record_batch({"source": people[members], "target": people[root[members]]})
+
 
-    root = np.arange(len(people))
+def lowest_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the numbers below ``size``, the lowest that links from ``left`` to ``right`` connect it with."""
+    root = np.arange(size)
     while len(left):
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(further := root[root], root):
             root = further
         apart = root[left] != root[right]
         left, right = root[left[apart]], root[right[apart]]
-
-    members = np.flatnonzero(root != np.arange(len(people)))
-    return pa.record_batch({"source": people[members], "target": people[root[members]]})
+    return root

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if path is None:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="kithwork-"))
         path = context.getCheckpointDir()
@@ -69,6 +69,21 @@ def store(rows: DataFrame, within: Folder | None = None, **figures: Column) -> S
     return Stored(spark.read.schema(rows.schema).parquet(folder.path), seen["count"], seen, folder)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the ``with`` block, Spark frees an action's shuffle files as soon as the action has ended.
+
+    Otherwise they stay until a garbage collection, and a chain of stored tables needs the disk of all its steps.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors during the ``with`` block; lost blocks are recomputed."""
