@@ -6,11 +6,17 @@ Each job reports one row per document, with digests in place of long values, so
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.llm.jaccard.join import link_similar_documents
+from kithwork.llm.licenses.catalogue import BASE_NOTICES
+from kithwork.llm.licenses.scan import labels_of, scan_licenses
 from kithwork.llm.line_dedup import drop_boilerplate_lines
 from kithwork.llm.mixing import Recipe, plan_mix
+from kithwork.llm.pages.extraction import extract_text
+from kithwork.llm.quality.rules import judge_quality
 from kithwork.llm.tokens.counts import count_tokens
 from kithwork.llm.tokens.encoding import encode_documents, token_count
 from kithwork.llm.tokens.shards import write_token_shards
+from kithwork.llm.vectors.search import to_fixed_point, top_k_by_inner_product
 from kithwork.workspace import scratch_folder
 
 ENCODING_TOKENIZER = "byte_bpe_50k.json"
@@ -28,6 +34,11 @@ def documents_without_boilerplate(spark: SparkSession, data: str) -> DataFrame:
     return drop_boilerplate_lines(read_corpus_table(spark, data, "documents"), F.col("source"))
 
 
+def near_duplicate_components(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's group of near duplicates, linked by a similarity of 0.85 on shingles of four words."""
+    return link_similar_documents(read_corpus_table(spark, data, "documents"), shingle_words=4, similarity=0.85)
+
+
 def encoding_digests(spark: SparkSession, data: str) -> DataFrame:
     """Encode and decode every document, and report the number of tokens and a digest of each result."""
     encoded = encode_documents(read_corpus_table(spark, data, "documents"), ENCODING_TOKENIZER, with_decoded=True)
@@ -44,11 +55,46 @@ def training_mix_plan(spark: SparkSession, data: str) -> DataFrame:
     return plan_mix(read_corpus_table(spark, data, "documents"), TRAINING_MIX)
 
 
+def quality_verdicts(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's statistics, and whether they are usual enough for its language and source to keep it."""
+    return judge_quality(read_corpus_table(spark, data, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest fixed-point inner product."""
+    embeddings = read_corpus_table(spark, data, "embeddings")
+    vectors = embeddings.select("vec_id", to_fixed_point(F.col("embedding")).alias("vector"))
+    return top_k_by_inner_product(vectors.where("vec_id % 50 = 0"), vectors, k=5)
+
+
+def license_report(spark: SparkSession, data: str) -> DataFrame:
+    """Every document's licence labels and the usage they allow, with the places of the base notices apart."""
+    phrases = [notice.phrase for notice in BASE_NOTICES]
+    base = F.filter("findings", lambda finding: finding["phrase"].isin(phrases))
+    scanned = scan_licenses(read_corpus_table(spark, data, "documents")).withColumn("base", base)
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("long").alias("n_base"),
+        F.array_min("base.word").alias("first_word"),
+        F.array_max("base.word").alias("last_word"),
+        F.array_join(labels_of(F.col("base")), ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+        "usage",
+    )
+
+
 def context_budgets(spark: SparkSession, data: str) -> DataFrame:
     """Every document's tokens, whether they overflow the context, and how many characters would fit."""
     return count_tokens(read_corpus_table(spark, data, "documents"), COUNTING_TOKENIZER, CONTEXT_TOKENS)
 
 
+def page_texts(spark: SparkSession, data: str) -> DataFrame:
+    """Every web page's title and visible text."""
+    return extract_text(read_corpus_table(spark, data, "pages"))
+
+
 def token_shard_index(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:
     """Write all documents as token shards, read them back, and report each one's place and checksum.
 
