@@ -4,9 +4,10 @@ import argparse
 import inspect
 import typing
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from kithwork.plans import (
     audits,
@@ -20,9 +21,11 @@ from kithwork.plans import (
     kmeans,
     models,
     social,
+    upkeep,
 )
 from kithwork.session import start_session
 from kithwork.sources.delimited import write_delimited
+from kithwork.sources.inputs import Data, TextInput, locate
 from kithwork.sources.schemas import TABLES
 from kithwork.streaming import clusters as live_clusters
 from kithwork.streaming import ingest as live_ingest
@@ -30,7 +33,8 @@ from kithwork.streaming import social as live_social
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (social, engagement, extracts, audits, estimates, graph, models, ingest, kmeans, clusters, exports)
+_REPORT_MODULES = (social, engagement, extracts, audits, estimates, graph, models)
+_BATCH_MODULES = (*_REPORT_MODULES, ingest, upkeep, kmeans, clusters, exports)
 _STREAMING_MODULES = (live_social, live_ingest, live_clusters)
 
 
@@ -71,6 +75,9 @@ def _add_common_options(command: argparse.ArgumentParser) -> None:
     inputs.add_argument(
         "--input", metavar="TABLE=PATH", type=_named_path, action="append", default=[], help="path of one input"
     )
+    for flag, verdict in (("--header", "starts"), ("--no-header", "does not start")):
+        note = f"each text file of TABLE {verdict} with a header (default: tell from its first line)"
+        command.add_argument(flag, metavar="TABLE", choices=TABLES, action="append", default=[], help=note)
     command.add_argument("--save-table", metavar="FOLDER", help="write the result to a new folder as Parquet")
     command.add_argument("--save-text", metavar="FOLDER", help="write the result to a new folder as text")
     command.add_argument("--show", metavar="ROWS", type=int, help="rows to print (default: 20 if nothing is stored)")
@@ -96,12 +103,25 @@ def _add_job_option(command: argparse.ArgumentParser, parameter: inspect.Paramet
         command.add_argument(flag, type=convert, default=parameter.default, help=note)
 
 
+def _with_headers(spark: SparkSession, data: Data, headers: dict[str, bool]) -> Data:
+    if not headers:
+        return data
+    paths = {}
+    for table in TABLES:
+        with suppress(FileNotFoundError):
+            path = locate(spark, data, table)
+            paths[table] = TextInput(path, headers[table]) if table in headers else path
+    return paths
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(build_parser().parse_args(arguments))
     name, folder, paths, table_path, text_path, rows_to_show = (
         options.pop(key) for key in ("job", "data", "input", "save_table", "save_text", "show")
     )
-    result = jobs()[name](start_session(f"kithwork {name}"), folder or dict(paths), **options)
+    headers = dict.fromkeys(options.pop("header"), True) | dict.fromkeys(options.pop("no_header"), False)
+    spark = start_session(f"kithwork {name}")
+    result = jobs()[name](spark, _with_headers(spark, folder or dict(paths), headers), **options)
     if table_path:
         result.write.parquet(table_path)
         result = result.sparkSession.read.parquet(table_path)

@@ -8,7 +8,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE_MARK = "_SUCCESS"
 
@@ -31,16 +31,28 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the files and folders directly inside."""
-        if not self._files.exists(self._location):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def is_file(self) -> bool:
         return self._files.isFile(self._location)
 
+    def exists(self) -> bool:
+        return self._files.exists(self._location)
+
+    def qualified(self) -> str:
+        """The absolute path with its scheme, which is the same however the folder was named."""
+        return self._files.makeQualified(self._location).toString()
+
+    def size_and_time(self) -> tuple[int, int]:
+        """A file's length and the time of its last change."""
+        status = self._files.getFileStatus(self._location)
+        return status.getLen(), status.getModificationTime()
+
     def require_new(self) -> Folder:
         """Raise ``FileExistsError`` if the folder exists, so that a job fails before it does any work."""
-        if self._files.exists(self._location):
+        if self.exists():
             raise FileExistsError(f"output folder {self.path} already exists")
         return self
 
@@ -85,6 +97,14 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, purpose: str):
         super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
 
+    @classmethod
+    def of_checkpoint(cls, checkpointed: DataFrame) -> OwnFolder:
+        """The folder that Spark has just made for the result of ``checkpoint()``."""
+        folder = cls.__new__(cls)
+        path = checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get()
+        Folder.__init__(folder, checkpointed.sparkSession, path)
+        return folder
+
     def delete(self) -> None:
         self._files.delete(self._location, True)
 
@@ -133,5 +153,5 @@ def claim(output: Folder, **settings: object) -> Folder:
     wanted = json.dumps(settings, default=str, sort_keys=True)
     record = write_once(output, "_settings", lambda target: target.write_file("settings.json", wanted))
     if record.read_file("settings.json") != wanted:
-        raise ValueError(f"{output.path} holds the work of a job with other settings; see {record.path}")
+        raise ValueError(f"{output.path} holds the work of a job with other settings or inputs; see {record.path}")
     return output

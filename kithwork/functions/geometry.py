@@ -17,6 +17,9 @@ def distance(x1: str, y1: str, x2: str, y2: str) -> Column:
 
 
 def nearest_integer(value: Column) -> Column:
-    """The nearest integer, with halves going toward +infinity: -2.5 gives -2 where ``round`` gives -3."""
-    below = F.floor(value)
-    return below + (value - below >= 0.5).cast("long")
+    """The nearest whole number, with halves going toward +infinity: -2.5 gives -2 where ``round`` gives -3.
+
+    It stays a double, since a valid coordinate may be too large for any integer type.
+    """
+    nearest_even = F.rint(value)
+    return nearest_even + (value - nearest_even == 0.5).cast("double")

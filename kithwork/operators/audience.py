@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from kithwork.operators.ranking import running_totals, top_per_group
 from kithwork.operators.reshape import fan_out, stack, total
-from kithwork.operators.skew import skew_join
+from kithwork.operators.skew import join_many_to_many, skew_join
 from kithwork.operators.social import FRIEND_PAIR, accesses_per_page, busiest_first, visits_as_pairs
+from kithwork.workspace import store
 
 # Day number that stands for "no date", so that it can be a join key. It precedes every real day.
 _UNDATED = -(2**31)
@@ -52,47 +53,51 @@ def page_audience(access_logs: DataFrame, friends: DataFrame) -> DataFrame:
     )
 
 
-def _nationalities(profiles: DataFrame, person: str, nationality: str) -> DataFrame:
-    """Each person's distinct nationalities, under the given column names."""
-    known = profiles.where("person_id is not null and nationality is not null")
-    return known.select("person_id", "nationality").distinct().toDF(person, nationality)
+def _nationality_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each ``person_id``'s ``passports``, and each ``nationality`` in those.
+
+    ``passports`` is a 128-bit fingerprint of the person's set of nationalities. Joining it to accesses multiplies
+    no row, so rows are counted per set first and only the counts are expanded.
+    """
+    known = profiles.where("person_id is not null and nationality is not null").select("person_id", "nationality")
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "nationality")).alias(half) for half in ("high", "low"))
+    holders = store(known.distinct().groupBy("person_id").agg(F.struct(*halves).alias("passports"))).rows
+    return holders, store(skew_join(known, holders, "person_id").select("passports", "nationality").distinct()).rows
 
 
-def _visit_counts(access_logs: DataFrame) -> DataFrame:
-    """Accesses per visitor and page. Joins multiply a row by the nationalities at its ends, so count first."""
-    identified = access_logs.where("by_who is not null and what_page is not null")
-    return identified.groupBy("by_who", "what_page").agg(F.count("*").alias("accesses"))
+def _accesses_by_nationality(access_logs: DataFrame, sets: tuple[DataFrame, DataFrame], end: str, other: str) -> DataFrame:
+    """The ``accesses`` for each id at the ``other`` end of an access and each ``nationality`` at this ``end``."""
+    holders, members = sets
+    identified = access_logs.where("by_who is not null and what_page is not null").select(end, other)
+    per_set = skew_join(identified, holders.toDF(end, "passports"), end).groupBy("passports", other).count()
+    expanded = join_many_to_many(store(per_set).rows, members, "passports")
+    return expanded.groupBy(other, "nationality").agg(F.sum("count").alias("accesses"))
 
 
 def top_pages_per_nationality(access_logs: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` pages that visitors of each nationality access most."""
-    counts = (
-        skew_join(_visit_counts(access_logs), _nationalities(profiles, "by_who", "nationality"), "by_who")
-        .groupBy("nationality", "what_page")
-        .agg(F.sum("accesses").alias("access_count"))
-    )
-    top = top_per_group(counts, "nationality", busiest_first(), k)
+    counts = _accesses_by_nationality(access_logs, _nationality_sets(profiles), "by_who", "what_page")
+    top = top_per_group(counts.withColumnRenamed("accesses", "access_count"), "nationality", busiest_first(), k)
     return top.select("nationality", "position", "what_page", "access_count")
 
 
 def nationality_traffic(access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Accesses and distinct visitors from each nationality to each, with the share of the visitors' total.
 
-    After the first join there is one row per visitor and owner's nationality, so the second join is small
-    and distinct visitors are a plain count.
+    There is first one row per visitor and owner's nationality, so distinct visitors are a plain count.
     """
-    owners = _nationalities(profiles, "what_page", "owner_nationality")
-    visitors = _nationalities(profiles, "by_who", "visitor_nationality")
-    per_visitor = (
-        skew_join(_visit_counts(access_logs), owners, "what_page")
-        .groupBy("by_who", "owner_nationality")
-        .agg(F.sum("accesses").alias("accesses"))
+    holders, members = sets = _nationality_sets(profiles)
+    per_visitor = _accesses_by_nationality(access_logs, sets, "what_page", "by_who")
+    per_set = (
+        skew_join(per_visitor, holders.toDF("by_who", "passports"), "by_who")
+        .groupBy("passports", F.col("nationality").alias("owner_nationality"))
+        .agg(F.sum("accesses").alias("accesses"), F.count("*").alias("visitors"))
     )
     outgoing = F.sum("accesses").over(Window.partitionBy("visitor_nationality"))
     return (
-        skew_join(per_visitor, visitors, "by_who")
-        .groupBy("visitor_nationality", "owner_nationality")
-        .agg(F.sum("accesses").alias("accesses"), F.count("*").alias("visitors"))
+        join_many_to_many(store(per_set).rows, members, "passports")
+        .groupBy(F.col("nationality").alias("visitor_nationality"), "owner_nationality")
+        .agg(F.sum("accesses").alias("accesses"), F.sum("visitors").alias("visitors"))
         .withColumn("share", F.col("accesses") / outgoing)
     )
 

@@ -70,8 +70,8 @@ class PointSet:
             return
         blocks = self.rows.mapInArrow(kernels.pack, kernels.BLOCK_COLUMNS)
         tasks, cores = self.rows.rdd.getNumPartitions(), self.rows.sparkSession.sparkContext.defaultParallelism
-        # A few splits would leave most cores idle in every pass. A single one is too little to be worth spreading.
-        if 1 < tasks < cores / 2:
+        # A few splits, or one file that cannot be split, would leave most cores idle in every pass.
+        if tasks <= cores / 2:
             blocks, tasks = blocks.repartition(cores), cores
         with cached(blocks):
             self._blocks, self._tasks = blocks, tasks

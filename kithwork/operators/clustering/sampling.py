@@ -16,8 +16,8 @@ def importance_sample(points: DataFrame, start: Sequence[Centroid], size: int, s
 
     A uniform sample can miss a small cluster, whose centroid would then vanish, and the few remote points
     that dominate the error. So half of the sample is shared equally among the start's clusters and half
-    goes by squared distance (sensitivity sampling; Bachem et al., 2017). The same seed and the same
-    splitting of the input give the same sample.
+    goes by squared distance (sensitivity sampling; Bachem et al., 2017). A position is drawn by a seeded
+    hash and stands for all its copies, so the sample does not depend on how the points are split or ordered.
     """
     if size < 1:
         raise ValueError("the sample size must be at least 1")
@@ -26,12 +26,13 @@ def importance_sample(points: DataFrame, start: Sequence[Centroid], size: int, s
     error = sum(cluster.sse for cluster in clusters) or 1.0
     shares = [(cluster.centroid.centroid_id, 1 / (len(clusters) * cluster.n)) for cluster in clusters]
     share_table = small_table(points.sparkSession, shares, "centroid_id long, share double")
-    chance = size / 2 * (F.col("share") + F.col("distance") * F.col("distance") / error)
+    chance = size / 2 * F.col("count") * (F.col("share") + F.col("distance") * F.col("distance") / error)
+    positions = everything.rows.groupBy("x", "y").count()
     return (
-        assign_nearest(everything.rows.withColumn("draw", F.rand(seed)), start)
+        assign_nearest(positions, start)
         .join(F.broadcast(share_table), "centroid_id")
-        .withColumn("weight", F.ceil(1 / chance))
-        .where(F.col("draw") * F.col("weight") < 1)
-        .select("x", "y", "weight")
+        .withColumn("one_in", F.greatest(F.ceil(1 / chance), F.lit(1)))
+        .where(F.pmod(F.xxhash64(F.lit(seed), "x", "y"), F.col("one_in")) == 0)
+        .selectExpr("x", "y", "count * one_in as weight")
         .hint("rebalance")
     )

@@ -40,8 +40,8 @@ def random_centroids(k: int, seed: int = DEFAULT_SEED, low: int = 0, span: int =
 def learn_clusters(points: PointSet, k: int, tolerance: float, seed: int = DEFAULT_SEED) -> list[Cluster]:
     """``k`` non-empty clusters whose centroids lie within ``tolerance`` of their means, with no start given.
 
-    It follows k-means|| (Bahmani et al., 2012): draw many more candidates than needed, weigh each by the
-    points nearest to it, choose the start among them, and then step over all points. Candidates are drawn
+    It draws many more candidates than needed, uniformly among the distinct positions, weighs each by the
+    points nearest to it, chooses the start among them, and then steps over all points. Candidates are drawn
     by a hash of their position, so the result does not depend on row order or partitioning. There are
     fewer clusters only if there are fewer distinct positions.
     """

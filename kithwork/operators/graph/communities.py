@@ -1,6 +1,9 @@
 """Circles of people who are linked more densely among themselves than with others."""
 
-from pyspark.sql import DataFrame
+import itertools
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.operators.graph.components import name_groups
@@ -10,28 +13,42 @@ from kithwork.operators.skew import skew_join
 from kithwork.workspace import scratch_folder, store
 
 
-def friend_communities(friends: DataFrame, settled_share: float = 0.1, max_sweeps: int = 10) -> DataFrame:
+def friend_communities(friends: DataFrame, min_gain: float = 0.0) -> DataFrame:
     """Every linked person's ``community_id``, the lowest id in their circle, and the ``community_size``.
 
     This is label propagation guided by modularity (Barber and Clark, 2009). In each sweep people join the
     circle in which they have most friends beyond what its size would give by chance, so a hub's circle
-    cannot swallow the graph. It ends when no more than ``settled_share`` of the people move.
+    cannot swallow the graph. It goes on for as long as a sweep raises the modularity by more than ``min_gain``.
 
     Labels travel only along links, so a circle never spans two networks. Every choice follows from counts
     and hashes of ids, so the same input gives the same result under any partitioning.
     """
+    if min_gain < 0:
+        raise ValueError("the least gain cannot be negative")
     with scratch_folder(friends.sparkSession) as scratch:
         links = store(both_ways(undirected_links(friends)), scratch)
         with indexed(links.rows, links.count) as index:
             degrees = store(links.rows.groupBy("source").agg(F.count("*").alias("degree")), scratch).rows
-            people = store(_first_labels(index, degrees))
-            for sweep in range(max_sweeps):
-                moved = _sweep(index, people.rows.drop("moved"), links.count, sweep)
-                outdated, people = people, store(moved, movers=F.count_if("moved"))
-                outdated.folder.delete()
-                if people.figures["movers"] <= settled_share * people.count:
+            people, best, highest = store(_first_labels(index, degrees), scratch).rows, None, -math.inf
+            for sweep in itertools.count():
+                swept = store(_sweep(index, people, links.count, sweep), **_modularity_sums())
+                if (modularity := _modularity(swept.figures, links.count)) <= highest + min_gain:
+                    swept.folder.delete()
                     break
-    return name_groups(people.rows.select("person_id", "label"), "community")
+                if best:
+                    best.folder.delete()
+                best, highest = swept, modularity
+                people = swept.rows.select("person_id", "degree", "label")
+    return name_groups(best.rows.selectExpr("person_id", "own_label as label"), "community")
+
+
+def _modularity_sums() -> dict[str, Column]:
+    """Exact sums that measure the circles which a sweep started from, and that cost no pass of their own."""
+    return {"inside": F.sum("own_friends"), "squared_volumes": F.sum(F.expr("decimal(degree) * own_volume"))}
+
+
+def _modularity(sums: dict, link_ends: int) -> float:
+    return (sums["inside"] * link_ends - int(sums["squared_volumes"])) / link_ends**2 if link_ends else 0.0
 
 
 def _first_labels(index: LinkIndex, degrees: DataFrame) -> DataFrame:
@@ -51,7 +68,7 @@ def _first_labels(index: LinkIndex, degrees: DataFrame) -> DataFrame:
 
 
 def _sweep(index: LinkIndex, people: DataFrame, link_ends: int, sweep: int) -> DataFrame:
-    """Everyone's next ``label``, and whether they ``moved``. A circle's volume is the sum of its degrees."""
+    """Everyone's next ``label``, beside the figures of their own circle so far. Its volume is the sum of its degrees."""
     people = skew_join(people, people.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
     votes = index.send(people.selectExpr("person_id as source", "label", "volume"))
     options = (
@@ -71,7 +88,6 @@ def _sweep(index: LinkIndex, people: DataFrame, link_ends: int, sweep: int) -> D
     return (
         skew_join(options, own, "person_id")
         .where(larger | lucky)
-        .groupBy("person_id", "degree", "own_label")
-        .agg(F.max(preference)["label"].alias("label"))
-        .select("person_id", "degree", "label", (~stays).alias("moved"))
+        .groupBy("person_id", "degree", "own_label", "own_volume")
+        .agg(F.max(preference)["label"].alias("label"), F.max(F.when(stays, F.col("friends"))).alias("own_friends"))
     )

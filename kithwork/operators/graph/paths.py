@@ -1,17 +1,23 @@
 """Shortest chains of friendships."""
 
+from collections import defaultdict
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.folders import Folder
+from kithwork.operators.graph.components import connected_labels
 from kithwork.operators.graph.links import LinkIndex, both_ways, directed_links, indexed, undirected_links
 from kithwork.operators.people import registrations
 from kithwork.operators.reshape import fan_out, stack
 from kithwork.operators.skew import skew_join
 from kithwork.workspace import Stored, scratch_folder, small_table, store
 
-# A search that is still going after this many steps is crawling along thin chains, and builds shortcuts.
-SHORTCUTS_AFTER = 12
+# A search that is still going after this many steps is crawling along thin tails, and takes them apart.
+SHORTCUTS_AFTER = 8
+# The most links of a tail that one task walks by itself.
+TAIL_LINKS = 500_000
 
 
 def most_listed_person(friends: DataFrame) -> int | None:
@@ -21,7 +27,11 @@ def most_listed_person(friends: DataFrame) -> int | None:
 
 
 def degrees_of_separation(
-    profiles: DataFrame, friends: DataFrame, source: int | None = None, shortcuts_after: int = SHORTCUTS_AFTER
+    profiles: DataFrame,
+    friends: DataFrame,
+    source: int | None = None,
+    shortcuts_after: int = SHORTCUTS_AFTER,
+    tail_links: int = TAIL_LINKS,
 ) -> DataFrame:
     """Everyone's ``hops`` from ``source``, by default the most listed person; null where no path leads.
 
@@ -29,34 +39,81 @@ def degrees_of_separation(
     """
     source = most_listed_person(friends) if source is None else source
     with scratch_folder(friends.sparkSession) as scratch:
-        links = store(both_ways(undirected_links(friends)), scratch)
+        links = _store_links(both_ways(undirected_links(friends)), scratch)
         people = stack(
             registrations(profiles),
             links.rows.select(F.col("source").alias("person_id"), F.lit(None).cast("int").alias("hops")),
         )
         if source is not None:
-            people = stack(people, _search(links, source, shortcuts_after, scratch))
+            people = stack(people, _search(links, source, shortcuts_after, tail_links, scratch))
         hops = store(people.groupBy("person_id").agg(F.min("hops").alias("hops"))).rows
     return hops.select("person_id", F.lit(source).cast("long").alias("source_id"), "hops")
 
 
-def _search(links: Stored, source: int, shortcuts_after: int, scratch: Folder) -> DataFrame:
-    """``person_id`` and ``hops`` of everyone reached, found level by level.
+def _store_links(links: DataFrame, scratch: Folder) -> Stored:
+    return store(links, scratch, people=F.approx_count_distinct("target"))
+
+
+def _search(links: Stored, source: int, shortcuts_after: int, tail_links: int, scratch: Folder) -> DataFrame:
+    """``person_id`` and ``hops`` of everyone reached, found level by level. A person may come again with more hops.
 
     A friend of someone on one level is on the level before, the same or the next. So a step has to look back
-    only two levels, and what it shuffles follows the frontier and not the graph.
+    only two levels, and what it shuffles follows the frontier. Whenever half of the people left have been reached,
+    the links to them are dropped, so what a step scans follows the unsettled part of the graph.
     """
     origin = small_table(links.rows.sparkSession, [(source, 0)], "person_id long, hops int")
     friends = links.rows.where(F.col("source") == source).selectExpr("target as person_id", "1 as hops")
     levels = [origin, store(friends, scratch).rows]
-    with indexed(links.rows, links.count) as index:
-        while len(levels) <= shortcuts_after:
-            nearest = stack(*levels[-2:], _one_step(index, levels[-1])).groupBy("person_id").min("hops")
-            level = store(nearest.toDF("person_id", "hops").where(F.col("hops") == len(levels)), scratch)
-            if not level.count:
-                return stack(*levels)
-            levels.append(level.rows)
-        return _finish_with_shortcuts(index, _chain_shortcuts(links.rows, source, scratch), stack(*levels), scratch)
+    while True:
+        with indexed(links.rows, links.count) as index:
+            settled = 0
+            while len(levels) <= shortcuts_after and 2 * settled <= links.figures["people"]:
+                nearest = stack(*levels[-2:], _one_step(index, levels[-1])).groupBy("person_id").min("hops")
+                level = store(nearest.toDF("person_id", "hops").where(F.col("hops") == len(levels)), scratch)
+                if not level.count:
+                    return stack(*levels)
+                levels.append(level.rows)
+                settled += level.count
+        links = _store_links(skew_join(links.rows, stack(*levels).toDF("target", "hops"), "target", "left_anti"), scratch)
+        if len(levels) > shortcuts_after:
+            entries = skew_join(links.rows, levels[-1].toDF("source", "hops"), "source", "left")
+            return stack(*levels, _finish_tails(entries, source, tail_links, scratch))
+
+
+def _finish_tails(links: DataFrame, source: int, tail_links: int, scratch: Folder) -> DataFrame:
+    """Search the unsettled links, of which those that leave the frontier have its ``hops``.
+
+    They fall into separate tails. A tail of bounded size is walked to its end by one task, whatever its shape.
+    The others are searched together from the frontier, which stands in as one person under the id ``source``.
+    """
+
+    def walk(tail: pa.Table) -> pa.Table:
+        friends, hops = defaultdict(list), {}
+        for start, end, known in zip(*(tail[name].to_pylist() for name in ("source", "target", "hops"))):
+            friends[start].append(end)
+            if known is not None:
+                hops[start] = known
+        for person in (queue := list(hops)):
+            for friend in friends[person]:
+                if friend not in hops:
+                    hops[friend] = hops[person] + 1
+                    queue.append(friend)
+        return pa.table({"person_id": pa.array(queue, pa.int64()), "hops": pa.array(hops.values(), pa.int32())})
+
+    tails = connected_labels(links.select("source", "target"), scratch).toDF("source", "tail")
+    links = store(skew_join(links, tails, "source"), scratch).rows
+    sizes = links.groupBy("tail").agg(F.count("*").alias("size"), F.max("hops").alias("entry")).dropna()
+    sizes = store(sizes, scratch, large=F.count_if(F.col("size") > tail_links), entry=F.max("entry"))
+    links = skew_join(links, sizes.rows, "tail")
+    walked = links.where(F.col("size") <= tail_links).groupBy("tail").applyInArrow(walk, "person_id long, hops int")
+    if not sizes.figures["large"]:
+        return walked
+
+    start = F.when(F.isnull("hops"), F.col("source")).otherwise(source).alias("source")
+    large = store(both_ways(links.where(F.col("size") > tail_links).select(start, "target")).distinct(), scratch)
+    frontier = small_table(links.sparkSession, [(source, sizes.figures["entry"])], "person_id long, hops int")
+    with indexed(large.rows, large.count) as index:
+        return stack(walked, _finish_with_shortcuts(index, _chain_shortcuts(large.rows, source, scratch), frontier, scratch))
 
 
 def _one_step(index: LinkIndex, people: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from kithwork.operators.graph.degrees import link_degrees
 from kithwork.operators.graph.links import directed_links
 from kithwork.operators.ranking import first_free_positions, rank_within, top_per_group
 from kithwork.operators.reshape import stack
-from kithwork.operators.skew import skew_join
+from kithwork.operators.skew import join_many_to_many, skew_join
 from kithwork.workspace import store
 
 # Someone with fewer links than this on either side passes on few paths per link, so is never a hub.
@@ -17,8 +17,8 @@ MIN_HUB_LINKS = 64
 def friend_suggestions(friends: DataFrame, k: int = 10, min_hub_links: int = MIN_HUB_LINKS) -> DataFrame:
     """Each person's ``k`` best candidates, exactly: ``position``, ``suggested_id`` and ``via_friends``.
 
-    Paths through ordinary people are counted one by one. A hub, who both lists and is listed by many,
-    would pair all the one with all the other, so paths through hubs are never formed: see ``_with_hubs``.
+    Paths through ordinary people are counted one by one, with those of a busy person spread over many tasks.
+    A hub has too many paths even for that, so paths through hubs are never formed: see ``_with_hubs``.
     """
     links = store(directed_links(friends))
     hubs = store(_hubs(links.rows, links.count, min_hub_links))
@@ -26,7 +26,7 @@ def friend_suggestions(friends: DataFrame, k: int = 10, min_hub_links: int = MIN
     if hubs.count:
         candidates = _with_hubs(first_hop, second_hop, hubs.rows, k)
     else:
-        candidates = _count_paths(skew_join(first_hop, second_hop, "friend"), first_hop)
+        candidates = _count_paths(join_many_to_many(first_hop, second_hop, "friend"), first_hop)
     best = top_per_group(candidates, "person_id", [F.desc("via_friends"), "suggested_id"], k)
     return best.select("person_id", "position", "suggested_id", "via_friends")
 
@@ -75,7 +75,7 @@ def _with_hubs(first_hop: DataFrame, second_hop: DataFrame, hubs: DataFrame, k:
     free = first_free_positions(groups, taken, "person_id", k)
     shortlist = skew_join(skew_join(free, groups, "person_id"), boards, ["hubs", "position"])
 
-    ordinary_paths = skew_join(first_hop.join(hubs, "friend", "left_anti"), second_hop, "friend")
+    ordinary_paths = join_many_to_many(first_hop.join(hubs, "friend", "left_anti"), second_hop, "friend")
     counted = _count_paths(stack(ordinary_paths, shortlist.select("person_id", "suggested_id")), first_hop)
     scored = skew_join(skew_join(counted, groups, "person_id", "left"), boards, ["hubs", "suggested_id"], "left")
     return scored.selectExpr("person_id", "suggested_id", "via_friends + coalesce(via_hubs, 0) as via_friends")

@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kithwork.functions.fields import constant_array
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
+from kithwork.operators.graph.suggestions import friend_suggestions
 from kithwork.operators.models.inactivity import HORIZON_DAYS
 from kithwork.operators.models.logistic import fit_logistic
 from kithwork.operators.ranking import first_free_positions, number_pinned, pin, top_per_group
@@ -14,9 +14,6 @@ from kithwork.operators.reshape import stack
 from kithwork.operators.skew import skew_join
 from kithwork.workspace import store
 
-# Everyone is offered this many of the most visited pages. One long has a bit for each.
-POPULAR_PAGES = 20
-
 _PAIR = ["by_who", "what_page"]
 
 
@@ -26,37 +23,32 @@ def recommend_pages(
     cutoff: datetime = DEFAULT_CUTOFF,
     k: int = 10,
     horizon_days: int = HORIZON_DAYS,
+    breadth: int = 3,
 ) -> DataFrame:
     """``k`` new pages for everyone who visited someone else before ``cutoff``, best first by ``position``.
 
-    A visitor is offered the people they list, those who list them, and the most popular pages. How likely
-    each kind of offer is to be taken up is learned from the first visits of the last ``horizon_days``
-    before the cutoff. Whoever has too few offers left gets the most popular pages they have not seen.
+    A visitor is offered the people they list, those who list them, the ``breadth`` times ``k`` people whom most of
+    their friends list, and the ``k`` most visited pages that they have not seen. How likely an offer is to be
+    taken up is learned from the first visits of the last ``horizon_days`` before the cutoff.
     """
     contacts = store(_contacts(access_logs, friends, cutoff)).rows
     visits = contacts.where(F.isnotnull("visited"))
     board = number_pinned(pin(visits.groupBy("what_page").count().orderBy(F.desc("count"), "what_page")))
-    board = store(board.selectExpr("what_page", "position as rank")).rows
-    popular = [row.what_page for row in board.orderBy("rank").take(POPULAR_PAGES)]
-    visitors = store(_visitors(contacts, popular)).rows
+    board = store(board.selectExpr("what_page", "position as rank", "count as audience")).rows
+    visitors = store(visits.groupBy("by_who").agg(F.min("visited").alias("joined"))).rows
+    popular = store(_unseen_pages(visitors.select("by_who"), visits.select(_PAIR), board, k)).rows
+    listings = contacts.where(F.isnotnull("listed")).select(_PAIR).toDF("person_id", "my_friend")
+    circle = friend_suggestions(listings, breadth * k).drop("position").toDF(*_PAIR, "via_friends")
 
     rehearsal = local_time(cutoff - timedelta(days=horizon_days))
-    unseen_then = contacts.where(F.isnull("visited") | (F.col("visited") >= rehearsal))
-    offers = _offers(unseen_then, visitors, board, popular)
+    unseen_then = F.isnull("visited") | (F.col("visited") >= rehearsal)
+    offers = store(_offers(contacts, circle, popular, visitors, board).where(unseen_then)).rows
     features = _features(rehearsal)
     examples = offers.where(F.col("joined") < rehearsal).withColumns({**features, "taken": F.isnotnull("visited")})
-    chance = fit_logistic(examples, list(features), "taken")
-
-    scored = offers.where(F.isnull("visited")).withColumns(_features(local_time(cutoff)))
-    order = [F.desc_nulls_last("chance"), "rank"]
-    best = store(top_per_group(scored.select(*_PAIR, "rank", chance.alias("chance")), "by_who", order, k)).rows
+    chance = fit_logistic(examples, list(features), "taken").alias("chance")
 
-    short = store(visitors.select("by_who").join(best.where(F.col("position") == k), "by_who", "left_anti"))
-    if short.count:
-        complete, partial = (best.join(short.rows, "by_who", how) for how in ("left_anti", "left_semi"))
-        extra = _unseen_pages(short.rows, stack(visits, partial).select(_PAIR), board, k)
-        best = stack(complete, top_per_group(stack(partial, extra), "by_who", order, k))
-    return best.select("by_who", "position", "what_page")
+    scored = offers.where(F.isnull("visited")).withColumns(_features(local_time(cutoff))).select(*_PAIR, "rank", chance)
+    return top_per_group(scored, "by_who", [F.desc("chance"), "rank"], k).select("by_who", "position", "what_page")
 
 
 def _contacts(access_logs: DataFrame, friends: DataFrame, cutoff: datetime) -> DataFrame:
@@ -77,39 +69,32 @@ def _contacts(access_logs: DataFrame, friends: DataFrame, cutoff: datetime) -> D
     )
 
 
-def _visitors(contacts: DataFrame, popular: list[int]) -> DataFrame:
-    """When each visitor ``joined``, and in ``touched`` a bit for each popular page among their contacts."""
-    page = F.col("what_page")
-    rank = F.when(page.isin(popular), F.array_position(constant_array(popular, "long"), page))
-    return (
-        contacts.withColumn("rank", rank.otherwise(0).cast("int"))
-        .groupBy("by_who")
-        .agg(F.min("visited").alias("joined"), F.expr("bit_or(shiftleft(1L, rank)) as touched"))
-        .where(F.isnotnull("joined"))
-    )
-
+def _offers(contacts: DataFrame, circle: DataFrame, popular: DataFrame, visitors: DataFrame, board: DataFrame) -> DataFrame:
+    """The pages on offer to each visitor, once each, with all that is known of the pair, the page and the visitor.
 
-def _offers(contacts: DataFrame, visitors: DataFrame, board: DataFrame, popular: list[int]) -> DataFrame:
-    """The pages on offer to each visitor, once each, with the page's ``rank`` and what ``_contacts`` knows."""
-    worth_offering = F.isnotnull("listed") | F.isnotnull("listed_back") | F.col("what_page").isin(popular)
-    known = skew_join(skew_join(contacts.where(worth_offering), visitors, "by_who"), board, "what_page")
-    untouched = (
-        visitors.select("*", F.posexplode(constant_array(popular, "long")).alias("place", "what_page"))
-        .withColumn("rank", F.col("place") + 1)
-        .where("getbit(touched, rank) = 0 and by_who <> what_page")
-    )
-    return stack(known, untouched)
+    The popular pages are all those down to the visitor's last unseen one, so that lately visited ones are examples.
+    """
+    facts = ("visited", "listed", "listed_back", "via_friends")
+    pairs = stack(contacts, circle, popular.select(_PAIR)).groupBy(_PAIR).agg(*(F.min(name).alias(name) for name in facts))
+    depths = popular.groupBy("by_who").agg(F.max("rank").alias("depth"))
+    known = skew_join(skew_join(pairs, visitors.join(depths, "by_who"), "by_who"), board, "what_page")
+    return known.where("coalesce(listed, listed_back) is not null or via_friends is not null or rank <= depth")
 
 
 def _features(now: Column) -> dict[str, Column]:
     def happened(moment: str) -> Column:
         return F.coalesce(F.col(moment) < now, F.lit(False))
 
+    def in_steps(amount: Column) -> Column:
+        return F.round(4 * F.log2(amount)) / 4
+
     lists = happened("listed")
-    fame = F.greatest(F.round(F.log2(POPULAR_PAGES / F.col("rank")), 1), F.lit(0.0))
+    fame = in_steps(F.col("audience"))
     return {
         "lists": lists,
         "is_listed": happened("listed_back"),
+        "in_circle": F.isnotnull("via_friends"),
+        "closeness": in_steps(F.coalesce("via_friends", F.lit(1))),
         "fame_of_friend": F.when(lists, fame).otherwise(0.0),
         "fame_of_stranger": F.when(lists, 0.0).otherwise(fame),
     }
@@ -117,7 +102,7 @@ def _features(now: Column) -> dict[str, Column]:
 
 def _unseen_pages(visitors: DataFrame, used: DataFrame, board: DataFrame, k: int) -> DataFrame:
     """For each visitor, the ``k`` highest pages on the board that are neither their own nor among ``used``."""
-    excluded = skew_join(used, visitors, "by_who", "left_semi").union(visitors.select("by_who", "by_who"))
+    excluded = used.union(visitors.select("by_who", "by_who"))
     taken = skew_join(excluded, board, "what_page").selectExpr("by_who", "rank as position")
     free = first_free_positions(visitors, taken, "by_who", k).withColumnRenamed("position", "rank")
     return skew_join(free, board, "rank")

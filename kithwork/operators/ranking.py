@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kithwork.folders import OwnFolder
 from kithwork.operators.skew import skew_join
 from kithwork.workspace import shared_folder, small_table, store
 
@@ -28,7 +29,9 @@ def pin(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession).path)
-    return rows.checkpoint()
+    pinned = rows.checkpoint()
+    OwnFolder.of_checkpoint(pinned).delete_when_application_ends()
+    return pinned
 
 
 def number_pinned(pinned: DataFrame) -> DataFrame:
@@ -67,6 +70,15 @@ def running_totals(rows: DataFrame, order: Order, **amounts: Column) -> DataFram
     return ranged.join(_range_offsets(ranged, amounts), "_range").select(*rows.columns, *totals)
 
 
+def median_per_group(rows: DataFrame, group: str, value: str) -> DataFrame:
+    """The exact median of ``value`` in each non-null ``group``, from running counts of its distinct values."""
+    counts = rows.groupBy(group, value).count()
+    counted = store(running_totals(counts, [group, value], _so_far=F.col("count"))).rows
+    middles = counted.groupBy(group).agg(F.expr("min(_so_far - count) + max(_so_far) as _twice_middle"))
+    central = skew_join(counted, middles, group).where("_twice_middle between 2 * (_so_far - count) and 2 * _so_far")
+    return central.groupBy(group).agg(F.avg(value).alias(value))
+
+
 def _range_offsets(ranged: DataFrame, amounts: dict[str, Column]) -> DataFrame:
     """Each amount's total before each range. There is one row per shuffle partition, so it is broadcast."""
     sums = ranged.groupBy("_range").agg(*(F.sum(amount) for amount in amounts.values())).collect()

@@ -3,11 +3,18 @@
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.workspace import estimated_bytes, store
+
 # A key with no more rows than this is quick work for one task, whatever its share of the table.
 HOT_KEY_ROWS = 10_000
+SLICE_PAIRS = 20_000
+
+_ONE_TASK_BYTES = 64 << 20
+_PAIRS_PER_TASK = 4_000_000
+_MOST_TASKS = 100_000
 
 
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,6 +30,43 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows`` with an aggregate by ``key``, without shuffling the aggregate again unless a key really is hot."""
+    may_be_hot = estimated_bytes(rows) > _ONE_TASK_BYTES and split_hot(rows.select(key), key)[1] is not None
+    return skew_join(rows, totals, key, how) if may_be_hot else rows.join(totals, key, how)
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, key: str, slice_pairs: int = SLICE_PAIRS) -> DataFrame:
+    """An inner join of two stored tables of distinct rows, spread by the size of its result.
+
+    Adaptive execution sees only a join's input, which may be tiny beside its output. Here a key's longer side is
+    cut into slices that each give about ``slice_pairs`` rows, and its shorter side is copied to every slice.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    pairs = lefts.cast("double") * rights
+    sizes = sides.groupBy(key).agg(
+        pairs.alias("pairs"),
+        F.least(F.ceil(pairs / slice_pairs), F.greatest(lefts, rights)).alias("_slices"),
+        (lefts > rights).alias("_cuts_left"),
+    )
+    sizes = store(sizes, pairs=F.sum("pairs"), sliced=F.count_if(F.col("_slices") > 1))
+    sliced = store(sizes.rows.where("_slices > 1").drop("pairs")).rows if sizes.figures["sliced"] else None
+    needed = int(sizes.figures["pairs"] or 0) // _PAIRS_PER_TASK + sum(map(estimated_bytes, (left, right))) // _ONE_TASK_BYTES
+    tasks = min(max(left.sparkSession.sparkContext.defaultParallelism, needed), _MOST_TASKS)
+
+    def spread(side: DataFrame, is_cut: Column) -> DataFrame:
+        if sliced is None:
+            return side.repartition(tasks, key)
+        slices = F.coalesce("_slices", F.lit(1))
+        chosen = F.when(is_cut, F.array(F.pmod(F.xxhash64(*side.columns), slices)))
+        number = F.explode(chosen.otherwise(F.sequence(F.lit(0), slices - 1))).alias("_slice")
+        return skew_join(side, sliced, key, "left").select(*side.columns, number).repartition(tasks, key, "_slice")
+
+    on = [key] if sliced is None else [key, "_slice"]
+    return spread(left, F.col("_cuts_left")).join(spread(right, ~F.col("_cuts_left")), on).drop("_slice")
+
+
 def split_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
     """The rows of ordinary keys, and those of hot keys if there are any.
 

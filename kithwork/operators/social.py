@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.reshape import stack
-from kithwork.operators.skew import skew_join
+from kithwork.operators.skew import join_totals
 
 DEFAULT_NATIONALITY = "United States"
 FRIEND_PAIR = ["person_id", "my_friend"]
@@ -61,7 +61,7 @@ def listings_per(friends: DataFrame, side: str) -> DataFrame:
 
 def connectedness(profiles: DataFrame, friends: DataFrame) -> DataFrame:
     """Every profile's ``name`` and how often the person is listed as a friend, 0 if never."""
-    listed = skew_join(profiles, listings_per(friends, "my_friend"), "person_id", "left")
+    listed = join_totals(profiles, listings_per(friends, "my_friend"), "person_id", "left")
     return listed.select("name", F.coalesce("friend_count", F.lit(0)).alias("friend_count"))
 
 
@@ -84,7 +84,7 @@ def accesses_per_visitor(access_logs: DataFrame) -> DataFrame:
 
 def access_counts(access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``name`` and access counts of every profile whose person made an access."""
-    return skew_join(profiles, accesses_per_visitor(access_logs), "person_id").select(
+    return join_totals(profiles, accesses_per_visitor(access_logs), "person_id").select(
         "name", "total_accesses", "distinct_accesses", "distinct_pages"
     )
 
@@ -112,7 +112,7 @@ def unvisited_pairs(friends: DataFrame, access_logs: DataFrame) -> DataFrame:
 def unvisited_friends(friends: DataFrame, access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
     """``person_id`` and ``name`` of the profiles that list at least one friend they never visited."""
     people = unvisited_pairs(friends, access_logs).select("person_id").distinct()
-    return skew_join(profiles.select("person_id", "name"), people, "person_id", "left_semi")
+    return join_totals(profiles.select("person_id", "name"), people, "person_id", "left_semi")
 
 
 def accesses_since(access_logs: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -125,7 +125,7 @@ def inactive_profiles(
 ) -> DataFrame:
     """``person_id`` and ``name`` of the profiles with no access at or after ``cutoff``, or none at all."""
     active = accesses_since(access_logs, cutoff).select(F.col("by_who").alias("person_id")).distinct()
-    return skew_join(profiles.select("person_id", "name"), active, "person_id", "left_anti")
+    return join_totals(profiles.select("person_id", "name"), active, "person_id", "left_anti")
 
 
 def average_friend_count(friends: DataFrame, profiles: DataFrame) -> Column:
@@ -142,3 +142,23 @@ def above_average_friends(friends: DataFrame, profiles: DataFrame) -> DataFrame:
     """
     above = F.col("friend_count") > average_friend_count(friends, profiles)
     return listings_per(friends, "person_id").where(above).select("person_id")
+
+
+def standard_reports(
+    profiles: DataFrame,
+    friends: DataFrame,
+    access_logs: DataFrame,
+    nationality: str = DEFAULT_NATIONALITY,
+    cutoff: datetime = DEFAULT_CUTOFF,
+) -> dict[str, DataFrame]:
+    """All eight reports by name."""
+    return {
+        "profiles_by_nationality": profiles_by_nationality(profiles, nationality),
+        "top_pages": top_pages(access_logs, profiles),
+        "profiles_per_country": profiles_per_country(profiles),
+        "connectedness": connectedness(profiles, friends),
+        "access_counts": access_counts(access_logs, profiles),
+        "unvisited_friends": unvisited_friends(friends, access_logs, profiles),
+        "inactive_profiles": inactive_profiles(profiles, access_logs, cutoff),
+        "above_average_friends": above_average_friends(friends, profiles),
+    }

@@ -5,9 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from kithwork.functions.times import DEFAULT_CUTOFF
-from kithwork.operators import activity, audience, people
+from kithwork.operators import activity, audience, funnel, people
 from kithwork.sources.inputs import Data, read_table, read_tables
-from kithwork.sources.tables import Versions
+from kithwork.sources.tables import Replaceable
 from kithwork.workspace import output_folder
 
 
@@ -16,7 +16,7 @@ def person_summary(
 ) -> DataFrame:
     """Publish a table of each person's friend, access and inactivity figures, replacing the one before."""
     rows = people.person_summary(*read_tables(spark, data, "profiles", "friends", "access_logs"), cutoff)
-    return Versions(output_folder(spark, output, "person_summary")).publish_table(rows)
+    return Replaceable(output_folder(spark, output, "person_summary")).publish_table(rows)
 
 
 def inactivity_by_country(spark: SparkSession, data: Data, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
@@ -89,3 +89,8 @@ def access_bag_parts(
 ) -> DataFrame:
     """Gather each visitor's accesses since the cutoff into numbered lists of a bounded length."""
     return activity.access_bag_parts(read_table(spark, data, "access_logs", needed_from=cutoff), cutoff, part_rows)
+
+
+def engagement_funnel(spark: SparkSession, data: Data) -> DataFrame:
+    """Count each page's visitors who view it, then react, then follow, and say how soon they react."""
+    return funnel.engagement_funnel(read_table(spark, data, "access_logs"))

@@ -156,3 +156,23 @@ FROM (
     FROM access_logs WHERE access_time >= {CUTOFF}
 ) GROUP BY by_who, part
 """
+
+ENGAGEMENT_FUNNEL = """
+WITH accesses AS (
+    SELECT by_who, what_page, access_time, lower(trim(access_type, ' ')) AS kind
+    FROM access_logs WHERE by_who <> what_page
+), viewing AS (
+    SELECT *, min(access_time) FILTER (kind = 'view') OVER (PARTITION BY by_who, what_page) AS view_time FROM accesses
+), reacting AS (
+    SELECT *, min(access_time) FILTER (kind IN ('like', 'comment', 'share') AND access_time > view_time)
+              OVER (PARTITION BY by_who, what_page) AS reaction_time
+    FROM viewing WHERE view_time IS NOT NULL
+), pairs AS (
+    SELECT by_who, what_page, epoch_us(reaction_time) - epoch_us(view_time) AS delay,
+           bool_or(kind = 'follow' AND access_time > reaction_time) AS follows
+    FROM reacting GROUP BY ALL
+)
+SELECT what_page, count(*) AS viewed, count(delay) AS reacted, count(*) FILTER (follows) AS followed,
+       median(delay / 1e6) AS median_seconds
+FROM pairs GROUP BY what_page
+"""

@@ -5,13 +5,13 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.operators.clustering.lloyd import PointSet, fit
+from kithwork.operators.clustering.lloyd import DEFAULT_MAX_STEPS, PointSet, fit
 from kithwork.plans.kmeans import kmeans_history, read_start
 from kithwork.sources.centroid_files import REPORT_LINE, STEP_FOLDER_PREFIX, write_centroids
 from kithwork.sources.delimited import write_delimited
 from kithwork.sources.inputs import Data, read_table
 from kithwork.sources.label_files import write_labels
-from kithwork.sources.tables import Versions
+from kithwork.sources.tables import Replaceable
 from kithwork.workspace import output_folder
 
 
@@ -38,11 +38,11 @@ def export_steps(
     spark: SparkSession,
     data: Data,
     output: str | None = None,
-    max_steps: int = 2,
+    max_steps: int = DEFAULT_MAX_STEPS,
     start: str = "main",
     start_file: str | None = None,
 ) -> DataFrame:
-    """Write the first steps of a k-means run, a folder each."""
+    """Run k-means until no centroid moves, or to the step limit, and write every step to a folder of its own."""
     path = output_folder(spark, output, "export_steps").path
     kmeans_history(spark, data, path, max_steps=max_steps, start=start, start_file=start_file)
     iteration = F.regexp_extract("_metadata.file_path", rf"/{STEP_FOLDER_PREFIX}(\d+)/[^/]+$", 1).cast("int")
@@ -53,8 +53,8 @@ def export_centroid_report(
     spark: SparkSession, data: Data, output: str | None = None, start: str = "main", start_file: str | None = None
 ) -> DataFrame:
     """Publish each centroid's truncated cluster mean beside its position, replacing the report before."""
+    report = Replaceable(output_folder(spark, output, "export_centroid_report"))
     points = PointSet(read_table(spark, data, "points"))
     run = fit(points, read_start(spark, data, start, start_file), 1, rounding=math.trunc)
-    versions = Versions(output_folder(spark, output, "export_centroid_report"))
-    report = versions.publish(lambda target: write_centroids(target, run.centroids, REPORT_LINE))
-    return spark.read.text(report.path).toDF("line")
+    folder = report.publish(lambda target: write_centroids(target, run.centroids, REPORT_LINE))
+    return spark.read.text(folder.path).toDF("line")

@@ -14,7 +14,7 @@ FROM ({labelled(STORED_POINTS, start_set("k40"))})
 """
 
 STEP_LINES = f"""
-{run(start_set("main"), 2, threshold=0)}
+{run(start_set("main"), 20, threshold=0)}
 SELECT iteration, concat(x, ',', y, chr(9), old_x, ',', old_y) AS line FROM steps
 """
 

@@ -84,7 +84,8 @@ FROM access_logs
 DELIVERED_POINTS = f"SELECT line_id, x, y FROM ({PARSED_POINTS})"
 
 DELIVERED_GRID_POINTS = f"""
-SELECT line_id, floor(x + 0.5)::BIGINT AS x, floor(y + 0.5)::BIGINT AS y FROM ({PARSED_POINTS})
+SELECT line_id, floor(x) + (x - floor(x) >= 0.5)::INT AS x, floor(y) + (y - floor(y) >= 0.5)::INT AS y
+FROM ({PARSED_POINTS})
 """
 
 POINT_FILE_MEANS = f"SELECT file_name, avg(x) AS mean_x, avg(y) AS mean_y FROM ({PARSED_POINTS}) GROUP BY ALL"

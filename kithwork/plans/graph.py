@@ -41,6 +41,6 @@ def degrees_of_separation(spark: SparkSession, data: Data, source: int | None =
     return paths.degrees_of_separation(*read_tables(spark, data, "profiles", "friends"), source)
 
 
-def friend_communities(spark: SparkSession, data: Data) -> DataFrame:
-    """Group people into circles with many links inside and few between."""
-    return communities.friend_communities(read_table(spark, data, "friends"))
+def friend_communities(spark: SparkSession, data: Data, min_gain: float = 0.0) -> DataFrame:
+    """Group people into circles with many links inside and few between, until the modularity stops rising."""
+    return communities.friend_communities(read_table(spark, data, "friends"), min_gain)

@@ -11,18 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kithwork.folders import Folder
-from kithwork.operators import merges
+from kithwork.operators import history, merges
 from kithwork.session import run_together
 from kithwork.sources import schemas
 from kithwork.sources.centroid_files import centroid_table
 from kithwork.sources.delimited import parse_points, parse_records
 from kithwork.sources.inputs import Data, read_table
-from kithwork.sources.tables import AppendTable, Versions
+from kithwork.sources.tables import AppendTable, Replaceable
 from kithwork.workspace import output_folder, scratch_folder, store
 
 TABLE = "table"
 QUARANTINE = "quarantine"
 
+_REJECTED_PROFILE = "wrong_width or person_id is null"
+
 
 class MalformedLineError(ValueError):
     """A strict load met a line that it could not read."""
@@ -47,14 +49,18 @@ def load_access_logs(spark: SparkSession, data: Data, output: str | None = None)
 
 
 def _load(lines: DataFrame, schema: StructType, folder: Folder, write: Callable[[DataFrame, str], None]) -> DataFrame:
-    """Parse the lines once. A malformed row keeps its line in ``raw``, and the quarantine is copied from there."""
+    """Parse the lines once, into a scratch table from which the table and the quarantine are both written."""
     table = (folder.require_new() / TABLE).path
-    raw = F.when(F.col("malformed"), F.struct(*schemas.LINES.names))
-    rows = parse_records(lines, schema).select("line_id", *schema.names, "malformed", raw.alias("raw"))
-    write(rows, table)
-    loaded = folder.spark.read.schema(rows.schema).parquet(table).select(rows.columns)
-    quarantine_malformed(loaded.select("malformed", "raw.*"), folder)
-    return loaded.drop("raw")
+    raw = F.when(F.col("malformed"), F.struct(*schemas.LINES.names)).alias("raw")
+    with scratch_folder(folder.spark) as scratch:
+        parsed = store(parse_records(lines, schema).select("line_id", *schema.names, "malformed", raw), scratch).rows
+        rows = parsed.drop("raw")
+        run_together(
+            folder.spark,
+            lambda: write(rows, table),
+            lambda: quarantine_malformed(parsed.select("malformed", "raw.*"), folder),
+        )
+    return folder.spark.read.schema(rows.schema).parquet(table).select(rows.columns)
 
 
 def _write_plain(rows: DataFrame, path: str) -> None:
@@ -99,25 +105,35 @@ def load_centroid_files(spark: SparkSession, data: Data, output: str | None = No
 def merge_profiles(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Merge delivered profiles into the stored table; the last line about a person wins.
 
-    The first merge starts from the ``profiles`` input, later ones from the newest version in the output.
-    Every merge publishes a new version, so one that stops half-way leaves the earlier table as it was.
+    The first merge starts from the ``profiles`` input, later ones from the table in the output.
+    That table is replaced only once the new one is whole, so a merge that stops half-way leaves it as it was.
     """
     folder = output_folder(spark, output, "merge_profiles")
-    table = Versions(folder / TABLE)
+    table = Replaceable(folder / TABLE)
     parsed = parse_records(read_table(spark, data, "profile_lines"), schemas.PROFILES)
-    rejected = F.col("wrong_width") | F.isnull("person_id")
+    rejected = F.expr(_REJECTED_PROFILE)
     last_lines = merges.one_per_id(parsed.where(~rejected), schemas.PROFILES.names, F.desc("line_id"))
     with scratch_folder(spark) as scratch:
         delivered, *_ = run_together(
             spark,
             lambda: store(last_lines, scratch).rows,
-            lambda: table.latest() or table.publish_table(read_table(spark, data, "profiles")),
+            lambda: table.current() or table.publish_table(read_table(spark, data, "profiles")),
             lambda: _quarantine_rejected(parsed.where(rejected), folder),
         )
-        current = spark.read.schema(schemas.PROFILES).parquet(table.latest().path)
+        current = spark.read.schema(schemas.PROFILES).parquet(table.folder.path)
         return table.publish_table(merges.upsert_profiles(current, delivered))
 
 
+def profile_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Store every version of every profile, from the stored rows and the delivered edits, with the span it held for."""
+    folder = output_folder(spark, output, "profile_history")
+    table = Replaceable(folder / TABLE)
+    parsed = parse_records(read_table(spark, data, "profile_lines"), schemas.PROFILES)
+    _quarantine_rejected(parsed.where(_REJECTED_PROFILE), folder)
+    edits = parsed.where(f"not ({_REJECTED_PROFILE})")
+    return table.publish_table(history.profile_history(read_table(spark, data, "profiles"), edits))
+
+
 def merge_new_accesses(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Append to the stored log the delivered accesses whose ids it lacks, and return them."""
     return _append_new(data, "access_logs", "access_lines", output_folder(spark, output, "merge_new_accesses"))
@@ -153,5 +169,5 @@ def _append_new(data: Data, table: str, feed: str, folder: Folder) -> DataFrame:
 
 
 def _quarantine_rejected(lines: DataFrame, folder: Folder) -> None:
-    """Merges share their output folder, so each one's rejected lines are a version of their own."""
-    Versions(folder / QUARANTINE).publish_table(lines.select(schemas.LINES.names))
+    """Merges share their output folder, so each one's rejected lines replace those of the merge before."""
+    Replaceable(folder / QUARANTINE).publish_table(lines.select(schemas.LINES.names))

@@ -124,3 +124,28 @@ FROM ({PARSED_ACCESSES}) ANTI JOIN access_logs USING (access_id)
 WHERE access_id IS NOT NULL
 QUALIFY line_id = min(line_id) OVER (PARTITION BY access_id)
 """
+
+PROFILE_HISTORY = f"""
+WITH RECURSIVE stored AS (
+    SELECT DISTINCT person_id, struct_pack(name, nationality, country_code, hobby) AS fields
+    FROM profiles WHERE person_id IS NOT NULL
+), edits AS MATERIALIZED (
+    SELECT person_id, line_id, struct_pack(name, nationality, country_code, hobby) AS fields,
+           row_number() OVER (PARTITION BY person_id ORDER BY line_id) AS turn
+    FROM ({PARSED_PROFILES}) WHERE width = 5 AND person_id IS NOT NULL
+), replay(person_id, turn, is_change, version, latest, line_id) AS (
+    SELECT person_id, 0::BIGINT, false, 0::BIGINT,
+           coalesce((SELECT list(to_json(s.fields)::VARCHAR) FROM stored s WHERE s.person_id = e.person_id), []), line_id
+    FROM edits e WHERE turn = 1
+    UNION ALL
+    SELECT e.person_id, e.turn, NOT list_contains(latest, to_json(fields)::VARCHAR) AS differs, version + differs::INT,
+           if(differs, [to_json(fields)::VARCHAR], latest), e.line_id
+    FROM replay r JOIN edits e ON e.person_id = r.person_id AND e.turn = r.turn + 1
+), versions AS (
+    SELECT person_id, version, fields, line_id AS from_line
+    FROM replay JOIN edits USING (person_id, line_id) WHERE is_change
+    UNION ALL SELECT person_id, 0, fields, NULL FROM stored
+)
+SELECT v.person_id, v.version, unnest(v.fields), v.from_line, n.from_line AS to_line
+FROM versions v LEFT JOIN versions n ON n.person_id = v.person_id AND n.version = v.version + 1
+"""

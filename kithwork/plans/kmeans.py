@@ -21,9 +21,9 @@ from kithwork.session import run_together
 from kithwork.sources import centroid_files
 from kithwork.sources.centroid_files import REPORT_LINE, START_LINE, STEP_LINE, StepFolders, write_centroids
 from kithwork.sources.delimited import parse_points, write_delimited
-from kithwork.sources.inputs import Data, read_table
+from kithwork.sources.inputs import Data, input_paths, read_for_many_passes, read_table
 from kithwork.sources.label_files import LABELS_FOLDER, write_labels
-from kithwork.sources.tables import Versions
+from kithwork.sources.tables import Replaceable
 from kithwork.workspace import output_folder, scratch_folder, small_table, store
 
 
@@ -46,7 +46,7 @@ def kmeans_single(
 ) -> DataFrame:
     """Make one step, store it, and label every point with the moved centroids."""
     folder = output_folder(spark, output, "kmeans_single").require_new()
-    points = read_table(spark, data, "points")
+    points = read_for_many_passes(spark, data, "points")
     run = fit(PointSet(points), read_start(spark, data, start, start_file), 1)
     write_centroids(folder, run.centroids, STEP_LINE)
     return _store_labels(points, run, folder)
@@ -73,7 +73,7 @@ def kmeans_fixed(
 ) -> DataFrame:
     """Make a fixed number of steps, store each, and label every point."""
     folder = output_folder(spark, output, "kmeans_fixed").require_new()
-    points = read_table(spark, data, "points")
+    points = read_for_many_passes(spark, data, "points")
     run = _fit_and_store(points, read_start(spark, data, start, start_file), folder, steps)
     return _store_labels(points, run, folder)
 
@@ -89,7 +89,7 @@ def kmeans_until_converged(
 ) -> DataFrame:
     """Step until no centroid moves further than the threshold, store each step, and label every point."""
     folder = output_folder(spark, output, "kmeans_until_converged").require_new()
-    points = read_table(spark, data, "points")
+    points = read_for_many_passes(spark, data, "points")
     run = _fit_and_store(points, read_start(spark, data, start, start_file), folder, max_steps, threshold)
     outcome = {"steps_run": F.lit(len(run.steps)), "converged": F.lit(run.converged)}
     return _store_labels(points, run, folder).withColumns(outcome)
@@ -147,11 +147,12 @@ def kmeans_continue(
 ) -> DataFrame:
     """Bring the run in the output folder up to the given number of steps, and return its whole history.
 
-    Finished steps are read, not redone, and a half-written step folder is ignored.
+    Finished steps are read, not redone, and a half-written step folder is ignored. A run that began with other
+    points or centroids is refused.
     """
     check_steps(steps)
     first = read_start(spark, data, start, start_file)
-    folder = claim(Folder(spark, output), centroids=first)
+    folder = claim(Folder(spark, output), centroids=first, **input_paths(spark, data, "points"))
     history = StepFolders(folder).finished()[:steps]
     centroids = history[-1] if history else first
     if centroids and len(history) < steps:
@@ -180,14 +181,17 @@ def kmeans_random_start(
 ) -> DataFrame:
     """Cluster from random positions, cutting means toward zero, and publish new and old centroids.
 
-    ``report`` and ``start`` in the output folder are each replaced by a new version. The start file is made
-    from the report as it was written.
+    The output folder is replaced by the report. Its subfolder ``start`` holds the new positions as a start file,
+    made from the report as it was written.
     """
+    published = Replaceable(output_folder(spark, output, "kmeans_random_start"))
     run = fit(PointSet(read_table(spark, data, "points")), random_centroids(k, seed), steps, rounding=math.trunc)
-    folder = output_folder(spark, output, "kmeans_random_start")
-    report = Versions(folder / "report").publish(lambda target: write_centroids(target, run.centroids, REPORT_LINE))
-    reported = centroid_files.read_start_file(spark, report.path)
-    Versions(folder / "start").publish(lambda target: write_centroids(target, reported, START_LINE))
+
+    def write(target: Folder) -> None:
+        write_centroids(target, run.centroids, REPORT_LINE)
+        write_centroids(target / "start", centroid_files.read_start_file(spark, target.path), START_LINE)
+
+    published.publish(write)
     return step_table(spark, run.centroids)
 
 
@@ -209,11 +213,15 @@ def kmeans_learned_start(
 
 
 def generate_points(
-    spark: SparkSession, data: Data, output: str | None = None, n: int | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    data: Data | None = None,
+    output: str | None = None,
+    n: int | None = None,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Write repeatable uniform random points as ``x,y`` lines; by default as many as ``points`` has rows."""
     folder = output_folder(spark, output, "generate_points").require_new()
-    points = random_points(spark, read_table(spark, data, "points").count() if n is None else n, seed)
+    points = random_points(spark, read_table(spark, data or {}, "points").count() if n is None else n, seed)
     write_delimited(points, folder.path)
     return points
 

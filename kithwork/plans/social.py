@@ -1,4 +1,7 @@
-"""The eight standard social reports, one at a time or as a restartable batch."""
+"""The eight standard social reports, one at a time or as a restartable batch.
+
+Stored reports are unquoted text. With ``strict``, a job fails on a name that such text could not give back.
+"""
 
 from datetime import datetime
 from functools import partial
@@ -34,54 +37,62 @@ def profiles_per_country(spark: SparkSession, data: Data) -> DataFrame:
     return social.profiles_per_country(read_table(spark, data, "profiles"))
 
 
-def connectedness(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def connectedness(spark: SparkSession, data: Data, output: str | None = None, strict: bool = False) -> DataFrame:
     """Report how often each person is listed as a friend."""
     rows = social.connectedness(*read_tables(spark, data, "profiles", "friends"))
-    return _publish(rows, output, "connectedness")
+    return _publish(rows, output, "connectedness", strict)
 
 
-def access_counts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def access_counts(spark: SparkSession, data: Data, output: str | None = None, strict: bool = False) -> DataFrame:
     """Report each visitor's total accesses, distinct accesses and distinct pages."""
     rows = social.access_counts(*read_tables(spark, data, "access_logs", "profiles"))
-    return _publish(rows, output, "access_counts")
+    return _publish(rows, output, "access_counts", strict)
 
 
-def access_counts_from_files(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def access_counts_from_files(
+    spark: SparkSession, data: Data, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Report access counts straight from the leading fields of raw deliveries; later fields may be faulty."""
     access_lines, profile_lines = read_tables(spark, data, "access_lines", "profile_lines")
     rows = social.access_counts(
         parse_records(access_lines, schemas.leading(schemas.ACCESS_LOGS, 3)),
         parse_records(profile_lines, schemas.leading(schemas.PROFILES, 2)),
     )
-    return _publish(rows.drop("distinct_pages"), output, "access_counts_from_files")
+    return _publish(rows.drop("distinct_pages"), output, "access_counts_from_files", strict)
 
 
-def unvisited_friends(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def unvisited_friends(spark: SparkSession, data: Data, output: str | None = None, strict: bool = False) -> DataFrame:
     """Report the people who list a friend whose page they have never opened."""
     rows = social.unvisited_friends(*read_tables(spark, data, "friends", "access_logs", "profiles"))
-    return _publish(rows, output, "unvisited_friends")
+    return _publish(rows, output, "unvisited_friends", strict)
 
 
 def inactive_profiles(
-    spark: SparkSession, data: Data, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF
+    spark: SparkSession, data: Data, output: str | None = None, cutoff: datetime = DEFAULT_CUTOFF, strict: bool = False
 ) -> DataFrame:
     """Report the people who have made no access since the cutoff."""
     recent = read_table(spark, data, "access_logs", needed_from=cutoff)
     rows = social.inactive_profiles(read_table(spark, data, "profiles"), recent, cutoff)
-    return _publish(rows, output, "inactive_profiles")
+    return _publish(rows, output, "inactive_profiles", strict)
 
 
-def above_average_friends(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def above_average_friends(
+    spark: SparkSession, data: Data, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Report the people who list more friends than the average profile does."""
     rows = social.above_average_friends(*read_tables(spark, data, "friends", "profiles"))
-    return _publish(rows, output, "above_average_friends")
+    return _publish(rows, output, "above_average_friends", strict)
 
 
-def _publish(rows: DataFrame, output: str | None, job: str) -> DataFrame:
-    """Write a report as text to a folder that must be new, and return the same rows without recomputing them."""
+def _publish(rows: DataFrame, output: str | None, job: str, strict: bool) -> DataFrame:
+    """Write a report as text to a folder that must be new, and return its rows.
+
+    A caller who names the folder wants the text, so nothing else is written, and the rows are computed again only
+    if they are used. Any other caller wants the rows, so they are kept.
+    """
     folder = output_folder(rows.sparkSession, output, job).require_new()
-    report = store(rows).rows
-    write_delimited(report, folder.path)
+    report = rows if output else store(rows).rows
+    write_delimited(report, folder.path, strict)
     return report
 
 
@@ -91,32 +102,24 @@ def social_report_batch(
     output: str | None = None,
     nationality: str = DEFAULT_NATIONALITY,
     cutoff: datetime = DEFAULT_CUTOFF,
+    strict: bool = False,
 ) -> DataFrame:
     """Write all eight reports as text, a folder each, and return their row counts.
 
     The input schemas are checked before anything is written, and a report that fails, fails the run. Run
-    again with the same output, it keeps the finished reports and writes only the others.
+    again with the same inputs and output, it keeps the finished reports and writes only the others.
     """
-    profiles, friends, access_logs = read_tables(spark, data, "profiles", "friends", "access_logs")
-    reports = {
-        "profiles_by_nationality": social.profiles_by_nationality(profiles, nationality),
-        "top_pages": social.top_pages(access_logs, profiles),
-        "profiles_per_country": social.profiles_per_country(profiles),
-        "connectedness": social.connectedness(profiles, friends),
-        "access_counts": social.access_counts(access_logs, profiles),
-        "unvisited_friends": social.unvisited_friends(friends, access_logs, profiles),
-        "inactive_profiles": social.inactive_profiles(profiles, access_logs, cutoff),
-        "above_average_friends": social.above_average_friends(friends, profiles),
-    }
-    folder = claim(output_folder(spark, output, "social_report_batch"), nationality=nationality, cutoff=cutoff)
-    counts = run_together(spark, *(partial(_write_report_once, folder, *report) for report in reports.items()))
+    reports = social.standard_reports(*read_tables(spark, data, *schemas.SOCIAL_TABLES), nationality, cutoff)
+    settings = {"nationality": nationality, "cutoff": cutoff} | input_paths(spark, data, *schemas.SOCIAL_TABLES)
+    write = partial(_write_report_once, claim(output_folder(spark, output, "social_report_batch"), **settings), strict)
+    counts = run_together(spark, *(partial(write, *report) for report in reports.items()))
     return small_table(spark, zip(reports, counts), "report string, row_count long")
 
 
-def _write_report_once(folder: Folder, name: str, rows: DataFrame) -> int:
+def _write_report_once(folder: Folder, strict: bool, name: str, rows: DataFrame) -> int:
     def write(target: Folder) -> None:
         written = Observation()
-        write_delimited(rows.observe(written, F.count("*").alias("rows")), target.path)
+        write_delimited(rows.observe(written, F.count("*").alias("rows")), target.path, strict)
         target.write_file(_ROW_COUNT_FILE, str(written.get["rows"]))
 
     return int(write_once(folder, name, write).read_file(_ROW_COUNT_FILE))

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from kithwork.folders import Folder, newest_first, write_once
 from kithwork.functions.barriers import computed_once
 from kithwork.functions.fields import parse_coordinate, split_fields
-from kithwork.operators.clustering.centroids import Centroid, collect_bounded
+from kithwork.operators.clustering.centroids import MAX_CENTROIDS, Centroid, collect_bounded
 from kithwork.operators.ranking import number_within
+from kithwork.workspace import estimated_bytes
 
 # The three forms of a centroid line.
 START_LINE = "{x},{y}"
@@ -24,6 +25,9 @@ CENTROID_FILE = "part-00000"
 # The lines of a step have no ids or counts, so these lie beside them, under a name that Spark's readers skip.
 _STEP_DETAILS_FILE = "_centroids.json"
 
+# A start file is read whole by one task.
+_MAX_START_BYTES = 200 * MAX_CENTROIDS
+
 _REPORT_SEPARATOR = "\t, Old centroid:"
 _COORDINATES = ("x", "y", "old_x", "old_y")
 
@@ -102,6 +106,8 @@ def start_from_lines(lines: DataFrame) -> list[Centroid]:
 def read_centroid_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of the small file, or folder of small files, at ``path``."""
     files = spark.read.text(path, wholetext=True)
+    if estimated_bytes(files) > _MAX_START_BYTES:
+        raise ValueError(f"{path} is too large to be a list of centroids")
     return files.select(
         F.col("_metadata.file_path").alias("file_name"),
         F.posexplode(F.split("value", r"\r\n|\r|\n")).alias("line_no", "line"),

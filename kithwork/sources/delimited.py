@@ -1,15 +1,18 @@
 """Comma-delimited text without quoting: parsing lines, reading files and writing reports."""
 
+from collections.abc import Iterator
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
-from pyspark.sql import DataFrame, DataFrameReader
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, StringType, StructType, TimestampNTZType
 
 from kithwork.functions.barriers import computed_once
-from kithwork.functions.fields import DELIMITER, delimited_line, parse_coordinate, parse_field, split_fields
+from kithwork.functions.fields import DELIMITER, delimited_line, folded, parse_coordinate, parse_field, split_fields
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -44,33 +47,71 @@ def parse_points(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_delimited(reader: Reader, path: str, schema: StructType, header: bool = True) -> DataFrame:
+def read_delimited(reader: Reader, path: str, schema: StructType, header: bool | None = None) -> DataFrame:
     """Read the leading fields of delimited files into ``schema``, by position.
 
-    Header names play no role, blank lines are skipped, and fields that cannot be read become null.
+    Every line gives a row, blank ones too, and fields that cannot be read become null. ``header`` says whether the
+    first line of each file is skipped. By default it is skipped only if it cannot be data: it has text where the
+    schema has numbers or times, and none of those; or, for a schema of text alone, it spells the column names.
     """
-    as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    texts = reader.csv(path, as_text, sep=DELIMITER, header=header, quote="", mode="PERMISSIVE")
-    return texts.select(*(parse_field(F.col(field.name), field.dataType).alias(field.name) for field in schema))
-
-
-def read_points(reader: Reader, path: str) -> DataFrame:
-    """Read headerless ``x,y`` files. Extra fields are ignored; a malformed line fails the job."""
-    failure = F.raise_error(F.concat(F.lit("malformed point line: "), F.col("line")))
+    texts = [F.get("fields", position) for position in range(len(schema))]
+    values = [parse_field(text, field.dataType) for text, field in zip(texts, schema)]
+    lines = reader.text(path).select("_metadata", split_fields(F.col("value"), len(schema)).alias("fields"))
+    if header is not False:
+        typed = [place for place, field in enumerate(schema) if field.dataType != StringType()]
+        if header:
+            is_header = F.lit(True)
+        elif typed:
+            written, read = (F.concat_ws("", *(side[place] for place in typed)) for side in (texts, values))
+            is_header = (F.trim(written) != "") & (read == "")
+        else:
+            is_header = folded(F.array_join("fields", DELIMITER)) == DELIMITER.join(schema.names)
+        lines = lines.select("fields", _starts_file().alias("first")).where(~(F.col("first") & is_header))
+    return lines.select(*values).toDF(*schema.names)
+
+
+def _starts_file() -> Column:
+    """Whether a line of a text scan is the first of its file. Only a hash of its block goes to Python."""
+
+    @F.arrow_udf(BooleanType())
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            blocks = batch.to_numpy()
+            yield pa.array(np.append(blocks[0] != previous, blocks[1:] != blocks[:-1]))
+            previous = blocks[-1]
+
+    start = F.col("_metadata.file_block_start")
+    # It depends on the row before, so no filter may be moved below it.
+    return differs_from_previous.asNondeterministic()(F.xxhash64("_metadata.file_path", start)) & (start == 0)
+
+
+def read_points(reader: Reader, path: str, strict: bool = True) -> DataFrame:
+    """Read headerless ``x,y`` files. Extra fields are ignored; a malformed line fails the job, or else is null."""
     parsed = parse_points(reader.text(path).toDF("line"))
+    failure = F.raise_error(F.concat(F.lit("malformed point line: "), F.col("line"))) if strict else F.lit(None)
     return parsed.select(*(F.coalesce(axis, failure).alias(axis) for axis in ("x", "y")))
 
 
-def write_delimited(rows: DataFrame, path: str, strict: bool = False) -> None:
-    """Write headerless, unquoted lines with null as an empty field; fail if ``path`` exists.
+def fits_text(schema: StructType) -> Column:
+    """Whether a row can be read back from its line: no text holds a comma or line break, and years have 4 digits."""
+    texts = [field.name for field in schema if field.dataType == StringType()]
+    moments = [field.name for field in schema if field.dataType in (DateType(), TimestampNTZType())]
+    years_fit = (F.coalesce(F.year(name).between(1, 9999), F.lit(True)) for name in moments)
+    return reduce(and_, years_fit, ~F.concat_ws("", *texts).rlike(f"[{DELIMITER}\r\n]"))
+
+
+def write_delimited(rows: DataFrame, path: str, strict: bool = False, lines_per_file: int = 0) -> None:
+    """Write headerless, unquoted lines with null as an empty field and times in whole seconds.
 
-    A value that holds a comma or a line break cannot be read back from such text. It is written as it
-    is, unless ``strict`` asks for the job to fail.
+    It fails if ``path`` exists. A row for which ``fits_text`` is false is written as it is, unless ``strict`` asks
+    for the job to fail. ``lines_per_file`` limits the length of a file; by default each task writes one.
     """
-    values = [F.col(name) for name in rows.columns]
-    line = delimited_line(*values)
+    whole_seconds = {
+        name: F.substring_index(F.col(name).cast("string"), ".", 1) for name, kind in rows.dtypes if kind == "timestamp_ntz"
+    }
+    line = delimited_line(*(whole_seconds.get(name, F.col(name)) for name in rows.columns))
     if strict:
-        ambiguous = F.concat_ws("", *(value.cast("string") for value in values)).rlike(f"[{DELIMITER}\r\n]")
-        failure = F.raise_error(F.concat(F.lit("a value holds a comma or a line break: "), line))
-        line = F.when(ambiguous, failure).otherwise(line)
-    rows.select(line).write.mode("errorifexists").text(path)
+        failure = F.raise_error(F.concat(F.lit("a value holds a comma, a line break or an outlying year: "), line))
+        line = F.when(fits_text(rows.schema), line).otherwise(failure)
+    rows.select(line).write.mode("errorifexists").option("maxRecordsPerFile", lines_per_file).text(path)

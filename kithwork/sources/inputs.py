@@ -2,34 +2,49 @@
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from kithwork.folders import Folder
 from kithwork.sources import schemas
 from kithwork.sources.delimited import Reader, read_delimited, read_points
 from kithwork.sources.lines import number_lines, scan_lines
-
-# A folder that holds <table>.parquet, <table>.csv or <table>.txt, or a mapping from table name to path.
-Data = str | Mapping[str, str]
+from kithwork.sources.tables import files_of
+from kithwork.workspace import store
 
 _SUFFIXES = (".parquet", ".csv", ".txt")
 
 
+class TextInput(NamedTuple):
+    """The path of delimited text, for a caller who knows whether each of its files starts with a header."""
+
+    path: str
+    header: bool
+
+
+# A folder that holds <table>.parquet, <table>.csv or <table>.txt, or a mapping from table name to path.
+Data = str | Mapping[str, str | TextInput]
+
+
 def locate(spark: SparkSession, data: Data, table: str) -> str:
-    """The path of the file or folder that holds ``table``."""
+    """The path of the file or files that hold ``table``. It may be one that another job keeps current."""
     if isinstance(data, Mapping):
         if table not in data:
             raise FileNotFoundError(f"no path was given for {table}")
-        return str(data[table])
+        return files_of(Folder(spark, data[table].path if isinstance(data[table], TextInput) else data[table]))
     folder = Folder(spark, data)
     for suffix in _SUFFIXES:
         if folder.holds(table + suffix):
-            return f"{folder.path}/{table}{suffix}"
+            return files_of(folder / (table + suffix))
     raise FileNotFoundError(f"{folder.path} holds no {table} ({', '.join(_SUFFIXES)})")
 
 
+def input_paths(spark: SparkSession, data: Data, *tables: str) -> dict[str, str]:
+    """The absolute path of each input, for a restartable job to record."""
+    return {table: Folder(spark, locate(spark, data, table)).qualified() for table in tables}
+
+
 def is_parquet(spark: SparkSession, path: str) -> bool:
     """Tell Parquet from text by the suffix of ``path``, or else by that of the files in it."""
     if path.endswith(_SUFFIXES):
@@ -56,17 +71,26 @@ def read_table(spark: SparkSession, data: Data, table: str, needed_from: datetim
         if needed_from and schemas.DAY_PARTITION in rows.columns:
             rows = rows.where(rows[schemas.DAY_PARTITION] >= needed_from.date())
         return rows.select(schema.names)
-    rows = read_text(spark.read, path, schema)
+    rows = read_text(spark, spark.read, data, table)
     return number_lines(rows) if schema is schemas.LINES else rows
 
 
-def read_text(reader: Reader, path: str, schema: StructType) -> DataFrame:
+def read_for_many_passes(spark: SparkSession, data: Data, table: str) -> DataFrame:
+    """Read an input that will be scanned several times. Text is parsed once and kept as a table."""
+    rows = read_table(spark, data, table)
+    return rows if is_parquet(spark, locate(spark, data, table)) else store(rows).rows
+
+
+def read_text(spark: SparkSession, reader: Reader, data: Data, table: str) -> DataFrame:
     """Read the text form of a table, at once or as a stream. Raw lines still need ``number_lines``."""
+    schema, path = schemas.TABLES[table], locate(spark, data, table)
     if schema is schemas.LINES:
-        return scan_lines(reader, path)
-    if schema is schemas.POINTS:
+        return scan_lines(reader, Folder(spark, path))
+    given = data[table] if isinstance(data, Mapping) else path
+    header = given.header if isinstance(given, TextInput) else None
+    if schema is schemas.POINTS and not header:
         return read_points(reader, path)
-    return read_delimited(reader, path, schema)
+    return read_delimited(reader, path, schema, header)
 
 
 def read_tables(spark: SparkSession, data: Data, *tables: str) -> list[DataFrame]:

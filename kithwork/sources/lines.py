@@ -1,28 +1,41 @@
 """Raw text files as a table of numbered lines."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder
 from kithwork.operators.ranking import running_totals
 from kithwork.operators.skew import skew_join
 from kithwork.sources.delimited import Reader
 from kithwork.workspace import store
 
+_SCHEME = r"^[^/]*:(?://[^/]*)?+"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every file under ``path``: ``line_id``, ``file_name``, ``line_no`` and ``line``."""
-    return number_lines(scan_lines(spark.read, path))
+    return number_lines(scan_lines(spark.read, Folder(spark, path)))
 
 
-def scan_lines(reader: Reader, path: str) -> DataFrame:
-    """Every ``line`` under ``path``, with its ``file_name`` and the ``block_start`` of the task that reads it."""
-    return reader.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("file_name"),
+def scan_lines(reader: Reader, source: Folder) -> DataFrame:
+    """Every ``line`` under ``source``, with its ``file_name`` and the ``block_start`` of the task that reads it."""
+    return reader.text(source.path, recursiveFileLookup=True).select(
+        _relative_name(source).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line"),
     )
 
 
+def _relative_name(source: Folder) -> Column:
+    """A file's path below the source folder. For a file or a glob, that is the last folder that is spelt out."""
+    path = re.sub(_SCHEME, "", source.qualified()) + ("" if source.is_file() else "/")
+    depth = re.split(r"[*?\[{]", path)[0].count("/")
+    name = F.regexp_replace("_metadata.file_path", rf"{_SCHEME}(?:[^/]*/){{{depth}}}", "")
+    return F.when(name.contains("%"), F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))).otherwise(name)
+
+
 def number_lines(scanned: DataFrame) -> DataFrame:
     """Number the result of ``scan_lines``. Lines that are numbered already are returned as they are.
 

@@ -25,6 +25,8 @@ LINES = _schema(line_id=_LONG, file_name=_TEXT, line_no=_LONG, line=_TEXT)
 # The column by which a loaded access log is cut into folders: the date of access_time.
 DAY_PARTITION = "access_day"
 
+SOCIAL_TABLES = ("profiles", "friends", "access_logs")
+
 TABLES = {
     "profiles": PROFILES,
     "friends": FRIENDS,

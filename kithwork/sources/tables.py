@@ -1,10 +1,11 @@
 """Tables that change over time, kept as plain Parquet folders.
 
-Each change goes to a new numbered folder that appears whole or not at all, and nothing is overwritten or
-deleted. A stopped job therefore leaves the table as it was, and writing a number again changes nothing.
+Each change goes to a new folder that appears whole or not at all, and nothing is overwritten or deleted. A
+stopped job therefore leaves the table as it was, and writing a numbered batch again changes nothing.
 A table has one writer at a time.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from itertools import islice, takewhile
@@ -13,29 +14,59 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithwork.folders import Folder, newest_first, write_once
+from kithwork.folders import Folder, OwnFolder, newest_first, write_once
 
+_REPLACEABLE_MARK = "_REPLACEABLE"
 
-class Versions:
-    """Successive contents of one output. Publishing replaces it: readers take the newest version."""
 
-    def __init__(self, folder: Folder):
-        self.folder = folder
+class Replaceable:
+    """An output whose current content is always at one path, where any reader finds it.
 
-    def latest(self) -> Folder | None:
-        return self._newest()[1]
+    Only content that was published here is replaced; a folder that holds anything else is refused. Earlier
+    contents are kept beside it, in ``_<name>.earlier``, for as long as their owner wants them.
+    """
 
-    def _newest(self) -> tuple[int, Folder | None]:
-        return next(newest_first(self.folder, "version-"), (-1, None))
+    def __init__(self, folder: Folder):
+        self.folder = folder
+        parent, _, name = folder.qualified().rpartition("/")
+        self._earlier = Folder(folder.spark, f"{parent}/_{name}.earlier")
+        if folder.names() and not folder.holds(_REPLACEABLE_MARK):
+            raise FileExistsError(f"{folder.path} holds files that no job published, so it is not replaced")
+
+    def current(self) -> Folder | None:
+        """The folder, if anything has been published. A run that died while swapping contents is undone first."""
+        if not self.folder.exists():
+            for _, newest in islice(newest_first(self._earlier, "version-"), 1):
+                newest.move_to(self.folder)
+        return self.folder if self.folder.holds(_REPLACEABLE_MARK) else None
 
     def publish(self, write: Callable[[Folder], None]) -> Folder:
-        number = self._newest()[0] + 1
-        return write_once(self.folder, f"version-{number:08d}", write)
+        """Fill a new folder by calling ``write``, and put it in the place of the current one."""
+        with OwnFolder(self._earlier, "staging") as staging:
+            write(staging)
+            staging.write_file(_REPLACEABLE_MARK, "")
+            staging.mark_complete()
+            try:
+                if self.folder.exists():
+                    self.folder.move_to(self._earlier / self._next_version())
+                staging.move_to(self.folder)
+            finally:
+                self.current()
+        return self.folder
 
     def publish_table(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as Parquet and return them as stored."""
-        version = self.publish(lambda target: rows.write.parquet(target.path))
-        return self.folder.spark.read.schema(rows.schema).parquet(version.path)
+        self.publish(lambda target: rows.write.parquet(target.path))
+        return self.folder.spark.read.schema(rows.schema).parquet(self.folder.path)
+
+    def _next_version(self) -> str:
+        numbers = (re.fullmatch(r"version-(\d+)", name) for name in self._earlier.names())
+        return f"version-{max((int(match[1]) + 1 for match in numbers if match), default=0):08d}"
+
+
+def files_of(folder: Folder) -> str:
+    """The path from which Spark reads a stored table: its batches, if it is an ``AppendTable``."""
+    return f"{folder.path}/batch-*" if folder.holds(f"batch-{0:08d}") else folder.path
 
 
 class AppendTable:

@@ -1,28 +1,25 @@
 """Apply and learn centroids as points arrive."""
 
 import json
-import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kithwork.folders import Folder, OwnFolder, claim, newest_first, write_once
+from kithwork.folders import Folder, claim, newest_first, write_once
 from kithwork.functions.geometry import distance
 from kithwork.operators.clustering.centroids import Centroid, coordinate_type
 from kithwork.operators.clustering.diagnostics import merge_sums, sum_labelled
 from kithwork.operators.clustering.lloyd import Cluster, PointSet, absorb
 from kithwork.operators.clustering.nearest import assign_nearest, usable_points
-from kithwork.operators.skew import skew_join
 from kithwork.plans.kmeans import read_start
-from kithwork.sources import schemas
 from kithwork.sources.centroid_files import START_LINE, write_centroids
 from kithwork.sources.delimited import parse_points
-from kithwork.sources.inputs import Data, read_table
+from kithwork.sources.inputs import Data
 from kithwork.sources.tables import AppendTable
-from kithwork.streaming.runtime import batch_writer, catch_up, stream_table
-from kithwork.workspace import output_folder, small_table, store
+from kithwork.streaming.runtime import catch_up, stream_table
+from kithwork.workspace import output_folder, scratch_folder, small_table, store
 
 _TOTALS_FILE = "_totals.json"
 
@@ -57,73 +54,49 @@ def stream_kmeans_online(
 ) -> DataFrame:
     """Let centroids learn from one delivery of point files after another, without revisiting any point.
 
-    All sites' files with the same name form a delivery. The outcome depends on the order of learning, so
-    deliveries enter the stream whole and in the order of their names; a file that comes late is learned in
-    the next run. The centroids and their running sums are stored under ``centroids`` after each batch.
+    All sites' files with the same name form a delivery. The outcome depends on the order of learning, so a run
+    takes all that is new at once and learns it in the order of the names. Lines that come after their delivery
+    has been learned are learned by the next run. The centroids and their running sums are stored under
+    ``centroids`` after each delivery.
     """
     centroids = read_start(spark, data, start, start_file)
     folder = claim(output_folder(spark, output, "stream_kmeans_online"), centroids=centroids)
     model = _StoredModel(folder / "centroids", centroids)
 
     def learn(lines: DataFrame, number: int) -> None:
-        totals = model.totals(before=number)
-        for (delivery,) in sorted(lines.select(_delivery()).distinct().collect()):
-            totals = absorb(totals, PointSet(parse_points(lines.where(_delivery() == delivery))))
-        model.write(number, totals)
-
-    inbox = (folder / "inbox").create()
-    stream = spark.readStream.schema(schemas.LINES).parquet(inbox.path, recursiveFileLookup=True)
-    query = batch_writer(stream, folder, learn).start()
-    try:
-        for _ in _release_deliveries(read_table(spark, data, "point_lines"), folder, inbox):
-            query.processAllAvailable()
-        query.processAllAvailable()
-    finally:
-        query.stop()
-
-    rows = [(*total.centroid[:3], total.n) for total in model.totals()]
+        delivery = F.substring_index("file_name", "/", -1).alias("delivery")
+        points = parse_points(lines).where("not malformed").select(delivery, "x", "y")
+        with scratch_folder(lines.sparkSession) as scratch:
+            # Sorted, so that the scan for one delivery skips the others.
+            points = store(points.sortWithinPartitions("delivery"), scratch).rows
+            for (name,) in points.select("delivery").distinct().orderBy("delivery").toLocalIterator():
+                if [number, name] > model.progress:
+                    model.advance([number, name], absorb(model.totals, PointSet(points.where(points.delivery == name))))
+
+    catch_up(stream_table(spark, data, "point_lines", folder, at_once=True), folder, learn)
+    rows = [(*total.centroid[:3], total.n) for total in model.totals]
     position = coordinate_type([value for row in rows for value in row[1:3]])
     return small_table(spark, rows, f"centroid_id long, x {position}, y {position}, n long")
 
 
-def _delivery() -> Column:
-    return F.substring_index("file_name", "/", -1)
-
-
-def _release_deliveries(lines: DataFrame, output: Folder, inbox: Folder) -> Iterator[str]:
-    """Move the files that the inbox lacks into it, one whole delivery at a time, and yield its name."""
-    released = len(inbox.names())
-    if released:
-        seen = lines.sparkSession.read.schema(schemas.LINES).parquet(inbox.path, recursiveFileLookup=True)
-        lines = skew_join(lines, store(seen.select("file_name").distinct()).rows, "file_name", "left_anti")
-    # A hash of the name is safe in a folder name, whatever characters the name has.
-    keyed = lines.withColumn("key", F.md5(_delivery()))
-    deliveries = sorted(lines.select(_delivery().alias("name")).distinct().select("name", F.md5("name")).collect())
-    with OwnFolder(output, "_staging") as staging:
-        keyed.write.partitionBy("key").parquet(staging.path)
-        for number, (name, key) in enumerate(deliveries, released):
-            (staging / f"key={key}").move_to(inbox / f"delivery-{number:08d}")
-            yield name
-
-
 class _StoredModel:
-    """The centroids after each batch: as a start file, and with the sums that learning goes on from."""
+    """The centroids after each delivery: as a start file, and with the ``totals`` that learning goes on from.
+
+    ``progress`` is the micro-batch and the delivery learned last, by which a repeated micro-batch knows its place.
+    """
 
     def __init__(self, folder: Folder, start: Sequence[Centroid]):
         self._folder = folder
-        self._untrained = [Cluster(centroid, 0, 0.0, 0.0, 0.0) for centroid in start]
-
-    def totals(self, before: float = math.inf) -> list[Cluster]:
-        """The totals after the last batch with a number below ``before``."""
-        for number, folder in newest_first(self._folder, "batch-"):
-            if number < before:
-                rows = json.loads(folder.read_file(_TOTALS_FILE))
-                return [Cluster(Centroid(*centroid), *sums) for centroid, *sums in rows]
-        return self._untrained
+        self._last, newest = next(newest_first(folder, "batch-"), (-1, None))
+        self.progress, self.totals = [], [Cluster(centroid, 0, 0.0, 0.0, 0.0) for centroid in start]
+        if newest:
+            self.progress, rows = json.loads(newest.read_file(_TOTALS_FILE))
+            self.totals = [Cluster(Centroid(*centroid), *sums) for centroid, *sums in rows]
 
-    def write(self, batch: int, totals: Sequence[Cluster]) -> None:
+    def advance(self, progress: list, totals: list[Cluster]) -> None:
         def fill(target: Folder) -> None:
             write_centroids(target, [total.centroid for total in totals], START_LINE)
-            target.write_file(_TOTALS_FILE, json.dumps(totals))
+            target.write_file(_TOTALS_FILE, json.dumps([progress, totals]))
 
-        write_once(self._folder, f"batch-{batch:08d}", fill)
+        write_once(self._folder, f"batch-{self._last + 1:08d}", fill)
+        self._last, self.progress, self.totals = self._last + 1, progress, totals

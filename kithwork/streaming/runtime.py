@@ -1,14 +1,15 @@
 """Reading tables as streams, and running a stream into stored tables exactly once."""
 
 import math
+import re
 import threading
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
-from kithwork.folders import Folder, write_once
+from kithwork.folders import Folder, claim, write_once
 from kithwork.sources import schemas
 from kithwork.sources.inputs import Data, data_files, is_parquet, locate, read_table, read_text
 from kithwork.sources.tables import KeyedTable
@@ -19,6 +20,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 BACKLOG_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 _MAX_ROWS_PER_PIECE = 250_000
+# By default Spark passes over a file that is a week older than the newest it has seen.
+_ANY_AGE = "36500d"
 
 # State has no expiry, so it is kept in RocksDB rather than on the heap. A session's own choice is respected.
 _STATE_SETTINGS = {
@@ -31,39 +34,44 @@ _STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
-def stream_table(spark: SparkSession, data: Data, table: str, output: Folder) -> DataFrame:
-    """Read an input as a stream.
+def stream_table(spark: SparkSession, data: Data, table: str, output: Folder, at_once: bool = False) -> DataFrame:
+    """Read an input as a stream, with its backlog in several micro-batches or else ``at_once``.
 
-    A folder is watched where it is, so files that are added later reach the next run. A single file cannot
-    grow; it is cut into pieces under ``output``, once, and those are read.
+    A folder is watched where it is, so files that are added later reach the next run. Each run may instead be
+    given a single file, which is read unless an earlier run has read it. One that has changed since is refused.
     """
-    path = locate(spark, data, table)
-    if Folder(spark, path).is_file():
-        path = write_once(output, f"inbox-{table}", lambda inbox: _cut(read_table(spark, data, table), inbox)).path
+    source = Folder(spark, locate(spark, data, table))
+    path = source.path
+    if source.is_file():
+        inbox, name = output / f"inbox-{table}", f"file-{sha256(source.qualified().encode()).hexdigest()}"
+        claim(inbox / f"_{name}", file=source.qualified(), size_and_time=source.size_and_time())
+        if at_once and is_parquet(spark, path):
+            # A stream takes a plain path for a folder, so the file is named by a glob that matches only it.
+            path = re.sub(r"[^/]+$", lambda match: "{" + match[0].replace(",", r"\,") + "}", path)
+        else:
+            write_once(inbox, name, lambda pieces: _cut(read_table(spark, data, table), pieces))
+            path = f"{inbox.path}/file-*"
     files = len(data_files(spark, path))
-    per_batch = min(max(1, math.ceil(files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH)
-    reader = spark.readStream.option("maxFilesPerTrigger", per_batch)
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
+    if not at_once:
+        reader.option("maxFilesPerTrigger", min(max(1, math.ceil(files / BACKLOG_BATCHES)), MAX_FILES_PER_BATCH))
     if not is_parquet(spark, path):
-        return read_text(reader, path, schemas.TABLES[table])
+        return read_text(spark, reader, data, table)
     schema = read_table(spark, {table: path}, table).schema if files else schemas.TABLES[table]
     return reader.schema(schema).parquet(path).select(schema.names)
 
 
 def _cut(rows: DataFrame, inbox: Folder) -> None:
+    """A micro-batch holds whole files, so a single file has to be cut to be worked off in several."""
     rows_per_piece = min(math.ceil(rows.count() / BACKLOG_BATCHES), _MAX_ROWS_PER_PIECE)
     rows.write.option("maxRecordsPerFile", rows_per_piece).parquet(inbox.path)
 
 
-def batch_writer(stream: DataFrame, output: Folder, handle: BatchHandler, mode: str = "append") -> DataStreamWriter:
-    """A writer that passes each micro-batch to ``handle``. After a crash it passes the last one again."""
-    checkpoint = (output / "checkpoint").path
-    return stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-
-
 def catch_up(stream: DataFrame, output: Folder, handle: BatchHandler, mode: str = "append") -> None:
-    """Process all that has arrived since the last run, then stop."""
+    """Pass all that has arrived since the last run to ``handle``, then stop. After a crash, the last batch comes again."""
+    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (output / "checkpoint").path)
     with _STARTING, _state_settings(stream.sparkSession):
-        query = batch_writer(stream, output, handle, mode).trigger(availableNow=True).start()
+        query = writer.foreachBatch(handle).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructType
 
 from kithwork.folders import Folder, OwnFolder
 
@@ -28,7 +28,9 @@ def shared_folder(spark: SparkSession) -> Folder:
     if path is None:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="kithwork-"))
+        temporary = OwnFolder(Folder(spark, f"file:{tempfile.gettempdir()}"), "kithwork")
+        context.setCheckpointDir(temporary.path)
+        temporary.delete_when_application_ends()
         path = context.getCheckpointDir()
     return Folder(spark, path)
 
@@ -94,8 +96,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate of a table's size, which for a plain scan is that of its files. It starts no job."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame. Going through Arrow avoids the Python tasks that a list would need."""
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    # Arrow refuses to turn a large integer into a double by itself.
+    doubles = [field.name for field in struct if field.dataType == DoubleType()]
+    for record in records:
+        record.update((name, float(record[name])) for name in doubles if record[name] is not None)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

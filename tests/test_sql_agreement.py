@@ -24,6 +24,8 @@ from kithwork.plans import (
     kmeans_sql,
     social,
     social_sql,
+    upkeep,
+    upkeep_sql,
 )
 from kithwork.streaming import clusters as live_clusters
 from kithwork.streaming import clusters_sql as live_clusters_sql
@@ -133,6 +135,11 @@ SQL_OF_JOB = {
     extracts.delivered_grid_points: extracts_sql.DELIVERED_GRID_POINTS,
     extracts.delivered_points: extracts_sql.DELIVERED_POINTS,
     extracts.access_text_lines: extracts_sql.ACCESS_TEXT_LINES,
+    engagement.engagement_funnel: engagement_sql.ENGAGEMENT_FUNNEL,
+    ingest.profile_history: ingest_sql.PROFILE_HISTORY,
+    upkeep.refresh_social_reports: upkeep_sql.REPORT_CHANGES,
+    upkeep.archive_inactive_people: upkeep_sql.ARCHIVED_ROWS,
+    upkeep.export_reload_tables: upkeep_sql.EXPORT_RECONCILIATION,
 }
 
 
