@@ -49,7 +49,8 @@ def link_similar_documents(
         described = store(describe_sets(docs, shingle_words, threshold, scratch), scratch).rows
         sets = store(_distinct_sets(described), scratch).rows
         members = refine(cover(sets, threshold, scratch), sets, threshold, in_core, block_sets**2, scratch)
-        found = join_cores(members.where(in_core), sets).union(join_tiles(members, sets, threshold, in_core, block_sets))
+        compared = join_tiles(members, sets, threshold, in_core, block_sets)
+        found = join_cores(members.where(in_core), sets).union(compared)
         components = _components(sets, store(found, scratch).rows, scratch)
 
         rows = described.select("doc_id", F.col("size").alias("n_shingles"), "fingerprint")

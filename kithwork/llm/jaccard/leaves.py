@@ -26,21 +26,25 @@ _COLUMNS_AT_ONCE = 2048
 def join_cores(core: DataFrame, sets: DataFrame) -> DataFrame:
     weighed = skew_join(core, sets.select("node", "copies"), "node")
     totals = weighed.groupBy("pivot").agg(F.sum("copies").alias("total"))
-    return skew_join(weighed, totals, "pivot").selectExpr("node", "pivot as root", "if(home, total - copies, 0) as links")
+    links = "if(home, total - copies, 0) as links"
+    return skew_join(weighed, totals, "pivot").selectExpr("node", "pivot as root", links)
 
 
-def join_tiles(members: DataFrame, sets: DataFrame, threshold: Threshold, in_core: Column, block_sets: int) -> DataFrame:
+def join_tiles(
+    members: DataFrame, sets: DataFrame, threshold: Threshold, in_core: Column, block_sets: int
+) -> DataFrame:
     """A region's blocks are numbered with those of its core last, and two core blocks make no tile."""
     sized = skew_join(members, sets.select("node", "size"), "node")
     load = F.greatest("size", F.lit(_USUAL_SIZE))
     outer, inner = (F.ceil(F.sum(load * side.cast("int")) / (block_sets * _USUAL_SIZE)) for side in (~in_core, in_core))
-    blocks = sized.groupBy("pivot").agg(outer.alias("outer_blocks"), inner.alias("core_blocks")).where("outer_blocks > 0")
+    blocks = sized.groupBy("pivot").agg(outer.alias("outer_blocks"), inner.alias("core_blocks"))
     outer, inner, draw = F.col("outer_blocks"), F.col("core_blocks"), F.xxhash64("node")
     block = F.when(in_core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     others = F.sequence(F.lit(0), F.when(in_core, outer).otherwise(outer + inner) - 1)
-    placed = skew_join(skew_join(members, blocks, "pivot"), sets.select("node", "copies", "shingles"), "node")
+    tiled = skew_join(members, blocks.where(outer > 0), "pivot")
+    placed = skew_join(tiled, sets.select("node", "copies", "shingles"), "node")
     return (
-        placed.select("pivot", "node", "home", "copies", "shingles", block.alias("block"), F.explode(others).alias("other"))
+        placed.select("*", block.alias("block"), F.explode(others).alias("other"))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         .groupBy("pivot", "low", "high")
         .applyInArrow(lambda tile: _join_tile(tile, threshold), "node long, root long, links long")

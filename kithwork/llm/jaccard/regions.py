@@ -147,7 +147,8 @@ def _measure(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     with_node = skew_join(pairs, sets.select("node", "shingles"), "node")
     both = skew_join(with_node, sets.selectExpr("node as pivot", "shingles as pivot_shingles"), "pivot")
     common = F.size(F.array_intersect("shingles", "pivot_shingles"))
-    counted = both.select(*pairs.columns, computed_once(common=common, total=F.size("shingles") + F.size("pivot_shingles")))
+    total = F.size("shingles") + F.size("pivot_shingles")
+    counted = both.select(*pairs.columns, computed_once(common=common, total=total))
     return counted.selectExpr(*pairs.columns, "1 - common / (total - common) as distance")
 
 

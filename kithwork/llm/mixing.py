@@ -114,7 +114,8 @@ def _quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
 def _targets(sizes: DataFrame, recipe: Recipe, scratch: Folder) -> DataFrame:
     """Each ``group``'s ``source_size`` and ``target``. There may be any number of sources, so none is collected."""
     totals = sizes.groupBy("group").agg(F.sum("size").alias("source_size"))
-    sources = store(_weigh(totals, recipe.weights, scratch), scratch, words=F.sum("source_size"), weight=F.sum("weight"))
+    weighed = _weigh(totals, recipe.weights, scratch)
+    sources = store(weighed, scratch, words=F.sum("source_size"), weight=F.sum("weight"))
     budget = recipe.scale * (sources.figures["words"] or 0)
     cap, weight = F.col("source_size") * float(recipe.max_epochs), F.col("weight")
     per_weight, capped_words, open_weight = 0.0, 0.0, sources.figures["weight"]

@@ -119,7 +119,8 @@ def _median_starts(points: DataFrame, floors: Sequence[float], min_points: int)
     dimensions = range(len(floors))
     grid = [floor / 4 for floor in floors]
     quartiles = (
-        F.percentile(F.rint(F.col("point")[i] / grid[i]) * grid[i], [0.25, 0.5, 0.75]).alias(f"q{i}") for i in dimensions
+        F.percentile(F.rint(F.col("point")[i] / grid[i]) * grid[i], [0.25, 0.5, 0.75]).alias(f"q{i}")
+        for i in dimensions
     )
     scales = [1 / F.hypot(F.expr(f"(q{i}[2] - q{i}[0]) / 1.349"), F.lit(floors[i])) for i in dimensions]
     return (

@@ -53,10 +53,11 @@ def test_expressions_are_evaluated(text, labels, usage):
 
 
 PARTS = ["under the ", "MIT", " license", "License, Version 2", "apache ", "CC", "-by_", "nc", ".0", "é", " ", "\n\n"]
+PARTS += [*ODD_TEXTS[1:], *(notice.phrase + " " for notice in NOTICES[:4])]
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.lists(st.sampled_from([*PARTS, *ODD_TEXTS[1:], *(n.phrase + " " for n in NOTICES[:4])]), max_size=14).map("".join))
+@given(st.lists(st.sampled_from(PARTS), max_size=14).map("".join))
 def test_every_place_of_every_phrase_is_found(text):
     words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower_ascii(text))
     places = [
@@ -78,7 +79,8 @@ def test_tags_and_notices_decide_the_usage(spark):
         "We submit licenses.": ([], None, 0.0),
     }
     scanned = scan_licenses(documents(spark, list(cases)).withColumn("labels", F.lit(0)))
-    assert_rows(scanned.select("doc_id", "labels", "usage", "score"), [(n, *row) for n, row in enumerate(cases.values())])
+    expected = [(doc_id, *row) for doc_id, row in enumerate(cases.values())]
+    assert_rows(scanned.select("doc_id", "labels", "usage", "score"), expected)
     assert not rows_of(scan_licenses(documents(spark, [])))
 
 

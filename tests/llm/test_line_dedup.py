@@ -10,7 +10,7 @@ from tests.support import AS_IF_LARGE, assert_rows, plan_of, rows_of
 
 
 def cleaned(docs, **settings):
-    return drop_boilerplate_lines(docs, F.col("source"), **settings).select("doc_id", "text", "n_lines", "n_dropped_lines")
+    return drop_boilerplate_lines(docs, F.col("source"), **settings).drop("lang", "source")
 
 
 def test_frequency_is_relative_to_the_host(spark, configure):

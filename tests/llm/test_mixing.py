@@ -30,7 +30,8 @@ def test_the_excess_of_full_sources_is_shared_until_none_is_above_its_limit(spar
 def test_the_cut_follows_the_hash_order_across_ranges_and_the_mix_follows_the_plan(spark, configure):
     configure(AS_IF_LARGE)
     texts = [*ODD_TEXTS, prose("long", 5000), *(prose(number, number % 37) for number in range(300))]
-    rows = [(number, text, None, ["hot", "hot", None, "cold", "unlisted"][number % 5]) for number, text in enumerate(texts)]
+    names = ["hot", "hot", None, "cold", "unlisted"]
+    rows = [(number, text, None, names[number % 5]) for number, text in enumerate(texts)]
     recipe = Recipe({"hot": 5, "cold": 1, None: 2.5}, scale=1.1, seed=3)
     docs = documents(spark, rows).withColumns({name: F.lit(name) for name in ("group", "key", "size", "doc", "epoch")})
     plan = by_id(plan_mix(docs, recipe))

@@ -17,22 +17,29 @@ from tests.llm.corpus import by_id
 from tests.support import assert_rows, plan_of, rows_of
 
 LAYOUTS = {
-    "blocks": ("<h1>T</h1><p>a\n  <b>b</b>c<p>d<div>e</div><div>f<br>g<br><br>h</div>", "T\n\na bc\n\nd\n\ne\nf\ng\n\nh"),
+    "blocks": (
+        "<h1>T</h1><p>a\n  <b>b</b>c<p>d<div>e</div><div>f<br>g<br><br>h</div>",
+        "T\n\na bc\n\nd\n\ne\nf\ng\n\nh",
+    ),
     "references": ("a&amp;b &lt;p&gt; &#233;&#x4e2d;&nbsp;&copy 1 < 2 &nope;", "a&b <p> é中\xa0© 1 < 2 &nope;"),
     "stray end tags": ("a</p>b</br>c</div></span>d", "a\n\nb\ncd"),
     "misnesting": ("<b>a<p>b</b>c</p>d<h1>e<h2>f</h1>g", "a\n\nbc\n\nd\n\ne\n\nf\n\ng"),
     "attributes": ('<A title="a>b" x=\'">\'>c</A><img alt="no"><p class="open', "c"),
-    "code and comments": ('<title>t</title><script>a="</p><!--"</SCRIPT >x<!-- <p>y --><?z?><style>w</style><!-- v', "x"),
+    "code": ('<title>t</title><script>a="</p><!--"</SCRIPT >x<!-- <p>y --><?z?><style>w</style><!-- v', "x"),
     "preformatted": ("a<pre>\n  b\n\n   <i>c</i></pre>d", "a\n\n  b\n\n   c\n\nd"),
     "nested lists": ("<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li><li>e</ul>", "- a\n  9. b\n  10. c\n      d\n- e"),
-    "numbering": ("<ol reversed><li>a<li>b</ol><ol><li hidden>x<li>c<li value=7>d<li>e", "2. a\n1. b\n\n1. c\n7. d\n8. e"),
+    "numbering": (
+        "<ol reversed><li>a<li>b</ol><ol><li hidden>x<li>c<li value=7>d<li>e",
+        "2. a\n1. b\n\n1. c\n7. d\n8. e",
+    ),
     "definitions": ("<dl><dt>a<dd>b<dt>c</dl><blockquote><p>d</blockquote>", "a\n    b\nc\n\n    d"),
     "hidden": ("a<p hidden>x<p style='DISPLAY: none'>y<p>b<template><p>z</template><noscript>n</noscript>", "a\n\nb"),
     "visibility": ("<div style='visibility:hidden'>x<b style='visibility:visible'>a</b>y</div>", "a"),
     "closed boxes": ("<details><summary>a</summary>x</details><details open>b</details><dialog>y</dialog>", "a\nb"),
     "style sheets": (
         "<i class='k off'>x</i><i class=off id=on>a</i><u>b</u><s style='display:inline'>y</s>"
-        "<style>#on{display:inline} q,.off{display:none} s{display:none!important} @media print{u{display:none}}</style>",
+        "<style>#on{display:inline} q,.off{display:none} s{display:none!important}"
+        "@media print{u{display:none}}</style>",
         "ab",
     ),
     "display": ("<span style='display:block'>a</span><div style='display:inline'>b</div>c", "a\nbc"),
@@ -57,22 +64,26 @@ def test_layout(case):
 
 
 SHOWN_TAGS = "a b br button caption dd div dl h1 li ol option p pre select table tbody td tfoot th tr ul".split()
+JUMBLE = [*(form % tag for tag in SHOWN_TAGS for form in ("<%s>", "</%s>")), "<td colspan=2 rowspan=3>"]
+SCRAPS = [*"</>=\"' {}&#9!-", *"<table <td <tr <template <svg <style <ol <li /> hidden".split()]
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*(form % tag for tag in SHOWN_TAGS for form in ("<%s>", "</%s>")), "<td colspan=2 rowspan=3>"])))
+@given(st.lists(st.sampled_from(JUMBLE)))
 def test_no_jumble_of_tags_loses_or_repeats_visible_text(tags):
     text = render(Page("".join(f"{tag} w{number} " for number, tag in enumerate(tags))))
     assert sorted(map(int, re.findall(r"w(\d+)", text))) == list(range(len(tags)))
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from([*"</>=\"' {}&#9!-", *"<table <td <tr <template <svg <style <ol <li /> hidden".split()])))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_no_markup_is_an_error(parts):
     assert isinstance(render(Page("".join(parts))), str)
 
 
-@pytest.mark.parametrize("part", ["<div>x", "<ul><li>x", "<b>x</p>", "x< ", "x</i>", "<table><td>x</table>", "x&#" + "9" * 110])
+@pytest.mark.parametrize(
+    "part", ["<div>x", "<ul><li>x", "<b>x</p>", "x< ", "x</i>", "<table><td>x</table>", "x&#" + "9" * 110]
+)
 def test_very_deep_and_long_pages(part):
     text = render(Page(part * 20_000))
     assert text.count("x") == 20_000 and len(text) < 1_000_000

@@ -95,7 +95,7 @@ def test_only_the_outright_failures_go_from_a_corpus_too_small_for_an_estimate(s
         return " ".join(f"w{number}" for number in range(first, end))
 
     texts = [None, words(0, 19), words(0, 20), f"{words(0, 51)} {words(0, 9)}", f"{words(0, 50)} {words(0, 9)}"]
-    verdicts = judge_quality(documents(spark, texts)).select("doc_id", "n_repeat_words", "base_failed", "kept", "distance")
+    verdicts = judge_quality(documents(spark, texts)).drop("n_words", "word_chars", "n_symbols", "n_dup_lines")
     failed = [(0, 0, True), (1, 0, True), (2, 0, False), (3, 18, False), (4, 18, True)]
     assert_rows(verdicts, [(*row, not row[-1], None) for row in failed])
     assert not rows_of(judge_quality(documents(spark, [])))

@@ -92,7 +92,8 @@ def test_a_token_that_no_text_reaches_is_never_chosen():
 
 
 def test_a_tokenizer_that_cannot_be_matched_is_refused(tmp_path):
-    (tmp_path / "other.json").write_text(json.dumps(json.loads(read_definition(BYTES)) | {"normalizer": {"type": "NFKC"}}))
+    definition = json.loads(read_definition(BYTES)) | {"normalizer": {"type": "NFKC"}}
+    (tmp_path / "other.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="normalizer"):
         read_definition("other.json", str(tmp_path))
 
@@ -141,7 +142,9 @@ def test_stored_tables_answer_without_the_text(spark, output):
     assert "Arrow" not in plan_of(answers)
 
 
-@pytest.mark.parametrize(("size", "kinds"), [(0, 1), (1, 1), (40, 1), (512, 2), (1025, 256), (3000, 257), (90_000, 10**6)])
+@pytest.mark.parametrize(
+    ("size", "kinds"), [(0, 1), (1, 1), (40, 1), (512, 2), (1025, 256), (3000, 257), (90_000, 10**6)]
+)
 def test_wavelet_matrix_answers_like_the_plain_array(size, kinds):
     tokens = np.random.default_rng(size).integers(0, kinds, size).astype(np.uint32) * 3
     matrix = WaveletMatrix.of(tokens)

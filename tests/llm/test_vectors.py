@@ -35,7 +35,8 @@ def test_results_are_exact_with_ties_a_hot_vector_and_odd_rows(spark, block_rows
     draw = np.random.default_rng(1)
     vectors = [*draw.integers(-90, 90, (150, 8)).tolist(), *draw.integers(-1, 2, (50, 8)).tolist(), *[[80] * 8] * 100]
     odd = [None, [1, None], [], [0] * 8, [5, -7], [3] * 11, [2**63 - 1] * 8, [-(2**63)] * 8, [2**40 + 1, 2**40]]
-    rows = [*zip(draw.permutation(300).tolist(), vectors), *enumerate(odd, -20), (None, [9] * 8), *[(777, [99] * 8)] * 2]
+    rows = [*zip(draw.permutation(300).tolist(), vectors), *enumerate(odd, -20), (None, [9] * 8)]
+    rows += [(777, [99] * 8)] * 2
     queries = rows[:300:4] + rows[300:-2]
     found = top_k_by_inner_product(table(spark, queries), table(spark, rows), 5, block_rows=block_rows)
     assert_rows(found, score_every_pair(queries, rows, 5))
