@@ -65,7 +65,9 @@ def _nationality_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return holders, store(skew_join(known, holders, "person_id").select("passports", "nationality").distinct()).rows
 
 
-def _accesses_by_nationality(access_logs: DataFrame, sets: tuple[DataFrame, DataFrame], end: str, other: str) -> DataFrame:
+def _accesses_by_nationality(
+    access_logs: DataFrame, sets: tuple[DataFrame, DataFrame], end: str, other: str
+) -> DataFrame:
     """The ``accesses`` for each id at the ``other`` end of an access and each ``nationality`` at this ``end``."""
     holders, members = sets
     identified = access_logs.where("by_who is not null and what_page is not null").select(end, other)

@@ -68,7 +68,7 @@ def _first_labels(index: LinkIndex, degrees: DataFrame) -> DataFrame:
 
 
 def _sweep(index: LinkIndex, people: DataFrame, link_ends: int, sweep: int) -> DataFrame:
-    """Everyone's next ``label``, beside the figures of their own circle so far. Its volume is the sum of its degrees."""
+    """Everyone's next ``label``, and figures on their own circle. A circle's volume is the sum of its degrees."""
     people = skew_join(people, people.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
     votes = index.send(people.selectExpr("person_id as source", "label", "volume"))
     options = (

@@ -74,7 +74,8 @@ def _search(links: Stored, source: int, shortcuts_after: int, tail_links: int, s
                     return stack(*levels)
                 levels.append(level.rows)
                 settled += level.count
-        links = _store_links(skew_join(links.rows, stack(*levels).toDF("target", "hops"), "target", "left_anti"), scratch)
+        reached = stack(*levels).toDF("target", "hops")
+        links = _store_links(skew_join(links.rows, reached, "target", "left_anti"), scratch)
         if len(levels) > shortcuts_after:
             entries = skew_join(links.rows, levels[-1].toDF("source", "hops"), "source", "left")
             return stack(*levels, _finish_tails(entries, source, tail_links, scratch))
@@ -113,7 +114,8 @@ def _finish_tails(links: DataFrame, source: int, tail_links: int, scratch: Folde
     large = store(both_ways(links.where(F.col("size") > tail_links).select(start, "target")).distinct(), scratch)
     frontier = small_table(links.sparkSession, [(source, sizes.figures["entry"])], "person_id long, hops int")
     with indexed(large.rows, large.count) as index:
-        return stack(walked, _finish_with_shortcuts(index, _chain_shortcuts(large.rows, source, scratch), frontier, scratch))
+        shortcuts = _chain_shortcuts(large.rows, source, scratch)
+        return stack(walked, _finish_with_shortcuts(index, shortcuts, frontier, scratch))
 
 
 def _one_step(index: LinkIndex, people: DataFrame) -> DataFrame:

@@ -69,13 +69,15 @@ def _contacts(access_logs: DataFrame, friends: DataFrame, cutoff: datetime) -> D
     )
 
 
-def _offers(contacts: DataFrame, circle: DataFrame, popular: DataFrame, visitors: DataFrame, board: DataFrame) -> DataFrame:
+def _offers(
+    contacts: DataFrame, circle: DataFrame, popular: DataFrame, visitors: DataFrame, board: DataFrame
+) -> DataFrame:
     """The pages on offer to each visitor, once each, with all that is known of the pair, the page and the visitor.
 
     The popular pages are all those down to the visitor's last unseen one, so that lately visited ones are examples.
     """
-    facts = ("visited", "listed", "listed_back", "via_friends")
-    pairs = stack(contacts, circle, popular.select(_PAIR)).groupBy(_PAIR).agg(*(F.min(name).alias(name) for name in facts))
+    facts = (F.min(name).alias(name) for name in ("visited", "listed", "listed_back", "via_friends"))
+    pairs = stack(contacts, circle, popular.select(_PAIR)).groupBy(_PAIR).agg(*facts)
     depths = popular.groupBy("by_who").agg(F.max("rank").alias("depth"))
     known = skew_join(skew_join(pairs, visitors.join(depths, "by_who"), "by_who"), board, "what_page")
     return known.where("coalesce(listed, listed_back) is not null or via_friends is not null or rank <= depth")

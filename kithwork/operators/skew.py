@@ -52,7 +52,8 @@ def join_many_to_many(left: DataFrame, right: DataFrame, key: str, slice_pairs:
     )
     sizes = store(sizes, pairs=F.sum("pairs"), sliced=F.count_if(F.col("_slices") > 1))
     sliced = store(sizes.rows.where("_slices > 1").drop("pairs")).rows if sizes.figures["sliced"] else None
-    needed = int(sizes.figures["pairs"] or 0) // _PAIRS_PER_TASK + sum(map(estimated_bytes, (left, right))) // _ONE_TASK_BYTES
+    for_input = (estimated_bytes(left) + estimated_bytes(right)) // _ONE_TASK_BYTES
+    needed = for_input + int(sizes.figures["pairs"] or 0) // _PAIRS_PER_TASK
     tasks = min(max(left.sparkSession.sparkContext.defaultParallelism, needed), _MOST_TASKS)
 
     def spread(side: DataFrame, is_cut: Column) -> DataFrame:

@@ -121,7 +121,9 @@ def merge_profiles(spark: SparkSession, data: Data, output: str | None = None) -
             lambda: _quarantine_rejected(parsed.where(rejected), folder),
         )
         current = spark.read.schema(schemas.PROFILES).parquet(table.folder.path)
-        return table.publish_table(merges.upsert_profiles(current, delivered))
+        merged = store(merges.upsert_profiles(current, delivered)).rows
+    table.publish_table(merged.drop("action"))
+    return merged
 
 
 def profile_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

@@ -135,7 +135,8 @@ WITH RECURSIVE stored AS (
     FROM ({PARSED_PROFILES}) WHERE width = 5 AND person_id IS NOT NULL
 ), replay(person_id, turn, is_change, version, latest, line_id) AS (
     SELECT person_id, 0::BIGINT, false, 0::BIGINT,
-           coalesce((SELECT list(to_json(s.fields)::VARCHAR) FROM stored s WHERE s.person_id = e.person_id), []), line_id
+           coalesce((SELECT list(to_json(s.fields)::VARCHAR) FROM stored s WHERE s.person_id = e.person_id), []),
+           line_id
     FROM edits e WHERE turn = 1
     UNION ALL
     SELECT e.person_id, e.turn, NOT list_contains(latest, to_json(fields)::VARCHAR) AS differs, version + differs::INT,

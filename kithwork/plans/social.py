@@ -16,7 +16,7 @@ from kithwork.operators.social import DEFAULT_NATIONALITY
 from kithwork.session import run_together
 from kithwork.sources import schemas
 from kithwork.sources.delimited import parse_records, write_delimited
-from kithwork.sources.inputs import Data, read_table, read_tables
+from kithwork.sources.inputs import Data, input_paths, read_table, read_tables
 from kithwork.workspace import output_folder, small_table, store
 
 _ROW_COUNT_FILE = "_row_count"

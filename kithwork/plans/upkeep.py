@@ -126,5 +126,5 @@ def _export_and_reconcile(rows: DataFrame, table: str, folder: Folder) -> list[t
     read_back = read_table(folder.spark, {table: TextInput(path, header=False)}, table)
     reloaded, *columns = read_back.agg(F.count("*"), *measures).first()
     if reloaded + quarantined != source:
-        raise ReconciliationError(f"{table} has {source} rows, but {reloaded} came back and {quarantined} were set aside")
+        raise ReconciliationError(f"{table} has {source} rows, but {reloaded} came back, with {quarantined} set aside")
     return [(table, name, source, quarantined, reloaded, *column) for name, column in zip(rows.columns, columns)]

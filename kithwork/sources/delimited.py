@@ -107,9 +107,8 @@ def write_delimited(rows: DataFrame, path: str, strict: bool = False, lines_per_
     It fails if ``path`` exists. A row for which ``fits_text`` is false is written as it is, unless ``strict`` asks
     for the job to fail. ``lines_per_file`` limits the length of a file; by default each task writes one.
     """
-    whole_seconds = {
-        name: F.substring_index(F.col(name).cast("string"), ".", 1) for name, kind in rows.dtypes if kind == "timestamp_ntz"
-    }
+    times = [name for name, kind in rows.dtypes if kind == "timestamp_ntz"]
+    whole_seconds = {name: F.substring_index(F.col(name).cast("string"), ".", 1) for name in times}
     line = delimited_line(*(whole_seconds.get(name, F.col(name)) for name in rows.columns))
     if strict:
         failure = F.raise_error(F.concat(F.lit("a value holds a comma, a line break or an outlying year: "), line))

@@ -68,7 +68,7 @@ def _cut(rows: DataFrame, inbox: Folder) -> None:
 
 
 def catch_up(stream: DataFrame, output: Folder, handle: BatchHandler, mode: str = "append") -> None:
-    """Pass all that has arrived since the last run to ``handle``, then stop. After a crash, the last batch comes again."""
+    """Pass all that is new to ``handle`` in micro-batches, then stop. After a crash, the last one comes again."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", (output / "checkpoint").path)
     with _STARTING, _state_settings(stream.sparkSession):
         query = writer.foreachBatch(handle).trigger(availableNow=True).start()

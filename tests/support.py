@@ -8,9 +8,10 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from kithwork.folders import Folder
+from kithwork.folders import Folder, OwnFolder
 from kithwork.sources.schemas import TABLES
 
 WHOLE_POINTS = pa.schema([("x", pa.int64()), ("y", pa.int64())])
@@ -112,7 +113,7 @@ def stop_at_publishing(name: str, after: bool = False):
     move = Folder.move_to
 
     def move_or_stop(folder, target):
-        stops = target.path.endswith(name)
+        stops = isinstance(folder, OwnFolder) and target.path.endswith(name)
         if after or not stops:
             move(folder, target)
         if stops:
@@ -127,3 +128,7 @@ def drop_cached_blocks(spark) -> None:
     """Throw away all that executors have cached, as the loss of every executor would."""
     for cached_rdd in spark.sparkContext._jsc.getPersistentRDDs().values():
         cached_rdd.unpersist(True)
+
+
+def rows_per_task(result) -> list[int]:
+    return [count for _, count in result.groupBy(F.spark_partition_id()).count().collect()]

@@ -35,6 +35,12 @@ def test_a_result_can_be_shown_and_saved(spark, tmp_path, capsys):
     assert "2022-02-16 00:00:00" in capsys.readouterr().out
 
 
+def test_the_header_of_an_input_can_be_stated(spark, tmp_path):
+    (tmp_path / "access_logs.csv").write_text("1,2\n3,4\n")
+    cli.main(["visitor_ids", "--data", str(tmp_path), "--header", "access_logs", "--save-text", str(tmp_path / "text")])
+    assert text_in(tmp_path / "text") == ["4"]
+
+
 def test_an_unknown_table_is_refused():
     with pytest.raises(SystemExit):
         cli.main(["top_pages", "--input", "visits=somewhere"])

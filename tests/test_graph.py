@@ -70,15 +70,26 @@ def test_a_hub_with_billions_of_paths_through_it_is_cheap(spark):
     assert triangles.mutual_friends(friends).selectExpr("count(*)", "sum(mutual_count)").first() == (fans, 0)
 
 
-def test_long_chains_are_searched_in_few_passes(spark, make_data, passes):
+@pytest.mark.parametrize("tail_links", [300, paths.TAIL_LINKS])
+def test_long_chains_are_searched_in_few_passes(spark, make_data, passes, tail_links):
     data = make_data(friends=listings(graph_with_chains()), profiles=[(20_000,)])
-    stored = passes(paths)
-    result = paths.degrees_of_separation(*read_tables(spark, data, "profiles", "friends"), shortcuts_after=3)
+    stored, tables = passes(paths), read_tables(spark, data, "profiles", "friends")
+    result = paths.degrees_of_separation(*tables, shortcuts_after=3, tail_links=tail_links)
     assert_matches_sql(result, data, graph_sql.DEGREES_OF_SEPARATION)
     assert result.agg(F.max("hops")).first()[0] == 500
     assert len(stored) < 30
 
 
+def test_late_hops_scan_only_unsettled_links_and_a_ladder_takes_few_passes(spark, make_data, passes, monkeypatch):
+    crowd = [(-1 - n % 50, -100 - n) for n in range(5000)] + [(0, -1 - n) for n in range(50)]
+    ladder = [(n, n + 2) for n in range(398)] + [(n, n + 1) for n in range(0, 400, 2)]
+    stored, scanned, indexed = passes(paths), [], paths.indexed
+    monkeypatch.setattr(paths, "indexed", lambda rows, count: scanned.append(count) or indexed(rows, count))
+    result = graph.degrees_of_separation(spark, make_data(friends=listings(crowd + ladder)), source=0)
+    assert_rows(result.where("person_id >= 0").drop("source_id"), [(n, n // 2 + n % 2) for n in range(400)])
+    assert len(stored) < 16 and scanned[-1] < 2 * len(ladder)
+
+
 def test_separation_can_be_measured_from_anyone(spark, make_data):
     data = make_data(friends=listings([(1, 2), (3, 2), (4, 5)]))
     hops = graph.degrees_of_separation(spark, data, source=1).select("person_id", "hops")
@@ -149,6 +160,14 @@ def test_communities_are_dense_and_stay_within_one_network(spark, request, table
     assert_rows(result, sql_rows(data, described, result=result))
 
 
+def test_communities_are_refined_until_the_modularity_stops_rising(spark, small_data, monkeypatch):
+    seen, modularity = [], communities._modularity
+    monkeypatch.setattr(communities, "_modularity", lambda *sums: seen.append(modularity(*sums)) or seen[-1])
+    result = graph.friend_communities(spark, small_data)
+    assert seen[:-1] == sorted(set(seen[:-1])) and seen[-1] <= seen[-2]
+    assert sql_rows(small_data, MODULARITY, result=result)[0][0] == pytest.approx(max(seen))
+
+
 def test_communities_recover_planted_circles_despite_a_hub_and_under_any_partitioning(spark, make_data):
     circles = [range(start, start + 12) for start in range(1, 97, 12)]
     pairs = [pair for circle in circles for pair in combinations(circle, 2)] + [(n, 1000) for n in range(1, 97)]

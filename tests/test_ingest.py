@@ -4,10 +4,9 @@ from datetime import datetime
 
 import pytest
 
-from kithwork.folders import Folder
-from kithwork.plans import engagement, extracts, ingest
+from kithwork.plans import engagement, extracts, ingest, social
 from kithwork.sources import schemas
-from kithwork.sources.tables import AppendTable, Versions
+from kithwork.sources.inputs import read_table
 from tests.support import assert_rows, lines_of, plan_of, stop_at_publishing
 
 # All lines are made up for the tests, and some are broken on purpose.
@@ -26,7 +25,25 @@ def quarantined(spark, folder):
 
 
 def newest(spark, folder):
-    return spark.read.parquet(Versions(Folder(spark, str(folder))).latest().path)
+    return spark.read.parquet(str(folder))
+
+
+@pytest.mark.parametrize(
+    ("job", "feed", "table", "faulty"),
+    [
+        (ingest.load_profiles, "profile_lines", "profiles", [3, 4]),
+        (ingest.load_friends, "friend_lines", "friends", [2, 3, 4]),
+        (ingest.load_access_logs, "access_lines", "access_logs", [3, 4]),
+    ],
+)
+def test_a_load_stores_exactly_the_declared_columns(spark, make_data, output, job, feed, table, faulty):
+    lines = lines_of({"one.csv": ["header", "1,2,3,4,", "", "x,,,,"]})
+    result = job(spark, make_data(**{feed: lines}), str(output))
+    stored = newest(spark, output / "table").drop(schemas.DAY_PARTITION)
+    declared = [(field.name, field.dataType.simpleString()) for field in schemas.TABLES[table]]
+    assert stored.dtypes == [("line_id", "bigint"), *declared, ("malformed", "boolean")]
+    assert_rows(stored, result)
+    assert_rows(newest(spark, output / "quarantine"), [line for line in lines if line[2] in faulty])
 
 
 def test_accesses_are_stored_by_day_and_undated_ones_are_kept(spark, make_data, output):
@@ -71,15 +88,28 @@ def test_a_strict_load_fails_before_writing(spark, make_data, output):
 def test_profile_merge_survives_a_stop_and_a_repeat(spark, make_data, output):
     stored = [(1, "Ann", "Peru", 51, "Go"), (2, "Bo", None, None, None), (None, "Nobody", None, None, None)]
     data = make_data(profiles=stored, profile_lines=PROFILE_LINES)
-    with stop_at_publishing("table/version-00000001"):
+    ingest.merge_profiles(spark, make_data(profiles=stored), str(output))
+    with stop_at_publishing("/table"):
         ingest.merge_profiles(spark, data, str(output))
     assert_rows(newest(spark, output / "table"), stored)
 
     merged = [(1, "New", None, None, None), (3, "Cy", "Peru", None, "Go"), *stored[1:]]
     for _ in range(2):
         assert_rows(ingest.merge_profiles(spark, data, str(output)).drop("action"), merged)
-        assert_rows(newest(spark, output / "table").drop("action"), merged)
+        assert_rows(newest(spark, output / "table"), merged)
     assert_rows(newest(spark, output / "quarantine").select("line"), [("1,Too,few",)])
+    assert_rows(social.profiles_by_nationality(spark, {"profiles": str(output / "table")}, "Peru"), [("Cy", "Go")])
+
+
+def test_history_has_a_version_for_every_real_change(spark, make_data, output):
+    stored = [(1, "A", None, None, None), *[(1, "B", None, None, None)] * 2, (2, "", None, None, None), (None, "X")]
+    edits = ["header", "1,B,,,", "1,A,,x,", "1,C,,,", "2,,,,", "1,C,,,", "1,A,,,", "3,A,,,", "3,short", ",X,,,"]
+    data = make_data(profiles=stored, profile_lines=lines_of({"one.csv": edits}))
+    history = ingest.profile_history(spark, data, str(output))
+    versions = [(1, 0, "A", None, 3), (1, 0, "B", None, 3), (1, 1, "C", 3, 6), (1, 2, "A", 6, None)]
+    versions += [(2, 0, "", None, 4), (2, 1, None, 4, None), (3, 1, "A", 7, None)]
+    assert_rows(history.select("person_id", "version", "name", "from_line", "to_line"), versions)
+    assert_rows(newest(spark, output / "table"), history)
 
 
 def test_access_merge_appends_each_new_id_once(spark, make_data, output):
@@ -91,7 +121,8 @@ def test_access_merge_appends_each_new_id_once(spark, make_data, output):
     new = [(2, 5, 6, "like", datetime(2024, 4, 2, 10)), (3, 5, 6, "view", None)]
     assert_rows(ingest.merge_new_accesses(spark, data, str(output)), new)
     assert_rows(ingest.merge_new_accesses(spark, data, str(output)), [])
-    assert_rows(AppendTable(Folder(spark, str(output / "table")), schemas.ACCESS_LOGS).read(), stored + new)
+    assert_rows(read_table(spark, {"access_logs": str(output / "table")}, "access_logs"), stored + new)
+    assert_rows(extracts.page_access_counts(spark, {"access_logs": str(output / "table")}), [(9, 2), (6, 2)])
     assert_rows(newest(spark, output / "quarantine").select("line"), [("oops",)])
 
 

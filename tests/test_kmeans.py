@@ -15,7 +15,7 @@ from kithwork.operators.clustering.diagnostics import cluster_quality
 from kithwork.operators.clustering.kernels import Centres
 from kithwork.operators.clustering.lloyd import PointSet, fit, half_up
 from kithwork.operators.clustering.nearest import MAX_INLINE_CENTROIDS, assign_nearest
-from kithwork.plans import clusters, kmeans, kmeans_sql
+from kithwork.plans import clusters, exports, kmeans, kmeans_sql
 from kithwork.sources import label_files
 from kithwork.sources.centroid_files import read_start_file
 from kithwork.sources.inputs import read_table
@@ -25,7 +25,9 @@ from tests.support import (
     assert_rows,
     drop_cached_blocks,
     lines_of,
+    plan_of,
     rows_of,
+    rows_per_task,
     sql_rows,
     stop_at_publishing,
     text_in,
@@ -244,8 +246,45 @@ def test_random_start_reports_truncated_means_and_replaces_its_report(spark, sma
     rows = sql_rows(small_data, means, result=result)
     assert_rows(result, rows)
     report = [f"{x}, {y}\t, Old centroid: {old_x}, {old_y}" for _, x, y, old_x, old_y, _ in rows]
-    assert text_in(output / "report/version-00000001") == report
-    assert text_in(output / "start/version-00000001") == [f"{x},{y}" for _, x, y, *_ in rows]
+    assert_rows(spark.read.text(str(output)), [(line,) for line in report])
+    assert text_in(output / "start") == [f"{x},{y}" for _, x, y, *_ in rows]
+    next_run = kmeans.kmeans_fixed(spark, small_data, steps=1, start_file=str(output / "start"))
+    assert next_run.select("centroid_id").distinct().count() == len(rows)
+
+
+def test_a_centroid_report_replaces_the_one_before(spark, make_data, output):
+    for x in (1, 2):
+        data = make_data(points=[(x, 0)], start_centroids=main_set([(5, 5)]))
+        exports.export_centroid_report(spark, data, str(output))
+    assert_rows(spark.read.text(str(output), recursiveFileLookup=True), [("2, 0\t, Old centroid: 5, 5",)])
+
+
+def test_raw_folders_are_clustered_from_the_current_centroid_file(spark, tmp_path):
+    files = {
+        "points/site/a.txt": "0,0\n2,2\n1e30,1\n",
+        "runs/current/centroids.txt": "0,0\n1e29,0\n",
+        "runs/old.txt": "5,5",
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    data = {"point_lines": str(tmp_path / "points"), "centroid_lines": str(tmp_path / "runs")}
+    assert_rows(kmeans.kmeans_from_files(spark, data), [(0, 1.0, 1.0, 1.0, 1.0, 2), (1, 1e30, 1.0, 1e30, 1.0, 1)])
+
+
+def test_text_points_are_parsed_once_and_one_file_is_spread_over_all_cores(spark, tmp_path):
+    (tmp_path / "points.txt").write_text("1,2\n" * 100_000)
+    (tmp_path / "start.txt").write_text("0,0\n")
+    labelled = kmeans.kmeans_fixed(spark, str(tmp_path), start_file=str(tmp_path / "start.txt"))
+    assert "FileScan text" not in plan_of(labelled)
+    with PointSet(read_table(spark, str(tmp_path), "points")).kept() as points:
+        assert len(rows_per_task(points._blocks)) == min(10, spark.sparkContext.defaultParallelism)
+
+
+def test_a_run_is_not_continued_on_other_points(spark, diagonal, make_data, output):
+    kmeans.kmeans_continue(spark, diagonal, str(output), steps=1)
+    with pytest.raises(ValueError, match="other settings or inputs"):
+        kmeans.kmeans_continue(spark, make_data(points=DIAGONAL, start_centroids=main_set(DIAGONAL_START)), str(output))
 
 
 def test_random_centroids_cover_the_square_and_share_out_all_points(spark, small_data):
@@ -314,9 +353,11 @@ def test_a_learned_centroid_that_loses_its_points_is_replaced(spark, monkeypatch
 
 
 @pytest.mark.parametrize("sample_size", [2_000, 20_000])
-def test_fitting_on_a_sample_costs_little_accuracy(spark, medium_data, sample_size):
+def test_fitting_on_a_sample_costs_little_accuracy(spark, medium_data, tmp_path, sample_size):
     result = clusters.kmeans_sampled(spark, medium_data, sample_size=sample_size)
     assert_measured(result, medium_data)
-    assert_rows(clusters.kmeans_sampled(spark, medium_data, sample_size=sample_size), result)
+    read_table(spark, medium_data, "points").repartition(4).write.parquet(str(tmp_path / "points"))
+    in_four = {"points": str(tmp_path / "points"), "start_centroids": f"{medium_data}/start_centroids.parquet"}
+    assert_rows(clusters.kmeans_sampled(spark, in_four, sample_size=sample_size), result)
     on_all_points = f"{kmeans_sql.run(kmeans_sql.start_set('main'), 3)} SELECT sum(squared) FROM labels"
     assert sum(row.sse for row in result.collect()) <= 1.05 * sql_rows(medium_data, on_all_points)[0][0]

@@ -7,15 +7,24 @@ from itertools import accumulate, count, islice
 import pytest
 from pyspark.sql import functions as F
 
-from kithwork.operators import activity, ranking, social
-from kithwork.operators.skew import skew_join, split_hot
+from kithwork.operators import activity, audience, ranking, skew, social
+from kithwork.operators.skew import join_many_to_many, skew_join, split_hot
 from kithwork.plans import clusters, engagement, engagement_sql, extracts, extracts_sql
 from kithwork.plans import social as social_jobs
 from kithwork.sources.delimited import parse_records
 from kithwork.sources.inputs import read_table, read_tables
-from kithwork.sources.schemas import ACCESS_LOGS
+from kithwork.sources.schemas import ACCESS_LOGS, SOCIAL_TABLES
 from kithwork.workspace import small_table
-from tests.support import AS_IF_LARGE, assert_matches_sql, assert_rows, final_plan, plan_of, rows_of, sql_rows
+from tests.support import (
+    AS_IF_LARGE,
+    assert_matches_sql,
+    assert_rows,
+    final_plan,
+    plan_of,
+    rows_of,
+    rows_per_task,
+    sql_rows,
+)
 
 # With this many partitions, a few rows are already more than a key's fair share of one.
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "4000"}
@@ -39,6 +48,50 @@ def test_a_hot_key_is_split_even_between_aggregates_on_that_key(spark, configure
     assert_rows(split, plain)
 
 
+def test_the_million_paths_through_one_person_are_spread_over_the_tasks(spark):
+    ordinary = spark.range(1, 2000).selectExpr("id as friend", "id")
+    side = spark.range(1000).selectExpr("0L as friend", "id").union(ordinary)
+    paths = join_many_to_many(side.toDF("friend", "person_id"), side.toDF("friend", "suggested_id"), "friend")
+    sizes = rows_per_task(paths)
+    assert sum(sizes) == paths.distinct().count() == 1_001_999
+    assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2.5 * sum(sizes) / len(sizes)
+
+
+def test_a_visitor_with_many_nationalities_is_expanded_in_many_tasks(spark, make_data, monkeypatch):
+    profiles = [(0, None, f"land {number}") for number in range(281)] + [(1, None, "land 7")]
+    data = make_data(profiles=profiles, access_logs=[(n, n % 3 // 2, n % 2000) for n in range(7000)])
+    expanded = []
+
+    def recording(*sides):
+        expanded.append(join_many_to_many(*sides))
+        return expanded[-1]
+
+    monkeypatch.setattr(audience, "join_many_to_many", recording)
+    result = engagement.top_pages_per_nationality(spark, data)
+    assert_matches_sql(result, data, engagement_sql.TOP_PAGES_PER_NATIONALITY)
+    sizes = rows_per_task(expanded[0])
+    assert max(sizes) < 3 * sum(sizes) / min(8, spark.sparkContext.defaultParallelism)
+
+
+@pytest.mark.parametrize(
+    ("report", "exchanges"),
+    [("access_counts", 4), ("unvisited_friends", 3), ("connectedness", 2), ("inactive_profiles", 2)],
+)
+def test_reports_do_not_shuffle_their_totals_again(spark, small_data, configure, report, exchanges):
+    configure(AS_IF_LARGE)
+    reports = social.standard_reports(*read_tables(spark, small_data, *SOCIAL_TABLES))
+    assert final_plan(reports[report]).count("Exchange hashpartitioning") == exchanges
+
+
+@pytest.mark.parametrize(("key", "is_split"), [("if(id % 3 = 0, 0, id)", True), ("id", False)])
+def test_totals_are_shuffled_again_only_for_a_key_that_is_hot(spark, configure, monkeypatch, key, is_split):
+    configure(AS_IF_LARGE | TINY_SKEW_LIMITS)
+    monkeypatch.setattr(skew, "_ONE_TASK_BYTES", 0)
+    rows = spark.range(90_000, numPartitions=6).selectExpr(f"{key} as key", "xxhash64(id) as value")
+    plan = final_plan(skew.join_totals(rows, rows.groupBy("key").count(), "key").agg(F.max("value"), F.sum("count")))
+    assert ("skew=true" in plan) == ("_route" in plan) == is_split
+
+
 def test_only_keys_with_a_large_share_are_hot(spark):
     rows = spark.range(300_000).selectExpr("case id % 3 when 0 then null when 1 then -1 else id % 7 end as key")
     ordinary, hot = split_hot(rows, "key")

@@ -93,11 +93,11 @@ def assert_batch_is_whole(manifest, output):
         assert sorted(text_in(output / job.__name__)) == as_lines(rows)
 
 
-def test_batch_fails_with_a_report_and_then_redoes_only_that_one(spark, tables, output, monkeypatch):
+def test_batch_fails_with_a_report_and_then_redoes_only_that_one(spark, tables, text_files, output, monkeypatch):
     write, written, broken = social.write_delimited, [], True
 
-    def write_unless_broken(rows, path):
-        write(rows, path)
+    def write_unless_broken(rows, path, strict):
+        write(rows, path, strict)
         if broken and "friend_count" in rows.columns:
             raise OSError("stopped")
         written.append(rows.columns)
@@ -113,6 +113,13 @@ def test_batch_fails_with_a_report_and_then_redoes_only_that_one(spark, tables,
     assert written[7:] == [["name", "friend_count"]]
     with pytest.raises(ValueError, match="other settings"):
         social.social_report_batch(spark, tables, str(output), nationality="Peru")
+    with pytest.raises(ValueError, match="other settings or inputs"):
+        social.social_report_batch(spark, text_files, str(output))
+
+
+def test_a_strict_report_refuses_a_name_that_text_cannot_carry(spark, make_data):
+    with pytest.raises(Exception, match="a line break"):
+        social.connectedness(spark, make_data(profiles=[(1, "two\nlines")]), strict=True)
 
 
 def test_batch_checks_schemas_before_writing(spark, tables, output):

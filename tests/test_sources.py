@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 from kithwork.folders import Folder, newest_first, write_once
 from kithwork.functions.fields import parse_field
 from kithwork.functions.geometry import nearest_integer
+from kithwork.plans import exports, extracts
 from kithwork.sources import schemas
 from kithwork.sources.delimited import read_delimited, read_points, write_delimited
-from kithwork.sources.inputs import read_table
+from kithwork.sources.inputs import TextInput, read_table
 from kithwork.sources.lines import read_lines
-from kithwork.sources.tables import KeyedTable, Versions
+from kithwork.sources.tables import KeyedTable, Replaceable
 from kithwork.workspace import scratch_folder, shared_folder, small_table, store
-from tests.support import assert_rows, lines_of, rows_of, text_in
+from tests.support import assert_rows, lines_of, rows_of, stop_at_publishing, text_in
 
 SPELLINGS = {
     T.LongType(): {" +007 ": 7, "-9223372036854775808": -(2**63), "9223372036854775808": None, "1.0": None},
@@ -58,6 +59,7 @@ def test_fields_are_taken_by_position_and_quotes_mean_nothing(spark, tmp_path):
     assert rows_of(read_delimited(spark.read, path, schemas.PROFILES)) == [
         (1, '"Li', ' Jo"', None, "51"),
         (None, "A\\", None, None, None),
+        (None, None, None, None, None),
         (3, None, None, None, None),
         (None, " ", None, 7, None),
     ]
@@ -65,6 +67,26 @@ def test_fields_are_taken_by_position_and_quotes_mean_nothing(spark, tmp_path):
     assert rows_of(with_header)[:2] == [(None, "name"), (1, '"Li')]
 
 
+def test_an_export_in_many_files_reads_back_through_a_job_with_every_row(spark, small_data, tmp_path, output):
+    rows = read_table(spark, small_data, "access_logs")
+    rows.repartition(7).write.parquet(str(tmp_path / "access_logs.parquet"))
+    exports.export_table(spark, str(tmp_path), str(output), table="access_logs")
+    assert len(list(output.glob("part-*"))) > 1
+    assert_rows(extracts.visit_times(spark, {"access_logs": str(output)}), rows.select("by_who", "access_time"))
+
+
+@pytest.mark.parametrize(("header", "firsts"), [(None, [1, None]), (True, []), (False, [1, None, None])])
+def test_a_first_line_is_skipped_only_if_it_is_or_is_said_to_be_a_header(spark, tmp_path, configure, header, firsts):
+    for name, first in [("a.csv", "AccessID,ByWho"), ("b.csv", "x,1"), ("c.csv", "")]:
+        (tmp_path / name).write_text("\n".join([first, *["AccessID,ByWho", "5,6"] * 20]))
+    configure({"spark.sql.files.maxPartitionBytes": "250", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3"})
+    path = str(tmp_path) if header is None else TextInput(str(tmp_path), header)
+    visitors = extracts.visit_times(spark, {"access_logs": path}).select("person_id")
+    assert_rows(visitors, [(visitor,) for visitor in firsts + [None, 6] * 60])
+    assert visitors.where("person_id = 6").count() == 60
+
+
 def test_strict_writing_refuses_a_value_that_could_not_be_read_back(spark, tmp_path):
     rows = small_table(spark, [("a,b", None)], "name string, n long")
     write_delimited(rows, str(tmp_path / "lenient"))
@@ -82,12 +104,14 @@ def test_point_files_may_have_extra_fields_but_no_malformed_line(spark, tmp_path
 
 
 def test_lines_are_numbered_in_file_order_even_when_files_are_split(spark, tmp_path, configure):
-    files = {"a.txt": [f"a{n}" * (n % 4) for n in range(900)], "b.txt": ["only"], "c.txt": list("xyz") * 300}
+    files = {"a.txt": [f"a{n}" * (n % 4) for n in range(900)], "b/1+1 %.txt": ["only"], "c.txt": list("xyz") * 300}
+    (tmp_path / "b").mkdir()
     for name, lines in files.items():
         (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
-    read = read_lines(spark, str(tmp_path)).withColumn("file_name", F.substring_index("file_name", "/", -1))
-    assert_rows(read, lines_of(files))
+    assert_rows(read_lines(spark, str(tmp_path)), lines_of(files))
+    for path in ("c.txt", "c*"):
+        assert_rows(read_lines(spark, str(tmp_path / path)).select("file_name").distinct(), [("c.txt",)])
 
 
 def test_inputs_are_found_by_name_or_by_path(spark, small_data, tmp_path):
@@ -115,13 +139,24 @@ def test_a_failed_publication_leaves_the_earlier_version_in_place(spark, output)
         target.write_file("note", "broken")
         raise OSError("stopped")
 
-    versions = Versions(Folder(spark, str(output)))
-    versions.publish(lambda target: target.write_file("note", "old"))
+    def publish(note):
+        Replaceable(Folder(spark, str(output))).publish(lambda target: target.write_file("note", note))
+
+    publish("old")
     with pytest.raises(OSError):
-        versions.publish(fail_half_way)
-    assert versions.latest().read_file("note") == "old"
-    versions.publish(lambda target: target.write_file("note", "new"))
-    assert versions.latest().read_file("note") == "new"
+        Replaceable(Folder(spark, str(output))).publish(fail_half_way)
+    with stop_at_publishing("/output"):
+        publish("lost")
+    assert (output / "note").read_text() == "old"
+    publish("new")
+    assert (output / "note").read_text() == "new"
+    assert [path.read_text() for path in output.parent.glob("_output.earlier/*/note")] == ["old"]
+
+
+def test_a_folder_with_foreign_files_is_not_replaced(spark, tmp_path):
+    (tmp_path / "thesis.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="not replaced"):
+        Replaceable(Folder(spark, str(tmp_path)))
 
 
 def test_keyed_table_upserts_and_removes_across_snapshots(spark, output):

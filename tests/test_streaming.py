@@ -1,7 +1,10 @@
 """Streams give the batch answer however they are stopped, restarted and fed."""
 
+import os
+
 import pytest
 
+from kithwork.plans import extracts
 from kithwork.plans.clusters_sql import MAIN_LABELS
 from kithwork.streaming import clusters, ingest, social
 from tests import awkward
@@ -51,13 +54,45 @@ def test_files_that_arrive_later_reach_the_next_run(spark, tmp_path, output, job
         assert_matches_sql(job(spark, data, str(output)), data, SQL_OF_JOB[job])
 
 
-def test_a_late_file_of_an_earlier_delivery_is_still_learned(spark, make_data, output):
-    files = {"north/day1.txt": ["0,0", "2,2"], "south/day1.txt": ["7,7"]}
-    for count, expected in [(2, (0, 1, 1, 2)), (3, (0, 3, 3, 3))]:
-        data = make_data(point_lines=lines_of(files)[:count], start_centroids=[("main", 0, 5, 5)])
+def test_late_lines_of_an_earlier_delivery_are_still_learned(spark, make_data, output):
+    lines = lines_of({"north/day1.txt": ["0,0", "2,2", "3,3"], "south/day1.txt": ["7,7"]})
+    for arriving, expected in [(lines[:2], (0, 1, 1, 2)), (lines[2:], (0, 3, 3, 4))]:
+        data = make_data(point_lines=arriving, start_centroids=[("main", 0, 5, 5)])
         assert_rows(clusters.stream_kmeans_online(spark, data, str(output)), [expected])
 
 
+def test_online_learning_reads_its_source_in_place_however_that_is_cut(spark, tmp_path, output):
+    tables = awkward.tables()
+    data = write_tables(tmp_path / "data", tables, leave_out="point_lines")
+    for part in range(4):
+        every_fourth = tables["point_lines"][part::4]
+        write_table(tmp_path / f"data/point_lines.parquet/{part}.parquet", "point_lines", every_fourth)
+    result = clusters.stream_kmeans_online(spark, data, str(output))
+    assert_matches_sql(result, data, SQL_OF_JOB[clusters.stream_kmeans_online])
+    assert not list(output.rglob("*.parquet"))
+
+
+def test_online_learning_takes_text_files_and_huge_coordinates(spark, tmp_path):
+    (tmp_path / "points").mkdir()
+    (tmp_path / "points/day1.txt").write_text("1e30,1\n")
+    (tmp_path / "start.txt").write_text("0,0\n")
+    data = {"point_lines": str(tmp_path / "points")}
+    assert_rows(clusters.stream_kmeans_online(spark, data, start_file=str(tmp_path / "start.txt")), [(0, 1e30, 1.0, 1)])
+
+
+def test_each_single_file_is_read_once_and_a_changed_one_is_refused(spark, tmp_path, output):
+    def counts(name):
+        return social.stream_access_counts(spark, {"access_logs": str(tmp_path / name)}, str(output))
+
+    (tmp_path / "d1.csv").write_text("id,who,page\n1,2,3\n")
+    (tmp_path / "d2.csv").write_text("4,2,3\n")
+    for name, total in [("d1.csv", 1), ("d2.csv", 2), ("d1.csv", 2)]:
+        assert_rows(counts(name), [(2, total, total)])
+    (tmp_path / "d2.csv").write_text("4,2,3\n5,2,3\n")
+    with pytest.raises(ValueError, match="other settings or inputs"):
+        counts("d2.csv")
+
+
 def test_every_labelled_point_is_appended_once(spark, awkward_data, output):
     with stop_at_publishing("sums/batch-00000001"):
         clusters.stream_assign_points(spark, awkward_data, str(output))
@@ -70,11 +105,14 @@ def test_raw_access_files_are_loaded_as_they_arrive(spark, tmp_path, output):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
     data = {"access_lines": str(inbox)}
-    # Made-up deliveries; one line is broken on purpose.
+    # Made-up deliveries; one line is broken on purpose, and the second file is dated long before the first.
     for name, text in [("one.csv", "header\n1,2,3,view,\nbroken\n"), ("two.csv", "header\n4,5,6,like,\n")]:
         (inbox / name).write_text(text)
+        if name == "two.csv":
+            os.utime(inbox / name, (1e9, 1e9))
         manifest = ingest.stream_load_access_files(spark, data, str(output))
-    assert_rows(manifest.select("loaded", "malformed"), [(2, 1), (1, 0)])
+    assert_rows(manifest.select("file_name", "loaded", "malformed"), [("one.csv", 2, 1), ("two.csv", 1, 0)])
+    assert_rows(extracts.visitor_ids(spark, {"access_logs": str(output / "table")}), [(2,), (5,), (None,)])
     loaded = [(1, 2, 3, "view", None), (None,) * 5, (4, 5, 6, "like", None)]
     assert_rows(spark.read.parquet(str(output / "table/batch-*")), loaded)
     assert_rows(spark.read.parquet(str(output / "quarantine/batch-*")).select("line_no", "line"), [(3, "broken")])
