@@ -1,7 +1,7 @@
 """Tokenizing each distinct chunk of a text once.
 
-A chunk is a run of white space and the word after it. No supported tokenizer looks across the start of a chunk,
-so a text's result is the concatenation of its chunks' results, and most chunks have been seen before.
+A chunk starts where white space or a punctuation mark follows a word. No supported tokenizer looks across such a
+place, so a text's result is the concatenation of its chunks' results, and most chunks have been seen before.
 """
 
 from collections.abc import Callable, Iterable
@@ -12,10 +12,14 @@ import pyarrow.compute as pc
 
 from kithwork.llm.batches import join_runs, pack, unpack
 
-# Together these bound a worker's memory of chunks to roughly 100 MB.
-REMEMBERED_CHUNKS = 500_000
+# Together these bound a worker's memory of chunks to roughly 150 MB.
+REMEMBERED_CHUNKS = 900_000
 LONGEST_REMEMBERED = 32
 
+# The marks before which a chunk starts, if they follow an ASCII letter.
+PUNCTUATION = "!#$%&*,.:;?"
+_IS_PUNCTUATION = np.isin(np.arange(256), list(PUNCTUATION.encode()))
+
 # How the white space outside ASCII begins in UTF-8: its two-byte and its three-byte characters.
 _TWO_BYTE_LEAD = 0xC2
 _THREE_BYTE_LEADS = [0xE19A, 0xE280, 0xE281, 0xE380]
@@ -29,6 +33,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     second_last, third_last = (content.take(cuts - back, mode="clip").astype(np.uint16) for back in (2, 3))
     may_follow_blank = (second_last == _TWO_BYTE_LEAD) | np.isin(third_last << 8 | second_last, _THREE_BYTE_LEADS)
     is_start = np.zeros(len(content) + 1, bool)
+    is_start[1:-1] = _IS_PUNCTUATION.take(content[1:]) & ((content[:-1] | 0x20) - ord("a") < 26)
     is_start[cuts[~may_follow_blank]] = is_start[offsets] = True
     starts = np.flatnonzero(is_start)
     return pack(content, starts).view(pa.large_string()), np.searchsorted(starts, offsets)
@@ -58,6 +63,6 @@ class ChunkCache:
                 known[chunks[place]] = result
         if len(known) > self._capacity:
             # Frequent chunks tend to come early, so the newest are the ones to forget.
-            for _ in range(len(known) - self._capacity * 3 // 4):
+            for _ in range(len(known) - self._capacity * 7 // 8):
                 known.popitem()
         return results

@@ -39,6 +39,8 @@ SHARD_SCHEMA = (
     "shard long, n_tokens long, alphabet binary, planes array<binary>, doc_ids array<long>, doc_offsets array<long>"
 )
 _MANIFEST_SCHEMA = "shard long, start long, n_tokens long"
+# No chunk can hold this, since a new one would start at its space.
+_CHUNK_END = "\x7f "
 
 
 class Shard(NamedTuple):
@@ -95,11 +97,17 @@ def _library_encoder(definition: str) -> ChunkCache:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    tokenizer.add_special_tokens([_CHUNK_END])
+    chunk_end = tokenizer.token_to_id(_CHUNK_END)
 
-    def encode(chunks: list[str], at_once: int = 1024) -> Iterator[bytes]:
+    def encode(chunks: list[str], at_once: int = 256) -> Iterator[bytes]:
+        """A call costs more than a chunk does, so many chunks go in each, kept apart by a token of their own."""
         for first in range(0, len(chunks), at_once):
-            for encoding in tokenizer.encode_batch_fast(chunks[first : first + at_once], add_special_tokens=False):
-                yield pack_ids(encoding.ids)
+            text = _CHUNK_END.join(chunks[first : first + at_once]) + _CHUNK_END
+            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
+            ends = np.flatnonzero(ids == chunk_end)
+            offsets = np.append(0, ends - np.arange(len(ends)))
+            yield from pack(np.delete(ids, ends), offsets).to_numpy(zero_copy_only=False)
 
     return ChunkCache(encode)
 

@@ -11,6 +11,7 @@ from pathlib import Path
 
 from tokenizers import Regex, Tokenizer, pre_tokenizers
 
+from kithwork.llm.tokens.chunks import PUNCTUATION
 from kithwork.llm.tokens.vocabulary import Vocabulary
 
 # A definition is broadcast, so its size is checked.
@@ -69,7 +70,7 @@ def _require_supported(settings: dict) -> None:
         "pre-tokenizer": _piece_pattern(settings) is None,
         "normalizer": any(step not in _NORMALIZERS for step in _steps(settings["normalizer"], "normalizers")),
         "added token": any(
-            re.search(r"\s", added["content"])
+            re.search(rf"\s|[A-Za-z][{PUNCTUATION}]", added["content"])
             or any(added[name] for name in ("single_word", "lstrip", "rstrip"))
             or (added["normalized"] and settings["normalizer"])
             for added in settings["added_tokens"]
