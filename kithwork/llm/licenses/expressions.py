@@ -6,7 +6,7 @@ from typing import NamedTuple
 from kithwork.llm.licenses.catalogue import COPYLEFT, UNKNOWN, WEAK_COPYLEFT, label_of, usage_of
 
 _PRECEDENCE = {"or": 1, "and": 2, "with": 3}
-_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.:-]*[A-Za-z0-9])?\+?)")
+_TOKEN = re.compile(r"[ \t]*([()]|[A-Za-z0-9](?:[A-Za-z0-9.:-]{0,254}[A-Za-z0-9])?\+?)")
 
 
 class Expression(NamedTuple):

@@ -40,7 +40,7 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class ChunkCache:
-    """Applies ``compute``, which turns each of a list of chunks into bytes, to whole texts."""
+    """Applies ``compute``, which turns each of a sorted list of chunks into bytes, to whole texts."""
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = REMEMBERED_CHUNKS):
         self._compute = compute
@@ -57,6 +57,7 @@ class ChunkCache:
         known = self._known
         results = list(map(known.get, chunks))
         missing = [place for place, result in enumerate(results) if result is None]
+        missing.sort(key=chunks.__getitem__)
         for place, result in zip(missing, self._compute([chunks[place] for place in missing]), strict=True):
             results[place] = result
             if len(chunks[place]) <= LONGEST_REMEMBERED:

@@ -14,6 +14,9 @@ from kithwork.llm.tokens.tokenizer import BytePairTokenizer, read_definition
 
 ID_TYPE = np.dtype("<u4")
 
+# Fewer than usual, since encoding often ends a pipeline whose joins have already filled the executors' heaps.
+_REMEMBERED_CHUNKS = 500_000
+
 
 def pack_ids(ids: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
@@ -29,7 +32,7 @@ class Codec:
 
     def __init__(self, definition: str):
         tokenizer = BytePairTokenizer(definition)
-        self.encode = ChunkCache(lambda chunks: [pack_ids(tokenizer.encode(chunk)) for chunk in chunks])
+        self.encode = ChunkCache(lambda chunks: map(pack_ids, map(tokenizer.encode, chunks)), _REMEMBERED_CHUNKS)
         self._token_bytes = pa.array([*tokenizer.token_bytes(), b""], pa.large_binary())
 
     def decode(self, encoded: pa.Array) -> list[str]:

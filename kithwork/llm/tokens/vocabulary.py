@@ -39,6 +39,7 @@ class Vocabulary:
         self._parts: dict[int, tuple[int, int]] = {}
         self._ranks: dict[tuple[int, int], int] = {}
         self._verdicts: dict[int, bool] = {}
+        self._word, self._tables = "", ([START], [START])
 
         reachable = {token for token, size in enumerate(self._sizes) if size == 1}
         if len(reachable) != 256 * (1 + self.marks_word_ends):
@@ -83,17 +84,25 @@ class Vocabulary:
         return False
 
     def last_tokens(self, word: str) -> tuple[list[int], list[int]]:
-        """For each prefix of ``word``, by length: its last token if the word goes on, and if it ends there."""
-        inner = [START]
+        """For each prefix of ``word``, by length: its last token if the word goes on, and if it ends there.
+
+        Prefixes shared with the word before are not solved again. The lists are valid until the next call.
+        """
+        solved = 1
+        for byte, earlier in zip(word, self._word):
+            if byte != earlier:
+                break
+            solved += 1
+        self._word, (inner, closing) = word, self._tables
+        del inner[solved:], closing[solved:]
         self._choose(self._inner, word, inner, inner)
         if not self.marks_word_ends:
             return inner, inner
-        closing = [START]
         self._choose(self._closing, word, inner, closing)
         return inner, closing
 
     def _choose(self, automaton: ahocorasick.Automaton, word: str, earlier: list[int], chosen: list[int]) -> None:
-        sizes, verdicts, count, done = self._sizes, self._verdicts, self._count, 0
+        sizes, verdicts, count, done = self._sizes, self._verdicts, self._count, len(chosen) - 1
         for end, token in automaton.iter(word):
             if end == done:
                 before = earlier[end + 1 - sizes[token]]
