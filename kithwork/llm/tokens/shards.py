@@ -1,8 +1,8 @@
 """A tokenized corpus stored as shards, each one compressed file that holds a wavelet matrix.
 
 A shard's file is Parquet with a single row, so Spark commits it safely on any file system and any Parquet reader
-can open it. ``SHARD_SCHEMA`` lists its fields. Beside ``shards/`` lies ``manifest/``, which is written last and
-gives each shard's ``start`` in the whole sequence.
+can open it. ``SHARD_SCHEMA`` lists its fields. Each task writes the shards of one ``part``, a range of ids. Beside
+``shards/`` lies ``manifest/``, which is written last and says where each part starts in the whole sequence.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -28,17 +29,17 @@ from kithwork.llm.tokens.chunks import ChunkCache
 from kithwork.llm.tokens.encoding import ID_TYPE, pack_ids
 from kithwork.llm.tokens.tokenizer import read_definition
 from kithwork.llm.tokens.wavelet import WaveletMatrix
-from kithwork.operators.ranking import running_totals
-from kithwork.workspace import releasing_shuffles
+from kithwork.workspace import releasing_shuffles, small_table
 
 # Building or unpacking a shard takes about 30 bytes of memory for each token.
 SHARD_TOKENS = 1 << 21
 
-# ``shard`` rises in the order of the shards, and ``doc_offsets`` has one entry more than ``doc_ids``.
-SHARD_SCHEMA = (
-    "shard long, n_tokens long, alphabet binary, planes array<binary>, doc_ids array<long>, doc_offsets array<long>"
-)
-_MANIFEST_SCHEMA = "shard long, start long, n_tokens long"
+# ``part_offset`` counts the tokens of the part's earlier shards. ``doc_offsets`` has one entry more than ``doc_ids``.
+SHARD_SCHEMA = """
+    part int, part_offset long, n_tokens long, alphabet binary, planes array<binary>,
+    doc_ids array<long>, doc_offsets array<long>
+"""
+_MANIFEST_SCHEMA = "part int, part_start long, part_end long"
 # No chunk can hold this, since a new one would start at its space.
 _CHUNK_END = "\x7f "
 
@@ -85,9 +86,10 @@ def write_token_shards(
     files = (folder / "shards").path
     with releasing_shuffles(spark):
         ordered.mapInArrow(build, SHARD_SCHEMA).write.options(compression="zstd", maxRecordsPerFile=1).parquet(files)
-    sizes = spark.read.schema(SHARD_SCHEMA).parquet(files).select("shard", "n_tokens")
-    manifest = running_totals(sizes, ["shard"], end=F.col("n_tokens"))
-    manifest.selectExpr("shard", "end - n_tokens as start", "n_tokens").write.parquet((folder / "manifest").path)
+    # There is one part for each shuffle partition at most, so their sizes can be collected, and later broadcast.
+    sizes = dict(sorted(spark.read.schema(SHARD_SCHEMA).parquet(files).groupBy("part").sum("n_tokens").collect()))
+    spans = ((part, end - sizes[part], end) for part, end in zip(sizes, accumulate(sizes.values())))
+    small_table(spark, spans, _MANIFEST_SCHEMA).coalesce(1).write.parquet((folder / "manifest").path)
     return TokenShards(spark, path)
 
 
@@ -117,14 +119,16 @@ def _build_shards(
 ) -> Iterator[pa.RecordBatch]:
     ending, nothing = (pa.scalar(value, pa.large_binary()) for value in (pack_ids([end_id]), b""))
     encoded = (
-        pa.table([part["doc_id"], pc.binary_join_element_wise(encoder()(part["text"]), ending, nothing)], ["id", "ids"])
-        for part in slices(batches)
+        pa.table([rows["doc_id"], pc.binary_join_element_wise(encoder()(rows["text"]), ending, nothing)], ["id", "ids"])
+        for rows in slices(batches)
     )
-    for number, docs in enumerate(_fill_shards(encoded, size)):
+    written = 0
+    for docs in _fill_shards(encoded, size):
         tokens, offsets = unpack(docs["ids"].combine_chunks(), ID_TYPE)
         matrix = WaveletMatrix.of(tokens)
         fields = [
-            TaskContext.get().partitionId() << 32 | number,
+            TaskContext.get().partitionId(),
+            written,
             matrix.size,
             matrix.alphabet.tobytes(),
             [plane.packed for plane in matrix.planes],
@@ -132,6 +136,7 @@ def _build_shards(
             offsets,
         ]
         yield pa.record_batch([[field] for field in fields], schema=schema)
+        written += matrix.size
 
 
 def _fill_shards(encoded: Iterable[pa.Table], size: int) -> Iterator[pa.Table]:
@@ -155,8 +160,10 @@ class TokenShards:
 
     def __init__(self, spark: SparkSession, path: str):
         folder = Folder(spark, path)
-        self._files = spark.read.schema(SHARD_SCHEMA).parquet((folder / "shards").path)
         self._manifest = spark.read.schema(_MANIFEST_SCHEMA).parquet((folder / "manifest").path)
+        files = spark.read.schema(SHARD_SCHEMA).parquet((folder / "shards").path)
+        start = F.col("part_start") + F.col("part_offset")
+        self._files = files.join(F.broadcast(self._manifest), "part").withColumn("start", start)
 
     def documents(self) -> DataFrame:
         """Every document's ``doc_id``, its ``start`` position and its ``ids``, the end id included."""
@@ -165,7 +172,7 @@ class TokenShards:
             ids = pack(shard.matrix.tokens(), shard.offsets)
             return {"doc_id": shard.doc_ids, "start": start + shard.offsets[:-1], "ids": ids}
 
-        return self._from_each(self._files, read, "doc_id long, start long, ids binary")
+        return _from_each(self._files, read, "doc_id long, start long, ids binary")
 
     def tokens_between(self, first: int, end: int) -> DataFrame:
         """The ``token_id`` at each ``position`` from ``first`` up to ``end``. Other shards are not unpacked."""
@@ -174,9 +181,10 @@ class TokenShards:
             positions = np.arange(max(first - start, 0), min(end - start, shard.matrix.size))
             return {"position": start + positions, "token_id": shard.matrix.access(positions)} | shard.locate(positions)
 
-        touched = self._manifest.where((F.col("start") < end) & (F.col("start") + F.col("n_tokens") > first))
-        files = self._files.where(F.col("shard").between(*touched.agg(F.min("shard"), F.max("shard")).first()))
-        return self._from_each(files, read, "position long, token_id long, doc_id long, offset long")
+        touched = self._manifest.where((F.col("part_start") < end) & (F.col("part_end") > first))
+        overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > first)
+        files = self._files.where(F.col("part").between(*touched.agg(F.min("part"), F.max("part")).first()) & overlaps)
+        return _from_each(files, read, "position long, token_id long, doc_id long, offset long")
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The ``count`` of each ``token_id`` in the corpus, by rank alone. A corpus without shards gives no rows."""
@@ -185,7 +193,7 @@ class TokenShards:
         def count(shard: Shard, _: int) -> dict:
             return {"token_id": wanted, "count": [shard.matrix.count(token) for token in wanted]}
 
-        by_shard = self._from_each(self._files, count, "token_id long, count long")
+        by_shard = _from_each(self._files, count, "token_id long, count long")
         return by_shard.groupBy("token_id").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token_id: int) -> DataFrame:
@@ -195,14 +203,16 @@ class TokenShards:
             positions = shard.matrix.occurrences(token_id)
             return {"position": start + positions} | shard.locate(positions)
 
-        return self._from_each(self._files, find, "position long, doc_id long, offset long")
+        return _from_each(self._files, find, "position long, doc_id long, offset long")
+
 
-    def _from_each(self, files: DataFrame, answer: Callable[[Shard, int], dict], schema: str) -> DataFrame:
-        result = to_arrow_schema(StructType.fromDDL(schema))
+def _from_each(files: DataFrame, answer: Callable[[Shard, int], dict], schema: str) -> DataFrame:
+    """The columns that ``answer`` gives for each shard, which it gets opened and with its start."""
+    result = to_arrow_schema(StructType.fromDDL(schema))
 
-        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for row, start in enumerate(batch["start"].to_pylist()):
-                    yield pa.record_batch(answer(Shard.of(batch.slice(row, 1)), start), schema=result)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, start in enumerate(batch["start"].to_pylist()):
+                yield pa.record_batch(answer(Shard.of(batch.slice(row, 1)), start), schema=result)
 
-        return files.join(self._manifest.select("shard", "start"), "shard").mapInArrow(run, schema)
+    return files.mapInArrow(run, schema)

@@ -9,6 +9,7 @@ import pytest
 
 import kithwork
 from kithwork.llm import queries, queries_sql
+from kithwork.llm.__main__ import main
 from tests.support import assert_rows
 
 
@@ -34,3 +35,8 @@ def test_nothing_else_in_the_library_imports_this_package():
     library = Path(kithwork.__file__).parent
     for path in set(library.rglob("*.py")) - set((library / "llm").rglob("*.py")):
         assert not re.search(r"\bllm\b|corpus_pipeline", path.read_text()), path
+
+
+def test_a_job_runs_from_the_command_line(spark, small_data, output):
+    main(["page_texts", "--data", small_data, "--save-table", str(output)])
+    assert_rows(spark.read.parquet(str(output)), queries.page_texts(spark, small_data))
