@@ -4,15 +4,19 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage befor
 the columns of ``documents`` and drop any others. Null, empty and repeated rows are treated as each operator says.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder
 from kithwork.llm.jaccard.join import drop_near_duplicates
 from kithwork.llm.line_dedup import drop_boilerplate_lines
 from kithwork.llm.mixing import mix_sources
 from kithwork.llm.quality.rules import drop_low_quality
 from kithwork.llm.queries import ENCODING_TOKENIZER, TRAINING_MIX, read_corpus_table
 from kithwork.llm.tokens.encoding import encode_documents, token_count
+from kithwork.session import start_session
 from kithwork.workspace import releasing_shuffles, store
 
 
@@ -69,3 +73,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
                 earlier.folder.delete()
             docs, earlier = written.rows, written
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    options = parser.parse_args()
+    session = start_session("kithwork corpus pipeline")
+    output = Folder(session, options.output).require_new()
+    run(session, options.data).write.parquet(output.path)
