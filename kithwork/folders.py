@@ -89,7 +89,7 @@ class Folder:
 
 
 class OwnFolder(Folder):
-    """A new folder with a random name: the only kind that the library ever deletes.
+    """A new folder with a random name: apart from its checkpoints, the only kind that the library ever deletes.
 
     Used in a ``with`` block, it is deleted when the block ends.
     """
@@ -97,14 +97,6 @@ class OwnFolder(Folder):
     def __init__(self, parent: Folder, purpose: str):
         super().__init__(parent.spark, f"{parent.path}/{purpose}-{uuid.uuid4().hex}")
 
-    @classmethod
-    def of_checkpoint(cls, checkpointed: DataFrame) -> OwnFolder:
-        """The folder that Spark has just made for the result of ``checkpoint()``."""
-        folder = cls.__new__(cls)
-        path = checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get()
-        Folder.__init__(folder, checkpointed.sparkSession, path)
-        return folder
-
     def delete(self) -> None:
         self._files.delete(self._location, True)
 
@@ -118,6 +110,14 @@ class OwnFolder(Folder):
         self.delete()
 
 
+def checkpoint_until_application_ends(rows: DataFrame) -> DataFrame:
+    """Checkpoint ``rows``, and have the folder that this makes removed at the end; Spark would leave it behind."""
+    checkpointed = rows.checkpoint()
+    made = Folder(rows.sparkSession, checkpointed._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    made._files.deleteOnExit(made._location)
+    return checkpointed
+
+
 def write_once(parent: Folder, name: str, write: Callable[[Folder], None]) -> Folder:
     """Fill ``parent/name`` by calling ``write``, unless an earlier run has done so; return the folder.
 

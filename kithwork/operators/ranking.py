@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kithwork.folders import OwnFolder
+from kithwork.folders import checkpoint_until_application_ends
 from kithwork.operators.skew import skew_join
 from kithwork.workspace import shared_folder, small_table, store
 
@@ -29,9 +29,7 @@ def pin(rows: DataFrame) -> DataFrame:
     context = rows.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(rows.sparkSession).path)
-    pinned = rows.checkpoint()
-    OwnFolder.of_checkpoint(pinned).delete_when_application_ends()
-    return pinned
+    return checkpoint_until_application_ends(rows)
 
 
 def number_pinned(pinned: DataFrame) -> DataFrame:

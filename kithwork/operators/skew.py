@@ -1,6 +1,6 @@
 """Ways to keep one very frequent key from landing in a single task."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,8 @@ from kithwork.workspace import estimated_bytes, store
 HOT_KEY_ROWS = 10_000
 SLICE_PAIRS = 20_000
 
-_ONE_TASK_BYTES = 64 << 20
+# Files of this size are quick work for one task, so they are not worth searching for hot keys.
+_ONE_TASK_BYTES = 32 << 20
 _PAIRS_PER_TASK = 4_000_000
 _MOST_TASKS = 100_000
 
@@ -30,10 +31,24 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def summarise_by(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``summarise``, a chain of aggregates that all group by ``key``, with one shuffle for ordinary keys.
+
+    Only the rows of hot keys are shuffled again for each aggregate, which spreads them by its other columns.
+    """
+    ordinary, hot = _split_hot_if_large(rows, key)
+    summary = summarise(ordinary.repartition(key))
+    return summary if hot is None else summary.union(summarise(hot))
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``rows`` with an aggregate by ``key``, without shuffling the aggregate again unless a key really is hot."""
-    may_be_hot = estimated_bytes(rows) > _ONE_TASK_BYTES and split_hot(rows.select(key), key)[1] is not None
-    return skew_join(rows, totals, key, how) if may_be_hot else rows.join(totals, key, how)
+    _, hot = _split_hot_if_large(rows, key)
+    return rows.join(totals, key, how) if hot is None else skew_join(rows, totals, key, how)
+
+
+def _split_hot_if_large(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    return split_hot(rows, key) if estimated_bytes(rows) > _ONE_TASK_BYTES else (rows, None)
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str, slice_pairs: int = SLICE_PAIRS) -> DataFrame:

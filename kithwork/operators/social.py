@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.reshape import stack
-from kithwork.operators.skew import join_totals
+from kithwork.operators.skew import join_totals, summarise_by
 
 DEFAULT_NATIONALITY = "United States"
 FRIEND_PAIR = ["person_id", "my_friend"]
@@ -70,16 +70,19 @@ def accesses_per_visitor(access_logs: DataFrame) -> DataFrame:
 
     Counting per page first gives both distinct counts without multiplying the log's rows.
     """
-    per_page = (
-        access_logs.where(F.isnotnull("by_who"))
-        .groupBy("by_who", "what_page")
-        .agg(F.count("access_id").alias("accesses"), F.count_distinct("access_id").alias("ids"))
-    )
-    return per_page.groupBy(F.col("by_who").alias("person_id")).agg(
-        F.sum("accesses").alias("total_accesses"),
-        F.sum("ids").alias("distinct_accesses"),
-        F.count("what_page").alias("distinct_pages"),
-    )
+
+    def count(accesses: DataFrame) -> DataFrame:
+        per_page = accesses.groupBy("by_who", "what_page").agg(
+            F.count("access_id").alias("accesses"), F.count_distinct("access_id").alias("ids")
+        )
+        return per_page.groupBy(F.col("by_who").alias("person_id")).agg(
+            F.sum("accesses").alias("total_accesses"),
+            F.sum("ids").alias("distinct_accesses"),
+            F.count("what_page").alias("distinct_pages"),
+        )
+
+    identified = access_logs.where(F.isnotnull("by_who")).select("by_who", "what_page", "access_id")
+    return summarise_by(identified, "by_who", count)
 
 
 def access_counts(access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -95,23 +98,18 @@ def visits_as_pairs(access_logs: DataFrame) -> DataFrame:
     return identified.selectExpr("by_who as person_id", "what_page as my_friend")
 
 
-def unvisited_pairs(friends: DataFrame, access_logs: DataFrame) -> DataFrame:
-    """The distinct ``person_id``, ``my_friend`` pairs in which the person never opened the friend's page.
+def unvisited_friends(friends: DataFrame, access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """``person_id`` and ``name`` of the profiles that list at least one friend they never visited.
 
     One aggregate over both tables does the work of two distincts and an anti-join, and sorts nothing.
     """
-    return (
-        stack(friends.select(FRIEND_PAIR), visits_as_pairs(access_logs).withColumn("visit", F.lit(True)))
-        .groupBy(FRIEND_PAIR)
-        .agg(F.count("visit").alias("visits"))
-        .where("visits = 0")
-        .select(FRIEND_PAIR)
-    )
 
+    def with_unvisited(contacts: DataFrame) -> DataFrame:
+        pairs = contacts.groupBy(FRIEND_PAIR).agg(F.count("visit").alias("visits"))
+        return pairs.where("visits = 0").select("person_id").distinct()
 
-def unvisited_friends(friends: DataFrame, access_logs: DataFrame, profiles: DataFrame) -> DataFrame:
-    """``person_id`` and ``name`` of the profiles that list at least one friend they never visited."""
-    people = unvisited_pairs(friends, access_logs).select("person_id").distinct()
+    contacts = stack(friends.select(FRIEND_PAIR), visits_as_pairs(access_logs).withColumn("visit", F.lit(True)))
+    people = summarise_by(contacts.where(F.isnotnull("person_id")), "person_id", with_unvisited)
     return join_totals(profiles.select("person_id", "name"), people, "person_id", "left_semi")
 
 

@@ -92,6 +92,17 @@ def test_recommendations_get_more_later_visits_than_the_most_popular_pages(spark
     assert learned[0][0] > 1.5 * popular[0][0]
 
 
+def test_any_number_of_pages_can_be_recommended_and_some_come_from_friends_of_friends(spark, small_data):
+    result = models.recommend_pages(spark, small_data, k=25)
+    strangers = "ANTI JOIN friends ON (by_who, what_page) IN ((person_id, my_friend), (my_friend, person_id))"
+    questions = f"""
+        {CANDIDATES} SELECT
+        (SELECT count(*) FROM result) = (SELECT count(*) FROM candidates WHERE position <= 25),
+        (SELECT max(c.position) > 25 FROM result JOIN candidates c USING (by_who, what_page) {strangers})
+    """
+    assert sql_rows(small_data, questions, result=result) == [(True, True)]
+
+
 def test_recommendations_cope_with_awkward_rows(spark, awkward_data):
     assert_valid_recommendations(models.recommend_pages(spark, awkward_data), awkward_data)
 

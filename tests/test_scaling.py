@@ -73,14 +73,11 @@ def test_a_visitor_with_many_nationalities_is_expanded_in_many_tasks(spark, make
     assert max(sizes) < 3 * sum(sizes) / min(8, spark.sparkContext.defaultParallelism)
 
 
-@pytest.mark.parametrize(
-    ("report", "exchanges"),
-    [("access_counts", 4), ("unvisited_friends", 3), ("connectedness", 2), ("inactive_profiles", 2)],
-)
-def test_reports_do_not_shuffle_their_totals_again(spark, small_data, configure, report, exchanges):
+@pytest.mark.parametrize("report", ["access_counts", "unvisited_friends", "connectedness", "inactive_profiles"])
+def test_reports_shuffle_the_profiles_once_and_the_rest_once(spark, small_data, configure, report):
     configure(AS_IF_LARGE)
     reports = social.standard_reports(*read_tables(spark, small_data, *SOCIAL_TABLES))
-    assert final_plan(reports[report]).count("Exchange hashpartitioning") == exchanges
+    assert final_plan(reports[report]).count("Exchange hashpartitioning") == 2
 
 
 @pytest.mark.parametrize(("key", "is_split"), [("if(id % 3 = 0, 0, id)", True), ("id", False)])
@@ -92,6 +89,16 @@ def test_totals_are_shuffled_again_only_for_a_key_that_is_hot(spark, configure,
     assert ("skew=true" in plan) == ("_route" in plan) == is_split
 
 
+def test_a_hot_visitor_is_counted_apart_with_the_same_result(spark, monkeypatch):
+    log = spark.range(60_000).selectExpr("id % 40000 as access_id", "if(id % 3 = 0, 0, id % 500) as by_who")
+    log = log.withColumn("what_page", F.col("access_id") % 7)
+    together = social.accesses_per_visitor(log)
+    monkeypatch.setattr(skew, "_ONE_TASK_BYTES", 0)
+    apart = social.accesses_per_visitor(log)
+    assert "Union" in plan_of(apart) and "Union" not in plan_of(together)
+    assert_rows(apart, together)
+
+
 def test_only_keys_with_a_large_share_are_hot(spark):
     rows = spark.range(300_000).selectExpr("case id % 3 when 0 then null when 1 then -1 else id % 7 end as key")
     ordinary, hot = split_hot(rows, "key")

@@ -1,12 +1,17 @@
 """Parsing, reading and writing text, and the folders in which results are kept."""
 
+import os
+import subprocess
+import sys
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+import kithwork
 from kithwork.folders import Folder, newest_first, write_once
 from kithwork.functions.fields import parse_field
 from kithwork.functions.geometry import nearest_integer
@@ -189,3 +194,19 @@ def test_only_a_local_session_may_lack_a_shared_folder(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(spark)
+
+
+@pytest.mark.parametrize("setting", ["spark.checkpoint.dir", "unused"])
+def test_nothing_is_left_behind_when_the_application_ends(tmp_path, setting):
+    script = f"""
+from pyspark.sql import SparkSession
+from kithwork.operators.ranking import pin
+from kithwork.workspace import store
+settings = {{"spark.ui.enabled": "false", "{setting}": "{tmp_path}"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+store(pin(spark.range(3)))
+"""
+    # Capturing the output makes this wait for the JVM too, which outlives its Python process for a moment.
+    environment, library = os.environ | {"TMPDIR": str(tmp_path)}, Path(kithwork.__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=library, env=environment, capture_output=True, check=True)
+    assert not list(tmp_path.rglob("part-*")) and not list(tmp_path.glob("kithwork-*"))
