@@ -19,7 +19,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.folders import Folder
@@ -72,7 +72,8 @@ def fit_estimates(
     # The closest points of a normal cloud have a smaller scatter than the whole, by this factor.
     shrinkage = chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2) / support
     band = F.floor(_BANDS_PER_DOUBLING * F.log2(squared_distance(dimensions) + 0.01))
-    starts = _median_starts(points, floors, min_points).unionByName(_random_starts(points, floors, min_points))
+    medians = store(_median_starts(points, floors, min_points), scratch).rows
+    starts = medians.drop("count").unionByName(_random_starts(points, medians.select("group", "count"), floors))
 
     current, settled = store(starts, scratch).rows, []
     for number in itertools.count(1):
@@ -100,17 +101,15 @@ def _estimate(points: DataFrame, band: Column, floors: Sequence[float], support:
     )
 
 
-def _random_starts(points: DataFrame, floors: Sequence[float], min_points: int) -> DataFrame:
+def _random_starts(points: DataFrame, sizes: DataFrame, floors: Sequence[float]) -> DataFrame:
     """Estimates from the fewest points that span the space, chosen by hash. Some of them will hold no outlier."""
     each = len(floors) + 1
-    drawn = top_per_group(points, "group", [F.xxhash64("point")], max(_RANDOM_STARTS * each, min_points))
-    subsets = drawn.withColumns(
-        {
-            "start": F.ceil(F.col("position") / each).cast("int"),
-            "drawn": F.count("*").over(Window.partitionBy("group")),
-            "log_det": F.lit(math.inf),
-        }
-    ).where((F.col("drawn") >= min_points) & (F.col("start") <= _RANDOM_STARTS))
+    wanted, draw = _RANDOM_STARTS * each, F.xxhash64("point") / 2.0**64 + 0.5
+    # Only the points whose draw is low enough to stand a chance are brought together.
+    likely = skew_join(points, sizes, "group").where(draw * F.col("count") <= 2 * wanted)
+    subsets = top_per_group(likely, "group", [draw], wanted).withColumns(
+        {"start": F.ceil(F.col("position") / each).cast("int"), "log_det": F.lit(math.inf)}
+    )
     return _estimate(subsets, F.col("position"), floors, support=1, shrinkage=1).drop("settled")
 
 
@@ -129,6 +128,7 @@ def _median_starts(points: DataFrame, floors: Sequence[float], min_points: int)
         .where(F.col("count") >= min_points)
         .select(
             "group",
+            "count",
             F.lit(0).alias("start"),
             F.array(*(F.col(f"q{i}")[1] for i in dimensions)).alias("centre"),
             F.array(*(scales[i] if i == j else F.lit(0.0) for i in dimensions for j in dimensions)).alias("whitening"),
