@@ -6,6 +6,7 @@ from itertools import count
 from typing import NamedTuple
 
 from kithwork.llm.pages.grid import Cell, set_table
+from kithwork.llm.pages.selectors import Context
 from kithwork.llm.pages.tree import BLOCKS, HEADINGS, LISTS, Element, Page
 from kithwork.llm.pages.visibility import Styles
 
@@ -73,6 +74,7 @@ class _Setting(NamedTuple):
     """What an element passes on to its children."""
 
     canvas: Canvas
+    context: Context
     visible: bool = True
     keeps_spaces: bool = False
     in_list: bool = False
@@ -84,8 +86,8 @@ _Layout = Iterator["_Layout"]
 
 def render(page: Page) -> str:
     """The page's text. The layouts run on an explicit stack, so no depth of nesting is too great."""
-    canvas = Canvas()
-    running = [_Renderer(Styles(page.sheets)).nodes(page.root.children, _Setting(canvas))]
+    canvas, styles = Canvas(), Styles(page.sheets)
+    running = [_Renderer(styles).nodes(page.root.children, _Setting(canvas, styles.in_body))]
     while running:
         if inner := next(running[-1], None):
             running.append(inner)
@@ -113,7 +115,9 @@ class _Renderer:
 
     def _shown(self, element: Element, setting: _Setting) -> tuple[str, _Setting] | None:
         """The element's ``display``, if it sets one, and the setting inside it; None if it is not displayed."""
-        style = self._styles.of(element)
+        style, context = self._styles.of(element, setting.context)
+        if context is not setting.context:
+            setting = setting._replace(context=context)
         if element.tag in _PREFORMATTED or "white-space" in style:
             setting = setting._replace(keeps_spaces=style.get("white-space", "pre") in _KEEPS_SPACES)
         if style.get("visibility") in ("visible", "hidden", "collapse"):

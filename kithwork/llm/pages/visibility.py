@@ -1,11 +1,14 @@
 """Which elements a browser would show, with scripts allowed but none of them run.
 
-Style sheets count as far as they are in the page, apply on every screen, and select by one tag, class or id.
+Style sheets count as far as they are in the page and apply on every screen. Rules that select by pseudo-class or
+by sibling are passed over, as are the attributes of ``html`` and ``body``.
 """
 
 import re
+import sys
 from collections.abc import Iterator
 
+from kithwork.llm.pages.selectors import Context, Selectors, Specificity
 from kithwork.llm.pages.tree import Element
 
 # Elements whose content is metadata, code or a fallback.
@@ -17,38 +20,45 @@ NEVER_SHOWN = frozenset(
 _DECLARATION = re.compile(r"(?<![\w-])(display|visibility|white-space)\s*:\s*([\w-]+)\s*(!\s*important)?")
 _COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _BRACE = re.compile(r"([{}])")
-_INLINE = 3
+# A comma inside brackets does not end a selector.
+_SELECTOR = re.compile(r"(?:[^,(\[]|\((?:[^()]|\([^)]*+\)?)*+\)?|\[[^\]]*+\]?)++")
+_INLINE = (sys.maxsize, 0, 0)
 
 
 class Styles:
     """Resolves ``display``, ``visibility`` and ``white-space``: by importance, then specificity, then order."""
 
     def __init__(self, sheets: list[str]):
-        self._by_selector: dict[str, dict[str, tuple]] = {}
+        self._selectors = Selectors()
+        self._by_step: dict[int, dict[str, tuple]] = {}
         for order, (selectors, body) in enumerate(rule for sheet in sheets for rule in _top_level_rules(sheet)):
-            for selector in map(str.strip, selectors.split(",")):
-                specificity = {"#": 2, ".": 1}.get(selector[:1], 0)
-                for name, weighed in _declarations(body, specificity, order):
-                    known = self._by_selector.setdefault(selector if specificity else selector.lower(), {})
-                    known[name] = max(weighed, known.get(name, weighed))
+            if _DECLARATION.search(body.lower()):
+                self._add_rule(selectors, body, order)
+        self.in_body = self._selectors.in_body()
 
-    def of(self, element: Element) -> dict[str, str]:
-        """The properties that are set on the element itself."""
+    def _add_rule(self, selectors: str, body: str, order: int) -> None:
+        for step, specificity in filter(None, map(self._selectors.add, _SELECTOR.findall(selectors))):
+            known = self._by_step.setdefault(step, {})
+            for name, weighed in _declarations(body, specificity, order):
+                known[name] = max(weighed, known.get(name, weighed))
+
+    def of(self, element: Element, context: Context) -> tuple[dict[str, str], Context]:
+        """The properties that are set on the element itself, and the context of its children."""
         tag, attributes = element.tag, element.attributes
         if tag in NEVER_SHOWN:
-            return {"display": "none"}
+            return {"display": "none"}, context
         is_closed = "hidden" in attributes or (tag == "dialog" and "open" not in attributes)
         style = {"display": "none"} if is_closed else {}
-        if self._by_selector or "style" in attributes:
-            classes = ["." + name for name in attributes.get("class", "").split()]
+        steps, inside = self._selectors.match(element, context)
+        if steps or "style" in attributes:
             found = list(_declarations(attributes.get("style", ""), _INLINE, 0))
-            for selector in [tag, "#" + attributes.get("id", ""), *classes]:
-                found += self._by_selector.get(selector, {}).items()
+            for step in steps:
+                found += self._by_step.get(step, {}).items()
             style |= {name: weighed[-1] for name, weighed in sorted(found)}
-        return style
+        return style, inside
 
 
-def _declarations(body: str, specificity: int, order: int) -> Iterator[tuple[str, tuple]]:
+def _declarations(body: str, specificity: Specificity, order: int) -> Iterator[tuple[str, tuple]]:
     for place, (name, value, important) in enumerate(_DECLARATION.findall(body.lower())):
         yield name, (bool(important), specificity, order, place, value)
 

@@ -63,6 +63,40 @@ def test_layout(case):
     assert render(Page(source)) == text
 
 
+NESTED = "<div class='a b' id=top>1 <p class=a>2 <i data-state='x, y'>3 </i></p><i lang=en>4 </i></div><i>5</i>"
+
+
+@pytest.mark.parametrize(
+    ("selector", "shown"),
+    [
+        ("p.a", "145"),
+        (".a.b", "5"),
+        (".a .a", "145"),
+        ("#top i", "125"),
+        ("DIV>i", "1235"),
+        ("div > * > i", "1245"),
+        ("html body > i", "1234"),
+        ("[LANG]", "1235"),
+        ('i[data-state="x, y"], [lang = en]', "125"),
+        ("p.b, i p, [lang=fr]", "12345"),
+        ("i:hover, p + i, :not(b, i, u), :is(:not(b), i, u), > i, div >, i[lang^=e], p ., [", "12345"),
+    ],
+)
+def test_a_rule_hides_only_what_it_selects(selector, shown):
+    assert "".join(render(Page(f"<style>{selector} {{display: none}}</style>{NESTED}")).split()) == shown
+
+
+def test_the_more_specific_rule_wins():
+    sheet = "<style>#top > i {display: inline} p i {display: inline} .a.b i {display: none} i {display: none}</style>"
+    assert render(Page(sheet + NESTED)).split() == ["1", "2", "4"]
+
+
+def test_many_rules_on_a_deep_page():
+    sheet = "".join(f".c{number} b {{display: none}}" for number in range(5000))
+    text = render(Page(f"<style>{sheet}</style>{'<div><b>x</b>' * 10_000}<div class=c77><div><b>y</b>"))
+    assert text.count("x") == 10_000 and "y" not in text
+
+
 SHOWN_TAGS = "a b br button caption dd div dl h1 li ol option p pre select table tbody td tfoot th tr ul".split()
 JUMBLE = [*(form % tag for tag in SHOWN_TAGS for form in ("<%s>", "</%s>")), "<td colspan=2 rowspan=3>"]
 SCRAPS = [*"</>=\"' {}&#9!-", *"<table <td <tr <template <svg <style <ol <li /> hidden".split()]
