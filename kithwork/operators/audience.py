@@ -65,21 +65,35 @@ def _nationality_sets(profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
     return holders, store(skew_join(known, holders, "person_id").select("passports", "nationality").distinct()).rows
 
 
-def _accesses_by_nationality(
-    access_logs: DataFrame, sets: tuple[DataFrame, DataFrame], end: str, other: str
-) -> DataFrame:
-    """The ``accesses`` for each id at the ``other`` end of an access and each ``nationality`` at this ``end``."""
-    holders, members = sets
+def _accesses_per_set(access_logs: DataFrame, holders: DataFrame, end: str, other: str) -> DataFrame:
+    """The ``access_count`` for each id at the ``other`` end of an access and each ``passports`` at this ``end``."""
     identified = access_logs.where("by_who is not null and what_page is not null").select(end, other)
-    per_set = skew_join(identified, holders.toDF(end, "passports"), end).groupBy("passports", other).count()
-    expanded = join_many_to_many(store(per_set).rows, members, "passports")
-    return expanded.groupBy(other, "nationality").agg(F.sum("count").alias("accesses"))
+    per_set = skew_join(identified, holders.toDF(end, "passports"), end).groupBy("passports", other)
+    return store(per_set.agg(F.count("*").alias("access_count"))).rows
 
 
 def top_pages_per_nationality(access_logs: DataFrame, profiles: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` pages that visitors of each nationality access most."""
-    counts = _accesses_by_nationality(access_logs, _nationality_sets(profiles), "by_who", "what_page")
-    top = top_per_group(counts.withColumnRenamed("accesses", "access_count"), "nationality", busiest_first(), k)
+    """The ``k`` pages that visitors of each nationality access most.
+
+    Of the sets that hold a nationality, the one with the most pages is never expanded. A page that no other set
+    has opened can only win by being among that set's own first ``k``, so its counts are merely looked up.
+    """
+    holders, members = _nationality_sets(profiles)
+    per_set = _accesses_per_set(access_logs, holders, "by_who", "what_page")
+    sized = skew_join(members, per_set.groupBy("passports").count(), "passports")
+    widest = store(sized.groupBy("nationality").agg(F.max_by("passports", "count").alias("passports"))).rows
+    others = members.join(widest, members.columns, "left_anti")
+
+    expanded = join_many_to_many(skew_join(per_set, others, "passports", "left_semi"), others, "passports")
+    leading = top_per_group(per_set, "passports", busiest_first(), k).select("passports", "what_page")
+    candidates = (
+        stack(expanded, skew_join(widest, leading, "passports"))
+        .groupBy("nationality", "what_page")
+        .agg(total("access_count").alias("by_others"))
+    )
+    counts = skew_join(skew_join(candidates, widest, "nationality"), per_set, ["passports", "what_page"], "left")
+    counts = counts.withColumn("access_count", F.coalesce("access_count", F.lit(0)) + F.col("by_others"))
+    top = top_per_group(counts, "nationality", busiest_first(), k)
     return top.select("nationality", "position", "what_page", "access_count")
 
 
@@ -88,8 +102,12 @@ def nationality_traffic(access_logs: DataFrame, profiles: DataFrame) -> DataFram
 
     There is first one row per visitor and owner's nationality, so distinct visitors are a plain count.
     """
-    holders, members = sets = _nationality_sets(profiles)
-    per_visitor = _accesses_by_nationality(access_logs, sets, "what_page", "by_who")
+    holders, members = _nationality_sets(profiles)
+    per_visitor = (
+        join_many_to_many(_accesses_per_set(access_logs, holders, "what_page", "by_who"), members, "passports")
+        .groupBy("by_who", "nationality")
+        .agg(F.sum("access_count").alias("accesses"))
+    )
     per_set = (
         skew_join(per_visitor, holders.toDF("by_who", "passports"), "by_who")
         .groupBy("passports", F.col("nationality").alias("owner_nationality"))

@@ -52,17 +52,18 @@ def _split_hot_if_large(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame
 
 
 def join_many_to_many(left: DataFrame, right: DataFrame, key: str, slice_pairs: int = SLICE_PAIRS) -> DataFrame:
-    """An inner join of two stored tables of distinct rows, spread by the size of its result.
+    """An inner join of two tables of distinct rows, spread by the size of its result.
 
     Adaptive execution sees only a join's input, which may be tiny beside its output. Here a key's longer side is
-    cut into slices that each give about ``slice_pairs`` rows, and its shorter side is copied to every slice.
+    cut into slices that each give about ``slice_pairs`` rows, and its shorter side is copied to every slice. A key
+    that one side lacks gives nothing but is still shuffled, so it is sliced too. Both sides are read twice.
     """
     sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
     lefts, rights = F.count_if("is_left"), F.count_if(~F.col("is_left"))
-    pairs = lefts.cast("double") * rights
+    pairs, longer = lefts.cast("double") * rights, F.greatest(lefts, rights)
     sizes = sides.groupBy(key).agg(
         pairs.alias("pairs"),
-        F.least(F.ceil(pairs / slice_pairs), F.greatest(lefts, rights)).alias("_slices"),
+        F.least(F.ceil(F.greatest(pairs, longer) / slice_pairs), longer).alias("_slices"),
         (lefts > rights).alias("_cuts_left"),
     )
     sizes = store(sizes, pairs=F.sum("pairs"), sliced=F.count_if(F.col("_slices") > 1))

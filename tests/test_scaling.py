@@ -57,22 +57,44 @@ def test_the_million_paths_through_one_person_are_spread_over_the_tasks(spark):
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2.5 * sum(sizes) / len(sizes)
 
 
-def test_a_visitor_with_many_nationalities_is_expanded_in_many_tasks(spark, make_data, monkeypatch):
-    profiles = [(0, None, f"land {number}") for number in range(281)] + [(1, None, "land 7")]
-    data = make_data(profiles=profiles, access_logs=[(n, n % 3 // 2, n % 2000) for n in range(7000)])
-    expanded = []
+@pytest.fixture
+def expanded(monkeypatch):
+    """Records the tables that result from expanding sets of nationalities."""
+    tables = []
 
     def recording(*sides):
-        expanded.append(join_many_to_many(*sides))
-        return expanded[-1]
+        tables.append(join_many_to_many(*sides))
+        return tables[-1]
 
     monkeypatch.setattr(audience, "join_many_to_many", recording)
+    return tables
+
+
+def test_the_widest_visitor_with_many_nationalities_is_not_expanded(spark, make_data, expanded):
+    profiles = [(0, None, f"land {number}") for number in range(281)] + [(1, None, "land 7")]
+    data = make_data(profiles=profiles, access_logs=[(n, n % 3 // 2, n % 2000) for n in range(7000)])
+    result = engagement.top_pages_per_nationality(spark, data)
+    assert_matches_sql(result, data, engagement_sql.TOP_PAGES_PER_NATIONALITY)
+    assert expanded[0].count() == 2000
+
+
+def test_a_second_visitor_with_many_nationalities_is_expanded_in_many_tasks(spark, make_data, expanded):
+    profiles = [(person, None, f"land {person + number}") for person in (0, 1) for number in range(281)]
+    data = make_data(profiles=profiles, access_logs=[(n, n % 3 // 2, n % 2000) for n in range(7000)])
     result = engagement.top_pages_per_nationality(spark, data)
     assert_matches_sql(result, data, engagement_sql.TOP_PAGES_PER_NATIONALITY)
     sizes = rows_per_task(expanded[0])
     assert max(sizes) < 3 * sum(sizes) / min(8, spark.sparkContext.defaultParallelism)
 
 
+def test_a_page_that_leads_in_no_set_of_nationalities_can_lead_in_their_sum(spark, make_data):
+    profiles = [(1, None, "A"), (2, None, "A"), (2, None, "B")]
+    visits = [(1, 10)] * 3 + [(1, 30)] * 2 + [(1, 40)] + [(2, 20)] * 3 + [(2, 30)] * 2
+    data = make_data(profiles=profiles, access_logs=[(n, *visit) for n, visit in enumerate(visits)])
+    result = audience.top_pages_per_nationality(*read_tables(spark, data, "access_logs", "profiles"), k=1)
+    assert_rows(result, [("A", 1, 30, 4), ("B", 1, 20, 3)])
+
+
 @pytest.mark.parametrize("report", ["access_counts", "unvisited_friends", "connectedness", "inactive_profiles"])
 def test_reports_shuffle_the_profiles_once_and_the_rest_once(spark, small_data, configure, report):
     configure(AS_IF_LARGE)
