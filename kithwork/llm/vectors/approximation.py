@@ -7,7 +7,7 @@ are then read in the order of their lower bounds, until the next bound lies beyo
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,9 @@ class Answer(NamedTuple):
     reads: int
 
 
+_NOTHING_YET = Answer(np.zeros(0, np.int64), np.zeros(0, np.int64), 0)
+
+
 class ApproximationFile(NamedTuple):
     """Component ``d`` of vector ``i`` lies from ``marks[cells[i, d], d]`` to the next mark."""
 
@@ -42,17 +45,23 @@ class ApproximationFile(NamedTuple):
         cells = [np.searchsorted(inner, values) for inner, values in zip(marks[1:-1].T, vectors.T)]
         return cls(ids, vectors, marks, np.stack(cells, axis=1).astype(np.uint8))
 
-    def search(self, queries: np.ndarray, k: int, barred: np.ndarray) -> Iterator[Answer]:
-        """Answer each query, leaving out the vectors that are true in its row of ``barred``."""
+    def search(
+        self, queries: np.ndarray, k: int, barred: np.ndarray, earlier: Sequence[Answer] = ()
+    ) -> Iterator[Answer]:
+        """Answer each query, leaving out the vectors that are true in its row of ``barred``.
+
+        Given the ``earlier`` answers from other files, it reads only the vectors that could improve on them.
+        """
         width = self.vectors.shape[1]
         queries = np.pad(queries[:, :width], [(0, 0), (0, max(0, width - queries.shape[1]))])
         lower, upper = self._distance_bounds(queries)
         upper[barred] = np.inf
         last = min(k, len(self.ids)) - 1
         guaranteed = np.partition(upper, last, axis=1)[:, last, None]
-        for query, bounds, possible in zip(queries, lower, (lower <= guaranteed) & ~barred):
+        earlier = earlier or [_NOTHING_YET] * len(queries)
+        for query, bounds, possible, known in zip(queries, lower, (lower <= guaranteed) & ~barred, earlier):
             candidates = np.flatnonzero(possible)
-            yield self._read_until_certain(query, candidates[np.argsort(bounds[candidates])], bounds, k)
+            yield self._read_until_certain(query, candidates[np.argsort(bounds[candidates])], bounds, k, known)
 
     def _distance_bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's least and greatest possible distance from each query, from the cells alone."""
@@ -62,15 +71,17 @@ class ApproximationFile(NamedTuple):
         error = np.abs(queries) @ ((high - low) / 2 + _ROUNDING * (np.abs(low) + np.abs(high))).T
         return np.minimum(middle - error, _LONG.max), np.maximum(middle + error, _LONG.min)
 
-    def _read_until_certain(self, query: np.ndarray, candidates: np.ndarray, lower: np.ndarray, k: int) -> Answer:
+    def _read_until_certain(
+        self, query: np.ndarray, candidates: np.ndarray, lower: np.ndarray, k: int, known: Answer
+    ) -> Answer:
         """Reads come in runs that double in length, so that many ties cost few steps."""
-        ids, scores, reads = self.ids[:0], self.ids[:0], 0
+        ids, scores, reads = known.ids, known.scores, 0
         while reads < len(candidates) and (len(ids) < k or lower[candidates[reads]] <= -float(scores[-1])):
             run = candidates[reads : max(k, 2 * reads)]
             ids, scores = np.append(ids, self.ids[run]), np.append(scores, _exact_scores(self.vectors[run], query))
             best = np.lexsort([ids, ~scores])[:k]
             ids, scores, reads = ids[best], scores[best], reads + len(run)
-        return Answer(ids, scores, reads)
+        return Answer(ids, scores, known.reads + reads)
 
 
 def _exact_scores(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

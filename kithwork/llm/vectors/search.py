@@ -1,17 +1,19 @@
 """Exact top-k search of many queries among many vectors.
 
-Vectors and queries are dealt into blocks of bounded size. Each block of vectors has its own file and meets each
-block of queries once, so the work is spread evenly whatever the data, and no pair of rows is ever materialised.
+Vectors and queries are dealt into blocks of bounded size, and each block of vectors has its own file. Blocks travel
+in small bundles, and each bundle of files meets each bundle of queries once, in a tile. So the work is spread evenly
+whatever the data, and no pair of rows is ever materialised.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.llm.vectors.approximation import ApproximationFile
@@ -22,9 +24,11 @@ from kithwork.workspace import store
 BLOCK_ROWS = 8192
 BLOCK_COMPONENTS = 1 << 19
 
+# Bundles of this many blocks divide the shuffle by as much. They are smaller where that would leave tasks idle.
+_BUNDLE_BLOCKS = 8
 _QUERIES_AT_ONCE = 128
-_BLOCK_SCHEMA = "block long, ids binary, vectors binary"
-_FILE_SCHEMA = f"{_BLOCK_SCHEMA}, marks binary, cells binary"
+_BLOCK_FIELDS = "ids binary, component_type string, vectors binary"
+_FILE_FIELDS = f"{_BLOCK_FIELDS}, marks binary, cells binary"
 
 
 def to_fixed_point(embedding: Column, scale: int = 256) -> Column:
@@ -48,32 +52,56 @@ def top_k_by_inner_product(
     """
     if k < 1:
         raise ValueError("k must be at least 1")
-    asked, query_blocks = _deal(queries, block_rows)
-    stored, files = _deal(vectors, block_rows)
+    asked, stored = _number(queries, block_rows), _number(vectors, block_rows)
+    tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundle_blocks = min(max(1, math.isqrt(asked.blocks * stored.blocks // tasks)), _BUNDLE_BLOCKS)
+    query_bundles, file_bundles = (math.ceil(side.blocks / bundle_blocks) for side in (asked, stored))
 
-    def meeting_each(blocks: DataFrame, side: str, other: str, count: int) -> DataFrame:
+    def meeting_each(bundles: DataFrame, side: str, other: str, count: int) -> DataFrame:
         every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-        return blocks.select(F.struct("*").alias(side), F.col("block").alias(f"{side}_no"), every.alias(f"{other}_no"))
+        return bundles.toDF(f"{side}_no", side).withColumn(f"{other}_no", every)
 
-    tiles = meeting_each(stored.applyInArrow(_write_file, _FILE_SCHEMA), "file", "queries", query_blocks).join(
+    files = _bundle(stored, file_bundles, _write_file, _FILE_FIELDS)
+    blocks = _bundle(asked, query_bundles, _write_block, _BLOCK_FIELDS)
+    tiles = meeting_each(files, "files", "queries", query_bundles).join(
         # Spark cannot tell the size of either side before it is built, so neither may be broadcast.
-        meeting_each(asked.applyInArrow(_write_block, _BLOCK_SCHEMA), "queries", "file", files).hint("merge"),
-        ["file_no", "queries_no"],
+        meeting_each(blocks, "queries", "files", file_bundles).hint("merge"),
+        ["files_no", "queries_no"],
     )
     found = tiles.mapInArrow(partial(_search_tiles, k, skip_own_id), "query_id long, vec_id long, score long")
     best = top_per_group(found, "query_id", [F.desc("score"), "vec_id"], k)
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _deal(table: DataFrame, block_rows: int) -> tuple[GroupedData, int]:
-    """The usable rows grouped into blocks, and the number of blocks."""
+class _Numbered(NamedTuple):
+    """The usable rows of a table, how many of them fit in a block, and how many blocks that makes."""
+
+    rows: DataFrame
+    block_rows: int
+    blocks: int
+
+
+def _number(table: DataFrame, block_rows: int) -> _Numbered:
     rows = table.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     rows = rows.where(F.isnotnull("vec_id") & F.forall("vector", F.isnotnull))
-    # Blocks follow stored row numbers, not ids, so that even a much repeated id is spread.
     numbered = store(rows.withColumn("row", F.monotonically_increasing_id()), longest=F.max(F.size("vector")))
     fitting = max(1, min(block_rows, BLOCK_COMPONENTS // (numbered.figures["longest"] or 1)))
-    blocks = numbered.count // fitting + 1
-    return numbered.rows.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).groupBy("block"), blocks
+    return _Numbered(numbered.rows, fitting, numbered.count // fitting + 1)
+
+
+def _bundle(numbered: _Numbered, bundles: int, write: Callable[..., dict], fields: str) -> DataFrame:
+    """Each ``bundle`` with its written ``blocks``. It follows row numbers, so even a much repeated id is spread."""
+    size = numbered.block_rows
+
+    def pack(rows: pa.Table) -> pa.Table:
+        parts = (rows.slice(first, size) for first in range(0, len(rows), size))
+        blocks = [write(part["vec_id"].to_numpy(), _matrix(part)) for part in parts]
+        columns = {name: [block[name] for block in blocks] for name in blocks[0]}
+        listed = pa.ListArray.from_arrays([0, len(blocks)], pa.record_batch(columns).to_struct_array())
+        return pa.table({"bundle": rows["bundle"][:1], "blocks": listed})
+
+    dealt = numbered.rows.select("vec_id", "vector", F.pmod(F.xxhash64("row"), F.lit(bundles)).alias("bundle"))
+    return dealt.groupBy("bundle").applyInArrow(pack, f"bundle long, blocks array<struct<{fields}>>")
 
 
 def _matrix(rows: pa.Table) -> np.ndarray:
@@ -83,21 +111,20 @@ def _matrix(rows: pa.Table) -> np.ndarray:
     return matrix
 
 
-def _one_row(rows: pa.Table, **arrays: np.ndarray) -> pa.Table:
-    return pa.table({"block": rows["block"][:1]} | {name: [array.tobytes()] for name, array in arrays.items()})
-
+def _write_block(ids: np.ndarray, vectors: np.ndarray) -> dict:
+    """Components are stored in the narrowest signed type that holds them all."""
+    narrowest = np.min_scalar_type(min(int(vectors.min()), ~int(vectors.max())))
+    return {"ids": ids.tobytes(), "component_type": narrowest.str, "vectors": vectors.astype(narrowest).tobytes()}
 
-def _write_block(rows: pa.Table) -> pa.Table:
-    return _one_row(rows, ids=rows["vec_id"].to_numpy(), vectors=_matrix(rows))
 
-
-def _write_file(rows: pa.Table) -> pa.Table:
-    return _one_row(rows, **ApproximationFile.of(rows["vec_id"].to_numpy(), _matrix(rows))._asdict())
+def _write_file(ids: np.ndarray, vectors: np.ndarray) -> dict:
+    file = ApproximationFile.of(ids, vectors)
+    return _write_block(ids, vectors) | {"marks": file.marks.tobytes(), "cells": file.cells.tobytes()}
 
 
 def _read_block(block: dict) -> tuple[np.ndarray, np.ndarray]:
     ids = np.frombuffer(block["ids"], np.int64)
-    return ids, np.frombuffer(block["vectors"], np.int64).reshape(len(ids), -1)
+    return ids, np.frombuffer(block["vectors"], block["component_type"]).astype(np.int64).reshape(len(ids), -1)
 
 
 def _read_file(block: dict) -> ApproximationFile:
@@ -108,17 +135,25 @@ def _read_file(block: dict) -> ApproximationFile:
 
 def _search_tiles(k: int, skip_own_id: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for stored, asked in zip(batch["file"], batch["queries"]):
-            file = _read_file(stored.as_py())
-            query_ids, queries = _read_block(asked.as_py())
-            for first in range(0, len(queries), _QUERIES_AT_ONCE):
-                part = slice(first, first + _QUERIES_AT_ONCE)
-                barred = (query_ids[part, None] == file.ids) & skip_own_id
-                ids, scores, _ = zip(*file.search(queries[part], k, barred))
-                yield pa.record_batch(
-                    {
-                        "query_id": np.repeat(query_ids[part], [len(found) for found in ids]),
-                        "vec_id": np.concatenate(ids),
-                        "score": np.concatenate(scores),
-                    }
-                )
+        for stored, asked in zip(batch["files"], batch["queries"]):
+            files = [_read_file(block.as_py()) for block in stored]
+            for query_ids, queries in (_read_block(block.as_py()) for block in asked):
+                for first in range(0, len(queries), _QUERIES_AT_ONCE):
+                    part = slice(first, first + _QUERIES_AT_ONCE)
+                    yield _search_files(files, query_ids[part], queries[part], k, skip_own_id)
+
+
+def _search_files(
+    files: list[ApproximationFile], query_ids: np.ndarray, queries: np.ndarray, k: int, skip_own_id: bool
+) -> pa.RecordBatch:
+    answers = []
+    for file in files:
+        answers = list(file.search(queries, k, (query_ids[:, None] == file.ids) & skip_own_id, answers))
+    ids, scores, _ = zip(*answers)
+    return pa.record_batch(
+        {
+            "query_id": np.repeat(query_ids, [len(found) for found in ids]),
+            "vec_id": np.concatenate(ids),
+            "score": np.concatenate(scores),
+        }
+    )

@@ -30,7 +30,7 @@ def score_every_pair(queries, vectors, k):
     return found
 
 
-@pytest.mark.parametrize("block_rows", [30, 8192])
+@pytest.mark.parametrize("block_rows", [5, 30, 8192])
 def test_results_are_exact_with_ties_a_hot_vector_and_odd_rows(spark, block_rows):
     draw = np.random.default_rng(1)
     vectors = [*draw.integers(-90, 90, (150, 8)).tolist(), *draw.integers(-1, 2, (50, 8)).tolist(), *[[80] * 8] * 100]
@@ -62,6 +62,24 @@ def test_few_exact_vectors_are_read():
     assert np.mean([answer.reads for answer in answers]) < 0.05 * len(vectors)
 
 
+def test_earlier_answers_spare_reads_in_later_files():
+    vectors = np.random.default_rng(3).normal(0, 32, (8000, 64)).astype(np.int64)
+    queries, nothing_barred, answers, reads_apart = vectors[:20], np.zeros((20, 1000), bool), [], 0
+    for ids in np.arange(8000).reshape(8, 1000)[::-1]:
+        file = ApproximationFile.of(ids, vectors[ids])
+        answers = list(file.search(queries, 5, nothing_barred, answers))
+        reads_apart += sum(answer.reads for answer in file.search(queries, 5, nothing_barred))
+    assert np.array_equal([answer.ids for answer in answers], np.argsort(-queries @ vectors.T, kind="stable")[:, :5])
+    assert sum(answer.reads for answer in answers) < 0.75 * reads_apart
+
+
+def test_components_at_the_edges_of_each_integer_type_stay_exact(spark):
+    edges = [sign * 2**bits + step for bits in (7, 15, 31) for sign in (1, -1) for step in (-1, 0)]
+    rows, queries = [(number, [edge]) for number, edge in enumerate(edges)], [(-1, [1])]
+    found = top_k_by_inner_product(table(spark, queries), table(spark, rows), len(rows), block_rows=1)
+    assert_rows(found, score_every_pair(queries, rows, len(rows)))
+
+
 def test_fixed_point_rounds_down_and_rejects_unusable_vectors(spark):
     rows = [[0.5, -0.001, 0.999], [], None, [1.0, None], [math.nan], [-math.inf]]
     embeddings = small_table(spark, enumerate(rows), "vec_id long, embedding array<float>")
