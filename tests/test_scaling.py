@@ -57,6 +57,19 @@ def test_the_million_paths_through_one_person_are_spread_over_the_tasks(spark):
     assert len(sizes) == spark.sparkContext.defaultParallelism and max(sizes) < 2.5 * sum(sizes) / len(sizes)
 
 
+def test_a_hot_key_that_the_other_side_lacks_is_spread(spark, monkeypatch):
+    left, right = spark.range(6000).selectExpr("id", "if(id = 0, 1L, 0L) as key"), spark.range(1, 2).toDF("key")
+    shuffled, repartition = [], type(left).repartition
+
+    def recording(*arguments):
+        shuffled.append(repartition(*arguments))
+        return shuffled[-1]
+
+    monkeypatch.setattr(type(left), "repartition", recording)
+    assert_rows(join_many_to_many(left, right, "key", slice_pairs=20), [(1, 0)])
+    assert max(rows_per_task(shuffled[0])) < 3 * 6000 / min(8, spark.sparkContext.defaultParallelism)
+
+
 @pytest.fixture
 def expanded(monkeypatch):
     """Records the tables that result from expanding sets of nationalities."""
