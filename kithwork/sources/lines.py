@@ -9,10 +9,14 @@ from kithwork.folders import Folder
 from kithwork.operators.ranking import running_totals
 from kithwork.operators.skew import skew_join
 from kithwork.sources.delimited import Reader
-from kithwork.workspace import store
+from kithwork.workspace import estimated_bytes, store
 
 _SCHEME = r"^[^/]*:(?://[^/]*)?+"
 
+_BYTES_PER_TASK = 16 << 20
+_FILES_PER_TASK = 2000
+_MOST_TASKS = 100_000
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """One row per line of every file under ``path``: ``line_id``, ``file_name``, ``line_no`` and ``line``."""
@@ -45,7 +49,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     if "line_no" in scanned.columns:
         return scanned
     block = ["file_name", "block_start"]
-    landed = store(scanned.withColumn("serial", F.monotonically_increasing_id())).rows
+    landed = store(_in_full_tasks(scanned).withColumn("serial", F.monotonically_increasing_id())).rows
     sizes = landed.groupBy(block).agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
     blocks = store(
         running_totals(sizes, block, lines_so_far=F.col("size"))
@@ -56,3 +60,9 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     return skew_join(landed, blocks, block).select(
         line_id.alias("line_id"), "file_name", (line_id - F.col("file_first_id") + 1).alias("line_no"), "line"
     )
+
+
+def _in_full_tasks(scanned: DataFrame) -> DataFrame:
+    """Spark counts every file as some megabytes, so it would start a task for every few tiny ones."""
+    needed = estimated_bytes(scanned) // _BYTES_PER_TASK + len(scanned._jdf.inputFiles()) // _FILES_PER_TASK
+    return scanned.coalesce(min(scanned.sparkSession.sparkContext.defaultParallelism + needed, _MOST_TASKS))

@@ -119,6 +119,17 @@ def test_lines_are_numbered_in_file_order_even_when_files_are_split(spark, tmp_p
         assert_rows(read_lines(spark, str(tmp_path / path)).select("file_name").distinct(), [("c.txt",)])
 
 
+def test_tiny_files_share_their_tasks(spark, tmp_path, configure, monkeypatch):
+    files = {f"{number:03d}.txt": [f"{number},0", f"{number},1"] for number in range(300)}
+    for name, lines in files.items():
+        (tmp_path / name).write_text("".join(f"{line}\n" for line in lines))
+    configure({"spark.sql.files.maxPartitionBytes": "4m"})
+    stored = []
+    monkeypatch.setattr("kithwork.sources.lines.store", lambda rows: stored.append(rows) or store(rows))
+    assert_rows(read_lines(spark, str(tmp_path)), lines_of(files))
+    assert stored[0].rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_inputs_are_found_by_name_or_by_path(spark, small_data, tmp_path):
     read_table(spark, small_data, "hobbies").write.parquet(str(tmp_path / "no_suffix"))
     assert read_table(spark, {"hobbies": str(tmp_path / "no_suffix")}, "hobbies").count() == 444
