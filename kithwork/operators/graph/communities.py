@@ -6,11 +6,12 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kithwork.folders import Folder
 from kithwork.operators.graph.components import name_groups
 from kithwork.operators.graph.links import LinkIndex, both_ways, indexed, undirected_links
-from kithwork.operators.reshape import stack
-from kithwork.operators.skew import skew_join
-from kithwork.workspace import scratch_folder, store
+from kithwork.operators.reshape import fan_out, stack, total
+from kithwork.operators.skew import BROADCAST_ROWS, SlicedKey, join_stored
+from kithwork.workspace import Stored, scratch_folder, store
 
 
 def friend_communities(friends: DataFrame, min_gain: float = 0.0) -> DataFrame:
@@ -22,6 +23,8 @@ def friend_communities(friends: DataFrame, min_gain: float = 0.0) -> DataFrame:
 
     Labels travel only along links, so a circle never spans two networks. Every choice follows from counts
     and hashes of ids, so the same input gives the same result under any partitioning.
+
+    Once few people move, votes are sent only to those who could. The others are certain to stay where they are.
     """
     if min_gain < 0:
         raise ValueError("the least gain cannot be negative")
@@ -29,22 +32,39 @@ def friend_communities(friends: DataFrame, min_gain: float = 0.0) -> DataFrame:
         links = store(both_ways(undirected_links(friends)), scratch)
         with indexed(links.rows, links.count) as index:
             degrees = store(links.rows.groupBy("source").agg(F.count("*").alias("degree")), scratch).rows
+            voters = SlicedKey(degrees.toDF("person_id", "degree"), links.count)
             people, best, highest = store(_first_labels(index, degrees), scratch).rows, None, -math.inf
+            amounts = people.selectExpr("label", "degree as volume")
             for sweep in itertools.count():
-                swept = store(_sweep(index, people, links.count, sweep), **_modularity_sums())
-                if (modularity := _modularity(swept.figures, links.count)) <= highest + min_gain:
+                volumes = _volumes(amounts, scratch)
+                people = join_stored(people, volumes, "label")
+                due = _due(index, best, people, links.count, scratch) if best else None
+                swept = store(_sweep(index, voters, people, due, links.count, sweep), **_sweep_sums())
+                if (modularity := _modularity(swept.figures | volumes.figures, links.count)) <= highest + min_gain:
                     swept.folder.delete()
                     break
                 if best:
                     best.folder.delete()
                 best, highest = swept, modularity
-                people = swept.rows.select("person_id", "degree", "label")
-    return name_groups(best.rows.selectExpr("person_id", "own_label as label"), "community")
+                people, amounts = swept.rows, stack(volumes.rows, _moved_volumes(swept.rows))
+    return name_groups(best.rows.selectExpr("person_id", "coalesce(left_label, label) as label"), "community")
+
+
+def _volumes(amounts: DataFrame, scratch: Folder) -> Stored:
+    """Every circle's ``volume``, which is the sum of its members' degrees."""
+    volumes = amounts.groupBy("label").agg(F.sum("volume").alias("volume")).where("volume > 0")
+    return store(volumes, scratch, squared_volumes=F.sum(F.expr("cast(volume as decimal(18)) * volume")))
 
 
-def _modularity_sums() -> dict[str, Column]:
-    """Exact sums that measure the circles which a sweep started from, and that cost no pass of their own."""
-    return {"inside": F.sum("own_friends"), "squared_volumes": F.sum(F.expr("decimal(degree) * own_volume"))}
+def _moved_volumes(swept: DataFrame) -> DataFrame:
+    gained = {"label": F.col("label"), "volume": F.col("degree")}
+    lost = {"label": F.col("left_label"), "volume": -F.col("degree")}
+    return swept.where(F.isnotnull("left_label")).select(fan_out(gained, lost))
+
+
+def _sweep_sums() -> dict[str, Column]:
+    """Link ends inside the circles that a sweep started from, and those of the people whom it moved."""
+    return {"inside": F.sum("own_friends"), "moved": total(F.when(F.isnotnull("left_label"), F.col("degree")))}
 
 
 def _modularity(sums: dict, link_ends: int) -> float:
@@ -67,27 +87,59 @@ def _first_labels(index: LinkIndex, degrees: DataFrame) -> DataFrame:
     )
 
 
-def _sweep(index: LinkIndex, people: DataFrame, link_ends: int, sweep: int) -> DataFrame:
-    """Everyone's next ``label``, and figures on their own circle. A circle's volume is the sum of its degrees."""
-    people = skew_join(people, people.groupBy("label").agg(F.sum("degree").alias("volume")), "label")
+def _gain(friends: str, others_volume: Column, link_ends: int) -> Column:
+    return F.col(friends) - F.col("degree") * (others_volume / max(link_ends, 1))
+
+
+def _due(index: LinkIndex, swept: Stored, people: DataFrame, link_ends: int, scratch: Folder) -> Stored | None:
+    """The people whose choice must be made again, or None if they are too many to single out.
+
+    If neither someone nor any of their friends has moved, their counts still hold. No circle gains them more than
+    the friends they have in it, so they stay for as long as their own gains them at least ``rival_friends``.
+    """
+    if swept.figures["moved"] > min(swept.count, 2 * BROADCAST_ROWS):
+        return None
+    moved = swept.rows.where(F.isnotnull("left_label")).select("person_id")
+    torn = people.where(_gain("own_friends", F.col("volume") - F.col("degree"), link_ends) < F.col("rival_friends"))
+    told = index.send(moved.toDF("source")).select("target")
+    due = store(moved.union(torn.select("person_id")).union(told).distinct(), scratch)
+    return due if due.count <= BROADCAST_ROWS else None
+
+
+def _sweep(
+    index: LinkIndex, voters: SlicedKey, people: DataFrame, due: Stored | None, link_ends: int, sweep: int
+) -> DataFrame:
+    """Everyone's next ``label``, the ``left_label`` of those who move, and counts of friends from before the moves."""
     votes = index.send(people.selectExpr("person_id as source", "label", "volume"))
-    options = (
-        stack(votes.withColumnRenamed("target", "person_id"), people.drop("degree"))
-        .groupBy("person_id", "label", "volume")
-        .agg(F.count("source").alias("friends"))
-    )
-    own = people.withColumnsRenamed({"label": "own_label", "volume": "own_volume"})
+    votes = votes.selectExpr("target as person_id", "label", "volume")
+    if due is None:
+        return _choose(voters, votes, people, link_ends, sweep)
+    votes, choosing = (join_stored(rows, due, "person_id", "left_semi") for rows in (votes, people))
+    staying = join_stored(people, due, "person_id", "left_anti").drop("volume", "left_label")
+    return stack(_choose(voters, votes, choosing, link_ends, sweep), staying)
+
+
+def _choose(voters: SlicedKey, votes: DataFrame, people: DataFrame, link_ends: int, sweep: int) -> DataFrame:
+    """The best circle for each of ``people``. All vote for their own once, so that staying is always an option."""
+    ballots = voters.deal(votes.union(people.select(votes.columns)), "label")
+    options = ballots.groupBy(*voters.columns, "label", "volume").count()
+    own = people.selectExpr("person_id", "degree", "label as own_label", "volume as own_volume")
 
     stays = F.col("label") == F.col("own_label")
     others_volume = F.when(stays, F.col("volume") - F.col("degree")).otherwise(F.col("volume"))
-    gain = F.col("friends") - F.col("degree") * (others_volume / max(link_ends, 1))
     # All move at once, so two people could swap circles for ever. Only every other may go to a smaller one.
     larger = F.expr("(volume, label) >= (own_volume as volume, own_label as label)")
     lucky = F.xxhash64(F.lit(sweep), "person_id") % 2 == 0
-    preference = F.struct(gain, stays, F.xxhash64("label"), "label")
+    preference = F.struct(_gain("friends", others_volume, link_ends), stays, F.xxhash64("label"), "label")
     return (
-        skew_join(options, own, "person_id")
-        .where(larger | lucky)
-        .groupBy("person_id", "degree", "own_label", "own_volume")
-        .agg(F.max(preference)["label"].alias("label"), F.max(F.when(stays, F.col("friends"))).alias("own_friends"))
+        voters.join(options, own)
+        .withColumn("friends", F.col("count") - stays.cast("long"))
+        .groupBy("person_id", "degree", "own_label")
+        .agg(
+            F.max(F.when(larger | lucky, preference))["label"].alias("label"),
+            F.max(F.when(stays, F.col("friends"))).alias("own_friends"),
+            F.max(F.when(~stays, F.col("friends"))).alias("rival_friends"),
+        )
+        .withColumn("left_label", F.when(~stays, F.col("own_label")))
+        .drop("own_label")
     )

@@ -1,23 +1,32 @@
 """Ways to keep one very frequent key from landing in a single task."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kithwork.workspace import estimated_bytes, store
+from kithwork.workspace import Stored, estimated_bytes, small_table, store
 
 # A key with no more rows than this is quick work for one task, whatever its share of the table.
 HOT_KEY_ROWS = 10_000
 SLICE_PAIRS = 20_000
+# So many rows of one or two numbers take some tens of megabytes as a hash table.
+BROADCAST_ROWS = 1_000_000
 
 # Files of this size are quick work for one task, so they are not worth searching for hot keys.
 _ONE_TASK_BYTES = 32 << 20
 _PAIRS_PER_TASK = 4_000_000
+_ROWS_PER_TASK = 2_000_000
 _MOST_TASKS = 100_000
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = _ROWS_PER_TASK) -> int:
+    """Enough tasks to use every core and to keep each one's share of ``rows`` the same however many there are."""
+    return min(max(spark.sparkContext.defaultParallelism, math.ceil(rows / rows_per_task)), _MOST_TASKS)
+
+
 def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which adaptive execution is always free to split the hot keys of ``rows``.
 
@@ -31,6 +40,45 @@ def skew_join(rows: DataFrame, other: DataFrame, on: str | Sequence[str], how: s
     return left.join(right, [*keys, "_route"], how).drop("_route")
 
 
+def join_stored(rows: DataFrame, other: Stored, key: str, how: str = "inner") -> DataFrame:
+    """Join with a narrow stored table. Up to ``BROADCAST_ROWS`` it is broadcast, so ``rows`` stay where they are."""
+    if other.count <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(other.rows), key, how)
+    return skew_join(rows, other.rows, key, how)
+
+
+class SlicedKey:
+    """A partitioning by an id, under which rows are aggregated and then joined on that id in a single shuffle.
+
+    ``sizes`` has the id and its number of rows, out of ``total``. An id with more than one task's share is cut into
+    slices. Aggregates between ``deal`` and ``join`` must group by ``columns``.
+    """
+
+    def __init__(self, sizes: DataFrame, total: int):
+        spark, (self._key, size) = sizes.sparkSession, sizes.columns
+        self._tasks = tasks_for(spark, total)
+        share = max(1, math.ceil(total / self._tasks))
+        hot = [(key, math.ceil(4 * rows / share)) for key, rows in sizes.where(F.col(size) > share).collect()]
+        self._hot = F.broadcast(small_table(spark, hot, f"{self._key} long, _slices int")) if hot else None
+        self.columns = [self._key, "_slice"] if hot else [self._key]
+
+    def _with_slice(self, rows: DataFrame, choice: Column) -> DataFrame:
+        if self._hot is None:
+            return rows
+        sliced = rows.join(self._hot, self._key, "left").fillna({"_slices": 1})
+        return sliced.withColumn("_slice", choice).drop("_slices")
+
+    def deal(self, rows: DataFrame, by: str) -> DataFrame:
+        """Shuffle ``rows``. Those that agree in the id and in ``by`` get into the same slice."""
+        return self._with_slice(rows, F.pmod(F.hash(by), F.col("_slices"))).repartition(self._tasks, *self.columns)
+
+    def join(self, dealt: DataFrame, facts: DataFrame) -> DataFrame:
+        """An inner join with ``facts``, which has one row per id and is copied to every slice."""
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
+        copied = self._with_slice(facts, every_slice).repartition(self._tasks, *self.columns)
+        return dealt.join(copied.hint("shuffle_hash"), self.columns).drop("_slice")
+
+
 def summarise_by(rows: DataFrame, key: str, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Apply ``summarise``, a chain of aggregates that all group by ``key``, with one shuffle for ordinary keys.
 

@@ -168,6 +168,21 @@ def test_communities_are_refined_until_the_modularity_stops_rising(spark, small_
     assert sql_rows(small_data, MODULARITY, result=result)[0][0] == pytest.approx(max(seen))
 
 
+def test_late_sweeps_ask_few_people_and_find_the_circles_of_full_sweeps(spark, small_data, monkeypatch):
+    asked, choose = [], communities._choose
+
+    def recording(voters, votes, people, *more):
+        asked.append(people.count())
+        return choose(voters, votes, people, *more)
+
+    monkeypatch.setattr(communities, "_choose", recording)
+    result = rows_of(graph.friend_communities(spark, small_data))
+    assert asked[0] == len(result) and asked[-1] < len(result) / 2
+    monkeypatch.setattr(communities, "_due", lambda *_: None)
+    monkeypatch.setattr("kithwork.operators.skew.BROADCAST_ROWS", 0)
+    assert_rows(graph.friend_communities(spark, small_data), result)
+
+
 def test_communities_recover_planted_circles_despite_a_hub_and_under_any_partitioning(spark, make_data):
     circles = [range(start, start + 12) for start in range(1, 97, 12)]
     pairs = [pair for circle in circles for pair in combinations(circle, 2)] + [(n, 1000) for n in range(1, 97)]
