@@ -19,6 +19,8 @@ BROADCAST_ROWS = 1_000_000
 _ONE_TASK_BYTES = 32 << 20
 _PAIRS_PER_TASK = 4_000_000
 _ROWS_PER_TASK = 2_000_000
+# A chain of aggregates or windows in one stage holds each row several times over.
+_CHAINED_ROWS_PER_TASK = 500_000
 _MOST_TASKS = 100_000
 
 
@@ -84,8 +86,10 @@ def summarise_by(rows: DataFrame, key: str, summarise: Callable[[DataFrame], Dat
 
     Only the rows of hot keys are shuffled again for each aggregate, which spreads them by its other columns.
     """
-    ordinary, hot = _split_hot_if_large(rows, key)
-    summary = summarise(ordinary.repartition(key))
+    if estimated_bytes(rows) <= _ONE_TASK_BYTES:
+        return summarise(rows.repartition(key))
+    ordinary, hot = partition_ordinary(rows, key)
+    summary = summarise(ordinary)
     return summary if hot is None else summary.union(summarise(hot))
 
 
@@ -138,10 +142,27 @@ def split_hot(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[
     A key is hot if it has more than ``hot_rows`` rows and would fill more than half of an average shuffle
     partition by itself. So the list of hot keys has at most two entries per partition.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(key).count()
-    half_share = sizes.select(F.sum("count")).scalar() / (2 * partitions)
-    hot = [row[key] for row in sizes.where(F.col("count") > F.greatest(half_share, F.lit(hot_rows))).collect()]
+    return _split_above(rows, key, max(hot_rows, rows.count() / (2 * _shuffle_partitions(rows))))
+
+
+def partition_ordinary(rows: DataFrame, key: str, hot_rows: int = HOT_KEY_ROWS) -> tuple[DataFrame, DataFrame | None]:
+    """Like ``split_hot``, with the ordinary rows shuffled by ``key`` into partitions of a bounded number of rows.
+
+    Adaptive execution sizes a partition by its compressed bytes, and rows of a few numbers take dozens of times
+    that in memory. So the number of partitions follows the number of rows, and what counts as hot follows that.
+    """
+    total = rows.count()
+    tasks = tasks_for(rows.sparkSession, total, _CHAINED_ROWS_PER_TASK)
+    ordinary, hot = _split_above(rows, key, max(hot_rows, total / (2 * max(tasks, _shuffle_partitions(rows)))))
+    return ordinary.repartition(tasks, key), hot
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _split_above(rows: DataFrame, key: str, most_rows: float) -> tuple[DataFrame, DataFrame | None]:
+    hot = [row[key] for row in rows.groupBy(key).count().where(F.col("count") > most_rows).collect()]
     if not hot:
         return rows, None
     listed = F.col(key).isin([value for value in hot if value is not None])
