@@ -1,41 +1,87 @@
 """Friends of friends, ranked by how many of a person's friends list them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kithwork.operators.graph.degrees import link_degrees
 from kithwork.operators.graph.links import directed_links
 from kithwork.operators.ranking import first_free_positions, rank_within, top_per_group
-from kithwork.operators.reshape import stack
-from kithwork.operators.skew import join_many_to_many, skew_join
-from kithwork.workspace import store
+from kithwork.operators.reshape import stack, total
+from kithwork.operators.skew import join_many_to_many, join_stored, skew_join, tasks_for
+from kithwork.workspace import Stored, store
 
 # Someone with fewer links than this on either side passes on few paths per link, so is never a hub.
 MIN_HUB_LINKS = 64
 
+# The longest list of friends that travels as one value. Its square bounds the paths that one task gets for a person.
+_LONGEST_LIST = 1000
+
 
 def friend_suggestions(friends: DataFrame, k: int = 10, min_hub_links: int = MIN_HUB_LINKS) -> DataFrame:
     """Each person's ``k`` best candidates, exactly: ``position``, ``suggested_id`` and ``via_friends``.
 
-    Paths through ordinary people are counted one by one, with those of a busy person spread over many tasks.
+    Most people get their friends' lists whole, and have them counted and ranked in one task. Busy people, who have
+    a long list or who list a hub or someone with a long list, have their paths spread over many tasks one by one.
     A hub has too many paths even for that, so paths through hubs are never formed: see ``_with_hubs``.
     """
-    links = store(directed_links(friends))
-    hubs = store(_hubs(links.rows, links.count, min_hub_links))
+    links = store(directed_links(friends), large_ids=F.count_if(F.col("target").try_cast("int").isNull()))
+    is_hub = _is_hub(links.count, min_hub_links)
+    is_wide = is_hub | (F.col("out") > _LONGEST_LIST)
+    paths = total(F.when(~is_wide, F.col("out") * F.col("in")))
+    degrees = store(link_degrees(links.rows), hubs=F.count_if(is_hub), wide=F.count_if(is_wide), paths=paths)
     first_hop, second_hop = links.rows.toDF("person_id", "friend"), links.rows.toDF("friend", "suggested_id")
-    if hubs.count:
-        candidates = _with_hubs(first_hop, second_hop, hubs.rows, k)
-    else:
-        candidates = _count_paths(join_many_to_many(first_hop, second_hop, "friend"), first_hop)
+    tasks = tasks_for(friends.sparkSession, links.count + degrees.figures["paths"])
+    narrow = not links.figures["large_ids"]
+    if not degrees.figures["wide"]:
+        return _best(_count_lists(first_hop, second_hop, tasks, narrow), k)
+
+    wide = store(degrees.rows.where(is_wide).selectExpr("person_id as friend"))
+    busy = store(join_stored(first_hop, wide, "friend", "left_semi").select("person_id").union(wide.rows).distinct())
+    hubs = store(degrees.rows.where(is_hub).selectExpr("person_id as friend")).rows if degrees.figures["hubs"] else None
+    short_hops = (
+        join_stored(first_hop, busy, "person_id", "left_anti"),
+        join_stored(second_hop, wide, "friend", "left_anti"),
+    )
+    of_busy = _count_for_busy(first_hop, second_hop, busy, hubs, k)
+    return _best(_count_lists(*short_hops, tasks, narrow), k).union(_best(of_busy, k))
+
+
+def _best(candidates: DataFrame, k: int) -> DataFrame:
     best = top_per_group(candidates, "person_id", [F.desc("via_friends"), "suggested_id"], k)
     return best.select("person_id", "position", "suggested_id", "via_friends")
 
 
-def _hubs(links: DataFrame, link_count: int, min_links: int) -> DataFrame:
-    """Each ``friend`` with more paths through them than the graph has links. At most sqrt(links) can be."""
-    paths = F.col("out").cast("double") * F.col("in")
-    is_hub = (F.least("out", "in") >= min_links) & (paths > link_count)
-    return link_degrees(links).where(is_hub).selectExpr("person_id as friend")
+def _is_hub(link_count: int, min_links: int) -> Column:
+    """Whether someone has more paths through them than the graph has links. At most sqrt(links) can."""
+    return (F.least("out", "in") >= min_links) & (F.col("out").cast("double") * F.col("in") > link_count)
+
+
+def _count_lists(first_hop: DataFrame, second_hop: DataFrame, tasks: int, narrow: bool) -> DataFrame:
+    """``via_friends`` from a shuffle of one row per link. With ``narrow``, the ids are known to fit in 32 bits."""
+    id_type = dict(second_hop.dtypes)["suggested_id"]
+    packed = F.col("suggested_id").cast("int" if narrow and id_type == "bigint" else id_type)
+    lists = store(second_hop.groupBy("friend").agg(F.collect_list(packed).alias("ids"))).rows
+    received = first_hop.join(lists, "friend").select("person_id", "ids", F.lit(False).alias("listed"))
+    return (
+        received.union(lists.withColumn("listed", F.lit(True)))
+        .repartition(tasks, "person_id")
+        .select("person_id", "listed", F.explode(F.col("ids").cast(f"array<{id_type}>")).alias("suggested_id"))
+        .where("person_id <> suggested_id")
+        .groupBy("person_id", "suggested_id")
+        .agg(F.count("*").alias("via_friends"), F.max("listed").alias("listed"))
+        .where("not listed")
+        .drop("listed")
+    )
+
+
+def _count_for_busy(
+    first_hop: DataFrame, second_hop: DataFrame, busy: Stored, hubs: DataFrame | None, k: int
+) -> DataFrame:
+    first_hop = store(join_stored(first_hop, busy, "person_id", "left_semi")).rows
+    second_hop = join_stored(second_hop, store(first_hop.select("friend").distinct()), "friend", "left_semi")
+    if hubs is not None:
+        return _with_hubs(first_hop, second_hop, hubs, k)
+    return _count_paths(join_many_to_many(first_hop, second_hop, "friend"), first_hop)
 
 
 def _count_paths(paths: DataFrame, first_hop: DataFrame) -> DataFrame:

@@ -11,11 +11,16 @@ from kithwork.operators.models.inactivity import HORIZON_DAYS
 from kithwork.operators.models.logistic import fit_logistic
 from kithwork.operators.ranking import first_free_positions, number_pinned, pin, top_per_group
 from kithwork.operators.reshape import stack
-from kithwork.operators.skew import skew_join
+from kithwork.operators.skew import SlicedKey, join_stored, skew_join, summarise_by
 from kithwork.workspace import store
 
 _PAIR = ["by_who", "what_page"]
 
+# Of any time, only the period matters: before the last days, from which the model learns, or within them.
+_EARLY, _LATELY, _AT_CUTOFF = range(3)
+# Nearly everyone finds their unseen pages among this many at the head of the board.
+_HEAD_PAGES = 500
+
 
 def recommend_pages(
     access_logs: DataFrame,
@@ -31,56 +36,58 @@ def recommend_pages(
     their friends list, and the ``k`` most visited pages that they have not seen. How likely an offer is to be
     taken up is learned from the first visits of the last ``horizon_days`` before the cutoff.
     """
-    contacts = store(_contacts(access_logs, friends, cutoff)).rows
-    visits = contacts.where(F.isnotnull("visited"))
+    rehearsal = cutoff - timedelta(days=horizon_days)
+    accesses = _pairs_before(access_logs.select(*_PAIR, "access_time"), "visited", rehearsal, cutoff)
+    visits = store(summarise_by(accesses, "by_who", lambda rows: _earliest(rows, _PAIR))).rows
     board = number_pinned(pin(visits.groupBy("what_page").count().orderBy(F.desc("count"), "what_page")))
     board = store(board.selectExpr("what_page", "position as rank", "count as audience")).rows
-    visitors = store(visits.groupBy("by_who").agg(F.min("visited").alias("joined"))).rows
-    popular = store(_unseen_pages(visitors.select("by_who"), visits.select(_PAIR), board, k)).rows
-    listings = contacts.where(F.isnotnull("listed")).select(_PAIR).toDF("person_id", "my_friend")
-    circle = friend_suggestions(listings, breadth * k).drop("position").toDF(*_PAIR, "via_friends")
-
-    rehearsal = local_time(cutoff - timedelta(days=horizon_days))
-    unseen_then = F.isnull("visited") | (F.col("visited") >= rehearsal)
-    offers = store(_offers(contacts, circle, popular, visitors, board).where(unseen_then)).rows
-    features = _features(rehearsal)
-    examples = offers.where(F.col("joined") < rehearsal).withColumns({**features, "taken": F.isnotnull("visited")})
+    visitors = store(visits.groupBy("by_who").agg(F.min("visited").alias("joined"), F.count("*").alias("seen"))).rows
+    popular = store(_unseen_pages(visitors, visits.select(_PAIR), board, k))
+    dated = friends.select("person_id", "my_friend", F.col("friendship_date").cast("timestamp_ntz"))
+    listings = _pairs_before(dated, "listed", rehearsal, cutoff)
+    circle = friend_suggestions(listings.select(_PAIR).toDF("person_id", "my_friend"), breadth * k)
+    circle = circle.drop("position").toDF(*_PAIR, "via_friends")
+
+    contacts = stack(visits, listings, listings.toDF("what_page", "by_who", "listed_back"))
+    by_visitor = SlicedKey(contacts.groupBy("by_who").count(), contacts.count() + (breadth + 1) * popular.count)
+    offers = store(_offers(by_visitor, stack(contacts, circle), popular.rows, visitors, board)).rows
+    features = _features(F.lit(_LATELY))
+    examples = offers.where(F.col("joined") == _EARLY).withColumns({**features, "taken": F.isnotnull("visited")})
     chance = fit_logistic(examples, list(features), "taken").alias("chance")
 
-    scored = offers.where(F.isnull("visited")).withColumns(_features(local_time(cutoff))).select(*_PAIR, "rank", chance)
-    return top_per_group(scored, "by_who", [F.desc("chance"), "rank"], k).select("by_who", "position", "what_page")
+    unseen = offers.where(F.isnull("visited")).withColumns(_features(F.lit(_AT_CUTOFF)))
+    best_first = [F.desc("chance"), F.desc("audience"), "what_page"]
+    best = top_per_group(unseen.select(*_PAIR, "audience", chance), "by_who", best_first, k)
+    return best.select("by_who", "position", "what_page")
+
+
+def _pairs_before(events: DataFrame, name: str, rehearsal: datetime, cutoff: datetime) -> DataFrame:
+    """Of rows of two ids and a time, the pairs of different people before ``cutoff``, with their period as ``name``."""
+    period = F.when(F.col("time") < local_time(rehearsal), _EARLY).otherwise(_LATELY)
+    earlier = events.toDF(*_PAIR, "time").where(F.col("time") < local_time(cutoff))
+    return earlier.where("by_who <> what_page").select(*_PAIR, period.alias(name))
 
 
-def _contacts(access_logs: DataFrame, friends: DataFrame, cutoff: datetime) -> DataFrame:
-    """For each visitor and page, when the visitor first ``visited`` it, ``listed`` it and was ``listed_back``."""
-    accesses = access_logs.where(F.col("access_time") < local_time(cutoff))
-    listings = friends.withColumn("since", F.col("friendship_date").cast("timestamp_ntz")).where(
-        F.col("since") < local_time(cutoff)
-    )
-    return (
-        stack(
-            accesses.selectExpr(*_PAIR, "access_time as visited"),
-            listings.selectExpr("person_id as by_who", "my_friend as what_page", "since as listed"),
-            listings.selectExpr("my_friend as by_who", "person_id as what_page", "since as listed_back"),
-        )
-        .where("by_who <> what_page")
-        .groupBy(_PAIR)
-        .agg(*(F.min(name).alias(name) for name in ("visited", "listed", "listed_back")))
-    )
+def _earliest(rows: DataFrame, keys: list[str]) -> DataFrame:
+    return rows.groupBy(keys).agg(*(F.min(name).alias(name) for name in rows.columns if name not in keys))
 
 
 def _offers(
-    contacts: DataFrame, circle: DataFrame, popular: DataFrame, visitors: DataFrame, board: DataFrame
+    by_visitor: SlicedKey, facts: DataFrame, popular: DataFrame, visitors: DataFrame, board: DataFrame
 ) -> DataFrame:
     """The pages on offer to each visitor, once each, with all that is known of the pair, the page and the visitor.
 
     The popular pages are all those down to the visitor's last unseen one, so that lately visited ones are examples.
+    A page that was visited early is neither an example nor new.
     """
-    facts = (F.min(name).alias(name) for name in ("visited", "listed", "listed_back", "via_friends"))
-    pairs = stack(contacts, circle, popular.select(_PAIR)).groupBy(_PAIR).agg(*facts)
+    dealt = by_visitor.deal(stack(facts, popular.select(_PAIR)), "what_page")
+    pairs = _earliest(dealt, [*by_visitor.columns, "what_page"]).where(~F.col("visited").eqNullSafe(_EARLY))
     depths = popular.groupBy("by_who").agg(F.max("rank").alias("depth"))
-    known = skew_join(skew_join(pairs, visitors.join(depths, "by_who"), "by_who"), board, "what_page")
-    return known.where("coalesce(listed, listed_back) is not null or via_friends is not null or rank <= depth")
+    known = by_visitor.join(pairs, visitors.drop("seen").join(depths, "by_who"))
+    is_stranger = F.isnull(F.coalesce("listed", "listed_back", "via_friends"))
+    # Nothing before or after is partitioned by page, so Spark can split a hot page of this plain join.
+    ranked = known.withColumn("depth", F.when(is_stranger, F.col("depth"))).join(board, "what_page")
+    return ranked.where("depth is null or rank <= depth").drop("rank", "depth")
 
 
 def _features(now: Column) -> dict[str, Column]:
@@ -103,8 +110,15 @@ def _features(now: Column) -> dict[str, Column]:
 
 
 def _unseen_pages(visitors: DataFrame, used: DataFrame, board: DataFrame, k: int) -> DataFrame:
-    """For each visitor, the ``k`` highest pages on the board that are neither their own nor among ``used``."""
+    """For each visitor, the ``k`` highest pages on the board that are neither their own nor among ``used``.
+
+    They lie within the first ``seen`` + 1 + ``k`` places, so the head of the board is enough for most visitors.
+    """
     excluded = used.union(visitors.select("by_who", "by_who"))
-    taken = skew_join(excluded, board, "what_page").selectExpr("by_who", "rank as position")
+    avid = store(visitors.where(F.col("seen") + 1 + k > _HEAD_PAGES).select("by_who"))
+    in_head = F.col("rank") <= _HEAD_PAGES
+    high = excluded.join(F.broadcast(board.where(in_head)), "what_page")
+    low = skew_join(join_stored(excluded, avid, "by_who", "left_semi"), board.where(~in_head), "what_page")
+    taken = high.unionByName(low).selectExpr("by_who", "rank as position")
     free = first_free_positions(visitors, taken, "by_who", k).withColumnRenamed("position", "rank")
     return skew_join(free, board, "rank")

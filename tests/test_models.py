@@ -1,5 +1,7 @@
 """Models are measured on behaviour that they were not shown."""
 
+import random
+import re
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -9,10 +11,10 @@ from pyspark.sql import functions as F
 from kithwork.functions.times import DEFAULT_CUTOFF, local_time
 from kithwork.operators.models import inactivity, recommendations
 from kithwork.operators.models.logistic import fit_logistic
-from kithwork.plans import clusters, graph, kmeans, models
+from kithwork.plans import clusters, graph, graph_sql, kmeans, models
 from kithwork.plans.social_sql import CUTOFF
 from kithwork.sources.inputs import read_tables
-from tests.support import assert_rows, rows_of, sql_rows
+from tests.support import assert_matches_sql, assert_rows, final_plan, listings, rows_of, sql_rows
 
 # The pairs that could be recommended, in the order of a recommender that knows only popularity.
 CANDIDATES = f"""
@@ -114,6 +116,33 @@ def test_visitors_who_have_seen_nearly_everything_get_what_is_left(spark, make_d
     assert_valid_recommendations(models.recommend_pages(spark, data), data)
 
 
+def test_friends_of_friends_are_counted_and_ranked_without_shuffling_single_paths(spark, make_data):
+    data = make_data(friends=listings((n, (n + step) % 50) for n in range(50) for step in (1, 2, 3, 7)))
+    result = graph.friend_suggestions(spark, data)
+    plan = final_plan(result)
+    assert not re.search(r"Exchange hashpartitioning\(.*suggested_id", plan)
+    assert plan.count("Exchange hashpartitioning(person_id") == 1
+    assert_matches_sql(result, data, graph_sql.FRIEND_SUGGESTIONS)
+
+
+@pytest.mark.parametrize("first_id", [-20, 2**31 - 20])
+def test_friends_of_friends_are_exact_with_long_lists_and_large_ids(spark, make_data, monkeypatch, first_id):
+    monkeypatch.setattr("kithwork.operators.graph.suggestions._LONGEST_LIST", 8)
+    draw, people = random.Random(3), range(first_id, first_id + 60)
+    pairs = [(person, friend) for person in people for friend in draw.sample(people, 4 if person % 15 else 30)]
+    data = make_data(friends=listings(pairs))
+    assert_matches_sql(graph.friend_suggestions(spark, data), data, graph_sql.FRIEND_SUGGESTIONS)
+
+
+def test_unseen_pages_are_found_beyond_the_head_of_the_board(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "_HEAD_PAGES", 6)
+    board = spark.range(1, 21).selectExpr("id as what_page", "id as rank")
+    visitors = spark.range(2, 12).selectExpr("id as by_who", "id - 1 as seen")
+    used = visitors.selectExpr("by_who", "explode(sequence(1L, seen)) as what_page")
+    unseen = recommendations._unseen_pages(visitors, used, board, 2).select("by_who", "what_page")
+    assert_rows(unseen, [(who, who + step) for who in range(2, 12) for step in (1, 2)])
+
+
 def test_later_rows_do_not_change_recommendations(spark, small_data):
     access_logs, friends = read_tables(spark, small_data, "access_logs", "friends")
     earlier_friends = friends.where(F.col("friendship_date") < DEFAULT_CUTOFF.date())
