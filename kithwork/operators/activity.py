@@ -9,7 +9,7 @@ from kithwork.functions.fields import folded
 from kithwork.functions.times import DEFAULT_CUTOFF, month_of
 from kithwork.operators.ranking import rank_within
 from kithwork.operators.reshape import fan_out
-from kithwork.operators.skew import HOT_KEY_ROWS, skew_join, split_hot
+from kithwork.operators.skew import HOT_KEY_ROWS, partition_ordinary, skew_join, split_hot
 from kithwork.operators.social import accesses_since
 
 SESSION_GAP_SECONDS = 1800
@@ -84,7 +84,7 @@ def access_sessions(
     if gap_seconds < 1:
         raise ValueError("gap_seconds must be at least 1")
     visits = _dated_visits(access_logs).select("by_who", "what_page", "access_time")
-    ordinary, hot = split_hot(visits, "by_who", hot_rows)
+    ordinary, hot = partition_ordinary(visits, "by_who", hot_rows)
     sessions = _summarise_sessions(_with_session_start(ordinary, "access_time", "access_time", gap_seconds))
     if hot is None:
         return sessions

@@ -37,3 +37,7 @@ def assert_small_tasks(spark, make_data, monkeypatch):
 
 def test_refreshing_the_reports_takes_small_tasks(assert_small_tasks):
     assert_small_tasks(upkeep.refresh_social_reports, upkeep_sql.REPORT_CHANGES)
+
+
+def test_sessions_take_small_tasks(assert_small_tasks):
+    assert_small_tasks(engagement.access_sessions, engagement_sql.ACCESS_SESSIONS)
