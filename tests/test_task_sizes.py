@@ -41,3 +41,7 @@ def test_refreshing_the_reports_takes_small_tasks(assert_small_tasks):
 
 def test_sessions_take_small_tasks(assert_small_tasks):
     assert_small_tasks(engagement.access_sessions, engagement_sql.ACCESS_SESSIONS)
+
+
+def test_access_counts_take_small_tasks(assert_small_tasks):
+    assert_small_tasks(social.access_counts, social_sql.ACCESS_COUNTS)
