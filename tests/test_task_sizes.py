@@ -45,3 +45,7 @@ def test_sessions_take_small_tasks(assert_small_tasks):
 
 def test_access_counts_take_small_tasks(assert_small_tasks):
     assert_small_tasks(social.access_counts, social_sql.ACCESS_COUNTS)
+
+
+def test_the_batch_of_reports_takes_small_tasks(assert_small_tasks):
+    assert_small_tasks(social.social_report_batch, social_sql.SOCIAL_REPORT_BATCH)
