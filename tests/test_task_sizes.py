@@ -49,3 +49,7 @@ def test_access_counts_take_small_tasks(assert_small_tasks):
 
 def test_the_batch_of_reports_takes_small_tasks(assert_small_tasks):
     assert_small_tasks(social.social_report_batch, social_sql.SOCIAL_REPORT_BATCH)
+
+
+def test_counts_by_visitor_id_take_small_tasks(assert_small_tasks):
+    assert_small_tasks(extracts.visitor_access_counts, social_sql.VISITOR_ACCESS_COUNTS)
