@@ -12,9 +12,11 @@ import pyarrow.compute as pc
 
 from kithwork.llm.batches import join_runs, pack, unpack
 
-# Together these bound a worker's memory of chunks to roughly 150 MB.
+# Together these bound a worker's memory of chunks, which for ordinary words is some 50 bytes each.
 REMEMBERED_CHUNKS = 900_000
 LONGEST_REMEMBERED = 32
+_KNOWN_SCHEMA = pa.schema([("chunk", pa.large_string()), ("result", pa.large_binary())])
+_BYTE_WEIGHTS = np.random.default_rng(0).integers(1 << 64, size=4 * LONGEST_REMEMBERED, dtype=np.uint64)
 
 # The marks before which a chunk starts, if they follow an ASCII letter.
 PUNCTUATION = "!#$%&*,.:;?"
@@ -39,31 +41,63 @@ def split_chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return pack(content, starts).view(pa.large_string()), np.searchsorted(starts, offsets)
 
 
+def _hashes(chunks: pa.Array) -> np.ndarray:
+    """A weighted sum of the bytes of each chunk. No chunk is empty."""
+    content, offsets = unpack(chunks)
+    places = np.arange(len(content)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return np.add.reduceat(_BYTE_WEIGHTS.take(places, mode="clip") * content, offsets[:-1])
+
+
 class ChunkCache:
-    """Applies ``compute``, which turns each of a sorted list of chunks into bytes, to whole texts."""
+    """Applies ``compute``, which turns each of a sorted list of chunks into bytes, to whole texts.
+
+    What it remembers stays in Arrow columns, so only a new chunk becomes a Python object. A chunk is looked up by
+    its hash and then compared in full, so a shared hash costs a second computation and changes no result.
+    """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = REMEMBERED_CHUNKS):
         self._compute = compute
         self._capacity = capacity
-        self._known: dict[str, bytes] = {}
+        self._known = _KNOWN_SCHEMA.empty_table()
+        # The hashes of the known chunks in rising order, and the row of each.
+        self._hashes, self._rows = np.empty(0, np.uint64), np.empty(0, np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         chunks, offsets = split_chunks(texts)
         coded = pc.dictionary_encode(chunks)
-        results = pa.array(self._results(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
-        return join_runs(results.take(coded.indices), offsets)
-
-    def _results(self, chunks: list[str]) -> list[bytes]:
-        known = self._known
-        results = list(map(known.get, chunks))
-        missing = [place for place, result in enumerate(results) if result is None]
-        missing.sort(key=chunks.__getitem__)
-        for place, result in zip(missing, self._compute([chunks[place] for place in missing]), strict=True):
-            results[place] = result
-            if len(chunks[place]) <= LONGEST_REMEMBERED:
-                known[chunks[place]] = result
+        return join_runs(self._results(coded.dictionary).take(coded.indices), offsets)
+
+    def _results(self, chunks: pa.Array) -> pa.Array:
+        hashes = _hashes(chunks)
+        found, remembered = self._recall(chunks, hashes)
+        missing = np.delete(np.arange(len(chunks)), found)
+        missing = missing[pc.sort_indices(chunks.take(missing)).to_numpy()]
+        new = chunks.take(missing)
+        computed = pa.array(self._compute(new.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        self._remember(pa.table([new, computed], schema=_KNOWN_SCHEMA), hashes[missing])
+        order = np.empty(len(chunks), np.int64)
+        order[np.concatenate([found, missing])] = np.arange(len(chunks))
+        return pa.concat_arrays([*remembered.chunks, computed]).take(order)
+
+    def _recall(self, chunks: pa.Array, hashes: np.ndarray) -> tuple[np.ndarray, pa.ChunkedArray]:
+        """The places of the chunks that are known, and their results."""
+        places = np.argsort(hashes)
+        entries = np.searchsorted(self._hashes, hashes[places])
+        inside = np.flatnonzero(entries < len(self._hashes))
+        likely = inside[self._hashes[entries[inside]] == hashes[places[inside]]]
+        places, candidates = places[likely], self._known.take(self._rows[entries[likely]])
+        is_same = pc.equal(candidates["chunk"], chunks.take(places))
+        return places[is_same.to_numpy()], candidates["result"].filter(is_same)
+
+    def _remember(self, new: pa.Table, hashes: np.ndarray) -> None:
+        short = np.flatnonzero(pc.utf8_length(new["chunk"]).to_numpy() <= LONGEST_REMEMBERED)
+        short = short[np.argsort(hashes[short])]
+        entries = np.searchsorted(self._hashes, hashes[short])
+        rows = np.insert(self._rows, entries, len(self._known) + np.arange(len(short)))
+        hashes = np.insert(self._hashes, entries, hashes[short])
+        known = pa.concat_tables([self._known, new.take(short)])
         if len(known) > self._capacity:
             # Frequent chunks tend to come early, so the newest are the ones to forget.
-            for _ in range(len(known) - self._capacity * 7 // 8):
-                known.popitem()
-        return results
+            known = known.slice(0, self._capacity * 7 // 8)
+            hashes, rows = hashes[rows < len(known)], rows[rows < len(known)]
+        self._known, self._hashes, self._rows = known.combine_chunks(), hashes, rows

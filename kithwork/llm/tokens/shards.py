@@ -7,7 +7,6 @@ can open it. ``SHARD_SCHEMA`` lists its fields. Each task writes the shards of o
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
@@ -21,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from kithwork.folders import Folder
 from kithwork.llm.batches import pack, per_worker, slices, text_or_empty, unpack
 from kithwork.llm.tokens.chunks import ChunkCache
 from kithwork.llm.tokens.encoding import ID_TYPE, pack_ids
+from kithwork.llm.tokens.library import LibraryEncoder
 from kithwork.llm.tokens.tokenizer import read_definition
 from kithwork.llm.tokens.wavelet import WaveletMatrix
 from kithwork.workspace import releasing_shuffles, small_table
@@ -40,8 +39,6 @@ SHARD_SCHEMA = """
     doc_ids array<long>, doc_offsets array<long>
 """
 _MANIFEST_SCHEMA = "part int, part_start long, part_end long"
-# No chunk can hold this, since a new one would start at its space.
-_CHUNK_END = "\x7f "
 
 
 class Shard(NamedTuple):
@@ -94,24 +91,7 @@ def write_token_shards(
 
 
 def _library_encoder(definition: str) -> ChunkCache:
-    # A task has one core, but the library would start a thread for each of the machine's.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.add_special_tokens([_CHUNK_END])
-    chunk_end = tokenizer.token_to_id(_CHUNK_END)
-
-    def encode(chunks: list[str], at_once: int = 256) -> Iterator[bytes]:
-        """A call costs more than a chunk does, so many chunks go in each, kept apart by a token of their own."""
-        for first in range(0, len(chunks), at_once):
-            text = _CHUNK_END.join(chunks[first : first + at_once]) + _CHUNK_END
-            ids = np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
-            ends = np.flatnonzero(ids == chunk_end)
-            offsets = np.append(0, ends - np.arange(len(ends)))
-            yield from pack(np.delete(ids, ends), offsets).to_numpy(zero_copy_only=False)
-
-    return ChunkCache(encode)
+    return ChunkCache(LibraryEncoder(definition))
 
 
 def _build_shards(

@@ -18,7 +18,7 @@ START = -1
 _REMEMBERED_PAIRS = 600_000
 
 
-def _byte_alphabet() -> dict[int, int]:
+def byte_alphabet() -> dict[int, int]:
     """Byte-level vocabularies spell printable bytes as themselves, and the others in order from U+0100."""
     unprintable = [byte for byte in range(256) if byte == 0x20 or not chr(byte).isprintable()]
     return dict(enumerate(unprintable, 0x100))
@@ -29,7 +29,7 @@ class Vocabulary:
 
     def __init__(self, model: dict):
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
-        alphabet = _byte_alphabet()
+        alphabet = byte_alphabet()
         self.marks_word_ends = bool(word_end)
         self.word_ends = {token for name, token in ids.items() if word_end and name.endswith(word_end)}
         self.spellings = {token: name.removesuffix(word_end).translate(alphabet) for name, token in ids.items()}

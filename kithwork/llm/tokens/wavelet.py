@@ -6,12 +6,16 @@ bit, so counting bits (rank) follows a position down and finding the n-th bit (s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 from kithwork.llm.batches import offsets_of
 
 _BLOCK_BITS = 512
 _QUERIES_AT_ONCE = 16_384
+# The positions of so many symbols stay in the processor's cache; those of a whole shard would not.
+_SORTED_AT_ONCE = 32_768
 
 
 class BitPlane:
@@ -46,8 +50,15 @@ class BitPlane:
         return block * _BLOCK_BITS + passed.argmax(axis=1)
 
 
-def _zeros_first(bits: np.ndarray) -> np.ndarray:
-    return np.concatenate([np.flatnonzero(~bits), np.flatnonzero(bits)])
+def _moves(bits: np.ndarray) -> Iterator[tuple[slice, np.ndarray, slice]]:
+    """The stable sort by ``bits`` in steps: a stretch, the positions in it of one bit, and the range they move to."""
+    filled = [0, len(bits) - np.count_nonzero(bits)]
+    for start in range(0, len(bits), _SORTED_AT_ONCE):
+        stretch = slice(start, start + _SORTED_AT_ONCE)
+        for bit, alike in enumerate([~bits[stretch], bits[stretch]]):
+            (positions,) = alike.nonzero()
+            yield stretch, positions, slice(filled[bit], filled[bit] + len(positions))
+            filled[bit] += len(positions)
 
 
 def _in_parts(values: np.ndarray) -> list[np.ndarray]:
@@ -73,20 +84,24 @@ class WaveletMatrix:
         symbol_of = np.zeros(len(counts), np.min_scalar_type(len(alphabet)))
         symbol_of[alphabet] = np.arange(len(alphabet))
         symbols, planes = symbol_of[tokens], []
+        moved = np.empty_like(symbols)
         for shift in reversed(range(max(len(alphabet) - 1, 0).bit_length())):
             bits = symbols & (1 << shift) != 0
             planes.append(np.packbits(bits, bitorder="little").tobytes())
-            symbols = symbols.take(_zeros_first(bits))
+            for stretch, positions, target in _moves(bits):
+                symbols[stretch].take(positions, out=moved[target], mode="clip")
+            symbols, moved = moved, symbols
         return cls(len(tokens), alphabet.astype(tokens.dtype), planes)
 
     def tokens(self) -> np.ndarray:
         """The whole sequence, by undoing the sorts from the last plane to the first."""
         symbols = np.zeros(self.size, np.min_scalar_type(len(self.alphabet)))
-        for shift, plane in enumerate(reversed(self.planes)):
-            bits = plane.bits(self.size)
-            unsorted = np.empty_like(symbols)
-            unsorted[_zeros_first(bits)] = symbols
-            symbols = unsorted | bits.astype(symbols.dtype) << shift
+        moved = np.empty_like(symbols)
+        for shift, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self._zeros))):
+            symbols[zeros:] |= 1 << shift
+            for stretch, positions, target in _moves(plane.bits(self.size)):
+                moved[stretch][positions] = symbols[target]
+            symbols, moved = moved, symbols
         return self.alphabet[symbols]
 
     def access(self, positions: np.ndarray) -> np.ndarray:

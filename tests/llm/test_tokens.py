@@ -2,6 +2,8 @@
 
 import json
 import random
+import sys
+import tracemalloc
 import zlib
 from functools import cache
 from hashlib import sha256
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from kithwork.llm import queries
+from kithwork.llm.tokens import chunks as chunking
 from kithwork.llm.tokens.chunks import ChunkCache
 from kithwork.llm.tokens.counts import (
     PrefixCounter,
@@ -25,7 +28,7 @@ from kithwork.llm.tokens.counts import (
     tokens_in_prefix,
 )
 from kithwork.llm.tokens.encoding import Codec, decode_documents, encode_documents, pack_ids
-from kithwork.llm.tokens.shards import Shard, write_token_shards
+from kithwork.llm.tokens.shards import Shard, _library_encoder, write_token_shards
 from kithwork.llm.tokens.tokenizer import read_definition
 from kithwork.llm.tokens.wavelet import WaveletMatrix
 from kithwork.workspace import small_table
@@ -105,6 +108,54 @@ def test_forgetting_chunks_changes_no_result():
         assert shout(pa.array(texts)).to_pylist() == [text.upper().encode() for text in texts]
 
 
+def test_remembered_chunks_are_neither_python_objects_nor_computed_again():
+    asked = []
+    shout = ChunkCache(lambda chunks: asked.append(len(chunks)) or [chunk.upper().encode() for chunk in chunks])
+    words = [f" word{number}" for number in range(50_000)]
+    shout(pa.array(["first"]))
+    objects = sys.getallocatedblocks()
+    for text in ("".join(words[::2]), "".join(words), "".join(reversed(words))):
+        assert shout(pa.array([text])).to_pylist() == [text.upper().encode()]
+    assert asked == [1, 25_000, 25_000, 0]
+    assert sys.getallocatedblocks() - objects < 5_000
+
+
+def test_chunks_that_share_a_hash_keep_their_own_results(monkeypatch):
+    monkeypatch.setattr(chunking, "_hashes", lambda chunks: np.zeros(len(chunks), np.uint64))
+    shout = ChunkCache(lambda chunks: [chunk.upper().encode() for chunk in chunks])
+    for texts in ([""], ["a b c"], ["c b a", ""], [""], ["a b d c"]):
+        assert shout(pa.array(texts)).to_pylist() == [text.upper().encode() for text in texts]
+
+
+@pytest.mark.parametrize("name", [BYTES, WORDS])
+@settings(deadline=None, max_examples=300)
+@given(texts=st.lists(tricky_texts | st.text(), min_size=1, max_size=4))
+def test_ids_for_shards_are_those_of_the_library(name, texts):
+    encoded = built(_library_encoder, name)(pa.array(texts))
+    assert encoded.to_pylist() == [pack_ids(library_ids(name, text)) for text in texts]
+
+
+def test_plain_words_go_straight_to_the_model_of_the_library(monkeypatch):
+    prepared, encode = [], Tokenizer.encode_batch_fast
+
+    def recording(tokenizer, texts, **options):
+        prepared.extend(texts)
+        return encode(tokenizer, texts, **options)
+
+    monkeypatch.setattr(Tokenizer, "encode_batch_fast", recording)
+    text = "Plain wörds 漢字 aren't prepared"
+    assert _library_encoder(read_definition(BYTES))(pa.array([text]))[0].as_py() == pack_ids(library_ids(BYTES, text))
+    assert "".join(filter(str.isalpha, "".join(prepared))) == "arent"
+
+
+def test_an_added_token_is_found_inside_a_plain_word():
+    tokenizer = Tokenizer.from_str(read_definition(BYTES))
+    tokenizer.add_tokens(["nderst"])
+    ids = tokenizer.encode("we understand", add_special_tokens=False).ids
+    assert tokenizer.token_to_id("nderst") in ids
+    assert _library_encoder(tokenizer.to_str())(pa.array(["we understand"])).to_pylist() == [pack_ids(ids)]
+
+
 def test_documents_encode_and_decode_whole(spark):
     rows = [*enumerate(ODD_TEXTS + LONG_TEXTS), (3, "one"), (None, "no id")]
     encoded = encode_documents(documents(spark, rows).withColumn("ids", F.lit(1)), BYTES)
@@ -156,6 +207,19 @@ def test_wavelet_matrix_answers_like_the_plain_array(size, kinds):
         assert matrix.count(token, size // 3, size // 2) == np.sum(tokens[size // 3 : size // 2] == token)
 
 
+def test_unpacking_a_wavelet_matrix_never_lists_all_its_positions():
+    tokens = np.random.default_rng(0).integers(0, 3000, 1_000_000).astype(np.uint32)
+    matrix = WaveletMatrix.of(tokens)
+    tracemalloc.start()
+    try:
+        unpacked = matrix.tokens()
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(unpacked, tokens)
+    assert peak < 3 * tokens.nbytes
+
+
 def test_shards_hold_every_document_in_order_and_can_be_searched(spark, output):
     texts = [*ODD_TEXTS, *(prose(seed, 10 * seed) for seed in range(30))]
     rows = [(None, "no id"), *((7 * place - 20, text) for place, text in enumerate(texts)), *[(999, "twice")] * 2]
